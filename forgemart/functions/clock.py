@@ -11,6 +11,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Moment = date | datetime | str
+
 # A calendar date with an optional clock time and zone, in the extended or the basic format.
 # Groups: year, month, day, hour, minute, second, fraction.
 _ISO_8601 = (
@@ -21,7 +23,7 @@ _ISO_8601 = (
 _WHOLE_SECONDS_UTC = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
-def timestamp_literal(moment: date | datetime | str) -> Column:
+def timestamp_literal(moment: Moment) -> Column:
     """A zone-less timestamp with the clock time of ``moment``; a bare date means midnight."""
     return F.lit(str(moment)).cast("timestamp_ntz")
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.functions.clock import (
+    Moment,
     day_of,
     first_hour_from,
     hour_from_number,
@@ -33,8 +33,6 @@ from forgemart.operators.star import (
 from forgemart.schemas import DIM_TIME, DIMENSION_TABLES, FACT_EVENTS, Table
 from forgemart.sources.warehouse import Snapshot
 
-Moment = date | datetime | str
-
 LABELLED_COLUMNS = (
     "event_id",
     "event_type_name",

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgemart.functions.clock import day_of
+from forgemart.functions.clock import Moment, day_of
 from forgemart.functions.measures import contribution_tier, percentage
 from forgemart.operators.events import PULL_REQUEST
-from forgemart.operators.facts import Facts, Moment
+from forgemart.operators.facts import Facts
 from forgemart.operators.relational import top_overall
 from forgemart.operators.star import EVENT_TYPES, REPOS, USERS
 

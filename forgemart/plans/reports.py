@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgemart.functions.clock import Moment
 from forgemart.jobs.console import SqlConsole
 from forgemart.operators import reports, requests
 from forgemart.operators.events import PULL_REQUEST
-from forgemart.operators.facts import Moment, RawFacts
+from forgemart.operators.facts import RawFacts
 from forgemart.operators.star import derive_star
 from forgemart.plans.common_sql import LABELLED_COLUMNS, MERGE_RATES, RAW_FACTS, TIER
 from forgemart.schemas import MANIFEST, RAW_EVENTS, TOOL_CALLS, Table
