@@ -114,6 +114,9 @@ class SqlConsole:
         Raises ``StatementError`` if it is refused, fails or outlasts ``timeout`` seconds.
         """
         statement = screen(text)
+        if re.search(r"\brange\s*\(", statement, re.IGNORECASE):
+            # The code that Spark generates for range() can miss a cancellation and run on.
+            self._session.conf.set("spark.sql.codegen.wholeStage", "false")
         context, tag = self._session.sparkContext, f"statement-{uuid.uuid4().hex}"
 
         def execute() -> DataFrame:
