@@ -45,10 +45,18 @@ def classify(text):
             container[slot] = container[slot].replace("\0", "")
     if any("\0" in name for name in names.values() if name):
         return "nul_character", None
-    cleaning = {"defaulted": not document.get("payload"), "nuls_removed": removed}
+    defaulted = document.get("payload") in (None, False, 0, "", [])
+    cleaning = {"defaulted": defaulted, "nuls_removed": removed}
     return None, {**names, "created_at": time, "payload": holder[0], **cleaning}
 
 
+def raw_rows(lines, source_file):
+    """The rows of the raw table that the accepted ones among ``lines`` become."""
+    columns = ("id", "event_type", "actor_login", "repo_name", "created_at", "payload")
+    accepted = (event for _, event in map(classify, lines) if event)
+    return [{name: e[name] for name in columns} | {"source_file": source_file} for e in accepted]
+
+
 def _slots(root):
     containers = [root]
     for container in containers:

@@ -82,6 +82,14 @@ def values_of(frame, column):
     return [value for (value,) in rows_of(frame, column)]
 
 
+def stored_records(events):
+    """Raw events by their unique id, with each payload decoded so that its spelling is moot."""
+    rows = events.collect()
+    records = {row.id: row.asDict() | {"payload": json.loads(row.payload)} for row in rows}
+    assert len(records) == len(rows)
+    return records
+
+
 def read_records(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

@@ -10,7 +10,7 @@ from forgemart.session import concurrently
 from forgemart.sources import scratch
 from forgemart.sources.tables import inline_table
 from forgemart.sources.warehouse import Change, Warehouse, WriteConflict
-from tests.helpers import settings, values_of
+from tests.helpers import values_of
 
 LEFT, RIGHT = Table("left", "n bigint"), Table("right", "n bigint")
 BY_DAY = Table("by_day", "n bigint, day date", partition_by="day")
@@ -88,10 +88,11 @@ def test_a_warehouse_can_be_moved(spark, warehouse, tmp_path):
     assert values_of(Warehouse(spark, str(moved)).read(BY_DAY), "n") == [1]
 
 
-def test_staged_rows_live_in_the_shared_folder_and_only_for_their_block(spark, tmp_path):
-    (tmp_path / "not ours").touch()
-    with settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
-        with scratch.staged(numbers(spark, 1)) as rows:
-            assert all(str(tmp_path) in file for file in rows.inputFiles())
-            assert values_of(rows, "n") == [1]
-    assert [path.name for path in Path(tmp_path).iterdir()] == ["not ours"]
+def test_staged_rows_live_in_the_shared_folder_and_only_for_their_block(spark):
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
+    (shared / "not ours").touch()
+    before = set(shared.iterdir())
+    with scratch.staged(numbers(spark, 1)) as rows:
+        assert all(str(shared) in file for file in rows.inputFiles())
+        assert values_of(rows, "n") == [1]
+    assert set(shared.iterdir()) == before
