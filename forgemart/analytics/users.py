@@ -1,7 +1,7 @@
 """How users come, work and return.
 
-A single automated account can cause a third of all events. Every analysis here first reduces an
-account to one row per slot of time, and only then looks along its history.
+A single automated account can cause a third of all events. Every analysis here first reduces such
+an account to one row per slot of time, and only then looks along its history.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forgemart.functions.clock import day_of, hour_number, week_start
 from forgemart.functions.measures import INACTIVE, contribution_tier
 from forgemart.operators.events import complete_events
+from forgemart.operators.joins import hot_keys
 from forgemart.operators.parsing import is_accepted
 from forgemart.operators.relational import first_per_group
 from forgemart.sources.scratch import materialize
@@ -23,43 +24,30 @@ ACTIVE_USER_WINDOWS = (1, 7, 28)
 def sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """One row per working session: a user's events with no pause of more than ``gap_minutes``.
 
-    Time is cut into slots as long as the gap. No session can end inside a slot, so sessions are
-    found among the slots, and the events then join their slot.
+    An ordinary account's events are shuffled once, sorted and summed up where they land. Only the
+    accounts that are too busy for one task take the longer way through slots of time.
     """
-    minute = hour_number("created_at") * 60 + F.minute("created_at")
-    visits = (
-        complete_events(events)
-        .groupBy(
-            F.col("actor_login").alias("login"),
-            F.floor(minute / gap_minutes).alias("slot"),
-            "repo_name",
-            "event_type",
-        )
-        .agg(
-            F.min("created_at").alias("first"),
-            F.max("created_at").alias("last"),
-            F.count("*").alias("events"),
-        )
-    )
-    history = Window.partitionBy("login").orderBy("slot")
-    pause = F.col("first") - F.lag("last").over(history)
-    starts_session = pause.isNull() | (pause > F.make_dt_interval(mins=F.lit(gap_minutes)))
-    slots = (
-        visits.groupBy("login", "slot")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("start", F.when(starts_session, F.col("first")))
-        .select("login", "slot", F.max("start").over(history).alias("started_at"))
+    visits = complete_events(events).select(
+        F.col("actor_login").alias("login"),
+        F.col("created_at").alias("first"),
+        F.col("created_at").alias("last"),
+        "repo_name",
+        "event_type",
     )
-    return (
-        visits.join(slots, ["login", "slot"])
+    busiest = hot_keys(visits, ["login"])
+    ordinary = (
+        _with_session_start(visits.join(busiest, "login", "left_anti"), gap_minutes)
         .groupBy("login", "started_at")
         .agg(
             F.max("last").alias("ended_at"),
-            F.sum("events").alias("event_count"),
-            F.count_distinct("repo_name").alias("repo_count"),
-            F.count_distinct("event_type").alias("type_count"),
+            F.count("*").alias("event_count"),
+            F.size(F.collect_set("repo_name")).cast("bigint").alias("repo_count"),
+            F.size(F.collect_set("event_type")).cast("bigint").alias("type_count"),
         )
     )
+    return ordinary.unionByName(
+        _sessions_by_slot(visits.join(busiest, "login", "left_semi"), gap_minutes)
+    )
 
 
 def weekly_retention(events: DataFrame) -> DataFrame:
@@ -186,3 +174,32 @@ def login_history(classified_lines: DataFrame) -> DataFrame:
             F.sum("events").alias("event_count"),
         )
     )
+
+
+def _with_session_start(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """Add ``started_at`` to spans of activity, from ``first`` to ``last``, that don't overlap."""
+    history = Window.partitionBy("login").orderBy("first")
+    pause = F.col("first") - F.lag("last").over(history)
+    starts_session = pause.isNull() | (pause > F.make_dt_interval(mins=F.lit(gap_minutes)))
+    starts = spans.withColumn("started_at", F.when(starts_session, F.col("first")))
+    return starts.withColumn("started_at", F.max("started_at").over(history))
+
+
+def _sessions_by_slot(visits: DataFrame, gap_minutes: int) -> DataFrame:
+    """No session can end inside a slot as long as the gap, so sessions are found among the slots."""
+    minute = hour_number("first") * 60 + F.minute("first")
+    span = F.min("first").alias("first"), F.max("last").alias("last")
+    merged = visits.groupBy(
+        "login", F.floor(minute / gap_minutes).alias("slot"), "repo_name", "event_type"
+    ).agg(*span, F.count("*").alias("events"))
+    slots = _with_session_start(merged.groupBy("login", "slot").agg(*span), gap_minutes)
+    return (
+        merged.join(slots.select("login", "slot", "started_at"), ["login", "slot"])
+        .groupBy("login", "started_at")
+        .agg(
+            F.max("last").alias("ended_at"),
+            F.sum("events").alias("event_count"),
+            F.count_distinct("repo_name").alias("repo_count"),
+            F.count_distinct("event_type").alias("type_count"),
+        )
+    )

@@ -1,31 +1,41 @@
 """Strict JSON reading on top of Spark's VARIANT type.
 
-``from_json`` and ``get_json_object`` accept single quotes and trailing text, return pieces of
-broken documents and can't tell an absent field from a null one. Here a text is parsed once, is
-either wholly valid or has no fields at all, and the last of repeated keys counts.
+Left to their defaults, Spark's JSON functions accept single quotes and trailing text, return
+pieces of broken documents and can't tell an absent field from a null one. Here a text is parsed
+once, is either wholly valid or has no fields at all, and the last of repeated keys counts.
 """
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that a later filter doesn't evaluate them a second time.
-
-    Catalyst copies the expression of a projected column into each filter that uses it, but
-    leaves the output of a generator alone. Filters on other columns still reach the scan.
-    """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
+# JSON kinds by the first letters of the type that ``schema_of_variant`` names.
+_KIND_BY_SQL_TYPE = """map(
+    'STR', 'string', 'OBJ', 'object', 'ARR', 'array', 'BOO', 'boolean', 'VOI', 'null',
+    'BIG', 'number', 'DEC', 'number', 'DOU', 'number'
+)"""
+
+# Spark's parsers stop after the first value. To notice anything behind that value, a text is
+# parsed as the first element of an array whose second must be an object with this unlikely key.
+_SEAL = "_forgemart_seal"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 @dataclass(frozen=True)
 class Document:
-    """A parsed JSON value. Paths look like ``pull_request.merged`` or ``commits[0].sha``."""
+    """A parsed JSON value. Paths look like ``pull_request.merged`` or ``commits[0].sha``.
+
+    The empty path stands for the value itself.
+    """
 
     variant: Column
     root: str = "$"
@@ -36,46 +46,76 @@ class Document:
             self.variant, f"{self.root}.{path}" if path else self.root, data_type
         )
 
-    def text(self, path: str) -> Column:
+    def text(self, path: str = "") -> Column:
         """A string decoded, any other value as JSON text; null if absent or null."""
         return self.get(path, "string")
 
-    def json(self, path: str) -> Column:
+    def json(self, path: str = "") -> Column:
         """The value as compact JSON text; null if absent."""
         return F.to_json(self.get(path, "variant"))
 
-    def string(self, path: str) -> Column:
+    def string(self, path: str = "") -> Column:
         """The value if it is a string, else null."""
         return F.when(self._sql_type(path) == "STRING", self.text(path))
 
-    def integer(self, path: str) -> Column:
+    def integer(self, path: str = "") -> Column:
         """The value if it is an unquoted whole number, else null."""
         return F.when(self._sql_type(path) == "BIGINT", self.get(path, "bigint"))
 
-    def boolean(self, path: str) -> Column:
+    def boolean(self, path: str = "") -> Column:
         """The value if it is ``true`` or ``false``, quoted or not, else null."""
         return as_boolean(self.text(path))
 
     def kind(self, path: str = "") -> Column:
-        """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null if absent."""
-        kinds = F.create_map(*(F.lit(word) for pair in _KIND_BY_SQL_TYPE.items() for word in pair))
-        return F.try_element_at(kinds, F.substring(self._sql_type(path), 1, 3))
+        """One of object, array, string, number, boolean and null, as text; null if absent."""
+        return F.try_element_at(F.expr(_KIND_BY_SQL_TYPE), F.substring(self._sql_type(path), 1, 3))
 
     def _sql_type(self, path: str) -> Column:
         return F.schema_of_variant(self.get(path, "variant"))
 
 
-# JSON kinds by the first letters of the type that ``schema_of_variant`` names.
-_KIND_BY_SQL_TYPE = {
-    "STR": "string",
-    "OBJ": "object",
-    "ARR": "array",
-    "BIG": "number",
-    "DEC": "number",
-    "DOU": "number",
-    "BOO": "boolean",
-    "VOI": "null",
-}
+def parse_documents(rows: DataFrame, text: Column | str) -> tuple[DataFrame, Document]:
+    """Parse JSON text. Returns the rows with one more column, and the way to read that column."""
+    allow_repeated_keys(rows.sparkSession)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]'))
+    intact = F.try_variant_get("_document", f"$[1].{_SEAL}", "variant").isNotNull()
+    parsed = rows.withColumn("_document", F.try_parse_json(sealed))
+    parsed = parsed.withColumn("_document", F.when(intact, F.col("_document")))
+    return parsed, Document(F.col("_document"), "$[0]")
+
+
+def parse_fields(rows: DataFrame, text: Column | str, fields: str) -> tuple[DataFrame, Column]:
+    """As ``parse_documents``, for ``fields`` of a known shape, given in DDL form.
+
+    Gives a struct that is null unless the text is exactly one object and fits that shape. This is
+    several times faster than a VARIANT, but a ``string`` field takes any value as its JSON text,
+    and an absent field is null.
+    """
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, damage string"
+    values = F.col("_fields")[_SEAL]
+    intact = F.col("_fields.damage").isNull() & F.get(values, 1)[_SEAL]
+    parsed = rows.withColumn("_fields", F.from_json(sealed, schema, _STRICT_JSON))
+    return parsed.withColumn("_fields", F.when(intact, F.get(values, 0))), F.col("_fields")
+
+
+def if_it_mentions(text: Column, *keys: str) -> Column:
+    """``text``, or null if it is plain without parsing that it holds none of the ASCII ``keys``.
+
+    A key is either written out or has a letter escaped.
+    """
+    signs = [text.contains(sign) for sign in (*(f'{key}"' for key in keys), r"\u00")]
+    return F.when(reduce(operator.or_, signs), text)
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that a later filter doesn't evaluate them a second time.
+
+    Catalyst copies the expression of a projected column into each filter that uses it, but
+    leaves the output of a generator alone. Filters on other columns still reach the scan.
+    """
+    record = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(record)))
 
 
 def as_boolean(text: Column) -> Column:
@@ -86,18 +126,3 @@ def as_boolean(text: Column) -> Column:
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Have the session keep the last of repeated JSON keys instead of refusing the document."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def parse_documents(rows: DataFrame, text: Column | str) -> tuple[DataFrame, Document]:
-    """Parse a column of JSON text. Returns the rows with one more column, and the way to read it.
-
-    The parser stops after the first value. To notice text behind that value, the text is parsed
-    as the first element of an array whose second element must turn out to be the text's own hash.
-    """
-    allow_repeated_keys(rows.sparkSession)
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get("_document", "$[1]", "bigint") == seal
-    parsed = rows.withColumn("_document", F.try_parse_json(sealed))
-    parsed = parsed.withColumn("_document", F.when(intact, F.col("_document")))
-    return parsed, Document(F.col("_document"), "$[0]")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.graph.contraction import contributor_edges, follow_moves, relabel
+from forgemart.operators.joins import salted_join
 from forgemart.operators.relational import first_per_group
 from forgemart.sources.scratch import materialize, materialize_and_measure
 
@@ -42,13 +43,13 @@ def repo_communities(events: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -
 
     repos = edges.groupBy("repo_name").agg(F.count("*").alias("contributor_count"))
     labelled = materialize(follow_moves(repos.withColumn("b", repo_node), levels, "b"))
+    best_known = F.min_by("repo_name", F.struct(-F.col("contributor_count"), "repo_name"))
     communities = labelled.groupBy("b").agg(
-        F.min_by("repo_name", F.struct(-F.col("contributor_count"), "repo_name")).alias("community"),
-        F.count("*").alias("repo_count"),
+        best_known.alias("community"), F.count("*").alias("repo_count")
     )
     inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0))
     cohesion = graph.groupBy("b").agg((inside / F.sum("weight")).alias("cohesion"))
-    return labelled.join(communities.join(cohesion, "b"), "b").select(
+    return salted_join(labelled, communities.join(cohesion, "b"), ["b"], spread="repo_name").select(
         "repo_name", "community", "contributor_count", "repo_count", "cohesion"
     )
 
@@ -57,12 +58,15 @@ def _merges(graph: DataFrame, edge_count: int) -> DataFrame:
     """Each community joins the neighbour it gains most from, if that one is larger and stays put.
 
     An edge runs from the contributors of community ``a`` to the repositories of community ``b``.
+    The volumes are stored first, because Spark can then split the join of a hub with them.
     """
     both_ways = F.stack(F.lit(2), "a", "b", F.lit(True), "b", "a", F.lit(False))
     ends = graph.select(both_ways.alias("node", "target", "is_user_end"), "weight")
-    volumes = ends.groupBy("node").agg(
-        F.sum(F.when(F.col("is_user_end"), F.col("weight")).otherwise(0.0)).alias("users"),
-        F.sum(F.when(F.col("is_user_end"), 0.0).otherwise(F.col("weight"))).alias("repos"),
+    at_user_end = F.when(F.col("is_user_end"), F.col("weight")).otherwise(0.0)
+    volumes = materialize(
+        ends.groupBy("node").agg(
+            F.sum(at_user_end).alias("users"), F.sum(F.col("weight") - at_user_end).alias("repos")
+        )
     )
     users, repos = F.col("users"), F.col("repos")
     their_users, their_repos = F.col("their_users"), F.col("their_repos")

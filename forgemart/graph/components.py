@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgemart.graph.blocks import label_blocks
 from forgemart.graph.contraction import contributor_edges, follow_moves, relabel
+from forgemart.operators.joins import salted_join
 from forgemart.sources.scratch import materialize, materialize_and_measure
 
 EDGES_PER_BLOCK = 1_000_000
@@ -20,18 +21,20 @@ def collaboration_components(events: DataFrame) -> DataFrame:
     """
     edges = contributor_edges(events)
     anchors = edges.groupBy("login").agg(F.min("repo_name").alias("anchor"))
-    ties = materialize(edges.join(anchors, "login").groupBy("repo_name", "anchor").count())
+    anchored = salted_join(edges, anchors, ["login"], spread="repo_name")
+    ties = materialize(anchored.groupBy("repo_name", "anchor").count())
     levels = connect(ties.select(F.col("repo_name").alias("a"), F.col("anchor").alias("b")))
 
     anchored_here = F.when(F.col("repo_name") == F.col("anchor"), F.col("count")).otherwise(0)
     repos = ties.groupBy("repo_name").agg(F.sum(anchored_here).alias("users"))
-    labelled = materialize(follow_moves(repos.withColumn("label", F.col("repo_name")), levels, "label"))
+    repos = repos.withColumn("label", F.col("repo_name"))
+    labelled = materialize(follow_moves(repos, levels, "label"))
     components = labelled.groupBy("label").agg(
         F.min("repo_name").alias("component"),
         F.count("*").alias("repo_count"),
         F.sum("users").alias("user_count"),
     )
-    return labelled.join(components, "label").drop("label", "users")
+    return salted_join(labelled, components, ["label"], spread="repo_name").drop("label", "users")
 
 
 def connect(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> list[DataFrame]:

@@ -27,57 +27,45 @@ def repo_influence(
     scores therefore rest on one chain of steps that alternates between the two sides, and the
     other half of the work is never done.
 
-    The edges are partitioned once for each direction; a step shuffles only scores. The edges of a
-    hub are split into shards of about ``edges_per_shard``, each with a copy of the hub's score.
+    Nodes are numbered and the edges partitioned once for each direction, so a step shuffles only
+    numbers. The edges of a hub are split into shards of about ``edges_per_shard``, each with a
+    copy of the hub's score.
     """
-    pairs = complete_events(events).select(
-        F.col("actor_login").alias("user"), F.col("repo_name").alias("repo")
-    )
-    pairs, graph = materialize_and_measure(pairs.distinct(), edges=F.count("*"))
-    degrees = pairs.unpivot([], None, "side", "node").groupBy("side", "node").count()
-    nodes, measured = materialize_and_measure(degrees.toDF("side", "node", "degree"), n=F.count("*"))
-    node_count = max(measured["n"], 1)
-
+    nodes, edges, size = _numbered_network(events)
+    node_count = max(size["nodes"], 1)
     parallelism = events.sparkSession.sparkContext.defaultParallelism
     partitions = max(
-        math.ceil(graph["edges"] / EDGES_PER_PARTITION),
-        min(parallelism, graph["edges"] // edges_per_shard + 1),
+        math.ceil(size["edges"] / EDGES_PER_PARTITION),
+        min(parallelism, size["edges"] // edges_per_shard + 1),
     )
 
-    def side(name: str) -> DataFrame:
-        return nodes.where(F.col("side") == name).drop("side")
-
     def shards(degree: str) -> Column:
         return F.ceil(F.col(degree) / edges_per_shard)
 
-    def edges_from(source: str, target: str) -> DataFrame:
-        return (
-            pairs.join(side(source).toDF(source, "own_degree"), source)
-            .join(side(target).toDF(target, "degree"), target)
-            .select(
-                F.col(source).alias("source"),
-                F.pmod(F.xxhash64(target), shards("own_degree")).alias("shard"),
-                F.col(target).alias("node"),
-                "degree",
-            )
-            .repartition(partitions, "source", "shard")
-            .persist()
+    def directed(source: str, target: str) -> DataFrame:
+        arcs = edges.select(
+            F.col(source).alias("source"),
+            F.pmod(F.xxhash64(target), shards(f"{source}_degree")).alias("shard"),
+            F.col(target).alias("node"),
+            F.col(f"{target}_degree").alias("degree"),
         )
+        return arcs.repartition(partitions, "source", "shard").persist()
 
-    def step(scores: DataFrame, edges: DataFrame) -> DataFrame:
+    def step(scores: DataFrame, arcs: DataFrame) -> DataFrame:
         shares = scores.select(
             F.col("node").alias("source"),
             F.explode(F.sequence(F.lit(0), shards("degree") - 1)).alias("shard"),
             (F.col("score") / F.col("degree")).alias("share"),
         ).repartition(partitions, "source", "shard")
         return (
-            edges.join(shares.hint("shuffle_hash"), ["source", "shard"])
+            arcs.join(shares.hint("shuffle_hash"), ["source", "shard"])
             .groupBy("node", "degree")
             .agg(((1 - DAMPING) / node_count + DAMPING * F.sum("share")).alias("score"))
         )
 
-    to_users, to_repos = edges_from("repo", "user"), edges_from("user", "repo")
-    scores = side("user" if iterations % 2 else "repo").withColumn("score", F.lit(1 / node_count))
+    to_users, to_repos = directed("repo", "user"), directed("user", "repo")
+    starters = nodes.where(F.col("side") == ("user" if iterations % 2 else "repo"))
+    scores = starters.select("node", "degree", F.lit(1 / node_count).alias("score"))
     try:
         for steps_left in reversed(range(iterations)):
             scores = step(scores, to_users if steps_left % 2 else to_repos)
@@ -86,4 +74,24 @@ def repo_influence(
     finally:
         to_users.unpersist()
         to_repos.unpersist()
-    return scores.toDF("repo_name", "user_count", "score")
+    return nodes.join(scores.drop("degree"), "node").select(
+        F.col("name").alias("repo_name"), F.col("degree").alias("user_count"), "score"
+    )
+
+
+def _numbered_network(events: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """Stored nodes and edges, and how many there are of each. An edge has both ends' degrees."""
+    pairs = complete_events(events).select("actor_login", "repo_name").toDF("user", "repo")
+    pairs, edge_count = materialize_and_measure(pairs.distinct(), edges=F.count("*"))
+    nodes, node_count = materialize_and_measure(
+        pairs.unpivot([], None, "side", "name")
+        .groupBy("side", "name")
+        .agg(F.count("*").alias("degree"))
+        .withColumn("node", F.monotonically_increasing_id()),
+        nodes=F.count("*"),
+    )
+    edges = pairs.toDF("user_name", "repo_name")
+    for side in ("user", "repo"):
+        ends = nodes.where(F.col("side") == side).select("name", "node", "degree")
+        edges = edges.join(ends.toDF(f"{side}_name", side, f"{side}_degree"), f"{side}_name")
+    return nodes, materialize(edges.drop("user_name", "repo_name")), node_count | edge_count

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.graph.contraction import contributor_edges
+from forgemart.operators.joins import salted_join
 from forgemart.operators.relational import with_running_sum
 from forgemart.sources.scratch import materialize
 
@@ -17,7 +18,7 @@ BANDS_PER_RARITY = 256
 def similar_repos(
     events: DataFrame, threshold: Fraction = Fraction(1, 2), min_contributors: int = 3
 ) -> DataFrame:
-    """All pairs of repositories whose contributors have a Jaccard similarity of ``threshold`` or more.
+    """The pairs of repositories whose contributors reach a Jaccard similarity of ``threshold``.
 
     The result is exact, by prefix and position filtering (Xiao, Wang, Lin and Yu, WWW 2008). List
     each repository's contributors from the rarest to the most widespread. The first one that two
@@ -55,7 +56,8 @@ def _ranked_members(events: DataFrame) -> DataFrame:
     edges = contributor_edges(events)
     rarity = edges.groupBy("login").agg(F.floor(F.log2(F.count("*"))).alias("rarity"))
     band = F.col("rarity") * BANDS_PER_RARITY + F.pmod(F.xxhash64("login"), BANDS_PER_RARITY)
-    ranked = with_running_sum(edges.join(rarity, "login"), ["repo_name"], band, ["login"], F.lit(1))
+    rated = salted_join(edges, rarity, ["login"], spread="repo_name")
+    ranked = with_running_sum(rated, ["repo_name"], band, ["login"], F.lit(1))
     left = F.col("total") - F.col("running_sum") + 1
     return ranked.select("repo_name", "login", F.col("total").alias("size"), left.alias("left"))
 

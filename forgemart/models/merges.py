@@ -10,7 +10,8 @@ from forgemart.functions.documents import computed_once, parse_documents
 from forgemart.functions.names import is_marked_bot, org_of
 from forgemart.models.classifier import with_probability
 from forgemart.operators.events import PULL_REQUEST, complete_events
-from forgemart.sources.scratch import materialize_and_measure
+from forgemart.operators.joins import salted_join
+from forgemart.sources.scratch import materialize, materialize_and_measure
 
 # An author's standing in a repository, and the payload's measures of a change's size.
 ASSOCIATIONS = ("OWNER", "MEMBER", "COLLABORATOR", "CONTRIBUTOR", "FIRST_TIME_CONTRIBUTOR", "NONE")
@@ -27,8 +28,9 @@ def predict_merges(events: DataFrame, cutoff: Moment) -> DataFrame:
     A training row sees that record without its own fold, so its label never predicts itself.
     """
     is_past = F.col("created_at") < timestamp_literal(cutoff)
+    drawn_fold = F.when(is_past, F.pmod(F.xxhash64("id"), FOLDS))
     closes, measured = materialize_and_measure(
-        _labelled_closes(events).withColumn("fold", F.when(is_past, F.pmod(F.xxhash64("id"), FOLDS))),
+        _labelled_closes(events).withColumn("fold", drawn_fold),
         usual_rate=F.avg(F.when(is_past, F.col("merged").cast("int"))),
     )
     fold, surplus = F.col("fold"), F.col("merged").cast("int") - (measured["usual_rate"] or 0.0)
@@ -37,12 +39,11 @@ def predict_merges(events: DataFrame, cutoff: Moment) -> DataFrame:
         """How far the merge rate lies above the usual one, drawn towards 0 for few closes."""
         return F.sum(F.when(counted, surplus)) / (F.count_if(counted) + PRIOR_CLOSES)
 
-    records = (
-        closes.where(is_past)
-        .groupBy("org_name")
-        .agg(F.array(*(record(fold != left_out) for left_out in range(FOLDS + 1))).alias("records"))
+    # Later closes have no fold. They count in no record, and read the one that leaves nothing out.
+    records = closes.groupBy("org_name").agg(
+        F.array(*(record(fold != left_out) for left_out in range(FOLDS + 1))).alias("records")
     )
-    examples = closes.join(records, "org_name", "left")
+    examples = materialize(salted_join(closes, records, ["org_name"], spread="id"))
     features = [
         F.get("records", F.coalesce(fold, F.lit(FOLDS)).cast("int")),
         *(F.log1p(F.greatest(size, F.lit(0))) for size in SIZES),

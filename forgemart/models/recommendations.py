@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.functions.clock import Moment, timestamp_literal
 from forgemart.functions.names import is_marked_bot, org_of
 from forgemart.operators.events import complete_events
+from forgemart.operators.joins import salted_join
 from forgemart.operators.relational import top_per_group, with_running_sum
 from forgemart.sources.scratch import materialize
 
@@ -36,15 +37,16 @@ def recommend_repos(events: DataFrame, cutoff: Moment, n: int = SUGGESTIONS) ->
     groups = F.explode(F.array("home", F.lit(EVERYONE)))
     memberships = materialize(_homes(history)).withColumn("peers", groups)
 
-    votes = history.join(memberships, "login").groupBy("peers", "repo_name").count()
+    votes = materialize(history.join(memberships, "login").groupBy("peers", "repo_name").count())
     band = -F.col("count") * BANDS_PER_COUNT + F.pmod(F.xxhash64("repo_name"), BANDS_PER_COUNT)
     rankings = with_running_sum(votes, ["peers"], band, ["repo_name"], F.lit(1)).select(
-        "peers", F.col("running_sum").alias("rank"), "repo_name"
+        "peers", _page("running_sum").alias("page"), F.col("running_sum").alias("rank"), "repo_name"
     )
-    ranks_to_read = F.explode(F.sequence(F.lit(1), F.col("touched") + n))
+    last_rank = F.col("touched") + n
+    readers = memberships.withColumn("page", F.explode(F.sequence(F.lit(0), _page(last_rank))))
     offers = (
-        memberships.withColumn("rank", ranks_to_read)
-        .join(rankings, ["peers", "rank"])
+        salted_join(readers, rankings, ["peers", "page"], spread="login")
+        .where(F.col("rank") <= last_rank)
         .groupBy("login", "repo_name")
         .agg(
             F.min(F.when(F.col("peers") != EVERYONE, F.col("rank"))).alias("among_peers"),
@@ -56,6 +58,11 @@ def recommend_repos(events: DataFrame, cutoff: Moment, n: int = SUGGESTIONS) ->
     return best.select("login", "place", "repo_name")
 
 
+def _page(rank: Column | str) -> Column:
+    """Pages grow longer down a ranking: most users read one, and a busy one still only a few."""
+    return F.floor(F.sqrt(rank) / 4)
+
+
 def _homes(history: DataFrame) -> DataFrame:
     """Each user's number of ``touched`` repositories, and their ``home`` organisation.
 
@@ -68,9 +75,9 @@ def _homes(history: DataFrame) -> DataFrame:
         F.count_distinct("repo_name").alias("repos"),
     )
     return (
-        visits.groupBy("login", "home")
+        salted_join(visits, orgs, ["home"], spread="login")
+        .groupBy("login", *orgs.columns)
         .count()
-        .join(orgs, "home")
         .groupBy("login")
         .agg(
             F.max_by("home", F.struct("is_shared", "count", "repos", "home")).alias("home"),

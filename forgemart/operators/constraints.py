@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.functions.clock import hour_number
-from forgemart.operators.relational import rows_matching, union_all
+from forgemart.operators.joins import KeySet
+from forgemart.operators.relational import union_all
 from forgemart.schemas import (
     DIM_EVENT_TYPES,
     DIM_REPOS,
@@ -20,6 +21,7 @@ from forgemart.schemas import (
     RAW_EVENTS,
     Table,
 )
+from forgemart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -92,18 +94,11 @@ def batch_violations(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
     A value is *known* if any stored event has it. One row can break several rules.
     """
-    staged = _checked_values(batch)
-    known = rows_matching(_checked_values(stored), staged).withColumn("is_stored", F.lit(True))
-    per_value = (
-        union_all([staged, known])
-        .groupBy("field", "value")
-        .agg(
-            F.count_if(F.col("is_stored").isNull()).alias("rows"),
-            (F.count("is_stored") > 0).alias("is_known"),
-        )
-    )
+    staged = materialize(_checked_values(batch).groupBy("field", "value").count())
+    known = KeySet(staged.drop("count")).matching(_checked_values(stored)).distinct()
+    per_value = staged.join(known.withColumn("known", F.lit(True)), ["field", "value"], "left")
 
-    rows, is_null, is_known = F.col("rows"), F.col("value").isNull(), F.col("is_known")
+    rows, is_null, is_known = F.col("count"), F.col("value").isNull(), F.col("known").isNotNull()
 
     def total(field: str, amount: Column) -> Column:
         return F.coalesce(F.sum(F.when(F.col("field") == field, amount)), F.lit(0))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.functions.names import is_marked_bot
-from forgemart.operators.relational import first_per_group, rows_matching, union_all
+from forgemart.operators.joins import KeySet
+from forgemart.operators.relational import first_per_group, union_all
 from forgemart.schemas import RAW_EVENTS
 from forgemart.sources.scratch import materialize
 
@@ -40,11 +41,22 @@ def absent_events(batch: DataFrame, stored: DataFrame, arrival: str) -> DataFram
 
     Rows without an id or a type are left out and claim no id. Ids are compared with all history,
     of which only the id column is read. ``batch`` is read more than once, so pass stored rows.
+
+    A routine batch is shuffled whole, and the history not at all. In a large backfill, the ids
+    that occur twice are found first, and only their rows are shuffled with their payloads.
     """
     storable = batch.where(F.col("id").isNotNull() & F.col("event_type").isNotNull())
-    known = rows_matching(stored.select("id"), storable.select("id"))
-    firsts = first_per_group(storable, ["id"], [arrival])
-    return firsts.join(known, "id", "left_anti").select(*RAW_EVENTS.column_names)
+    ids = KeySet(storable.select("id"))
+    known = ids.matching(stored.select("id"))
+    sole_copies, rivals = storable.limit(0), storable
+    if not ids.fits_broadcast:
+        known = materialize(known)
+        repeated = repeated_ids(storable.select("id").unionByName(known))
+        contested = KeySet(materialize(repeated.select("id")))
+        if contested.fits_broadcast:
+            sole_copies, rivals = contested.not_matching(storable), contested.matching(storable)
+    winners = first_per_group(rivals, ["id"], [arrival]).join(known, "id", "left_anti")
+    return sole_copies.unionByName(winners).select(*RAW_EVENTS.column_names)
 
 
 def repeated_ids(events: DataFrame) -> DataFrame:
@@ -64,9 +76,9 @@ def compare_copies(stored: DataFrame, batch: DataFrame) -> DataFrame:
         rows.select("id", *content, F.lit(is_stored).alias("is_stored"))
         for rows, is_stored in ((stored, True), (batch, False))
     )
-    suspects = materialize(repeated_ids(everything).select("id"))
+    suspects = KeySet(materialize(repeated_ids(everything).select("id")))
     return (
-        rows_matching(everything, suspects)
+        suspects.matching(everything)
         .groupBy("id", *content)
         .agg(F.count("*").alias("copies"), F.bool_or("is_stored").alias("is_stored"))
         .groupBy("id")

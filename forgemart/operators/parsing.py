@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.functions.clock import parse_iso_time
-from forgemart.functions.documents import Document, computed_once, parse_documents
+from forgemart.functions.documents import Document, computed_once, parse_documents, parse_fields
 from forgemart.schemas import RAW_EVENTS, REJECTED_LINES
 
 BLANK = "blank"
 
+_USUAL_SHAPE = (
+    "id string, type string, actor struct<id: bigint, login: string>, repo struct<name: string>, "
+    "created_at string, payload string"
+)
+
 # Every character that Unicode text counts as white space; the last one is U+3000.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
@@ -21,7 +26,7 @@ _NUL_ESCAPE = r"\u0000"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Parse ``line_text`` once and add the event's columns and a ``reason`` to every line.
+    """Parse ``line_text`` and add the event's columns and a ``reason`` to every line.
 
     ``reason`` is null for a line that can be stored, ``blank`` for one that holds only white
     space, and otherwise names the first thing that is wrong: ``not_object``, ``bad_id``,
@@ -29,25 +34,32 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     The payload is kept whole, except that NUL characters are taken out of its strings
     (``nuls_removed``) and an empty one becomes ``{}`` (``defaulted``).
+
+    A line of the usual shape is read in one quick pass. Any other is parsed again in full.
     """
-    parsed, event = parse_documents(lines.withColumn("_text", _trimmed_line()), "_text")
+    text, is_usual = F.col("_text"), F.col("_is_usual")
+    parsed, usual = parse_fields(lines.withColumn("_text", _trimmed_line()), text, _USUAL_SHAPE)
+    parsed = parsed.withColumn("_is_usual", _is_beyond_doubt(text, usual))
+    parsed, unusual = parse_documents(parsed, F.when(~is_usual, text))
+    readings = {
+        "id": (usual["id"], unusual.text("id")),
+        "event_type": (usual["type"], unusual.text("type")),
+        "actor_id": (usual["actor"]["id"], unusual.integer("actor.id")),
+        "actor_login": (usual["actor"]["login"], unusual.text("actor.login")),
+        "repo_name": (usual["repo"]["name"], unusual.text("repo.name")),
+        "_time": (usual["created_at"], unusual.string("created_at")),
+        "_payload": (usual["payload"], unusual.json("payload")),
+    }
     parsed = parsed.withColumns(
-        {
-            "id": event.text("id"),
-            "event_type": event.text("type"),
-            "actor_id": event.integer("actor.id"),
-            "actor_login": event.text("actor.login"),
-            "repo_name": event.text("repo.name"),
-            "_time": event.string("created_at"),
-            "_payload": event.json("payload"),
-        }
+        {name: F.when(is_usual, quick).otherwise(full) for name, (quick, full) in readings.items()}
     ).withColumn("created_at", parse_iso_time(F.col("_time")))
+    reason = F.when(~is_usual, _first_fault(unusual)).when(F.isnull("created_at"), "bad_time")
 
     payload = F.col("_payload")
     defaulted = payload.isNull() | payload.isin(*_EMPTY_PAYLOADS)
     cleaned = _without_nul_escapes(payload)
     removed = (F.octet_length(payload) - F.octet_length(cleaned)) / len(_NUL_ESCAPE)
-    return computed_once(parsed, reason=_rejection_reason(event)).select(
+    return computed_once(parsed, reason=reason).select(
         *lines.columns,
         "id",
         "event_type",
@@ -131,7 +143,25 @@ def _trimmed_line() -> Column:
     return F.when(needs_no_trim, line).otherwise(F.btrim(line, F.lit(_WHITE_SPACE)))
 
 
-def _rejection_reason(event: Document) -> Column:
+def _is_beyond_doubt(text: Column, usual: Column) -> Column:
+    """Whether the quick pass has read a line just as the full one would.
+
+    That pass doesn't tell a value's JSON kind, so its text must: an id starts with a digit, a type
+    with a capital, a time has a colon, and a payload starts with a brace while no string does.
+    """
+    return F.coalesce(
+        F.ascii(usual["id"]).between(ord("0"), ord("9"))
+        & F.ascii(usual["type"]).between(ord("A"), ord("Z"))
+        & usual["actor"].isNotNull()
+        & usual["repo"].isNotNull()
+        & usual["created_at"].contains(":")
+        & usual["payload"].startswith("{")
+        & ~(text.contains('"{') | text.contains(r"\u007") | text.contains(_NUL_ESCAPE)),
+        F.lit(False),
+    )
+
+
+def _first_fault(event: Document) -> Column:
     """A field that is absent has no kind, so a test of its kind is null and doesn't apply."""
     text = F.col("_text")
 
@@ -139,7 +169,7 @@ def _rejection_reason(event: Document) -> Column:
         return F.coalesce(~event.kind(field).isin("string", "number"), F.lit(True))
 
     names = F.concat_ws("", "id", "event_type", "actor_login", "repo_name")
-    has_nul = names.contains("\0") | _has_nul_in_key(event.json("payload"))
+    has_nul = names.contains("\0") | _has_nul_in_key(F.col("_payload"))
     return (
         F.when(text.isNull() | (text == ""), BLANK)
         .when(~text.startswith("{") | event.variant.isNull(), "not_object")

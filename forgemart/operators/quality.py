@@ -11,8 +11,9 @@ from forgemart.functions.names import file_hour
 from forgemart.operators.events import repeated_ids
 from forgemart.operators.facts import StarFacts
 from forgemart.operators.manifest import COMPLETED, reconcile
-from forgemart.operators.relational import side_by_side
+from forgemart.operators.relational import side_by_side, union_all
 from forgemart.schemas import DIM_TIME
+from forgemart.sources.scratch import materialize_and_measure
 
 THIN_BELOW = 0.5
 FLOODED_ABOVE = 2.0
@@ -55,21 +56,11 @@ def verify_load(events: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def star_quality(events: DataFrame, star: StarFacts) -> DataFrame:
-    """One row that compares a built star schema with its raw table and explains the rows it lacks.
-
-    Keys are checked by their distinct values; only those that lead nowhere are traced to facts.
-    """
+    """One row that compares a star schema with its raw table and explains the rows it lacks."""
 
     def null_share(column: str) -> Column:
         return F.avg(F.col(column).isNull().cast("int"))
 
-    facts, is_broken = star.rows(), F.lit(False)
-    for table, members in star.dimensions.items():
-        key = table.column_names[0]
-        orphans = star.rows().select(key).distinct().join(members, key, "left_anti")
-        facts = facts.join(orphans.withColumn(f"lacks_{key}", F.lit(True)), key, "left")
-        is_broken |= F.col(key).isNull() | F.col(f"lacks_{key}")
-
     # The time dimension has 24 rows a day at most, so one window can walk through all of it.
     inverted = F.col("time_id") < F.lag("time_id").over(Window.orderBy("hour_bucket"))
     hours = star.dimensions[DIM_TIME].select(inverted.alias("inverted"))
@@ -80,7 +71,7 @@ def star_quality(events: DataFrame, star: StarFacts) -> DataFrame:
             null_share("repo_name").alias("null_repo_ratio"),
             null_share("created_at").alias("null_time_ratio"),
         ),
-        facts.agg(F.count("*").alias("fact_count"), F.count_if(is_broken).alias("broken_keys")),
+        _count_broken_facts(star),
         hours.agg(F.count_if("inverted").alias("time_id_inversions")),
     ).select(
         "raw_count",
@@ -165,3 +156,22 @@ def payload_shapes(events: DataFrame) -> DataFrame:
     return shapes.join(totals, "event_type").select(
         *shapes.columns, (F.col("event_count") / F.col("total")).alias("share")
     )
+
+
+def _count_broken_facts(star: StarFacts) -> DataFrame:
+    """Keys are checked by their distinct values; only those that lead nowhere are traced back."""
+    facts, is_broken = star.rows(), F.lit(False)
+    members = {table.column_names[0]: rows for table, rows in star.dimensions.items()}
+    orphans, orphan_counts = materialize_and_measure(
+        union_all(
+            facts.select(key).distinct().join(rows, key, "left_anti")
+            for key, rows in members.items()
+        ),
+        **{key: F.count(key) for key in members},
+    )
+    for key in members:
+        is_broken |= F.col(key).isNull()
+        if orphan_counts[key]:
+            flagged = orphans.select(key, F.lit(True).alias(f"lacks_{key}"))
+            facts, is_broken = facts.join(flagged, key, "left"), is_broken | F.col(f"lacks_{key}")
+    return facts.agg(F.count("*").alias("fact_count"), F.count_if(is_broken).alias("broken_keys"))

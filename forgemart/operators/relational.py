@@ -1,4 +1,4 @@
-"""Joins, rankings and running sums that stay balanced when one key holds much of the data."""
+"""Unions, and rankings and running sums that stay balanced when one group holds most rows."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 128 << 20
-BROADCAST_ROW_OVERHEAD_BYTES = 32
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matched by column name; a column that a part lacks is null."""
@@ -23,26 +20,6 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def rows_matching(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that agree with some row of ``keys`` on all columns of ``keys``.
-
-    The keys are measured first. Their range becomes a filter that lets the scan skip partitions
-    and row groups. If they are small enough they are broadcast, and the large table is not
-    shuffled at all; otherwise this is an ordinary shuffled semi join.
-    """
-    names = keys.columns
-    row_bytes = F.octet_length(F.concat_ws("", *names)) + BROADCAST_ROW_OVERHEAD_BYTES
-    size, *bounds = keys.agg(
-        F.sum(row_bytes), *(F.struct(F.min(name), F.max(name)) for name in names)
-    ).collect()[0]
-    if size is None:
-        return history.limit(0)
-    for name, (lowest, highest) in zip(names, bounds):
-        history = history.where(F.col(name).between(lowest, highest))
-    probe = F.broadcast(keys) if size <= BROADCAST_LIMIT_BYTES else keys.distinct()
-    return history.join(probe, names, "left_semi")
-
-
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgemart.functions.clock import Moment, day_of
+from forgemart.functions.clock import Moment, day_of, hour_from_number
 from forgemart.functions.measures import contribution_tier, percentage
 from forgemart.operators.events import PULL_REQUEST
 from forgemart.operators.facts import Facts
@@ -59,11 +59,12 @@ def repo_hourly_running_total(facts: Facts, n: int = LEADERBOARD_SIZE) -> DataFr
         .agg(F.count("*").alias("events_this_hour"))
     )
     so_far = Window.partitionBy("repo_name").orderBy("time_id")
-    return (
-        facts.with_hours(hourly.withColumn("running_total", F.sum("events_this_hour").over(so_far)))
-        .select("repo_name", "hour_bucket", "events_this_hour", "running_total")
-        .orderBy("repo_name", "hour_bucket")
-    )
+    return hourly.select(
+        "repo_name",
+        hour_from_number(F.col("time_id")).alias("hour_bucket"),
+        "events_this_hour",
+        F.sum("events_this_hour").over(so_far).alias("running_total"),
+    ).orderBy("repo_name", "hour_bucket")
 
 
 def tier_counts(rows: DataFrame, *by: str) -> DataFrame:

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgemart.functions.clock import day_of, hour_from_number, hour_number, month_start
-from forgemart.functions.documents import as_boolean, parse_documents
+from forgemart.functions.documents import as_boolean, if_it_mentions, parse_documents
 from forgemart.functions.names import org_of
 from forgemart.operators.events import complete_events
-from forgemart.operators.relational import rows_matching, union_all
+from forgemart.operators.joins import KeySet
+from forgemart.operators.relational import union_all
 from forgemart.schemas import (
     DIM_EVENT_TYPES,
     DIM_REPOS,
@@ -79,7 +80,7 @@ def members(dimension: Dimension, events: DataFrame, stored: DataFrame | None =
     )
     if stored is not None:
         hashed = stored.select(name, key, F.xxhash64(name).alias("_hash"))
-        names = names.unionByName(rows_matching(hashed, names.select("_hash")))
+        names = names.unionByName(KeySet(names.select("_hash")).matching(hashed))
     distinct = names.groupBy(name).agg(F.max(key).alias(key))
 
     is_new = F.col(key).isNull()
@@ -104,7 +105,7 @@ def with_pull_request_fields(events: DataFrame) -> DataFrame:
 
     ``bad_merged`` holds the text of a merged value that is present but is no boolean.
     """
-    parsed, payload = parse_documents(events, "payload")
+    parsed, payload = parse_documents(events, if_it_mentions(F.col("payload"), "action", "merged"))
     merged = F.col("_merged")
     return parsed.withColumn("_merged", payload.text("pull_request.merged")).select(
         *events.columns,

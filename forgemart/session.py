@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loads and streams repeat the same few hundred stages; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every column expression takes longer than a small report.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8

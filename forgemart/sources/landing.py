@@ -14,7 +14,7 @@ import math
 import os
 import sys
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
@@ -28,11 +28,22 @@ from pyspark.sql import DataFrame, SparkSession
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_CHARACTERS = 4 << 20
-COMPRESSED_BYTES_PER_TASK = 32 << 20
+MIN_COMPRESSED_BYTES_PER_TASK = 1 << 20
+MAX_COMPRESSED_BYTES_PER_TASK = 128 << 20
 LINE_NUMBER_BITS = 40
 
 SCAN_COLUMNS = "source_file string, line_id bigint, arrival bigint, line_text string, error string"
 
+# Any other error, such as a lost connection to the storage, fails the task, which Spark retries.
+_FAULTS_OF_THE_FILE = (
+    gzip.BadGzipFile,
+    zlib.error,
+    EOFError,
+    UnicodeDecodeError,
+    FileNotFoundError,
+    PermissionError,
+)
+
 
 class LandedFile(NamedTuple):
     name: str
@@ -53,25 +64,19 @@ def scan_gzip_lines(spark: SparkSession, folder: str, files: Sequence[LandedFile
     says what was wrong, and the file's lines must be ignored. ``line_id`` counts a file's lines
     from 1, and ``arrival`` rises through all ``files`` in the given order.
 
-    A gzip stream can only be unpacked from its start. If a file is too large for one task, the
-    lines are dealt out afresh, so that the far costlier parsing uses the whole cluster.
+    A gzip stream can only be unpacked from its start. The lines of a file that is too large for
+    one task are dealt out afresh, so that the far costlier parsing uses the whole cluster.
     """
-    filesystem, path = open_folder(folder)
-    wanted = math.ceil(sum(file.size for file in files) / COMPRESSED_BYTES_PER_TASK)
-    wanted = max(wanted, spark.sparkContext.defaultParallelism)
-    task_count = max(1, min(len(files), wanted))
-    largest_first = sorted(enumerate(files), key=lambda entry: -entry[1].size)
-
-    def read_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in itertools.chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-            for position, file in largest_first[task::task_count]:
-                yield from _read_file(filesystem, path, file.name, position)
+    even_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
+    share = min(max(even_share, MIN_COMPRESSED_BYTES_PER_TASK), MAX_COMPRESSED_BYTES_PER_TASK)
+    large = {position: file for position, file in enumerate(files) if file.size > 2 * share}
+    others = {position: file for position, file in enumerate(files) if position not in large}
 
-    lines = spark.range(0, task_count, 1, task_count).mapInArrow(read_shares, SCAN_COLUMNS)
-    share = max(COMPRESSED_BYTES_PER_TASK, sum(file.size for file in files) / wanted)
-    if any(file.size > 2 * share for file in files):
-        return lines.repartition(wanted, "line_id")
-    return lines
+    lines = _unpack(spark, folder, others)
+    if not large:
+        return lines
+    task_count = math.ceil(sum(file.size for file in large.values()) / share)
+    return lines.unionByName(_unpack(spark, folder, large).repartition(task_count, "line_id"))
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -85,6 +90,21 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(parts._replace(scheme=scheme).geturl())
 
 
+def _unpack(spark: SparkSession, folder: str, files: Mapping[int, LandedFile]) -> DataFrame:
+    """Deal the files, given by their position, to tasks that get about the same number of bytes."""
+    filesystem, path = open_folder(folder)
+    needed = math.ceil(sum(file.size for file in files.values()) / MAX_COMPRESSED_BYTES_PER_TASK)
+    task_count = min(len(files), max(needed, spark.sparkContext.defaultParallelism)) or 1
+    largest_first = sorted(files.items(), key=lambda entry: -entry[1].size)
+
+    def read_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task in itertools.chain.from_iterable(batch["id"].to_pylist() for batch in batches):
+            for position, file in largest_first[task::task_count]:
+                yield from _read_file(filesystem, path, file.name, position)
+
+    return spark.range(0, task_count, 1, task_count).mapInArrow(read_shares, SCAN_COLUMNS)
+
+
 def _read_file(
     filesystem: fs.FileSystem, folder: str, name: str, position: int
 ) -> Iterator[pa.RecordBatch]:
@@ -107,6 +127,6 @@ def _read_file(
             while block := text.readlines(BLOCK_CHARACTERS):
                 yield rows([line.removesuffix("\n") for line in block])
                 lines_read += len(block)
-    except (OSError, EOFError, zlib.error, UnicodeDecodeError) as damage:
+    except _FAULTS_OF_THE_FILE as damage:
         verdict = f"{type(damage).__name__}: {damage}"
     yield rows([None], verdict)

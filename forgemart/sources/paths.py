@@ -67,5 +67,12 @@ class SharedPath:
         finally:
             self._fs.delete(child._path, True)
 
+    def session_child(self) -> SharedPath:
+        """A new, randomly named folder in this one, removed when the Spark application ends."""
+        child = self / f"table-{uuid.uuid4().hex}"
+        self._fs.mkdirs(child._path)
+        self._fs.deleteOnExit(child._path)
+        return child
+
     def _sorted_entries(self):
         return self._fs.globStatus((self / "*")._path) or []

@@ -38,9 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage. Later steps read only the columns they need, and Spark chooses between
-    a broadcast and a shuffle by the table's real size instead of an estimate.
+    a broadcast and a shuffle by the table's real size instead of an estimate. The table lasts as
+    long as the application.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
+    spark = rows.sparkSession
+    return _write_and_read(rows, f"{SharedPath(spark, scratch_root(spark)).session_child()}/rows")
 
 
 @contextmanager

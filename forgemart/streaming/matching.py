@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forgemart.analytics.pull_requests import pull_request_events
 from forgemart.functions.clock import seconds_between, week_start
-from forgemart.operators.relational import rows_matching
+from forgemart.operators.joins import KeySet
 from forgemart.schemas import Table
 from forgemart.sources.warehouse import Change, Warehouse
 from forgemart.streaming.runner import exactly_once, start_stream
@@ -40,7 +40,7 @@ def keep_close_matches(
     def match(change: Change, batch: DataFrame) -> None:
         history = change.read(PR_OPENS_AND_CLOSES)
         new = change.append(PR_OPENS_AND_CLOSES, batch)
-        old = rows_matching(history, _in_weeks(new, -1, 0, 1).select("week", *_PULL_REQUEST))
+        old = KeySet(_in_weeks(new, -1, 0, 1).select("week", *_PULL_REQUEST)).matching(history)
         pairs = _pairs(new, new.unionByName(old)).unionByName(_pairs(old, new))
         change.append(PR_CLOSE_MATCHES, pairs)
 

@@ -12,7 +12,8 @@ from forgemart.jobs.raw import append_events
 from forgemart.operators import reports
 from forgemart.operators.events import complete_events
 from forgemart.operators.facts import RawFacts
-from forgemart.operators.relational import rows_matching, union_all
+from forgemart.operators.joins import KeySet
+from forgemart.operators.relational import union_all
 from forgemart.schemas import RAW_EVENTS, Table
 from forgemart.session import together
 from forgemart.sources.scratch import staged
@@ -76,7 +77,7 @@ def keep_daily_tiers(
     """
 
     def merge(change: Change, batch: DataFrame) -> None:
-        known = rows_matching(change.read(DAILY_USER_TYPES), batch.select("week", "day", "login"))
+        known = KeySet(batch.select("week", "day", "login")).matching(change.read(DAILY_USER_TYPES))
         combined = (
             union_all([known.withColumn("was_known", F.lit(True)), batch])
             .groupBy(*DAILY_USER_TYPES.column_names)

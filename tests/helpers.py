@@ -16,6 +16,11 @@ from forgemart.sources.tables import inline_table
 
 ABSENT = object()
 
+AS_ON_LARGE_TABLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ids = itertools.count(1)
 
 

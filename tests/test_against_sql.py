@@ -1,9 +1,11 @@
 """Every query that SQL can state gives what DuckDB gives, on ordinary, odd and empty tables."""
 
+import re
+
 import pytest
 
 from forgemart.plans import activity, ingest, networks, quality, reports, star
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, physical_plan
 
 QUERIES = [
     (ingest.quarantine_bad_lines, ingest.QUARANTINE_BAD_LINES_SQL),
@@ -63,4 +65,6 @@ QUERIES = [
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
 def test_query_matches_its_sql(spark, request, query, sql, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), sql, folder)
+    result = query(spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, sql, folder)

@@ -43,7 +43,7 @@ def test_an_absent_folder_has_no_files(spark, landing):
 
 
 def test_the_lines_of_one_large_file_are_spread_and_keep_their_order(spark, landing, monkeypatch):
-    monkeypatch.setattr(source, "COMPRESSED_BYTES_PER_TASK", 10_000)
+    monkeypatch.setattr(source, "MAX_COMPRESSED_BYTES_PER_TASK", 10_000)
     texts = [random.Random(number).randbytes(20).hex() for number in range(5_000)]
     (landing / "large.gz").write_bytes(gzipped(*texts))
     lines = source.scan_gzip_lines(spark, landing, source.list_landed_files(landing))

@@ -25,6 +25,10 @@ REASONS = {
     "text after it": (f"{line()} x", "not_object"),
     "bracket after it": (f"{line()}] x", "not_object"),
     "number after it": (f"{line()},1", "not_object"),
+    "field after it": (f'{line()},"a":1', "not_object"),
+    "brackets and a field after it": (f'{line()}],"a":[1', "not_object"),
+    "two objects with a comma": (f"{line()},{line()}", "not_object"),
+    "misspelt word in the payload": (line().replace('"started"', "tru"), "not_object"),
     "two objects": (line() + line(), "not_object"),
     "array": (f"[{line()}]", "not_object"),
     "null": ("null", "not_object"),
@@ -104,12 +108,17 @@ def test_numeric_ids_become_their_digits(spark):
 
 
 def test_payloads_that_say_nothing_become_an_empty_object(spark):
-    empty, kept = [ABSENT, None, False, 0, 0.0, "", []], [{}, "0", "null", [0], True, 5]
+    empty, kept = [ABSENT, None, False, 0, 0.0, "", []], [{}, "0", "{}", "null", [0], True, 5]
     rows = classified(spark, [line(payload=value) for value in empty + kept])
     assert [json.loads(row.payload) for row in rows] == [{}] * len(empty) + kept
     assert [row.defaulted for row in rows] == [True] * len(empty) + [False] * len(kept)
 
 
+def test_a_payload_that_is_a_string_stays_one_however_it_is_spelt(spark):
+    (row,) = classified(spark, [line(payload="?}").replace("?", r"\u007b")])
+    assert json.loads(row.payload) == "{}"
+
+
 def test_a_long_payload_is_cleaned_to_its_end(spark):
     (row,) = classified(spark, [line(payload={"body": "\0\\u0000" * 100_000})])
     assert (row.nuls_removed, json.loads(row.payload)) == (100_000, {"body": "\\u0000" * 100_000})
@@ -152,5 +161,6 @@ def test_the_scrub_report_shows_the_cleaned_first_message(spark, data_dir):
         assert row.first_message == (commits[0].get("message") if commits else None)
 
 
-def test_each_line_is_parsed_once(spark, data_dir):
-    assert physical_plan(ingest.parse_event_lines(spark, data_dir)).count("parseJson(") == 1
+def test_a_filter_does_not_repeat_the_parsing(spark, data_dir):
+    plan = physical_plan(ingest.parse_event_lines(spark, data_dir))
+    assert plan.count("from_json(") == plan.count("parseJson(") == 1

@@ -1,29 +1,13 @@
-"""The building blocks that keep joins and windows balanced."""
+"""Running sums that never sort a whole group."""
 
 import itertools
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from forgemart.operators import relational
 from forgemart.sources.tables import inline_table
-from tests.helpers import physical_plan, rows_of, settings, values_of
-
-
-@pytest.mark.parametrize(("limit", "broadcasts"), [(1_000, True), (10, False)])
-def test_keys_are_broadcast_only_below_the_limit(spark, monkeypatch, limit, broadcasts):
-    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", limit)
-    keys = inline_table(spark, [(3,), (3,), (None,), (70,), (700,)], "id bigint")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        matches = relational.rows_matching(spark.range(100), keys)
-        assert ("BroadcastHashJoin" in physical_plan(matches)) == broadcasts
-        assert values_of(matches, "id") == [3, 70]
-
-
-@pytest.mark.parametrize("keys", [[], [(None,)]])
-def test_no_keys_match_nothing(spark, keys):
-    assert relational.rows_matching(spark.range(9), inline_table(spark, keys, "id bigint")).isEmpty()
+from tests.helpers import rows_of
 
 
 def test_a_running_sum_in_bands_equals_a_plain_one(spark):

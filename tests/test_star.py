@@ -62,6 +62,7 @@ def test_payload_fields_are_read_strictly(spark):
     payloads = {
         '{"action":"a","action":"b","pull_request":{"merged":false,"merged":"true"}}': ("b", True),
         '{"action":7,"pull_request":"{\\"merged\\":true}"}': ("7", None),
+        '{"\\u0061ction":"a","pull_request":{"merge\\u0064":true}}': ("a", True),
         '{"action":"a"} trailing': (None, None),
         '{"action":"a","pull_request":{"merged":tru}}': (None, None),
         "{'action':'a'}": (None, None),
