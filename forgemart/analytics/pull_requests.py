@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from forgemart.functions.clock import day_of, seconds_between
 from forgemart.functions.documents import computed_once, parse_documents
+from forgemart.functions.measures import percentage
 from forgemart.functions.names import org_of
-from forgemart.operators.events import ISSUE, PULL_REQUEST, complete_events
+from forgemart.operators.events import ISSUE, PULL_REQUEST, REVIEW, complete_events
 from forgemart.operators.relational import with_running_sum
 
 STATE_CHANGES = ("opened", "reopened", "closed")
@@ -98,6 +99,33 @@ def time_to_merge_by_org(events: DataFrame) -> DataFrame:
     )
 
 
+def review_coverage_by_org(events: DataFrame) -> DataFrame:
+    """How many of each organisation's merged pull requests had a review, or an approval, by then."""
+    parsed, payload = parse_documents(complete_events(events, PULL_REQUEST, REVIEW), "payload")
+    is_review, time = F.col("event_type") == REVIEW, F.col("created_at")
+    number = F.when(is_review, payload.integer("pull_request.number"))
+    is_merge = (payload.text("action") == "closed") & payload.boolean("pull_request.merged")
+    firsts = {
+        "merged_at": ~is_review & is_merge,
+        "reviewed_at": is_review,
+        "approved_at": is_review & (payload.text("review.state") == "approved"),
+    }
+    merged_at = F.col("merged_at")
+    return (
+        computed_once(parsed, pr_number=number.otherwise(payload.integer("number")))
+        .groupBy("repo_name", "pr_number")
+        .agg(*(F.min(F.when(counts, time)).alias(name) for name, counts in firsts.items()))
+        .where(F.col("pr_number").isNotNull() & merged_at.isNotNull())
+        .groupBy(org_of("repo_name").alias("org_name"))
+        .agg(
+            F.count("*").alias("merged_count"),
+            F.count_if(F.col("reviewed_at") <= merged_at).alias("reviewed_count"),
+            F.count_if(F.col("approved_at") <= merged_at).alias("approved_count"),
+        )
+        .withColumn("approved_pct", percentage(F.col("approved_count"), F.col("merged_count")))
+    )
+
+
 def open_issue_backlog(events: DataFrame) -> DataFrame:
     """Per repository and day with issue activity: openings, closes and the issues left open.
 

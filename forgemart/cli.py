@@ -1,7 +1,7 @@
 """The command line: ``python -m forgemart --warehouse FOLDER COMMAND``.
 
-Results are printed as one JSON object per row. The exit status is 0 on success, and 1 if a file
-was damaged, a check found a fault or a statement gave no result.
+Results are printed as one JSON object per row, or written as Parquet with ``--output``. The exit
+status is 0 on success, and 1 if a file was damaged, a check found a fault or a statement failed.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from forgemart.jobs import load, refresh
+from forgemart.catalog import ANALYSES, MODELS, STREAMS
+from forgemart.jobs import load, raw, refresh
 from forgemart.jobs.console import (
     DEFAULT_TIMEOUT_SECONDS,
     SqlConsole,
@@ -28,6 +29,7 @@ from forgemart.schemas import MANIFEST, RAW_EVENTS
 from forgemart.session import build_session
 from forgemart.sources.warehouse import Warehouse
 from forgemart.streaming.ingest import watch_landing_folder
+from forgemart.streaming.runner import read_feed
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +47,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (StatementError, refresh.StarSchemaError) as problem:
         log.error("%s", problem)
         return 1
-    if isinstance(result, DataFrame):
+    if not isinstance(result, DataFrame):
+        return result or 0
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
         for row in result.toLocalIterator():
             _print(row.asDict(recursive=True))
-        return 0
-    return result or 0
+    return 0
 
 
 def _bootstrap(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
@@ -73,6 +78,13 @@ def _watch(warehouse: Warehouse, arguments: Arguments) -> None:
     watch_landing_folder(warehouse, arguments.landing, arguments.every).awaitTermination()
 
 
+def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Keep a table current from the Parquet files that appear in a folder."""
+    table, start_job = STREAMS[arguments.name]
+    feed = read_feed(warehouse.spark, arguments.feed, table)
+    start_job(warehouse, feed, arguments.every).awaitTermination()
+
+
 def _inspect(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Tell the sound files of a landing folder from the damaged ones, without loading any."""
     return load.inspect_landing_folder(warehouse.spark, arguments.landing)
@@ -83,6 +95,11 @@ def _pending(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     return manifest.pending_files(warehouse.read(MANIFEST), arguments.start, arguments.end)
 
 
+def _compact(warehouse: Warehouse, _: Arguments) -> None:
+    """Merge the small files that routine loads have left in the raw table."""
+    log.info("%d segments were merged", raw.compact_events(warehouse))
+
+
 def _rebuild(warehouse: Warehouse, arguments: Arguments) -> None:
     """Build the star schema anew from the raw table."""
     refresh.rebuild_star(warehouse, strict=not arguments.lenient)
@@ -128,6 +145,16 @@ def _merge_rates(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     return reports.pr_merge_rate_by_org(_facts(warehouse), arguments.min_closed)
 
 
+def _analyse(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
+    """Run one of the analyses of the raw events."""
+    return ANALYSES[arguments.name](warehouse.read(RAW_EVENTS))
+
+
+def _predict(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
+    """Fit a model on the events before a time, and apply it from then on."""
+    return MODELS[arguments.name](warehouse.read(RAW_EVENTS), arguments.cutoff)
+
+
 def _sql(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """Run a read-only statement over the seven tables."""
     return SqlConsole.over(warehouse).run(arguments.statement, arguments.timeout)
@@ -151,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forgemart", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--output", help="a new folder for a report, instead of printing it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run, landing: bool = False) -> argparse.ArgumentParser:
@@ -170,10 +198,13 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--start", type=date.fromisoformat, default=load.DEFAULT_START)
         options.add_argument("--end", type=date.fromisoformat, default=load.DEFAULT_END)
 
-    command(_watch, landing=True).add_argument(
-        "--every", help="an interval such as '1 hour'; without one, load what has landed and stop"
-    )
+    streaming = command(_stream)
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("feed", help="the folder in which the Parquet files appear")
+    for options in (command(_watch, landing=True), streaming):
+        options.add_argument("--every", help="such as '1 hour'; without it, catch up and stop")
     command(_inspect, landing=True)
+    command(_compact)
 
     for options in (command(_rebuild), command(_refresh)):
         options.add_argument(
@@ -189,6 +220,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_tiers).add_argument("--day", type=date.fromisoformat)
     command(_merge_rates).add_argument("--min-closed", type=int, default=reports.DEFAULT_MIN_CLOSED)
 
+    command(_analyse).add_argument("name", choices=ANALYSES)
+    options = command(_predict)
+    options.add_argument("name", choices=MODELS)
+    options.add_argument("cutoff", type=datetime.fromisoformat)
+
     options = command(_sql)
     options.add_argument("statement")
     options.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT_SECONDS, help="seconds")

@@ -26,8 +26,8 @@ from forgemart.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The warehouse version up to which the star schema holds the raw table's events.
-STAR_MARK = "star_schema"
+# The name under which the warehouse remembers how much of the raw table the star schema holds.
+STAR_READER = "star_schema"
 
 
 class StarSchemaError(ValueError):
@@ -71,11 +71,9 @@ def refresh_star(warehouse: Warehouse, strict: bool = True) -> None:
     """
 
     def add_new_events(change: Change) -> None:
-        covered = change.marks.get(STAR_MARK)
-        if covered is None:
+        if not change.has(FACT_EVENTS):
             _rebuild(change, strict)
-        elif change.paths(RAW_EVENTS, added_after=covered):
-            events = change.read(RAW_EVENTS, added_after=covered)
+        elif (events := change.take_unread(RAW_EVENTS, STAR_READER)) is not None:
             extend_dimensions(change, events)
             _add_facts(change, events, strict)
 
@@ -107,6 +105,7 @@ def extend_dimensions(change: Change, events: DataFrame) -> None:
 
 
 def _rebuild(change: Change, strict: bool) -> None:
+    change.take_unread(RAW_EVENTS, STAR_READER)
     events = change.read(RAW_EVENTS)
     write_dimensions(change, events)
     change.clear(FACT_EVENTS)
@@ -133,4 +132,3 @@ def _add_facts(change: Change, events: DataFrame, strict: bool) -> None:
         if strict:
             raise problem
         log.warning("%s; stored as null", problem)
-    change.marks[STAR_MARK] = change.version

@@ -13,6 +13,7 @@ from forgemart.sources.scratch import materialize
 
 PUSH = "PushEvent"
 PULL_REQUEST = "PullRequestEvent"
+REVIEW = "PullRequestReviewEvent"
 ISSUE = "IssuesEvent"
 STAR = "WatchEvent"
 FORK = "ForkEvent"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgemart.functions.clock import day_of, hour_from_number, hour_number
 from forgemart.functions.documents import Document, parse_documents
 from forgemart.functions.names import file_hour
-from forgemart.operators.events import repeated_ids
+from forgemart.operators.events import PUSH, complete_events, repeated_ids
 from forgemart.operators.facts import StarFacts
 from forgemart.operators.manifest import COMPLETED, reconcile
 from forgemart.operators.relational import side_by_side, union_all
@@ -17,6 +17,10 @@ from forgemart.sources.scratch import materialize_and_measure
 
 THIN_BELOW = 0.5
 FLOODED_ABOVE = 2.0
+SHIFTED_ABOVE = 0.1
+
+# What a push gives as the commit before it when it starts a branch.
+NO_COMMIT = "0" * 40
 
 
 def event_totals(events: DataFrame, *by: Column | str) -> DataFrame:
@@ -147,9 +151,8 @@ def hourly_volume(events: DataFrame) -> DataFrame:
 def payload_shapes(events: DataFrame) -> DataFrame:
     """The top-level payload fields of each event type, with their JSON kind and frequency."""
     parsed, payload = parse_documents(events, "payload")
-    fields = parsed.select(
-        "event_type", F.explode(payload.get("", "map<string,variant>")).alias("field_name", "value")
-    )
+    entries = F.explode(payload.get("", "map<string,variant>"))
+    fields = parsed.select("event_type", entries.alias("field_name", "value"))
     kind = Document(F.col("value")).kind().alias("json_kind")
     shapes = fields.groupBy("event_type", "field_name", kind).agg(F.count("*").alias("event_count"))
     totals = events.groupBy("event_type").agg(F.count("*").alias("total"))
@@ -158,6 +161,56 @@ def payload_shapes(events: DataFrame) -> DataFrame:
     )
 
 
+def payload_drift(batch: DataFrame, usual_shapes: DataFrame) -> DataFrame:
+    """How a batch's payloads differ from ``payload_shapes`` of the history, for its event types.
+
+    The ``verdict`` on a field of one kind is ``new``, ``gone``, ``shifted`` if its share of the
+    events moved by more than ``SHIFTED_ABOVE``, or else ``steady``.
+    """
+    shape = ["event_type", "field_name", "json_kind"]
+    usual = usual_shapes.join(batch.select("event_type").distinct(), "event_type")
+    before, now = F.col("usual_share"), F.col("batch_share")
+    verdict = (
+        F.when(before == 0, "new")
+        .when(now == 0, "gone")
+        .when(F.abs(now - before) > SHIFTED_ABOVE, "shifted")
+        .otherwise("steady")
+    )
+    return (
+        usual.select(*shape, F.col("share").alias("usual_share"))
+        .join(payload_shapes(batch).withColumnRenamed("share", "batch_share"), shape, "full")
+        .fillna(0.0)
+        .select(*shape, before, now, verdict.alias("verdict"))
+    )
+
+
+def missing_pushes(events: DataFrame) -> DataFrame:
+    """Per day: its pushes, and the earlier pushes that they show to be missing from the table.
+
+    A push names the commit that it builds on. If no stored push of the repository ends in that
+    commit, one was lost; it counts once, on the first day that it is named. This finds losses in
+    the feed itself, which no comparison with the manifest can.
+    """
+    pushes = complete_events(events, PUSH).withColumn("day", day_of("created_at"))
+    parsed, payload = parse_documents(pushes, "payload")
+    ends = [payload.string(end).alias(end) for end in ("before", "head")]
+    lost = (
+        parsed.select("repo_name", "day", *ends)
+        .unpivot(["repo_name", "day"], None, "end", "commit")
+        .groupBy("repo_name", "commit")
+        .agg(F.min("day").alias("day"), F.bool_or(F.col("end") == "head").alias("was_pushed"))
+        .where(~F.col("was_pushed"))
+    )
+    return (
+        union_all([pushes.select("day", "event_type"), lost])
+        .groupBy("day")
+        .agg(
+            F.count("event_type").alias("push_count"),
+            F.count_if(F.col("commit") != NO_COMMIT).alias("missing_count"),
+        )
+    )
+
+
 def _count_broken_facts(star: StarFacts) -> DataFrame:
     """Keys are checked by their distinct values; only those that lead nowhere are traced back."""
     facts, is_broken = star.rows(), F.lit(False)

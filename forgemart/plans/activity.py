@@ -290,6 +290,33 @@ FROM waits GROUP BY org_name
 """
 
 
+def review_coverage_by_org(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each organisation's merges that were reviewed and approved beforehand."""
+    return pull_requests.review_coverage_by_org(read_table(spark, data_dir, RAW_EVENTS))
+
+
+REVIEW_COVERAGE_BY_ORG_SQL = f"""
+WITH {RAW_FACTS}, {PULL_REQUEST_EVENTS}, merges AS (
+    SELECT org_name, repo_name, pr_number, min(created_at) AS merged_at FROM pull_request_events
+    WHERE pr_action = 'closed' AND pr_merged GROUP BY ALL
+), reviews AS (
+    SELECT repo_name, created_at, json_extract_string(doc, '$.review.state') AS state,
+           try_cast(json_extract_string(doc, '$.pull_request.number') AS BIGINT) AS pr_number
+    FROM facts WHERE event_type_name = 'PullRequestReviewEvent'
+      AND json_type(doc, '$.pull_request.number') IN ('BIGINT', 'UBIGINT')
+), judged AS (
+    SELECT org_name, bool_or(created_at <= merged_at) AS reviewed,
+           bool_or(created_at <= merged_at AND state = 'approved') AS approved
+    FROM merges LEFT JOIN reviews USING (repo_name, pr_number)
+    GROUP BY org_name, repo_name, pr_number
+)
+SELECT org_name, count(*) AS merged_count, count(*) FILTER (reviewed) AS reviewed_count,
+       count(*) FILTER (approved) AS approved_count,
+       ((20000 * approved_count + merged_count) // (2 * merged_count)) / 100 AS approved_pct
+FROM judged GROUP BY org_name
+"""
+
+
 def open_issue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's number of open issues from day to day."""
     return pull_requests.open_issue_backlog(read_table(spark, data_dir, RAW_EVENTS))

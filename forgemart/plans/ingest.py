@@ -128,6 +128,14 @@ WHERE status IS DISTINCT FROM 'completed'
 """
 
 
+def completed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest rows of the files that are fully loaded."""
+    return manifest.completed_files(read_table(spark, data_dir, MANIFEST))
+
+
+COMPLETED_FILES_SQL = "SELECT * FROM ingestion_manifest WHERE status = 'completed'"
+
+
 def is_already_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file with stored events, whether its load was completed or will be repeated."""
     events = read_table(spark, data_dir, RAW_EVENTS)

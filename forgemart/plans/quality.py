@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgemart.jobs.console import warehouse_tables
 from forgemart.jobs.refresh import rebuild_star
 from forgemart.operators import constraints, manifest, quality
 from forgemart.operators.events import absent_events, compare_copies
@@ -140,6 +141,13 @@ FROM raw_events
 """
 
 
+def warehouse_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema, and count the violations of every rule of all seven tables."""
+    warehouse = Warehouse.trial(spark, data_dir, RAW_EVENTS, MANIFEST)
+    rebuild_star(warehouse, strict=False)
+    return constraints.table_violations(warehouse_tables(warehouse))
+
+
 def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of the loaded history, marked empty, low, high or normal."""
     return quality.hourly_volume(read_table(spark, data_dir, RAW_EVENTS))
@@ -168,11 +176,11 @@ def payload_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.payload_shapes(read_table(spark, data_dir, RAW_EVENTS))
 
 
-PAYLOAD_SHAPE_PROFILE_SQL = """
+_PAYLOAD_SHAPES = """
 WITH payloads AS (
     SELECT event_type, try_cast(payload AS JSON) AS doc,
            count(*) OVER (PARTITION BY event_type) AS total
-    FROM raw_events
+    FROM {events}
 ), fields AS (
     SELECT event_type, total, unnest(json_keys(doc)) AS field_name,
            unnest(json_type(doc, '$.*')) AS kind
@@ -185,3 +193,44 @@ SELECT event_type, field_name,
        count(*) AS event_count, count(*) / max(total) AS share
 FROM fields GROUP BY ALL
 """
+PAYLOAD_SHAPE_PROFILE_SQL = _PAYLOAD_SHAPES.format(events="raw_events")
+
+
+def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payload fields that the staged batch adds, lacks or uses at another rate than usual."""
+    batch, stored = read_tables(spark, data_dir, STAGED_EVENTS, RAW_EVENTS)
+    return quality.payload_drift(batch, quality.payload_shapes(stored))
+
+
+PAYLOAD_DRIFT_SQL = f"""
+SELECT event_type, field_name, json_kind,
+       coalesce(usual.share, 0) AS usual_share, coalesce(batch.share, 0) AS batch_share,
+       CASE WHEN usual.share IS NULL THEN 'new' WHEN batch.share IS NULL THEN 'gone'
+            WHEN abs(batch.share - usual.share) > 0.1 THEN 'shifted' ELSE 'steady' END AS verdict
+FROM ({PAYLOAD_SHAPE_PROFILE_SQL}) usual
+FULL JOIN ({_PAYLOAD_SHAPES.format(events="staged_events")}) batch
+    USING (event_type, field_name, json_kind)
+WHERE event_type IN (SELECT event_type FROM staged_events)
+"""
+
+
+def missing_pushes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many earlier pushes each day's pushes show to be missing from the raw table."""
+    return quality.missing_pushes(read_table(spark, data_dir, RAW_EVENTS))
+
+
+MISSING_PUSHES_BY_DAY_SQL = f"""
+WITH {RAW_FACTS}, pushes AS (
+    SELECT repo_name, day, json_extract(doc, '$.head') AS head,
+           json_extract(doc, '$.before') AS base
+    FROM facts WHERE event_type_name = 'PushEvent'
+), lost AS (
+    SELECT min(day) AS day FROM pushes later
+    ANTI JOIN pushes earlier ON earlier.repo_name = later.repo_name AND earlier.head = later.base
+    WHERE json_type(base) = 'VARCHAR' AND base <> to_json(repeat('0', 40))
+    GROUP BY repo_name, base
+)
+SELECT day, count(*) AS push_count,
+       (SELECT count(*) FROM lost WHERE lost.day = pushes.day) AS missing_count
+FROM pushes GROUP BY day
+"""

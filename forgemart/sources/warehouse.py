@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -43,6 +43,7 @@ class WriteConflict(RuntimeError):
 class Snapshot:
     """All tables as of one version. It stays readable whatever is published later.
 
+    ``segments`` holds each table's folders with the version that added them.
     ``marks`` are named positions that jobs publish together with their rows, such as the last
     micro-batch that a stream has stored.
     """
@@ -56,25 +57,23 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.segments
 
-    def paths(self, table: Table, added_after: int = 0) -> list[str]:
+    def folders(self, table: Table, added_after: int = 0) -> list[str]:
         """The folders of a table, optionally only those added after a given version."""
-        return [
-            path if ":/" in path else f"{self.warehouse.root}/{table.name}/{path}"
-            for path, added_in in self.segments.get(table.name, {}).items()
-            if added_in > added_after
-        ]
+        segments = self.segments.get(table.name, {})
+        return [folder for folder, added_in in segments.items() if added_in > added_after]
 
     def read(self, table: Table, added_after: int = 0) -> DataFrame:
         """The rows of a table. One that was never written is empty."""
-        return self._scan(table, self.paths(table, added_after))
+        return self._scan(table, self.folders(table, added_after))
 
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        spark = self.warehouse.spark
+    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        spark, home = self.warehouse.spark, f"{self.warehouse.root}/{table.name}"
+        paths = [folder if ":/" in folder else f"{home}/{folder}" for folder in folders]
         if not paths:
             return inline_table(spark, [], table.columns)
         reader = spark.read.schema(table.columns)
         if table.partition_by:
-            reader = reader.option("basePath", f"{self.warehouse.root}/{table.name}")
+            reader = reader.option("basePath", home)
         else:
             reader = reader.option("recursiveFileLookup", "true")
         return reader.parquet(*paths).select(*table.column_names)
@@ -120,21 +119,49 @@ class Change(Snapshot):
         }
         return self._add(table, written)
 
+    def take_unread(self, table: Table, reader: str) -> DataFrame | None:
+        """The rows added to a table since ``reader`` last took any; ``None`` if there are none.
+
+        They count as read once this change is published, together with what was made of them.
+        """
+        mark = f"{table.name}:{reader}"
+        unread = self.folders(table, added_after=self.marks.get(mark, 0))
+        if not unread:
+            return None
+        self.marks[mark] = self.version
+        return self._scan(table, unread)
+
+    def compact(self, table: Table, *order: str) -> int:
+        """Rewrite as one sorted segment those added since the last call. Returns how many.
+
+        Segments that a reader has yet to take are left for next time, so it sees each row once.
+        """
+        mark, segments = f"compacted:{table.name}", self.segments.get(table.name, {})
+        readers = [at for name, at in self.marks.items() if name.startswith(f"{table.name}:")]
+        start, end = self.marks.get(mark, 0), min(readers, default=self.version)
+        merged = {path: added_in for path, added_in in segments.items() if start < added_in <= end}
+        if len(merged) < 2:
+            return 0
+        written = self._write(table, self._scan(table, merged).orderBy(*order))
+        kept = {path: added_in for path, added_in in segments.items() if path not in merged}
+        self.segments[table.name] = kept | dict.fromkeys(written, end)
+        self.marks[mark] = end
+        return len(merged)
+
     def publish(self) -> None:
         """Make the change visible, on top of whatever others did to other tables meanwhile."""
         base = self._base
-        tables = {name: new for name, new in self.segments.items() if new != base.segments.get(name)}
-        marks = {name: new for name, new in self.marks.items() if new != base.marks.get(name)}
+        tables, marks = _changed(self.segments, base.segments), _changed(self.marks, base.marks)
         published = not tables and not marks
         while not published:
             latest = self.warehouse.snapshot()
-            clashes = [n for n in tables if latest.segments.get(n) != base.segments.get(n)]
-            clashes += [n for n in marks if latest.marks.get(n) != base.marks.get(n)]
+            clashes = tables.keys() & _changed(latest.segments, base.segments)
+            clashes |= marks.keys() & _changed(latest.marks, base.marks)
             if clashes:
-                raise WriteConflict(f"Another writer changed {', '.join(clashes)}")
+                raise WriteConflict(f"Another writer changed {', '.join(sorted(clashes))}")
             version = latest.version + 1
             segments = latest.segments | {
-                name: {path: base.segments.get(name, {}).get(path, version) for path in paths}
+                name: {path: version if at > base.version else at for path, at in paths.items()}
                 for name, paths in tables.items()
             }
             published = self._claim(version, {"segments": segments, "marks": latest.marks | marks})
@@ -165,7 +192,7 @@ class Change(Snapshot):
     def _add(self, table: Table, paths: list[str]) -> DataFrame:
         added = dict.fromkeys(paths, self.version + 1)
         self.segments[table.name] = self.segments.get(table.name, {}) | added
-        return Snapshot(self.warehouse, self.version, {table.name: added}, {}).read(table)
+        return self._scan(table, paths)
 
 
 class Warehouse:
@@ -221,3 +248,7 @@ class Warehouse:
                 if attempts == MAX_ATTEMPTS:
                     raise
                 log.info("%s; trying again", conflict)
+
+
+def _changed(now: dict, before: dict) -> dict:
+    return {name: value for name, value in now.items() if value != before.get(name)}

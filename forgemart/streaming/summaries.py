@@ -123,10 +123,10 @@ def refresh_merge_rates(warehouse: Warehouse) -> None:
     """Add the closes stored since the last call to each organisation's totals and rate."""
 
     def add_new_closes(change: Change) -> None:
-        covered = change.marks.get(ORG_CLOSES.name, 0)
-        if not change.paths(RAW_EVENTS, added_after=covered):
+        events = change.take_unread(RAW_EVENTS, ORG_CLOSES.name)
+        if events is None:
             return
-        new = reports.close_counts(RawFacts(change.read(RAW_EVENTS, added_after=covered)))
+        new = reports.close_counts(RawFacts(events))
         totals = (
             union_all([change.read(ORG_CLOSES), new.where(F.col("total_closed") > 0)])
             .groupBy("org_name")
@@ -136,7 +136,6 @@ def refresh_merge_rates(warehouse: Warehouse) -> None:
         change.replace(
             ORG_MERGE_RATES, rates.where(F.col("total_closed") > reports.DEFAULT_MIN_CLOSED)
         )
-        change.marks[ORG_CLOSES.name] = change.version
 
     warehouse.update(add_new_closes)
 

@@ -17,10 +17,12 @@ from tests.helpers import ABSENT, line
 LOGINS = ["hot"] * 6 + ["ada", "Ada", "ada ", "", "é", "é", "～", "😀", "ci[bot]", None]
 REPOS = ["acme/app"] * 5 + ["acme/App", "acme/a/b", "solo", "/", "/x", "", "😀/x", "～/x", None]
 TYPES = ["PullRequestEvent"] * 4 + ["PushEvent", "IssuesEvent", "WatchEvent", "ForkEvent"] * 2
-TYPES += ["pullrequestevent", "CreateEvent", ""]
+TYPES += ["PullRequestReviewEvent", "pullrequestevent", "CreateEvent", ""]
 DAYS = ["2023-12-18", "2023-12-28", "2023-12-31", "2024-01-01", "2024-01-08", "2024-03-10"]
 FILES = ["2024-01-08-2.json.gz", "2024-01-08-10.json.gz", "2024-03-10-2.json.gz"]
 FILES += ["2024-01-08-02.json.gz", "2024-02-30-1.json.gz", "notes.txt"]
+MERGED = [True, False, "true", "false", None]
+COMMITS = [*"abcdefghijkl", "0" * 40, "", 7, None]
 STATUSES = ["completed", "completed", "failed", "in_progress", "Completed"]
 
 
@@ -42,7 +44,10 @@ def write_odd_tables(spark, folder, size=1500, seed=3):
             "action": pick(["opened", "opened", "closed", "closed", "reopened", "Closed", None]),
             "number": number,
             "issue": pick([{"number": number}, {"number": number}, 3]),
-            "pull_request": pick([{"merged": pick([True, False, "true", "false", None])}] * 5 + [[]]),
+            "pull_request": pick([{"merged": pick(MERGED), "number": number}] * 5 + [[]]),
+            "review": {"state": pick(["approved", "commented", None])},
+            "head": pick(COMMITS),
+            "before": pick(COMMITS),
             "forkee": {"full_name": pick(REPOS + ["new/one", "new/two"])},
             "commits": pick([[commit | {"distinct": True}, {}, None], [commit], [], None, 7]),
         }

@@ -15,6 +15,7 @@ QUERIES = [
     (ingest.manifest_upsert, ingest.MANIFEST_UPSERT_SQL),
     (ingest.hourly_file_calendar, ingest.HOURLY_FILE_CALENDAR_SQL),
     (ingest.pending_files, ingest.PENDING_FILES_SQL),
+    (ingest.completed_files, ingest.COMPLETED_FILES_SQL),
     (ingest.is_already_loaded, ingest.IS_ALREADY_LOADED_SQL),
     (ingest.changes_since_load, ingest.CHANGES_SINCE_LOAD_SQL),
     (star.dim_time, star.DIM_TIME_SQL),
@@ -41,6 +42,8 @@ QUERIES = [
     (quality.mart_quality_report, quality.MART_QUALITY_REPORT_SQL),
     (quality.hourly_volume_anomalies, quality.HOURLY_VOLUME_ANOMALIES_SQL),
     (quality.payload_shape_profile, quality.PAYLOAD_SHAPE_PROFILE_SQL),
+    (quality.payload_drift, quality.PAYLOAD_DRIFT_SQL),
+    (quality.missing_pushes_by_day, quality.MISSING_PUSHES_BY_DAY_SQL),
     (activity.user_sessions, activity.USER_SESSIONS_SQL),
     (activity.weekly_retention, activity.WEEKLY_RETENTION_SQL),
     (activity.rolling_active_users, activity.ROLLING_ACTIVE_USERS_SQL),
@@ -55,6 +58,7 @@ QUERIES = [
     (activity.org_weekly_scorecard, activity.ORG_WEEKLY_SCORECARD_SQL),
     (activity.pull_request_lifecycle, activity.PULL_REQUEST_LIFECYCLE_SQL),
     (activity.time_to_merge_by_org, activity.TIME_TO_MERGE_BY_ORG_SQL),
+    (activity.review_coverage_by_org, activity.REVIEW_COVERAGE_BY_ORG_SQL),
     (activity.open_issue_backlog, activity.OPEN_ISSUE_BACKLOG_SQL),
     (networks.similar_repos, networks.SIMILAR_REPOS_SQL),
     (networks.fork_families, networks.FORK_FAMILIES_SQL),

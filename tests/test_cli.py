@@ -5,7 +5,7 @@ import json
 import pytest
 
 from forgemart import cli
-from tests.helpers import gzipped, line
+from tests.helpers import event, gzipped, line, rows_of, staged_events
 
 
 @pytest.fixture
@@ -45,3 +45,15 @@ def test_from_start_up_to_reports(run, landing):
     assert run("merge-rates", "--min-closed", 0)[0]["merge_rate_pct"] == 100
     assert run("sql", "SELECT login FROM dim_users;", "--timeout", 60) == [{"login": "ada"}]
     assert run("sql", "DROP TABLE dim_users", status=1) == []
+
+
+def test_from_a_stream_to_analyses(spark, run, tmp_path):
+    rows = [event(login="ada", repo="a/x"), event(login="bo", repo="a/y")]
+    staged_events(spark, rows).write.parquet(str(tmp_path / "feed"))
+    run("stream", "merge-rates", tmp_path / "feed")
+    run("compact")
+
+    assert run("--output", tmp_path / "report", "analyse", "daily-totals") == []
+    assert rows_of(spark.read.parquet(str(tmp_path / "report")), "event_count") == [(2,)]
+    suggestions = run("predict", "recommendations", "2024-02-01")
+    assert {row["login"]: row["repo_name"] for row in suggestions} == {"ada": "a/y", "bo": "a/x"}

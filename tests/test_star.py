@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgemart.jobs import refresh
-from forgemart.jobs.raw import append_events
+from forgemart.jobs.raw import append_events, compact_events
 from forgemart.operators import quality, star
 from forgemart.operators.constraints import table_violations
 from forgemart.operators.facts import RawFacts, StarFacts
 from forgemart.plans import star as plans
+from forgemart.plans.quality import warehouse_rule_check
 from forgemart.schemas import DIM_REPOS, DIM_TIME, DIM_USERS, FACT_EVENTS, RAW_EVENTS, STAR_TABLES
 from tests.helpers import (
     event,
@@ -110,6 +111,23 @@ def test_a_refresh_equals_a_rebuild_and_rewrites_nothing(warehouse):
     assert star_rows(warehouse) == refreshed
 
 
+def test_compaction_changes_no_row_and_hides_none_from_the_refresh(warehouse):
+    rows = [event(str(number)) for number in range(5)]
+    for row in rows[:3]:
+        store(warehouse, row)
+    refresh.refresh_star(warehouse)
+    for row in rows[3:]:
+        store(warehouse, row)
+    assert [compact_events(warehouse), compact_events(warehouse)] == [3, 0]
+
+    refresh.refresh_star(warehouse)
+    assert compact_events(warehouse) == 2
+    refresh.refresh_star(warehouse)
+    assert len(warehouse.snapshot().folders(RAW_EVENTS)) == 2
+    assert rows_of(warehouse.read(RAW_EVENTS)) == rows
+    assert_facts_resolve_to_the_raw_events(warehouse)
+
+
 def test_a_bad_merged_value_leaves_the_published_tables_alone(warehouse):
     store(warehouse, event(), pull_request("closed", merged="not a fact", login=None))
     refresh.rebuild_star(warehouse)
@@ -132,6 +150,12 @@ def test_a_star_that_breaks_a_rule_is_not_published(spark, warehouse):
     assert not warehouse.snapshot().has(DIM_USERS)
 
 
+def test_odd_rows_break_no_rule_of_any_table(spark, odd_dir):
+    findings = warehouse_rule_check(spark, odd_dir).collect()
+    assert len({row.table_name for row in findings}) == 7
+    assert {row.violations for row in findings} == {0}
+
+
 def test_planted_faults_are_found(spark):
     rows = [event(login="gone"), event(login="gone", repo="b/c"), event(at="2024-01-09"), event("x")]
     events = raw_events(spark, rows)
