@@ -100,7 +100,7 @@ def time_to_merge_by_org(events: DataFrame) -> DataFrame:
 
 
 def review_coverage_by_org(events: DataFrame) -> DataFrame:
-    """How many of each organisation's merged pull requests had a review, or an approval, by then."""
+    """Per organisation: its merged pull requests, and those reviewed or approved beforehand."""
     parsed, payload = parse_documents(complete_events(events, PULL_REQUEST, REVIEW), "payload")
     is_review, time = F.col("event_type") == REVIEW, F.col("created_at")
     number = F.when(is_review, payload.integer("pull_request.number"))

@@ -42,7 +42,7 @@ def org_daily_users(events: DataFrame) -> DataFrame:
 
 
 def org_reach(daily_users: DataFrame, *by: str) -> DataFrame:
-    """Each organisation's active days and estimated users over whichever daily sketches are given."""
+    """Each organisation's active days and estimated users over any selection of daily sketches."""
     return daily_users.groupBy("org_name", *by).agg(
         F.count("*").alias("active_days"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),

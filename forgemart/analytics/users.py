@@ -88,7 +88,7 @@ def rolling_active_users(
     covered = stretches.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
     covered = covered.withColumn("day", F.date_add("day", "age"))
     span = F.sequence(day_of(F.min("created_at")), day_of(F.max("created_at")))
-    calendar = complete_events(events).agg(span.alias("days")).select(F.explode("days").alias("day"))
+    calendar = complete_events(events).agg(span.alias("day")).withColumn("day", F.explode("day"))
     users = {n: F.sum(F.when(F.col("age") < n, F.col("count")).otherwise(0)) for n in windows}
     return (
         calendar.join(covered, "day", "left")
@@ -186,7 +186,7 @@ def _with_session_start(spans: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def _sessions_by_slot(visits: DataFrame, gap_minutes: int) -> DataFrame:
-    """No session can end inside a slot as long as the gap, so sessions are found among the slots."""
+    """No session can end inside a slot as long as the gap, so only the slots are sorted."""
     minute = hour_number("first") * 60 + F.minute("first")
     span = F.min("first").alias("first"), F.max("last").alias("last")
     merged = visits.groupBy(

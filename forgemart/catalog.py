@@ -3,16 +3,16 @@
 from forgemart.analytics import pull_requests, repos, rollups, sketches, users
 from forgemart.graph import communities, components, forks, influence, similarity
 from forgemart.models import bots, forecast, merges, recommendations, segments
-from forgemart.operators import quality
+from forgemart.operators import profiles, quality
 from forgemart.schemas import EVENT_LINES, RAW_EVENTS, STAGED_EVENTS
 from forgemart.streaming import ingest, matching, summaries
 
 # Each takes the raw events.
 ANALYSES = {
     "daily-totals": quality.event_totals_by_day,
-    "hourly-volume": quality.hourly_volume,
-    "missing-pushes": quality.missing_pushes,
-    "payload-shapes": quality.payload_shapes,
+    "hourly-volume": profiles.hourly_volume,
+    "missing-pushes": profiles.missing_pushes,
+    "payload-shapes": profiles.payload_shapes,
     "payload-sizes": sketches.payload_size_quantiles,
     "daily-distincts": sketches.daily_distincts,
     "heavy-repos": sketches.heavy_repos,

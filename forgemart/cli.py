@@ -16,17 +16,13 @@ from pyspark.sql import DataFrame
 
 from forgemart.catalog import ANALYSES, MODELS, STREAMS
 from forgemart.jobs import load, raw, refresh
-from forgemart.jobs.console import (
-    DEFAULT_TIMEOUT_SECONDS,
-    SqlConsole,
-    StatementError,
-    warehouse_tables,
-)
+from forgemart.jobs.console import DEFAULT_TIMEOUT_SECONDS, SqlConsole, StatementError
 from forgemart.operators import manifest, quality, reports
 from forgemart.operators.constraints import table_violations
 from forgemart.operators.facts import StarFacts
 from forgemart.schemas import MANIFEST, RAW_EVENTS
 from forgemart.session import build_session
+from forgemart.sources.views import warehouse_tables
 from forgemart.sources.warehouse import Warehouse
 from forgemart.streaming.ingest import watch_landing_folder
 from forgemart.streaming.runner import read_feed

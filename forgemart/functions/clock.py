@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 Moment = date | datetime | str
 
+HOURS_PER_WEEK = 168
+
 # A calendar date with an optional clock time and zone, in the extended or the basic format.
 # Groups: year, month, day, hour, minute, second, fraction.
 _ISO_8601 = (
@@ -29,7 +31,7 @@ def timestamp_literal(moment: Moment) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """The clock time that ISO 8601 ``text`` states, its zone dropped; null if it is no real time."""
+    """The clock time that ISO 8601 ``text`` states, its zone dropped; null if it isn't real."""
 
     def part(group: int) -> Column:
         digits = F.regexp_extract(text, _ISO_8601, group)

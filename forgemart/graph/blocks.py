@@ -34,6 +34,7 @@ def label_blocks(edges: DataFrame, edges_per_block: int) -> DataFrame:
 
 
 def _label(edges: pa.Table) -> pa.RecordBatch:
+    """Number the nodes by rank; hang higher roots under lower ones until no edge joins two."""
     ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
     codes = ends.indices.to_numpy()
     ranks = np.empty(len(ends.dictionary), np.int64)
@@ -48,4 +49,5 @@ def _label(edges: pa.Table) -> pa.RecordBatch:
             root = root[root]
 
     names = ends.dictionary.take(by_rank)
-    return pa.record_batch({"node": names, "target": names.take(root), "rank": ranks[by_rank][root]})
+    target_ranks = ranks[by_rank][root]
+    return pa.record_batch({"node": names, "target": names.take(root), "rank": target_ranks})

@@ -30,7 +30,7 @@ def fork_families(events: DataFrame) -> DataFrame:
     nearest to it always finishes next; a step that finishes none leaves only cycles.
     """
     unfinished = materialize(fork_parents(events)).withColumns(
-        {"ancestor": F.col("parent_name"), "depth": F.lit(1).cast("bigint"), "at_root": F.lit(False)}
+        {"ancestor": F.col("parent_name"), "depth": F.lit(1).cast("long"), "at_root": F.lit(False)}
     )
     finished: list[DataFrame] = []
     progressing = True

@@ -30,12 +30,13 @@ def similar_repos(
     # Two sets need to share threshold / (1 + threshold) of the sum of their sizes.
     needed = threshold / (1 + threshold)
     left, size = F.col("left"), F.col("size")
-    larger = members.where(_at_least(left, threshold, size)).toDF("x", "login", "x_size", "x_left")
-    smaller = members.where(_at_least(left, 2 * needed, size)).toDF("y", "login", "y_size", "y_left")
+    larger = members.where(_at_least(left, threshold, size))
+    smaller = members.where(_at_least(left, 2 * needed, size))
 
     x_size, y_size, shared = F.col("x_size"), F.col("y_size"), F.col("shared_count")
     candidates = (
-        larger.join(smaller, "login")
+        larger.toDF("x", "login", "x_size", "x_left")
+        .join(smaller.toDF("y", "login", "y_size", "y_left"), "login")
         .where((x_size > y_size) | ((x_size == y_size) & (F.col("x") > F.col("y"))))
         .where(_at_least(F.least("x_left", "y_left"), needed, x_size + y_size))
         .select("x", "y", (x_size + y_size).alias("sizes"))
@@ -47,12 +48,13 @@ def similar_repos(
         .groupBy(F.least("x", "y").alias("repo_a"), F.greatest("x", "y").alias("repo_b"), "sizes")
         .agg(F.count("*").alias("shared_count"))
         .where(_at_least(shared, needed, F.col("sizes")))
-        .select("repo_a", "repo_b", shared, (shared / (F.col("sizes") - shared)).alias("similarity"))
+        .withColumn("similarity", shared / (F.col("sizes") - shared))
+        .drop("sizes")
     )
 
 
 def _ranked_members(events: DataFrame) -> DataFrame:
-    """Each contributor of each repository, with its ``size`` and how many are ``left`` from there."""
+    """Each repository's contributors, with its ``size`` and how many are ``left`` from each on."""
     edges = contributor_edges(events)
     rarity = edges.groupBy("login").agg(F.floor(F.log2(F.count("*"))).alias("rarity"))
     band = F.col("rarity") * BANDS_PER_RARITY + F.pmod(F.xxhash64("login"), BANDS_PER_RARITY)

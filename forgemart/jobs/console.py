@@ -17,10 +17,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from forgemart.operators.reports import MAX_ROWS
-from forgemart.schemas import MANIFEST, RAW_EVENTS, STAR_TABLES, Table
+from forgemart.schemas import Table
 from forgemart.session import concurrently
 from forgemart.sources.scratch import checkpoint
 from forgemart.sources.tables import inline_table
+from forgemart.sources.views import register_views, warehouse_tables
 from forgemart.sources.warehouse import Warehouse
 
 DEFAULT_TIMEOUT_SECONDS = 10.0
@@ -76,19 +77,6 @@ def screen(text: str | None) -> str:
     return statement
 
 
-def warehouse_tables(warehouse: Warehouse) -> dict[Table, DataFrame]:
-    """The raw table, the manifest and the star schema, all of one version."""
-    snapshot = warehouse.snapshot()
-    return {table: snapshot.read(table) for table in (MANIFEST, RAW_EVENTS, *STAR_TABLES)}
-
-
-def register_views(tables: Mapping[Table, DataFrame]) -> None:
-    """Make tables available to SQL by name, without the column that only divides them on disk."""
-    for table, rows in tables.items():
-        visible = rows.drop(table.partition_by) if table.partition_by else rows
-        visible.createOrReplaceTempView(table.name)
-
-
 class SqlConsole:
     """Runs analysts' statements in a session of its own, which ``open_tables`` reads into."""
 

@@ -94,18 +94,19 @@ class LoadReport:
 
 def inspect_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Read every file of a folder, whatever its name, and tell the sound ones from the damaged."""
-    return parsing.file_summaries(scan_gzip_lines(spark, landing_dir, list_landed_files(landing_dir)))
+    lines = scan_gzip_lines(spark, landing_dir, list_landed_files(landing_dir))
+    return parsing.file_summaries(lines)
 
 
 def window_files(spark: SparkSession, start: date, end: date) -> list[str]:
-    """The names of the hourly files from ``start`` to ``end``, both days included, in time order."""
+    """The hourly files' names from ``start`` to ``end``, both days included, in time order."""
     return [row.filename for row in manifest.hourly_file_calendar(spark, start, end).collect()]
 
 
 def load_window(
     warehouse: Warehouse, landing_dir: str, start: date = DEFAULT_START, end: date = DEFAULT_END
 ) -> LoadReport:
-    """Load the hourly files of a date window that aren't loaded yet: a routine run or a backfill."""
+    """Load the files of a date window that aren't loaded yet: a routine run or a backfill."""
     return load_files(warehouse, landing_dir, window_files(warehouse.spark, start, end))
 
 
@@ -192,8 +193,11 @@ def _parsed_lines(spark: SparkSession, landing_dir: str, files: list[LandedFile]
 
 
 def _file_results(lines: DataFrame) -> list[FileResult]:
+    """Only a file's closing row can hold an error, so there is at most one."""
     per_file = lines.groupBy("source_file").agg(
-        F.count_if(parsing.is_accepted()), F.count_if(parsing.is_rejected()), F.collect_list("error")
+        F.count_if(parsing.is_accepted()),
+        F.count_if(parsing.is_rejected()),
+        F.collect_set("error"),
     )
     return [
         FileResult(name, FAILED, error=errors[0]) if errors else FileResult(name, LOADED, good, bad)

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from forgemart.jobs.console import register_views, warehouse_tables
 from forgemart.jobs.load import SEED_FILES, load_files
 from forgemart.operators import star
 from forgemart.operators.audit import table_sizes
@@ -22,6 +21,7 @@ from forgemart.schemas import (
     Table,
 )
 from forgemart.session import concurrently, together
+from forgemart.sources.views import register_views, warehouse_tables
 from forgemart.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)

@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgemart.functions.clock import Moment, hour_from_number, hour_number, timestamp_literal
+from forgemart.functions.clock import (
+    HOURS_PER_WEEK,
+    Moment,
+    hour_from_number,
+    hour_number,
+    timestamp_literal,
+)
 from forgemart.operators.events import complete_events
-from forgemart.operators.quality import FLOODED_ABOVE, THIN_BELOW
+from forgemart.operators.profiles import FLOODED_ABOVE, THIN_BELOW
 
-HOURS_PER_WEEK = 168
 TRAINING_WEEKS = 4
 
 
-def forecast_week(events: DataFrame, start: Moment, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
+def forecast_week(
+    events: DataFrame, start: Moment, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """Each type's ``forecast`` for the 168 hours from ``start``, beside its ``actual_count``.
 
     The forecast is the type's level times a factor for the hour of day and one for the weekday,

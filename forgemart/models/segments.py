@@ -25,12 +25,14 @@ def user_segments(events: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     shares = (F.count_if(F.col("event_type") == name) / F.count("*") for name in event_types)
     users = materialize(
         facts.groupBy(F.col("actor_login").alias("login")).agg(
-            F.count("*").alias("event_count"), F.array(*shares).cast("array<double>").alias("profile")
+            F.count("*").alias("event_count"),
+            F.array(*shares).cast("array<double>").alias("profile"),
         )
     )
     if len(event_types) > 1:
         vectors = users.withColumn("features", array_to_vector("profile"))
-        users = KMeans(k=segments, seed=SEED, predictionCol="segment").fit(vectors).transform(vectors)
+        model = KMeans(k=segments, seed=SEED, predictionCol="segment").fit(vectors)
+        users = model.transform(vectors)
     else:
         users = users.withColumn("segment", F.lit(0))
     measured = _with_distances(users, len(event_types), segments)
@@ -52,7 +54,7 @@ def _with_distances(users: DataFrame, dimensions: int, segments: int) -> DataFra
     for row in used:
         mean = F.when(F.col("segment") == row.segment, F.lit(row.mean)).otherwise(mean)
     squares = F.zip_with(profile, mean, lambda own, usual: (own - usual) ** 2)
-    users = users.withColumn("distance", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)))
+    users = users.withColumn("distance", F.sqrt(F.reduce(squares, F.lit(0.0), lambda a, b: a + b)))
 
     unused = sorted(set(range(segments)) - {row.segment for row in used})
     mixed = [row.segment for row in used if row.is_mixed]

@@ -22,6 +22,7 @@ from forgemart.schemas import (
     Table,
 )
 from forgemart.sources.scratch import materialize
+from forgemart.sources.tables import inline_table
 
 
 @dataclass(frozen=True)
@@ -61,32 +62,32 @@ RULES = (
 def table_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """``table_name``, ``constraint_name`` and ``violations`` for every rule of the given tables.
 
-    Each table is read once and nothing is joined. A foreign key's values are counted together
-    with those of the key it points at, so one aggregation finds nulls, repeats and orphans, and
-    a value that fills a third of the facts shrinks to one row per task before the shuffle.
+    No table is joined to another. A foreign key's values are counted together with those of the
+    key it points at, so one aggregation finds nulls, repeats and orphans, and a value that fills a
+    third of the facts shrinks to one row per task before the shuffle.
     """
     rules = [rule for rule in RULES if rule.table in tables]
-    values = union_all(
-        rows.select(F.inline(F.array(*(_value(r, rows) for r in rules if r.table == table))))
-        for table, rows in tables.items()
-    )
+    values = union_all(_column_values(rule, tables[rule.table]) for rule in rules)
     per_value = values.groupBy("domain", "number", "text").agg(
         F.count_if(~F.col("is_use")).alias("definitions"), F.count_if("is_use").alias("uses")
     )
 
     definitions, uses = F.col("definitions"), F.col("uses")
     is_null = F.col("number").isNull() & F.col("text").isNull()
-    repeats = F.when(~is_null & (definitions > 1), definitions - 1)
-    orphans = F.when(~is_null & (definitions == 0), uses)
-    findings = []
-    for rule in rules:
-        nulls = F.when(is_null, uses if rule.parent else definitions)
-        findings.append(_finding(rule, "not_null", nulls))
-        if rule.unique:
-            findings.append(_finding(rule, "unique", repeats))
-        if rule.parent:
-            findings.append(_finding(rule, "known", orphans))
-    return per_value.agg(F.array(*findings).alias("findings")).select(F.inline_outer("findings"))
+    faults = per_value.groupBy("domain").agg(
+        F.sum(F.when(is_null, definitions)).alias("null_definitions"),
+        F.sum(F.when(is_null, uses)).alias("null_uses"),
+        F.sum(F.when(~is_null & (definitions > 1), definitions - 1)).alias("repeats"),
+        F.sum(F.when(~is_null & (definitions == 0), uses)).alias("orphans"),
+    )
+    constraints = inline_table(
+        values.sparkSession,
+        (constraint for rule in rules for constraint in _constraints(rule)),
+        "table_name string, constraint_name string, domain int, fault string",
+    )
+    return constraints.join(
+        faults.unpivot("domain", None, "fault", "count"), ["domain", "fault"], "left"
+    ).select("table_name", "constraint_name", F.coalesce("count", F.lit(0)).alias("violations"))
 
 
 def batch_violations(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -117,9 +118,8 @@ def batch_violations(batch: DataFrame, stored: DataFrame) -> DataFrame:
         total("id", rows).alias("checked_rows"),
         *(count.alias(name) for name, count in violations.items()),
     )
-    return summary.unpivot("checked_rows", list(violations), "constraint_name", "violations").select(
-        "constraint_name", "violations", "checked_rows"
-    )
+    by_rule = summary.unpivot("checked_rows", list(violations), "constraint_name", "violations")
+    return by_rule.select("constraint_name", "violations", "checked_rows")
 
 
 def _domain(rule: Rule) -> int:
@@ -128,27 +128,28 @@ def _domain(rule: Rule) -> int:
     return RULES.index(owner)
 
 
-def _value(rule: Rule, rows: DataFrame) -> Column:
-    value, number, text = F.col(rule.column), F.lit(None), F.lit(None)
-    if dict(rows.dtypes)[rule.column] == "bigint":
-        number = value
-    else:
-        text = value
-    return F.struct(
+def _column_values(rule: Rule, rows: DataFrame) -> DataFrame:
+    """Integer keys stay numbers, which are far cheaper to count than text."""
+    value, is_number = F.col(rule.column), dict(rows.dtypes)[rule.column] == "bigint"
+    return rows.select(
         F.lit(_domain(rule)).alias("domain"),
-        number.cast("bigint").alias("number"),
-        text.cast("string").alias("text"),
         F.lit(rule.parent is not None).alias("is_use"),
+        (value if is_number else F.lit(None)).cast("bigint").alias("number"),
+        (F.lit(None) if is_number else value).cast("string").alias("text"),
     )
 
 
-def _finding(rule: Rule, kind: str, amount: Column) -> Column:
-    violations = F.sum(F.when(F.col("domain") == _domain(rule), amount))
-    return F.struct(
-        F.lit(rule.table.name).alias("table_name"),
-        F.lit(f"{rule.column}_{kind}").alias("constraint_name"),
-        F.coalesce(violations, F.lit(0)).alias("violations"),
-    )
+def _constraints(rule: Rule) -> list[tuple]:
+    """The constraints that a rule stands for, each with the domain and the fault that break it."""
+    faults = {"not_null": "null_uses" if rule.parent else "null_definitions"}
+    if rule.unique:
+        faults["unique"] = "repeats"
+    if rule.parent:
+        faults["known"] = "orphans"
+    return [
+        (rule.table.name, f"{rule.column}_{kind}", _domain(rule), fault)
+        for kind, fault in faults.items()
+    ]
 
 
 def _checked_values(events: DataFrame) -> DataFrame:

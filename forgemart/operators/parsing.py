@@ -95,7 +95,7 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 
 
 def for_storage(classified: DataFrame) -> DataFrame:
-    """Classified lines at half the size: each keeps its payload or its text, whichever is stored."""
+    """Classified lines at half the size: each keeps its payload or its text, but not both."""
     return classified.drop("actor_id", "defaulted", "nuls_removed").withColumns(
         {
             "payload": F.when(is_accepted(), F.col("payload")),
@@ -115,7 +115,7 @@ def line_counts_by_file(classified: DataFrame) -> DataFrame:
 
 
 def file_summaries(scanned: DataFrame) -> DataFrame:
-    """Per scanned file: whether it is ``readable``, and if so its non-blank lines and their bytes."""
+    """Per file: whether it is ``readable``, and if so its non-blank lines and their bytes."""
     has_content, readable = _trimmed_line() != "", F.count("error") == 0
     size = F.when(has_content, F.octet_length("line_text")).otherwise(0)
     return scanned.groupBy(F.col("source_file").alias("filename")).agg(

@@ -127,7 +127,8 @@ def fact_rows(events: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataF
         key = F.xxhash64(dimension.source)
         if any_displaced:
             lookup = exceptions.select(F.col(dimension.name).alias(dimension.source), dimension.key)
-            facts, key = facts.join(lookup, dimension.source, "left"), F.coalesce(dimension.key, key)
+            facts = facts.join(lookup, dimension.source, "left")
+            key = F.coalesce(dimension.key, key)
         facts = facts.withColumn(dimension.key, key)
     return facts.withColumns(
         {

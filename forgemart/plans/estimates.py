@@ -16,7 +16,7 @@ def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_org_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per organisation and day; estimate monthly and total users from those alone."""
+    """Store a sketch per organisation and day; estimate monthly and total users from those."""
 
     def store_sketches(change: Change) -> DataFrame:
         daily = sketches.org_daily_users(change.read(RAW_EVENTS))

@@ -10,7 +10,9 @@ from forgemart.schemas import RAW_EVENTS
 from forgemart.sources.tables import read_table
 
 
-def predict_pr_merge(spark: SparkSession, data_dir: str, cutoff: Moment = "2024-01-01") -> DataFrame:
+def predict_pr_merge(
+    spark: SparkSession, data_dir: str, cutoff: Moment = "2024-01-01"
+) -> DataFrame:
     """The probability that each pull request closed from ``cutoff`` on was merged."""
     return merges.predict_merges(read_table(spark, data_dir, RAW_EVENTS), cutoff)
 

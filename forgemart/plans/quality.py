@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgemart.jobs.console import warehouse_tables
 from forgemart.jobs.refresh import rebuild_star
-from forgemart.operators import constraints, manifest, quality
+from forgemart.operators import constraints, manifest, profiles, quality
 from forgemart.operators.events import absent_events, compare_copies
 from forgemart.operators.facts import StarFacts
 from forgemart.plans.common_sql import NEW_EVENTS, RAW_FACTS
 from forgemart.schemas import MANIFEST, RAW_EVENTS, STAGED_EVENTS
 from forgemart.sources.tables import read_table, read_tables
+from forgemart.sources.views import warehouse_tables
 from forgemart.sources.warehouse import Warehouse
 
 
@@ -150,7 +150,7 @@ def warehouse_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of the loaded history, marked empty, low, high or normal."""
-    return quality.hourly_volume(read_table(spark, data_dir, RAW_EVENTS))
+    return profiles.hourly_volume(read_table(spark, data_dir, RAW_EVENTS))
 
 
 HOURLY_VOLUME_ANOMALIES_SQL = """
@@ -173,7 +173,7 @@ FROM counts
 
 def payload_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload fields that each event type has, of what kind and how often."""
-    return quality.payload_shapes(read_table(spark, data_dir, RAW_EVENTS))
+    return profiles.payload_shapes(read_table(spark, data_dir, RAW_EVENTS))
 
 
 _PAYLOAD_SHAPES = """
@@ -199,7 +199,7 @@ PAYLOAD_SHAPE_PROFILE_SQL = _PAYLOAD_SHAPES.format(events="raw_events")
 def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload fields that the staged batch adds, lacks or uses at another rate than usual."""
     batch, stored = read_tables(spark, data_dir, STAGED_EVENTS, RAW_EVENTS)
-    return quality.payload_drift(batch, quality.payload_shapes(stored))
+    return profiles.payload_drift(batch, profiles.payload_shapes(stored))
 
 
 PAYLOAD_DRIFT_SQL = f"""
@@ -216,7 +216,7 @@ WHERE event_type IN (SELECT event_type FROM staged_events)
 
 def missing_pushes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many earlier pushes each day's pushes show to be missing from the raw table."""
-    return quality.missing_pushes(read_table(spark, data_dir, RAW_EVENTS))
+    return profiles.missing_pushes(read_table(spark, data_dir, RAW_EVENTS))
 
 
 MISSING_PUSHES_BY_DAY_SQL = f"""

@@ -20,6 +20,7 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -108,14 +109,14 @@ def _unpack(spark: SparkSession, folder: str, files: Mapping[int, LandedFile]) -
 def _read_file(
     filesystem: fs.FileSystem, folder: str, name: str, position: int
 ) -> Iterator[pa.RecordBatch]:
-    def rows(lines: list[str | None], error: str | None = None) -> pa.RecordBatch:
+    def rows(lines: pa.StringArray, error: str | None = None) -> pa.RecordBatch:
         numbers = np.arange(len(lines), dtype=np.int64) + lines_read + 1
         return pa.record_batch(
             {
                 "source_file": pa.repeat(name, len(lines)),
                 "line_id": numbers,
                 "arrival": numbers + (position << LINE_NUMBER_BITS),
-                "line_text": pa.array(lines, pa.string()),
+                "line_text": lines,
                 "error": pa.repeat(pa.scalar(error, pa.string()), len(lines)),
             }
         )
@@ -124,9 +125,10 @@ def _read_file(
     try:
         with filesystem.open_input_stream(f"{folder}/{name}", compression=None) as packed:
             text = io.TextIOWrapper(gzip.GzipFile(fileobj=packed), encoding="utf-8")
-            while block := text.readlines(BLOCK_CHARACTERS):
-                yield rows([line.removesuffix("\n") for line in block])
-                lines_read += len(block)
+            while block := text.read(BLOCK_CHARACTERS) + text.readline():
+                lines = pc.split_pattern(block.removesuffix("\n"), "\n").values
+                yield rows(lines)
+                lines_read += len(lines)
     except _FAULTS_OF_THE_FILE as damage:
         verdict = f"{type(damage).__name__}: {damage}"
-    yield rows([None], verdict)
+    yield rows(pa.nulls(1, pa.string()), verdict)

@@ -45,7 +45,8 @@ def watch_landing_folder(
         load_files(warehouse, landing_dir, [name for _, name in sorted(arrivals.collect())])
 
     files = file_stream(spark, files_per_batch).format("binaryFile").schema(_FILE_COLUMNS)
-    names = files.load(str(landing_dir)).select(F.substring_index("path", "/", -1).alias("filename"))
+    base_name = F.substring_index("path", "/", -1).alias("filename")
+    names = files.load(str(landing_dir)).select(base_name)
     return start_stream(warehouse, "landing_folder", names, load_arrivals, every)
 
 

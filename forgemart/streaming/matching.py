@@ -69,4 +69,5 @@ def _pairs(openings_from: DataFrame, closes_from: DataFrame) -> DataFrame:
 
 def _in_weeks(rows: DataFrame, *offsets: int) -> DataFrame:
     """Each row once for each offset, its ``week`` moved by that many weeks."""
-    return rows.withColumn("week", F.explode(F.array(*(F.date_add("week", 7 * n) for n in offsets))))
+    weeks = F.array(*(F.date_add("week", 7 * offset) for offset in offsets))
+    return rows.withColumn("week", F.explode(weeks))

@@ -6,7 +6,6 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from forgemart.graph import communities, components, forks, influence, similarity
 from forgemart.graph.contraction import follow_moves
@@ -40,9 +39,9 @@ def test_long_chains_are_connected_across_many_blocks(spark):
     edges = inline_table(spark, links, "a string, b string")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         levels = components.connect(edges, edges_per_block=50)
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("name")).withColumn("label", F.col("name"))
-    labels = {(name[0], label) for name, label in rows_of(follow_moves(nodes, levels, "label"), "name", "label")}
-    assert sorted((shape, label[0]) for shape, label in labels) == [("x", "x"), ("y", "y"), ("z", "z")]
+    nodes = edges.unpivot([], None, "end", "label").selectExpr("left(label, 1) AS shape", "label")
+    labels = rows_of(follow_moves(nodes, levels, "label").distinct(), "shape", "label")
+    assert [(shape, label[0]) for shape, label in labels] == [("x", "x"), ("y", "y"), ("z", "z")]
     assert 1 < len(levels) < 20
 
 

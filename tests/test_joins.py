@@ -38,7 +38,8 @@ def test_no_keys_match_nothing(spark, keys):
 def test_the_first_copy_wins_whatever_the_size_of_the_batch(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
     new = [event(f"{number:02d}") for number in range(50)]
-    batch = [event("07", type=None), event("stored"), *new, event(None), *[event("07", "Late")] * 30]
+    late_copies = [event("07", type="Late")] * 30
+    batch = [event("07", type=None), event("stored"), *new, event(None), *late_copies]
     stored = raw_events(spark, [event("stored"), event("other")])
     assert rows_of(absent_events(staged_events(spark, batch), stored, "stage_seq")) == new
 

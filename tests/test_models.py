@@ -62,7 +62,8 @@ def test_merges_are_predicted(spark, request, tables, least):
 def test_later_outcomes_do_not_bear_on_the_merge_model(events):
     all_merged = F.replace("payload", F.lit('"merged":false'), F.lit('"merged":true'))
     payload = F.when(F.expr(BEFORE_NEW_YEAR), F.col("payload")).otherwise(all_merged)
-    scores = (merges.predict_merges(e, NEW_YEAR) for e in (events, events.withColumn("payload", payload)))
+    altered = events.withColumn("payload", payload)
+    scores = (merges.predict_merges(rows, NEW_YEAR) for rows in (events, altered))
     assert_same_scores(*scores, "event_id", "probability")
 
 
@@ -70,7 +71,8 @@ def test_later_outcomes_do_not_bear_on_the_merge_model(events):
 def test_the_merge_model_copes_with_a_one_sided_past(spark, past, probability):
     rows = [pull_request("closed", merged=merged, at="2023-12-01") for merged in past]
     rows.append(pull_request("closed", merged="false", id="new", repo="unseen/repo"))
-    assert rows_of(merges.predict_merges(raw_events(spark, rows), NEW_YEAR)) == [("new", False, probability)]
+    scored = merges.predict_merges(raw_events(spark, rows), NEW_YEAR)
+    assert rows_of(scored) == [("new", False, probability)]
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "large_dir"])
@@ -80,7 +82,8 @@ def test_bots_are_recognised(spark, request, tables):
 
 
 def test_a_bot_that_hides_its_mark_gets_the_same_score(events):
-    disguised = F.when(F.expr(BEFORE_NEW_YEAR), F.col("actor_login")).otherwise(F.md5("actor_login"))
+    login = F.col("actor_login")
+    disguised = F.when(F.expr(BEFORE_NEW_YEAR), login).otherwise(F.md5(login))
     hidden = bots.score_accounts(events.withColumn("actor_login", disguised), NEW_YEAR)
     marked = bots.score_accounts(events, NEW_YEAR).withColumn("login", F.md5("login"))
     assert_same_scores(hidden, marked, "login", "score")

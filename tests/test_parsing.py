@@ -73,7 +73,8 @@ TIMES = {
 
 
 def classified(spark, texts):
-    lines = inline_table(spark, [(n, "f", text) for n, text in enumerate(texts)], EVENT_LINES.columns)
+    rows = [(number, "f", text) for number, text in enumerate(texts)]
+    lines = inline_table(spark, rows, EVENT_LINES.columns)
     return sorted(parsing.classify_lines(lines).collect())
 
 
@@ -149,7 +150,8 @@ def test_every_line_with_content_is_either_parsed_or_set_aside(spark, data_dir):
     parsed = [row.line_id for row in ingest.parse_event_lines(spark, data_dir).collect()]
     rejected = [row.line_id for row in ingest.quarantine_bad_lines(spark, data_dir).collect()]
     lines = read_records(data_dir, "event_lines")
-    assert sorted(parsed + rejected) == sorted(r["line_id"] for r in lines if r["line_text"].strip())
+    with_content = [record["line_id"] for record in lines if record["line_text"].strip()]
+    assert sorted(parsed + rejected) == sorted(with_content)
 
 
 def test_the_scrub_report_shows_the_cleaned_first_message(spark, data_dir):

@@ -49,12 +49,19 @@ def test_a_batch_of_requests_is_answered_as_each_alone(spark, odd_dir, both_sour
     calls = read_table(spark, odd_dir, TOOL_CALLS).drop("sql_text").dropna()
     calls = calls.where("range_start < range_end").orderBy("call_id").limit(3)
     singly = {
-        requests.answer_top_repos: lambda c: reports.top_repos_by_event_count(facts, *c[2:5]),
-        requests.answer_merge_rates: lambda c: reports.pr_merge_rate_by_org(facts, c.min_closed_prs),
-        requests.answer_contribution_tiers: lambda c: reports.user_contribution_tiers(facts, c.on_day),
+        requests.answer_top_repos: (
+            reports.top_repos_by_event_count,
+            ["range_start", "range_end", "top_n"],
+        ),
+        requests.answer_merge_rates: (reports.pr_merge_rate_by_org, ["min_closed_prs"]),
+        requests.answer_contribution_tiers: (reports.user_contribution_tiers, ["on_day"]),
     }
-    for batch, single in singly.items():
-        expected = [(call.call_id, *row) for call in calls.collect() for row in rows_of(single(call))]
+    for batch, (single, columns) in singly.items():
+        expected = [
+            (call_id, *row)
+            for call_id, *arguments in rows_of(calls, "call_id", *columns)
+            for row in rows_of(single(facts, *arguments))
+        ]
         assert rows_of(batch(facts, calls)) == expected
 
 
@@ -69,7 +76,8 @@ def test_filters_on_the_star_schema_reach_its_files(spark, both_sources):
 def test_a_range_compares_hours_not_event_times(spark):
     times = ["2024-01-08 04:45", "2024-01-08 05:00", "2024-01-10 00:59", "2024-01-10 01:00"]
     facts = facts_of(spark, [event(repo=time, at=time) for time in times])
-    busiest = reports.top_repos_by_event_count(facts, datetime(2024, 1, 8, 4, 30), date(2024, 1, 10))
+    start, end = datetime(2024, 1, 8, 4, 30), date(2024, 1, 10)
+    busiest = reports.top_repos_by_event_count(facts, start, end)
     assert [row.repo_name for row in busiest.collect()] == times[1:3]
 
 
@@ -87,7 +95,8 @@ def test_tiers_go_by_distinct_types_and_the_largest_comes_first(spark):
 
 
 def test_merge_rates_count_closes_of_pull_requests_only(spark):
-    rows = [pull_request("closed", merged=m) for m in [True, "true"] * 2 + [True, None] + [False] * 5]
+    outcomes = [True, "true"] * 2 + [True, None] + [False] * 5
+    rows = [pull_request("closed", merged=merged) for merged in outcomes]
     rows += [event(type="IssuesEvent", payload={"action": "closed"})]
     rows += [pull_request("closed", merged=True, repo="ten/x")] * 10
     rows += [pull_request("opened", repo="unclosed/x")]

@@ -17,6 +17,10 @@ def close_to(true_count):
     return pytest.approx(true_count, rel=0.05, abs=2)
 
 
+def about_all(records, column):
+    return close_to(len({record[column] for record in records}))
+
+
 def generated_events(spark, size, login, repo):
     return spark.range(size).select(
         F.lit("PushEvent").alias("event_type"),
@@ -32,7 +36,7 @@ def test_daily_distincts(spark, request, tables):
     for fact in brute_force.facts(read_records(folder, "raw_events")):
         groups[fact["created_at"].date(), fact["event_type"]].append(fact)
     assert rows_of(estimates.approx_daily_distincts(spark, folder)) == [
-        (*key, len(facts), *(close_to(len({f[c] for f in facts})) for c in ("actor_login", "repo_name")))
+        (*key, len(facts), about_all(facts, "actor_login"), about_all(facts, "repo_name"))
         for key, facts in sorted(groups.items())
     ]
 
@@ -63,7 +67,8 @@ def test_the_empty_login_is_a_user(spark):
 
 def assert_heavy_repos(found, counts):
     total = counts.total()
-    assert {repo for repo, count in counts.items() if count > 0.002 * total} <= {r[0] for r in found}
+    heavy = {repo for repo, count in counts.items() if count > 0.002 * total}
+    assert heavy <= {repo for repo, _, _ in found}
     for repo, estimate, reported_total in found:
         assert reported_total == total and counts[repo] >= 0.001 * total
         assert abs(estimate - counts[repo]) <= 0.001 * total
@@ -90,7 +95,8 @@ def test_payload_size_quantiles(spark, request, tables):
         if record["payload"] is not None:
             sizes[record["event_type"]].append(len(record["payload"].encode()))
     rows = rows_of(estimates.approx_payload_size_quantiles(spark, folder))
-    assert [row[:4] for row in rows] == sorted((t, len(s), sum(s), max(s)) for t, s in sizes.items())
+    totals = [(name, len(own), sum(own), max(own)) for name, own in sorted(sizes.items())]
+    assert [row[:4] for row in rows] == totals
     for event_type, count, _, _, *quantiles in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
             assert estimate in sizes[event_type]

@@ -48,7 +48,7 @@ def assert_facts_resolve_to_the_raw_events(warehouse):
 )
 def test_a_dimension_has_one_key_for_each_name(spark, odd_dir, query, dimension):
     members = dict(rows_of(query(spark, odd_dir), dimension.key, dimension.name))
-    names = {record["id"]: record[dimension.source] for record in read_records(odd_dir, "raw_events")}
+    names = {row["id"]: row[dimension.source] for row in read_records(odd_dir, "raw_events")}
     assert sorted(members.values()) == sorted(set(names.values()) - {None})
     for event_id, key in rows_of(plans.fact_events(spark, odd_dir), "event_id", dimension.key):
         assert members[key] == names[event_id]
@@ -157,7 +157,8 @@ def test_odd_rows_break_no_rule_of_any_table(spark, odd_dir):
 
 
 def test_planted_faults_are_found(spark):
-    rows = [event(login="gone"), event(login="gone", repo="b/c"), event(at="2024-01-09"), event("x")]
+    rows = [event(login="gone"), event(login="gone", repo="b/c")]
+    rows += [event(at="2024-01-09"), event("x")]
     events = raw_events(spark, rows)
     tables = star.derive_star(events)
     tables[DIM_USERS] = tables[DIM_USERS].where("login <> 'gone'")
@@ -187,7 +188,8 @@ def test_the_upsert_keeps_every_old_key(spark, data_dir):
 
 
 def test_readers_keep_the_first_star_when_the_sample_lines_spoil_the_second(spark, data_dir):
-    tables = {row.table_name: row for row in plans.rebuild_all_or_nothing(spark, data_dir).collect()}
+    rows = plans.rebuild_all_or_nothing(spark, data_dir).collect()
+    tables = {row.table_name: row for row in rows}
     assert all(row.bad_values > 0 and not row.replaced for row in tables.values())
     assert tables["dim_users"].row_count == plans.dim_users(spark, data_dir).count()
     assert tables["fact_events"].row_count == plans.fact_events(spark, data_dir).count()

@@ -97,7 +97,8 @@ def test_hourly_counts_take_in_late_events(replay, warehouse, events):
 def test_users_leave_the_tiers_they_outgrow(replay, warehouse, events):
     replay(summaries.keep_daily_tiers, warehouse, RAW_EVENTS)
     facts = RawFacts(events).rows().withColumn("day", day_of(hour_from_number(F.col("time_id"))))
-    assert rows_of(warehouse.read(summaries.DAILY_TIERS)) == rows_of(reports.tier_counts(facts, "day"))
+    expected = rows_of(reports.tier_counts(facts, "day"))
+    assert rows_of(warehouse.read(summaries.DAILY_TIERS)) == expected
 
 
 def test_openings_meet_their_closes_in_either_order(replay, warehouse, events):
