@@ -123,7 +123,8 @@ class SqlConsole:
         try:
             return running.result()
         except (PySparkException, Py4JJavaError) as error:
-            raise StatementError("failed", f"The statement failed: {error}") from error
+            reason = str(error).strip().partition("\n")[0]
+            raise StatementError("failed", f"The statement failed: {reason}") from error
 
     def run_all(self, calls: DataFrame, timeout: float | None = None) -> DataFrame:
         """The ``outcome``, forbidden ``keyword`` and ``row_count`` of each call's ``sql_text``.

@@ -2,7 +2,8 @@
 
 A load publishes three times: it marks its files ``in_progress``, stores their events, and marks
 them ``completed`` or ``failed``. Wherever it stops, the next run takes up every file that isn't
-completed, and ids that are stored already are not stored again.
+completed, and ids that are stored already are not stored again. A large backfill does this batch
+by batch, which bounds both its scratch space and the work that a stop can cost.
 
 Only file names and per-file counts, 24 for each day loaded, ever leave the cluster.
 """
@@ -10,7 +11,7 @@ Only file names and per-file counts, 24 for each day loaded, ever leave the clus
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from forgemart.jobs.raw import forget_files, mark_files, store_classified, upsert_manifest
 from forgemart.operators import manifest, parsing
+from forgemart.operators.relational import union_all
 from forgemart.schemas import MANIFEST, MANIFEST_UPDATES, RAW_EVENTS, REJECTED_LINES
 from forgemart.sources.landing import LandedFile, list_landed_files, scan_gzip_lines
 from forgemart.sources.scratch import staged
@@ -33,6 +35,8 @@ DEFAULT_START = date(2024, 1, 8)
 DEFAULT_END = date(2024, 1, 10)
 SEED_FILES = ("2024-01-08-0.json.gz", "2024-01-08-1.json.gz", "2024-01-08-2.json.gz")
 
+MAX_COMPRESSED_BYTES_PER_BATCH = 512 << 30
+
 LOADED, FAILED, MISSING, SKIPPED = "loaded", "failed", "missing", "skipped"
 
 
@@ -126,15 +130,17 @@ def load_files(
     earliest line. Bad lines go to the table ``rejected_lines``. A damaged file adds nothing, and
     neither it nor a missing one stops the others.
     """
-    report = store_files(warehouse, landing_dir, filenames)
-    record_outcomes(warehouse, report)
-    return report
+    reports = []
+    for batch in _batches(landing_dir, filenames):
+        reports.append(store_files(warehouse, landing_dir, batch))
+        record_outcomes(warehouse, reports[-1])
+    files = [file for report in reports for file in report.files]
+    return LoadReport(files, union_all(report.added for report in reports))
 
 
-def store_files(warehouse: Warehouse, landing_dir: str, filenames: Sequence[str]) -> LoadReport:
+def store_files(warehouse: Warehouse, landing_dir: str, names: Sequence[str]) -> LoadReport:
     """The first part of a load: claim the files and store their events and rejected lines."""
     spark = warehouse.spark
-    names = list(dict.fromkeys(filenames))
     landed = {file.name: file for file in list_landed_files(landing_dir)}
 
     def claim(change: Change) -> tuple[set[str], list[LandedFile]]:
@@ -176,7 +182,20 @@ def record_outcomes(warehouse: Warehouse, report: LoadReport) -> None:
     log.info("Load finished: %s", report.summary())
 
 
-def _completed_among(change: Change, names: list[str]) -> set[str]:
+def _batches(landing_dir: str, filenames: Sequence[str]) -> Iterator[list[str]]:
+    """The distinct names in their order, cut into runs that are each loaded in one go."""
+    sizes = dict(list_landed_files(landing_dir))
+    batch, batch_bytes = [], 0
+    for name in dict.fromkeys(filenames):
+        if batch_bytes >= MAX_COMPRESSED_BYTES_PER_BATCH:
+            yield batch
+            batch, batch_bytes = [], 0
+        batch.append(name)
+        batch_bytes += sizes.get(name, 0)
+    yield batch
+
+
+def _completed_among(change: Change, names: Sequence[str]) -> set[str]:
     asked = inline_table(change.warehouse.spark, [(name,) for name in names], "filename string")
     flagged = manifest.with_loaded_flag(asked, change.read(MANIFEST))
     return {row.filename for row in flagged.where("loaded").collect()}

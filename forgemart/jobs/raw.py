@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forgemart.functions.clock import month_label
 from forgemart.operators import parsing
 from forgemart.operators.events import absent_events
+from forgemart.operators.joins import KeySet
 from forgemart.operators.manifest import apply_marks
 from forgemart.schemas import MANIFEST, RAW_EVENTS, RAW_EVENTS_BY_MONTH, REJECTED_LINES
 from forgemart.session import together
@@ -32,9 +33,16 @@ def append_events(warehouse: Warehouse, batch: DataFrame, arrival: str = "stage_
 
 
 def set_aside(change: Change, classified: DataFrame) -> DataFrame:
-    """Add the rejected lines that no earlier attempt has stored. Returns the rows added."""
-    rejected, stored = parsing.rejected_lines(classified), change.read(REJECTED_LINES)
-    return change.append(REJECTED_LINES, rejected.join(stored, rejected.columns, "left_anti"))
+    """Add the rejected lines that no earlier attempt has stored. Returns the rows added.
+
+    They are compared only with the stored lines of their own files.
+    """
+    rejected = parsing.rejected_lines(classified)
+    if change.folders(REJECTED_LINES):
+        own_files = KeySet(classified.select("source_file").distinct())
+        earlier = own_files.matching(change.read(REJECTED_LINES))
+        rejected = rejected.join(earlier, rejected.columns, "left_anti")
+    return change.append(REJECTED_LINES, rejected)
 
 
 def quarantine(warehouse: Warehouse, classified: DataFrame) -> DataFrame:

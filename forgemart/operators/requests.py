@@ -2,11 +2,14 @@
 
 Each function gives the same answers as calling its namesake in ``reports`` once per request.
 Requests with equal arguments share their work, and ranges and thresholds are turned into equality
-keys, so that no fact is compared with a request it can't belong to.
+keys, so that no fact is compared with a request it can't belong to. Facts from before or after
+all requested hours aren't read.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +37,8 @@ def answer_top_repos(facts: Facts, requests: DataFrame) -> DataFrame:
     blocks = F.explode(F.sequence(*(_block(bound) for bound in hours)))
     ranges = calls.select(*hours).distinct().withColumn("block", blocks)
     counts = (
-        facts.rows()
+        _spanned_by(facts, calls, *map(F.col, hours))
+        .rows()
         .withColumn("block", _block("time_id"))
         .join(ranges, "block")
         .where(F.col("time_id").between(F.col("first_hour"), F.col("last_hour")))
@@ -73,8 +77,10 @@ def answer_merge_rates(facts: Facts, requests: DataFrame) -> DataFrame:
 def answer_contribution_tiers(facts: Facts, requests: DataFrame) -> DataFrame:
     """Users per tier for each ``call_id`` and ``on_day``."""
     calls = requests.select("call_id", F.col("on_day").alias("day"))
+    midnight = F.unix_date("day").cast("bigint") * 24
     asked_for = (
-        facts.rows()
+        _spanned_by(facts, calls, midnight, midnight + 23)
+        .rows()
         .withColumn("day", day_of(hour_from_number(F.col("time_id"))))
         .join(calls.select("day"), "day", "left_semi")
     )
@@ -82,6 +88,13 @@ def answer_contribution_tiers(facts: Facts, requests: DataFrame) -> DataFrame:
     return tiers.join(calls, "day").select("call_id", "tier", "user_count")
 
 
+def _spanned_by(facts: Facts, calls: DataFrame, first_hour: Column, last_hour: Column) -> Facts:
+    """The two bounds are fetched first, because only constants reach the Parquet scan."""
+    bounds = hour_from_number(F.min(first_hour)), hour_from_number(F.max(last_hour))
+    start, end = calls.agg(*bounds).first()
+    return facts.between(start or datetime.max, end or datetime.min)
+
+
 def _block(hour: str) -> Column:
     return F.floor(F.col(hour) / HOURS_PER_BLOCK)
 

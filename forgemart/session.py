@@ -24,17 +24,28 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS_PER_CORE = 4
 MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings. No result depends on them."""
+    """Return a session with the recommended settings. No result depends on them.
+
+    Unless their number is given, shuffle partitions grow with the cluster. Spark merges those that
+    turn out small, but never divides the ones of an aggregation that turn out large.
+    """
     builder = SparkSession.builder.appName("forgemart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        for_the_cores = SHUFFLE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+        spark_default = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        spark.conf.set(SHUFFLE_PARTITIONS, max(spark_default, for_the_cores))
+    return spark
 
 
 def concurrently(

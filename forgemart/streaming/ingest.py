@@ -10,6 +10,9 @@ from forgemart.functions.names import file_hour
 from forgemart.jobs.load import load_files
 from forgemart.jobs.raw import append_events, append_lines
 from forgemart.jobs.refresh import refresh_star
+from forgemart.operators.manifest import COMPLETED
+from forgemart.operators.relational import union_all
+from forgemart.schemas import MANIFEST
 from forgemart.sources.landing import list_landed_files
 from forgemart.sources.tables import inline_table
 from forgemart.sources.warehouse import Warehouse
@@ -29,16 +32,16 @@ def watch_landing_folder(
     """Load hourly files as they land, by the same rules as the batch load.
 
     The stream carries only names; the load reads the content. Files must appear whole, by a
-    rename. One that is replaced under its old name is not announced again: the batch load of its
-    window picks it up.
+    rename. Each batch also takes up the files that failed before, in case they were fetched again.
     """
     spark = warehouse.spark
 
     def load_arrivals(batch: DataFrame, _: int) -> None:
+        unfinished = warehouse.read(MANIFEST).where(F.col("status") != COMPLETED)
         # A file of no bytes starts a batch but gives no row in it.
         hollow = [(file.name,) for file in list_landed_files(landing_dir) if not file.size]
         arrivals = (
-            batch.unionByName(inline_table(spark, hollow, "filename string"))
+            union_all([batch, unfinished, inline_table(spark, hollow, "filename string")])
             .select(file_hour(F.col("filename")).alias("hour"), "filename")
             .dropna()
         )

@@ -25,6 +25,9 @@ def classify(text):
         if not isinstance(document.setdefault(field, {}), dict):
             return f"bad_{field}", None
     time = document.get("created_at")
+    if "\0" in str(time):
+        # Python would take the NUL for the end of the text.
+        return "bad_time", None
     try:
         time = None if time is None else datetime.fromisoformat(time).replace(tzinfo=None)
     except (TypeError, ValueError):

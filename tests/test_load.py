@@ -69,6 +69,15 @@ def test_a_window_is_loaded_once(warehouse, day_of_files):
     assert_day_is_loaded(warehouse)
 
 
+def test_a_window_loaded_in_batches_ends_the_same(warehouse, day_of_files, monkeypatch):
+    monkeypatch.setattr(load, "MAX_COMPRESSED_BYTES_PER_BATCH", 200)
+    report = load.load_window(warehouse, day_of_files, DAY, DAY)
+    assert len(warehouse.snapshot().folders(RAW_EVENTS)) == 2
+    assert report.summary() == "3 loaded, 1 failed, 20 missing, 0 skipped"
+    assert values_of(report.added, "id") == ["1", "2"]
+    assert_day_is_loaded(warehouse)
+
+
 def test_a_load_that_stopped_before_marking_its_files_heals(spark, warehouse, day_of_files):
     load.store_files(warehouse, day_of_files, load.window_files(spark, DAY, DAY))
     assert set(values_of(warehouse.read(MANIFEST), "status")) == {"in_progress"}

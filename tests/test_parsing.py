@@ -1,6 +1,7 @@
 """Which lines become events, and what their columns hold. The broken lines are made up."""
 
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -141,6 +142,19 @@ def test_any_payload_is_cleaned_as_python_would(spark, payloads):
     assert_agrees_with_python(classified(spark, [line(payload=value) for value in payloads]))
 
 
+def test_lines_with_made_up_typing_errors_agree_with_python(spark):
+    chance = random.Random(4)
+    payload = {"a": [1, -2.5, True, None, {"b": 'é"\\'}], "c": {}}
+    sound = line(payload=payload, extra=payload, created_at="TIME")
+    pieces = ["", "", *'{}[]":,\\ \t\'/0-.x', "null", "\\u0000", '"id":null,', '"payload":"{}",']
+    texts = []
+    for _ in range(6_000):
+        start = chance.randrange(len(sound) + 1)
+        damaged = sound[:start] + chance.choice(pieces) + sound[start + chance.randrange(3) :]
+        texts.append(damaged.replace("TIME", "2024-01-08T00:15:00Z"))
+    assert_agrees_with_python(classified(spark, texts))
+
+
 def test_the_sample_lines_agree_with_python(spark, data_dir):
     texts = [record["line_text"] for record in read_records(data_dir, "event_lines")]
     assert_agrees_with_python(classified(spark, texts))

@@ -135,3 +135,9 @@ def test_files_are_loaded_as_they_land(warehouse, landing):
         ("2024-01-08-5.json.gz", "completed", 0),
     ]
     assert values_of(warehouse.read(RAW_EVENTS), "id") == ["1", "2", "5"]
+
+    (landing / "2024-01-08-3.json.gz").write_bytes(gzipped(line(id="3")))
+    (landing / "2024-01-08-4.json.gz.tmp").rename(landing / "2024-01-08-4.json.gz")
+    ingest.watch_landing_folder(warehouse, landing).awaitTermination()
+    assert set(values_of(warehouse.read(MANIFEST), "status")) == {"completed"}
+    assert values_of(warehouse.read(RAW_EVENTS), "id") == ["1", "2", "3", "4", "5"]
