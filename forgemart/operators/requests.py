@@ -75,14 +75,17 @@ def answer_merge_rates(facts: Facts, requests: DataFrame) -> DataFrame:
 
 
 def answer_contribution_tiers(facts: Facts, requests: DataFrame) -> DataFrame:
-    """Users per tier for each ``call_id`` and ``on_day``."""
+    """Users per tier for each ``call_id`` and ``on_day``.
+
+    However many requests there are, the calendar bounds their distinct days, which are broadcast.
+    """
     calls = requests.select("call_id", F.col("on_day").alias("day"))
     midnight = F.unix_date("day").cast("bigint") * 24
     asked_for = (
         _spanned_by(facts, calls, midnight, midnight + 23)
         .rows()
         .withColumn("day", day_of(hour_from_number(F.col("time_id"))))
-        .join(calls.select("day"), "day", "left_semi")
+        .join(F.broadcast(calls.select("day").distinct()), "day", "left_semi")
     )
     tiers = reports.tier_counts(asked_for, "day")
     return tiers.join(calls, "day").select("call_id", "tier", "user_count")

@@ -31,6 +31,8 @@ from forgemart.schemas import (
     FACT_EVENTS,
     Table,
 )
+from forgemart.session import concurrently
+from forgemart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -141,8 +143,12 @@ def fact_rows(events: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataF
 
 
 def derive_star(events: DataFrame) -> dict[Table, DataFrame]:
-    """All five tables as views of the raw events, without storing them."""
-    dimensions = {table: build_dimension(table, events) for table in DIMENSION_TABLES}
+    """All five tables without a warehouse. The fact table is a view of the raw events.
+
+    The dimensions are kept in scratch tables, so that Spark plans joins by their real sizes.
+    """
+    built = [build_dimension(table, events) for table in DIMENSION_TABLES]
+    dimensions = dict(zip(DIMENSION_TABLES, concurrently(events.sparkSession, materialize, built)))
     return {**dimensions, FACT_EVENTS: fact_rows(events, dimensions).drop("bad_merged")}
 
 
