@@ -40,7 +40,7 @@ def set_aside(change: Change, classified: DataFrame) -> DataFrame:
     rejected = parsing.rejected_lines(classified)
     if change.folders(REJECTED_LINES):
         own_files = KeySet(classified.select("source_file").distinct())
-        earlier = own_files.matching(change.read(REJECTED_LINES))
+        earlier = own_files.narrow(change.read(REJECTED_LINES))
         rejected = rejected.join(earlier, rejected.columns, "left_anti")
     return change.append(REJECTED_LINES, rejected)
 

@@ -97,8 +97,8 @@ def extend_dimensions(change: Change, events: DataFrame) -> None:
         change.append(DIM_TIME, unseen)
 
     def add_names(dimension: star.Dimension) -> None:
-        members = star.members(dimension, events, change.read(dimension.table))
-        change.append(dimension.table, members.where("is_new"))
+        unseen = star.new_members(dimension, events, change.read(dimension.table))
+        change.append(dimension.table, unseen)
 
     spark = change.warehouse.spark
     together(spark, add_hours, lambda: concurrently(spark, add_names, star.NAMED_DIMENSIONS))

@@ -48,16 +48,17 @@ def absent_events(batch: DataFrame, stored: DataFrame, arrival: str) -> DataFram
     """
     storable = batch.where(F.col("id").isNotNull() & F.col("event_type").isNotNull())
     ids = KeySet(storable.select("id"))
-    known = ids.matching(stored.select("id"))
-    sole_copies, rivals = storable.limit(0), storable
-    if not ids.fits_broadcast:
-        known = materialize(known)
-        repeated = repeated_ids(storable.select("id").unionByName(known))
-        contested = KeySet(materialize(repeated.select("id")))
-        if contested.fits_broadcast:
-            sole_copies, rivals = contested.not_matching(storable), contested.matching(storable)
-    winners = first_per_group(rivals, ["id"], [arrival]).join(known, "id", "left_anti")
-    return sole_copies.unionByName(winners).select(*RAW_EVENTS.column_names)
+    known = ids.narrow(stored.select("id"))
+    if ids.fits_broadcast:
+        return _first_unknown_copies(storable, known, arrival)
+
+    repeated = materialize(repeated_ids(storable.select("id").unionByName(known)).select("id"))
+    contested = KeySet(repeated)
+    if not contested.fits_broadcast:
+        return _first_unknown_copies(storable, known, arrival)
+    sole_copies = storable.join(F.broadcast(repeated), "id", "left_anti")
+    winners = _first_unknown_copies(contested.narrow(storable), contested.narrow(known), arrival)
+    return sole_copies.select(*RAW_EVENTS.column_names).unionByName(winners)
 
 
 def repeated_ids(events: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def compare_copies(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
     suspects = KeySet(materialize(repeated_ids(everything).select("id")))
     return (
-        suspects.matching(everything)
+        suspects.narrow(everything)
         .groupBy("id", *content)
         .agg(F.count("*").alias("copies"), F.bool_or("is_stored").alias("is_stored"))
         .groupBy("id")
@@ -88,4 +89,10 @@ def compare_copies(stored: DataFrame, batch: DataFrame) -> DataFrame:
             F.count("*").alias("versions"),
             F.bool_or("is_stored").alias("is_stored"),
         )
+        .where(F.col("copies") > 1)
     )
+
+
+def _first_unknown_copies(events: DataFrame, known_ids: DataFrame, arrival: str) -> DataFrame:
+    firsts = first_per_group(events, ["id"], [arrival])
+    return firsts.join(known_ids, "id", "left_anti").select(*RAW_EVENTS.column_names)

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgemart.sources.scratch import materialize
-
 BROADCAST_LIMIT_BYTES = 128 << 20
 # What a row takes in the hash table of a broadcast, besides its values.
 BROADCAST_ROW_OVERHEAD_BYTES = 96
@@ -30,27 +28,20 @@ class KeySet:
     def fits_broadcast(self) -> bool:
         return (self._bytes or 0) <= BROADCAST_LIMIT_BYTES
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows that agree with some key on all of its columns.
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop as many rows that match no key as can be dropped without a shuffle.
 
         The keys' range becomes a filter that lets the scan skip partitions and row groups. If the
-        keys fit a broadcast, ``rows`` are not shuffled at all.
+        keys fit a broadcast, only the matching rows remain. Otherwise the rest is left to the join
+        or aggregation that follows, which has to shuffle anyway.
         """
         if self._bytes is None:
             return rows.limit(0)
         for name, (lowest, highest) in zip(self._keys.columns, self._ranges):
             rows = rows.where(F.col(name).between(lowest, highest))
-        return rows.join(self._join_side(), self._keys.columns, "left_semi")
-
-    def not_matching(self, rows: DataFrame) -> DataFrame:
-        """All the other rows."""
-        return rows.join(self._join_side(), self._keys.columns, "left_anti")
-
-    def _join_side(self) -> DataFrame:
-        """Spark splits a skewed join with a stored table, but not one with an aggregate."""
-        if self.fits_broadcast:
-            return F.broadcast(self._keys)
-        return materialize(self._keys.distinct())
+        if not self.fits_broadcast:
+            return rows
+        return rows.join(F.broadcast(self._keys), self._keys.columns, "left_semi")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

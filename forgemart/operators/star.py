@@ -69,11 +69,10 @@ def hour_members(events: DataFrame) -> DataFrame:
     )
 
 
-def members(dimension: Dimension, events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The dimension's rows for the names in ``events``, each with a key of its own.
-
-    Names that ``stored`` holds keep their key; ``is_new`` marks the others.
-    """
+def new_members(
+    dimension: Dimension, events: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """The dimension's rows for the names in ``events`` that ``stored`` lacks, with unused keys."""
     name, key = dimension.name, dimension.key
     names = (
         events.where(F.col(dimension.source).isNotNull())
@@ -82,16 +81,16 @@ def members(dimension: Dimension, events: DataFrame, stored: DataFrame | None =
     )
     if stored is not None:
         hashed = stored.select(name, key, F.xxhash64(name).alias("_hash"))
-        names = names.unionByName(KeySet(names.select("_hash")).matching(hashed))
+        names = names.unionByName(KeySet(names.select("_hash")).narrow(hashed))
     distinct = names.groupBy(name).agg(F.max(key).alias(key))
 
     is_new = F.col(key).isNull()
     rivals = Window.partitionBy(F.xxhash64(name)).orderBy(is_new, name)
     own_key = F.when(F.row_number().over(rivals) == 1, F.xxhash64(name))
-    keyed = distinct.select(
-        F.coalesce(key, own_key, _second_hash(name)).alias(key), name, is_new.alias("is_new")
+    keyed = distinct.withColumn("_new_key", F.coalesce(own_key, _second_hash(name))).where(is_new)
+    return keyed.withColumns({key: F.col("_new_key"), "org_name": org_of(name)}).select(
+        *dimension.table.column_names
     )
-    return keyed.withColumn("org_name", org_of(name)) if dimension is REPOS else keyed
 
 
 def build_dimension(table: Table, events: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ def build_dimension(table: Table, events: DataFrame) -> DataFrame:
     if table == DIM_TIME:
         return hour_members(events)
     dimension = next(d for d in NAMED_DIMENSIONS if d.table == table)
-    return members(dimension, events).select(*table.column_names)
+    return new_members(dimension, events)
 
 
 def with_pull_request_fields(events: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def keep_close_matches(
     def match(change: Change, batch: DataFrame) -> None:
         history = change.read(PR_OPENS_AND_CLOSES)
         new = change.append(PR_OPENS_AND_CLOSES, batch)
-        old = KeySet(_in_weeks(new, -1, 0, 1).select("week", *_PULL_REQUEST)).matching(history)
+        old = KeySet(_in_weeks(new, -1, 0, 1).select("week", *_PULL_REQUEST)).narrow(history)
         pairs = _pairs(new, new.unionByName(old)).unionByName(_pairs(old, new))
         change.append(PR_CLOSE_MATCHES, pairs)
 

@@ -77,7 +77,7 @@ def keep_daily_tiers(
     """
 
     def merge(change: Change, batch: DataFrame) -> None:
-        known = KeySet(batch.select("week", "day", "login")).matching(change.read(DAILY_USER_TYPES))
+        known = KeySet(batch.select("week", "day", "login")).narrow(change.read(DAILY_USER_TYPES))
         combined = (
             union_all([known.withColumn("was_known", F.lit(True)), batch])
             .groupBy(*DAILY_USER_TYPES.column_names)

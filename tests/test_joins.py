@@ -1,4 +1,4 @@
-"""Joins give the same rows on either side of the broadcast limit, and spread hot keys."""
+"""Lookups on either side of the broadcast limit, and joins that spread hot keys."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,20 +18,22 @@ from tests.helpers import (
 )
 
 
-@pytest.mark.parametrize(("limit", "broadcasts"), [(1_000, True), (10, False)])
-def test_keys_are_broadcast_only_below_the_limit(spark, monkeypatch, limit, broadcasts):
+@pytest.mark.parametrize(
+    ("limit", "broadcasts", "kept"), [(1_000, True, [3, 7]), (10, False, [3, 4, 5, 6, 7])]
+)
+def test_keys_are_broadcast_only_below_the_limit(spark, monkeypatch, limit, broadcasts, kept):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
-    keys = joins.KeySet(inline_table(spark, [(3,), (3,), (None,), (70,), (700,)], "id bigint"))
+    keys = joins.KeySet(inline_table(spark, [(3,), (3,), (None,), (7,)], "id bigint"))
     with settings(spark, AS_ON_LARGE_TABLES):
-        matches = keys.matching(spark.range(100))
-        assert ("BroadcastHashJoin" in physical_plan(matches)) == broadcasts
-        assert values_of(matches, "id") == [3, 70]
-        assert values_of(keys.not_matching(spark.range(5)), "id") == [0, 1, 2, 4]
+        narrowed = keys.narrow(spark.range(100))
+        assert ("BroadcastHashJoin" in physical_plan(narrowed)) == broadcasts
+        assert "hashpartitioning" not in physical_plan(narrowed)
+        assert values_of(narrowed, "id") == kept
 
 
 @pytest.mark.parametrize("keys", [[], [(None,)]])
 def test_no_keys_match_nothing(spark, keys):
-    assert joins.KeySet(inline_table(spark, keys, "id bigint")).matching(spark.range(9)).isEmpty()
+    assert joins.KeySet(inline_table(spark, keys, "id bigint")).narrow(spark.range(9)).isEmpty()
 
 
 @pytest.mark.parametrize("limit", [1_000_000, 1_000, 0], ids=["all fit", "repeats fit", "none fit"])

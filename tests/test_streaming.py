@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forgemart.analytics.pull_requests import pull_request_events
 from forgemart.functions.clock import day_of, hour_bucket, hour_from_number
 from forgemart.jobs import raw
-from forgemart.operators import reports
+from forgemart.operators import joins, reports
 from forgemart.operators.events import complete_events
 from forgemart.operators.facts import RawFacts, StarFacts
 from forgemart.schemas import EVENT_LINES, MANIFEST, RAW_EVENTS, REJECTED_LINES, STAGED_EVENTS
@@ -50,6 +50,11 @@ def replay(spark, odd_dir, tmp_path, monkeypatch):
     return run
 
 
+@pytest.fixture(params=[joins.BROADCAST_LIMIT_BYTES, 0], ids=["small batches", "large batches"])
+def any_batch_size(request, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", request.param)
+
+
 @pytest.fixture
 def events(spark, odd_dir):
     return read_table(spark, odd_dir, RAW_EVENTS)
@@ -94,6 +99,7 @@ def test_hourly_counts_take_in_late_events(replay, warehouse, events):
     assert rows_of(warehouse.read(summaries.REPO_HOURLY_COUNTS).drop("week")) == expected
 
 
+@pytest.mark.usefixtures("any_batch_size")
 def test_users_leave_the_tiers_they_outgrow(replay, warehouse, events):
     replay(summaries.keep_daily_tiers, warehouse, RAW_EVENTS)
     facts = RawFacts(events).rows().withColumn("day", day_of(hour_from_number(F.col("time_id"))))
@@ -101,6 +107,7 @@ def test_users_leave_the_tiers_they_outgrow(replay, warehouse, events):
     assert rows_of(warehouse.read(summaries.DAILY_TIERS)) == expected
 
 
+@pytest.mark.usefixtures("any_batch_size")
 def test_openings_meet_their_closes_in_either_order(replay, warehouse, events):
     replay(matching.keep_close_matches, warehouse, RAW_EVENTS)
     openings, closes = (pull_request_events(events, a).collect() for a in ("opened", "closed"))
