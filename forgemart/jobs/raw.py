@@ -89,15 +89,6 @@ def forget_files(warehouse: Warehouse, filenames: Sequence[str]) -> None:
     warehouse.update(drop_rows)
 
 
-def compact_events(warehouse: Warehouse) -> int:
-    """Merge the small segments that routine loads leave behind. Returns how many were merged.
-
-    Run it daily or weekly. It rewrites only what was loaded since its last run, in order of time,
-    so that a scan of some hours skips the other files.
-    """
-    return warehouse.update(lambda change: change.compact(RAW_EVENTS, "created_at", "id"))
-
-
 def store_by_month(warehouse: Warehouse) -> DataFrame:
     """Publish the raw events divided by ``event_month``, which is ``unknown`` without a time.
 

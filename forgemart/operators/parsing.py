@@ -34,32 +34,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     The payload is kept whole, except that NUL characters are taken out of its strings
     (``nuls_removed``) and an empty one becomes ``{}`` (``defaulted``).
-
-    A line of the usual shape is read in one quick pass. Any other is parsed again in full.
     """
-    text, is_usual = F.col("_text"), F.col("_is_usual")
-    parsed, usual = parse_fields(lines.withColumn("_text", _trimmed_line()), text, _USUAL_SHAPE)
-    parsed = parsed.withColumn("_is_usual", _is_beyond_doubt(text, usual))
-    parsed, unusual = parse_documents(parsed, F.when(~is_usual, text))
-    readings = {
-        "id": (usual["id"], unusual.text("id")),
-        "event_type": (usual["type"], unusual.text("type")),
-        "actor_id": (usual["actor"]["id"], unusual.integer("actor.id")),
-        "actor_login": (usual["actor"]["login"], unusual.text("actor.login")),
-        "repo_name": (usual["repo"]["name"], unusual.text("repo.name")),
-        "_time": (usual["created_at"], unusual.string("created_at")),
-        "_payload": (usual["payload"], unusual.json("payload")),
-    }
-    parsed = parsed.withColumns(
-        {name: F.when(is_usual, quick).otherwise(full) for name, (quick, full) in readings.items()}
-    ).withColumn("created_at", parse_iso_time(F.col("_time")))
-    reason = F.when(~is_usual, _first_fault(unusual)).when(F.isnull("created_at"), "bad_time")
-
     payload = F.col("_payload")
     defaulted = payload.isNull() | payload.isin(*_EMPTY_PAYLOADS)
     cleaned = _without_nul_escapes(payload)
     removed = (F.octet_length(payload) - F.octet_length(cleaned)) / len(_NUL_ESCAPE)
-    return computed_once(parsed, reason=reason).select(
+    return _with_fields_and_reason(lines).select(
         *lines.columns,
         "id",
         "event_type",
@@ -143,6 +123,28 @@ def _trimmed_line() -> Column:
     return F.when(needs_no_trim, line).otherwise(F.btrim(line, F.lit(_WHITE_SPACE)))
 
 
+def _with_fields_and_reason(lines: DataFrame) -> DataFrame:
+    """A line of the usual shape is read in one quick pass. Any other is parsed again in full."""
+    text, is_usual = F.col("_text"), F.col("_is_usual")
+    parsed, usual = parse_fields(lines.withColumn("_text", _trimmed_line()), text, _USUAL_SHAPE)
+    parsed = parsed.withColumn("_is_usual", _is_beyond_doubt(text, usual))
+    parsed, unusual = parse_documents(parsed, F.when(~is_usual, text))
+    readings = {
+        "id": (usual["id"], unusual.text("id")),
+        "event_type": (usual["type"], unusual.text("type")),
+        "actor_id": (usual["actor"]["id"], unusual.integer("actor.id")),
+        "actor_login": (usual["actor"]["login"], unusual.text("actor.login")),
+        "repo_name": (usual["repo"]["name"], unusual.text("repo.name")),
+        "_time": (usual["created_at"], unusual.string("created_at")),
+        "_payload": (usual["payload"], unusual.json("payload")),
+    }
+    parsed = parsed.withColumns(
+        {name: F.when(is_usual, quick).otherwise(full) for name, (quick, full) in readings.items()}
+    ).withColumn("created_at", parse_iso_time(F.col("_time")))
+    reason = F.when(~is_usual, _first_fault(unusual)).when(F.isnull("created_at"), "bad_time")
+    return computed_once(parsed, reason=reason)
+
+
 def _is_beyond_doubt(text: Column, usual: Column) -> Column:
     """Whether the quick pass has read a line just as the full one would.
 

@@ -32,7 +32,7 @@ from forgemart.schemas import (
     Table,
 )
 from forgemart.session import concurrently
-from forgemart.sources.scratch import materialize
+from forgemart.sources.scratch import materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -74,22 +74,23 @@ def new_members(
 ) -> DataFrame:
     """The dimension's rows for the names in ``events`` that ``stored`` lacks, with unused keys."""
     name, key = dimension.name, dimension.key
-    names = (
-        events.where(F.col(dimension.source).isNotNull())
-        .select(F.col(dimension.source).alias(name), F.lit(None).cast("bigint").alias(key))
-        .withColumn("_hash", F.xxhash64(name))
-    )
+    names = events.select(F.col(dimension.source).alias(name)).where(F.col(name).isNotNull())
+    candidates = names.withColumn(key, F.lit(None).cast("bigint"))
     if stored is not None:
-        hashed = stored.select(name, key, F.xxhash64(name).alias("_hash"))
-        names = names.unionByName(KeySet(names.select("_hash")).narrow(hashed))
-    distinct = names.groupBy(name).agg(F.max(key).alias(key))
+        hashed = F.xxhash64(name).alias("hash")
+        with_same_hash = KeySet(names.select(hashed)).narrow(stored.select(name, key, hashed))
+        candidates = candidates.unionByName(with_same_hash.drop("hash"))
 
     is_new = F.col(key).isNull()
     rivals = Window.partitionBy(F.xxhash64(name)).orderBy(is_new, name)
     own_key = F.when(F.row_number().over(rivals) == 1, F.xxhash64(name))
-    keyed = distinct.withColumn("_new_key", F.coalesce(own_key, _second_hash(name))).where(is_new)
-    return keyed.withColumns({key: F.col("_new_key"), "org_name": org_of(name)}).select(
-        *dimension.table.column_names
+    return (
+        candidates.groupBy(name)
+        .agg(F.max(key).alias(key))
+        .withColumn("new_key", F.coalesce(own_key, _second_hash(name)))
+        .where(is_new)
+        .withColumns({key: F.col("new_key"), "org_name": org_of(name)})
+        .select(*dimension.table.column_names)
     )
 
 
@@ -118,16 +119,17 @@ def with_pull_request_fields(events: DataFrame) -> DataFrame:
 
 def fact_rows(events: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """One fact per complete event, keyed as in ``dimensions``, plus the column ``bad_merged``."""
-    displaced = {
-        d: dimensions[d.table].where(F.col(d.key) != F.xxhash64(d.name)) for d in NAMED_DIMENSIONS
-    }
-    any_displaced = union_all(rows.select(F.lit(1)) for rows in displaced.values()).count() > 0
-
+    displaced, displaced_counts = materialize_and_measure(
+        union_all(
+            dimensions[d.table].where(F.col(d.key) != F.xxhash64(d.name)) for d in NAMED_DIMENSIONS
+        ),
+        **{d.key: F.count(d.key) for d in NAMED_DIMENSIONS},
+    )
     facts = with_pull_request_fields(complete_events(events))
-    for dimension, exceptions in displaced.items():
+    for dimension in NAMED_DIMENSIONS:
         key = F.xxhash64(dimension.source)
-        if any_displaced:
-            lookup = exceptions.select(F.col(dimension.name).alias(dimension.source), dimension.key)
+        if displaced_counts[dimension.key]:
+            lookup = displaced.select(F.col(dimension.name).alias(dimension.source), dimension.key)
             facts = facts.join(lookup, dimension.source, "left")
             key = F.coalesce(dimension.key, key)
         facts = facts.withColumn(dimension.key, key)

@@ -1,5 +1,8 @@
 """Parquet tables whose changes become visible all at once, or not at all.
 
+The five star tables must change together, and two loads must not both store the same id. Plain
+Parquet folders give neither, and this module adds only that: all reading and writing is Spark's.
+
 Spark writes every change to a new folder, a *segment*, and nothing is ever overwritten. A small
 numbered listing says which segments make up each table, and renaming the next listing into place
 publishes them::
@@ -131,23 +134,6 @@ class Change(Snapshot):
         self.marks[mark] = self.version
         return self._scan(table, unread)
 
-    def compact(self, table: Table, *order: str) -> int:
-        """Rewrite as one sorted segment those added since the last call. Returns how many.
-
-        Segments that a reader has yet to take are left for next time, so it sees each row once.
-        """
-        mark, segments = f"compacted:{table.name}", self.segments.get(table.name, {})
-        readers = [at for name, at in self.marks.items() if name.startswith(f"{table.name}:")]
-        start, end = self.marks.get(mark, 0), min(readers, default=self.version)
-        merged = {path: added_in for path, added_in in segments.items() if start < added_in <= end}
-        if len(merged) < 2:
-            return 0
-        written = self._write(table, self._scan(table, merged).orderBy(*order))
-        kept = {path: added_in for path, added_in in segments.items() if path not in merged}
-        self.segments[table.name] = kept | dict.fromkeys(written, end)
-        self.marks[mark] = end
-        return len(merged)
-
     def publish(self) -> None:
         """Make the change visible, on top of whatever others did to other tables meanwhile."""
         base = self._base

@@ -51,7 +51,6 @@ def test_from_a_stream_to_analyses(spark, run, tmp_path):
     rows = [event(login="ada", repo="a/x"), event(login="bo", repo="a/y")]
     staged_events(spark, rows).write.parquet(str(tmp_path / "feed"))
     run("stream", "merge-rates", tmp_path / "feed")
-    run("compact")
 
     assert run("--output", tmp_path / "report", "analyse", "daily-totals") == []
     assert rows_of(spark.read.parquet(str(tmp_path / "report")), "event_count") == [(2,)]

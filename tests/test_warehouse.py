@@ -56,6 +56,18 @@ def test_appending_no_rows_publishes_nothing(spark, warehouse):
     assert warehouse.snapshot().version == 1
 
 
+def test_each_reader_takes_each_row_once_unless_its_change_is_dropped(spark, warehouse):
+    def take(reader):
+        rows = warehouse.update(lambda change: change.take_unread(LEFT, reader))
+        return None if rows is None else values_of(rows, "n")
+
+    warehouse.update(lambda change: change.append(LEFT, numbers(spark, 1)))
+    assert take("early") == [1]
+    warehouse.update(lambda change: change.append(LEFT, numbers(spark, 2)))
+    Change(warehouse.snapshot()).take_unread(LEFT, "early")
+    assert [take("early"), take("early"), take("late")] == [[2], None, [1, 2]]
+
+
 def test_only_the_written_partitions_are_replaced(spark, warehouse):
     warehouse.update(lambda change: change.append(BY_DAY, days(spark, (1, 8), (2, 9))))
     warehouse.update(lambda change: change.replace_partitions(BY_DAY, days(spark, (3, 9), (4, 10))))
