@@ -96,7 +96,7 @@ def batch_violations(batch: DataFrame, stored: DataFrame) -> DataFrame:
     A value is *known* if any stored event has it. One row can break several rules.
     """
     staged = materialize(_checked_values(batch).groupBy("field", "value").count())
-    known = KeySet(staged.drop("count")).narrow(_checked_values(stored).distinct())
+    known = KeySet(staged.drop("count")).narrow(_checked_values(stored)).distinct()
     per_value = staged.join(known.withColumn("known", F.lit(True)), ["field", "value"], "left")
 
     rows, is_null, is_known = F.col("count"), F.col("value").isNull(), F.col("known").isNotNull()

@@ -108,7 +108,7 @@ def rebuild_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema, add the staged batch without a rebuild, and count facts per day."""
     warehouse = Warehouse.trial(spark, data_dir, RAW_EVENTS)
-    refresh.rebuild_star(warehouse)
+    refresh.rebuild_star(warehouse, strict=False)
     before = warehouse.snapshot()
     append_events(warehouse, read_table(spark, data_dir, STAGED_EVENTS))
     refresh.refresh_star(warehouse, strict=False)
