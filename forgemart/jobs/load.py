@@ -5,7 +5,7 @@ them ``completed`` or ``failed``. Wherever it stops, the next run takes up every
 completed, and ids that are stored already are not stored again. A large backfill does this batch
 by batch, which bounds both its scratch space and the work that a stop can cost.
 
-Only file names and per-file counts, 24 for each day loaded, ever leave the cluster.
+Only file names, the places where large files are cut and per-file counts leave the cluster.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from forgemart.jobs.raw import forget_files, mark_files, store_classified, upser
 from forgemart.operators import manifest, parsing
 from forgemart.operators.relational import union_all
 from forgemart.schemas import MANIFEST, MANIFEST_UPDATES, RAW_EVENTS, REJECTED_LINES
-from forgemart.sources.landing import LandedFile, list_landed_files, scan_gzip_lines
+from forgemart.sources import landing
 from forgemart.sources.scratch import staged
 from forgemart.sources.tables import inline_table
 from forgemart.sources.warehouse import Change, Snapshot, Warehouse
@@ -98,8 +98,8 @@ class LoadReport:
 
 def inspect_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Read every file of a folder, whatever its name, and tell the sound ones from the damaged."""
-    lines = scan_gzip_lines(spark, landing_dir, list_landed_files(landing_dir))
-    return parsing.file_summaries(lines)
+    pieces = landing.split_files(spark, landing_dir, landing.list_landed_files(landing_dir))
+    return parsing.file_summaries(landing.scan_gzip_lines(spark, landing_dir, pieces))
 
 
 def window_files(spark: SparkSession, start: date, end: date) -> list[str]:
@@ -141,9 +141,9 @@ def load_files(
 def store_files(warehouse: Warehouse, landing_dir: str, names: Sequence[str]) -> LoadReport:
     """The first part of a load: claim the files and store their events and rejected lines."""
     spark = warehouse.spark
-    landed = {file.name: file for file in list_landed_files(landing_dir)}
+    landed = {file.name: file for file in landing.list_landed_files(landing_dir)}
 
-    def claim(change: Change) -> tuple[set[str], list[LandedFile]]:
+    def claim(change: Change) -> tuple[set[str], list[landing.LandedFile]]:
         change.create(RAW_EVENTS, MANIFEST, REJECTED_LINES)
         done = _completed_among(change, names)
         claimed = [landed[name] for name in names if name in landed and name not in done]
@@ -154,14 +154,11 @@ def store_files(warehouse: Warehouse, landing_dir: str, names: Sequence[str]) ->
 
     done, claimed = warehouse.update(claim)
     results = {name: FileResult(name, SKIPPED if name in done else MISSING) for name in names}
-    added = inline_table(spark, [], RAW_EVENTS.columns)
-    if claimed:
-        with staged(_parsed_lines(spark, landing_dir, claimed)) as lines:
-            results |= {result.filename: result for result in _file_results(lines)}
-            damaged = [name for name, result in results.items() if result.outcome == FAILED]
-            sound = lines.where(~F.col("source_file").isin(damaged))
-            added, _ = store_classified(warehouse, sound, "arrival")
-    return LoadReport(list(results.values()), added)
+    if not claimed:
+        return LoadReport(list(results.values()), inline_table(spark, [], RAW_EVENTS.columns))
+    stored = _read_and_store(warehouse, landing_dir, claimed)
+    results |= {file.filename: file for file in stored.files}
+    return LoadReport(list(results.values()), stored.added)
 
 
 def record_outcomes(warehouse: Warehouse, report: LoadReport) -> None:
@@ -184,7 +181,7 @@ def record_outcomes(warehouse: Warehouse, report: LoadReport) -> None:
 
 def _batches(landing_dir: str, filenames: Sequence[str]) -> Iterator[list[str]]:
     """The distinct names in their order, cut into runs that are each loaded in one go."""
-    sizes = dict(list_landed_files(landing_dir))
+    sizes = dict(landing.list_landed_files(landing_dir))
     batch, batch_bytes = [], 0
     for name in dict.fromkeys(filenames):
         if batch_bytes >= MAX_COMPRESSED_BYTES_PER_BATCH:
@@ -206,19 +203,30 @@ def _marks(spark: SparkSession, marks: list[tuple]) -> DataFrame:
     return inline_table(spark, [(0, *mark, now) for mark in marks], MANIFEST_UPDATES.columns)
 
 
-def _parsed_lines(spark: SparkSession, landing_dir: str, files: list[LandedFile]) -> DataFrame:
-    lines = parsing.classify_lines(scan_gzip_lines(spark, landing_dir, files))
-    return parsing.for_storage(lines)
+def _read_and_store(
+    warehouse: Warehouse, landing_dir: str, files: list[landing.LandedFile]
+) -> LoadReport:
+    """The lines are parsed into a staging table, since a file's verdict comes only at its end."""
+    pieces = landing.split_files(warehouse.spark, landing_dir, files)
+    scanned = landing.scan_gzip_lines(warehouse.spark, landing_dir, pieces)
+    with staged(parsing.for_storage(parsing.classify_lines(scanned))) as lines:
+        results = _file_results(lines)
+        damaged = [file.filename for file in results if file.outcome == FAILED]
+        sound = lines.where(~F.col("source_file").isin(damaged))
+        if len(pieces) > len(files):
+            sound = landing.number_through_files(sound)
+        added, _ = store_classified(warehouse, sound, "arrival")
+    return LoadReport(results, added)
 
 
 def _file_results(lines: DataFrame) -> list[FileResult]:
-    """Only a file's closing row can hold an error, so there is at most one."""
+    """Only closing rows can hold an error, so there is at most one for each piece of a file."""
     per_file = lines.groupBy("source_file").agg(
         F.count_if(parsing.is_accepted()),
         F.count_if(parsing.is_rejected()),
         F.collect_set("error"),
     )
     return [
-        FileResult(name, FAILED, error=errors[0]) if errors else FileResult(name, LOADED, good, bad)
-        for name, good, bad, errors in per_file.collect()
+        FileResult(name, FAILED, error=min(errors)) if errors else FileResult(name, LOADED, *counts)
+        for name, *counts, errors in per_file.collect()
     ]

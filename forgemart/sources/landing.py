@@ -1,20 +1,23 @@
 """Reading gzip files from a landing folder line by line, with a verdict on each file.
 
 Spark's text source either fails the whole job on one damaged file or silently keeps the lines
-before the damage, and it lets invalid UTF-8 through. A load must take each file whole or not at
-all, so tasks stream the files themselves, block by block, and end each one with a verdict row.
+before the damage, lets invalid UTF-8 through, and gives each gzip file to a single task. A load
+must take each file whole or not at all, however large. So large files are cut into pieces, and
+tasks stream the pieces block by block and end each one with a verdict row.
 """
 
 from __future__ import annotations
 
 import gzip
+import heapq
 import io
 import itertools
 import math
 import os
+import re
 import sys
 import zlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
@@ -23,16 +26,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 # Tasks get this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+READ_BUFFER_BYTES = 4 << 20
 BLOCK_CHARACTERS = 4 << 20
 MIN_COMPRESSED_BYTES_PER_TASK = 1 << 20
 MAX_COMPRESSED_BYTES_PER_TASK = 128 << 20
 LINE_NUMBER_BITS = 40
 
+# How a gzip member starts, how far a place to cut is sought, and how much is unpacked to prove one.
+GZIP_HEADER = b"\x1f\x8b\x08"
+CUT_SEARCH_BYTES = 4 << 20
+CUT_PROOF_BYTES = 64 << 20
+
 SCAN_COLUMNS = "source_file string, line_id bigint, arrival bigint, line_text string, error string"
 
 # Any other error, such as a lost connection to the storage, fails the task, which Spark retries.
@@ -51,6 +61,18 @@ class LandedFile(NamedTuple):
     size: int
 
 
+class Piece(NamedTuple):
+    """A range of a file's bytes. ``position`` is its place in the order of reading."""
+
+    position: int
+    name: str
+    start: int
+    size: int
+
+
+PieceOpener = Callable[[Piece], pa.NativeFile]
+
+
 def list_landed_files(folder: str) -> list[LandedFile]:
     """The files directly inside ``folder``, by name. A folder that is absent has none."""
     filesystem, path = open_folder(folder)
@@ -58,26 +80,66 @@ def list_landed_files(folder: str) -> list[LandedFile]:
     return sorted(LandedFile(entry.base_name, entry.size) for entry in entries if entry.is_file)
 
 
-def scan_gzip_lines(spark: SparkSession, folder: str, files: Sequence[LandedFile]) -> DataFrame:
-    """One row per line of the files, and one closing row per file whose ``line_text`` is null.
-
-    The closing row's ``error`` is null if the whole file was valid gzip and UTF-8. Otherwise it
-    says what was wrong, and the file's lines must be ignored. ``line_id`` counts a file's lines
-    from 1, and ``arrival`` rises through all ``files`` in the given order.
+def split_files(spark: SparkSession, folder: str, files: Sequence[LandedFile]) -> list[Piece]:
+    """The files in their order, the large ones cut into pieces that can be unpacked on their own.
 
-    A gzip stream can only be unpacked from its start. The lines of a file that is too large for
-    one task are dealt out afresh, so that the far costlier parsing uses the whole cluster.
+    A cut lies between two gzip members, the first of which ends a line and passes its checksum.
+    So a file is sound exactly if all its pieces are. A file of a single member stays whole.
     """
-    even_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
-    share = min(max(even_share, MIN_COMPRESSED_BYTES_PER_TASK), MAX_COMPRESSED_BYTES_PER_TASK)
-    large = {position: file for position, file in enumerate(files) if file.size > 2 * share}
-    others = {position: file for position, file in enumerate(files) if position not in large}
-
-    lines = _unpack(spark, folder, others)
+    share = _bytes_per_task(spark, files)
+    searches = [
+        Piece(0, file.name, start, min(CUT_SEARCH_BYTES, file.size - start))
+        for file in files
+        if file.size > 2 * share
+        for start in range(share, file.size, share)
+    ]
+    cuts = {file.name: set() for file in files}
+    if searches:
+        found = _map_pieces(spark, folder, searches, _find_cut, "name string, offset bigint")
+        for name, offset in found.collect():
+            cuts[name].add(offset)
+    ranges = (
+        (file.name, start, end - start)
+        for file in files
+        for start, end in itertools.pairwise([0, *sorted(cuts[file.name]), file.size])
+    )
+    return [Piece(position, *byte_range) for position, byte_range in enumerate(ranges)]
+
+
+def scan_gzip_lines(spark: SparkSession, folder: str, pieces: Sequence[Piece]) -> DataFrame:
+    """One row per line, and one closing row per piece whose ``line_text`` is null.
+
+    The closing row's ``error`` is null if the piece was valid gzip and UTF-8. Otherwise it says
+    what was wrong, and all lines of that file must be ignored. ``line_id`` counts a piece's rows
+    from 1, and ``arrival`` rises through all pieces.
+
+    If a piece is still too large for one task, its lines are dealt out afresh, so that the far
+    costlier parsing uses the whole cluster.
+    """
+    share = _bytes_per_task(spark, pieces)
+    large = [piece for piece in pieces if piece.size > 2 * share]
+    others = [piece for piece in pieces if piece.size <= 2 * share]
+    lines = _map_pieces(spark, folder, others, _read_lines, SCAN_COLUMNS)
     if not large:
         return lines
-    task_count = math.ceil(sum(file.size for file in large.values()) / share)
-    return lines.unionByName(_unpack(spark, folder, large).repartition(task_count, "line_id"))
+    task_count = math.ceil(sum(piece.size for piece in large) / share)
+    unpacked = _map_pieces(spark, folder, large, _read_lines, SCAN_COLUMNS)
+    return lines.unionByName(unpacked.repartition(task_count, "line_id"))
+
+
+def number_through_files(scanned: DataFrame) -> DataFrame:
+    """Make ``line_id`` count through each whole file instead of each piece. Pass stored rows.
+
+    Only one row per piece is broadcast.
+    """
+    lines = scanned.withColumn("piece", F.shiftright("arrival", LINE_NUMBER_BITS))
+    sizes = lines.groupBy("source_file", "piece").agg((F.count("*") - 1).alias("size"))
+    before = F.sum("size").over(Window.partitionBy("source_file").orderBy("piece")) - F.col("size")
+    return (
+        lines.join(F.broadcast(sizes.select("piece", before.alias("lines_before"))), "piece")
+        .withColumn("line_id", F.col("lines_before") + F.col("line_id"))
+        .select(*scanned.columns)
+    )
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -91,31 +153,73 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(parts._replace(scheme=scheme).geturl())
 
 
-def _unpack(spark: SparkSession, folder: str, files: Mapping[int, LandedFile]) -> DataFrame:
-    """Deal the files, given by their position, to tasks that get about the same number of bytes."""
+def _bytes_per_task(spark: SparkSession, parts: Sequence[LandedFile | Piece]) -> int:
+    even_share = math.ceil(sum(part.size for part in parts) / spark.sparkContext.defaultParallelism)
+    return min(max(even_share, MIN_COMPRESSED_BYTES_PER_TASK), MAX_COMPRESSED_BYTES_PER_TASK)
+
+
+def _map_pieces(
+    spark: SparkSession,
+    folder: str,
+    pieces: Sequence[Piece],
+    read: Callable[[Piece, PieceOpener], Iterator[pa.RecordBatch]],
+    columns: str,
+) -> DataFrame:
+    """Deal the pieces out to tasks, which ``read`` each of theirs."""
     filesystem, path = open_folder(folder)
-    needed = math.ceil(sum(file.size for file in files.values()) / MAX_COMPRESSED_BYTES_PER_TASK)
-    task_count = min(len(files), max(needed, spark.sparkContext.defaultParallelism)) or 1
-    largest_first = sorted(files.items(), key=lambda entry: -entry[1].size)
+    needed = math.ceil(sum(piece.size for piece in pieces) / MAX_COMPRESSED_BYTES_PER_TASK)
+    task_count = min(len(pieces), max(needed, spark.sparkContext.defaultParallelism)) or 1
+    shares = _even_shares(pieces, task_count)
+
+    def open_piece(piece: Piece) -> pa.NativeFile:
+        file = filesystem.open_input_file(f"{path}/{piece.name}")
+        return pa.BufferedInputStream(file.get_stream(piece.start, piece.size), READ_BUFFER_BYTES)
 
     def read_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in itertools.chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-            for position, file in largest_first[task::task_count]:
-                yield from _read_file(filesystem, path, file.name, position)
+            for piece in shares[task]:
+                yield from read(piece, open_piece)
+
+    return spark.range(0, task_count, 1, task_count).mapInArrow(read_shares, columns)
 
-    return spark.range(0, task_count, 1, task_count).mapInArrow(read_shares, SCAN_COLUMNS)
 
+def _even_shares(pieces: Sequence[Piece], count: int) -> list[list[Piece]]:
+    """From the largest piece down, each goes to the share with the fewest bytes so far."""
+    shares = [[] for _ in range(count)]
+    loads = [(0, index) for index in range(count)]
+    for piece in sorted(pieces, key=lambda piece: -piece.size):
+        load, index = loads[0]
+        heapq.heapreplace(loads, (load + piece.size, index))
+        shares[index].append(piece)
+    return shares
 
-def _read_file(
-    filesystem: fs.FileSystem, folder: str, name: str, position: int
-) -> Iterator[pa.RecordBatch]:
+
+def _find_cut(search: Piece, open_piece: PieceOpener) -> Iterator[pa.RecordBatch]:
+    try:
+        with open_piece(search) as stream:
+            packed = memoryview(stream.read(search.size))
+    except _FAULTS_OF_THE_FILE:
+        return
+    for header in re.finditer(GZIP_HEADER, packed):
+        member = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
+        try:
+            text = member.decompress(packed[header.start() :], CUT_PROOF_BYTES)
+        except zlib.error:
+            continue
+        if member.eof and text.endswith(b"\n") and member.unused_data.startswith(GZIP_HEADER):
+            offset = search.start + len(packed) - len(member.unused_data)
+            yield pa.record_batch({"name": [search.name], "offset": [offset]})
+            return
+
+
+def _read_lines(piece: Piece, open_piece: PieceOpener) -> Iterator[pa.RecordBatch]:
     def rows(lines: pa.StringArray, error: str | None = None) -> pa.RecordBatch:
         numbers = np.arange(len(lines), dtype=np.int64) + lines_read + 1
         return pa.record_batch(
             {
-                "source_file": pa.repeat(name, len(lines)),
+                "source_file": pa.repeat(piece.name, len(lines)),
                 "line_id": numbers,
-                "arrival": numbers + (position << LINE_NUMBER_BITS),
+                "arrival": numbers + (piece.position << LINE_NUMBER_BITS),
                 "line_text": lines,
                 "error": pa.repeat(pa.scalar(error, pa.string()), len(lines)),
             }
@@ -123,7 +227,7 @@ def _read_file(
 
     lines_read, verdict = 0, None
     try:
-        with filesystem.open_input_stream(f"{folder}/{name}", compression=None) as packed:
+        with open_piece(piece) as packed:
             text = io.TextIOWrapper(gzip.GzipFile(fileobj=packed), encoding="utf-8")
             while block := text.read(BLOCK_CHARACTERS) + text.readline():
                 lines = pc.split_pattern(block.removesuffix("\n"), "\n").values

@@ -3,6 +3,8 @@
 import gzip
 import random
 
+import pytest
+
 from forgemart.jobs.load import inspect_landing_folder
 from forgemart.sources import landing as source
 from tests.helpers import gzipped, rows_of
@@ -16,6 +18,8 @@ FILES = {
     "_hidden.gz": (SOUND, (True, 2, 6)),
     "members.gz": (SOUND + gzipped() + SOUND, (True, 4, 12)),
     "character across members.gz": (gzip.compress(b"\xc3") + gzip.compress(b"\xa9"), (True, 1, 2)),
+    "line across members.gz": (SOUND * 2 + gzip.compress(b"half") + SOUND * 2, (True, 8, 28)),
+    "padded members.gz": (SOUND * 2 + b"\0" * 9 + SOUND * 2, (True, 8, 24)),
     "line ends.gz": (gzip.compress(b"a\r\nb\rc\n d "), (True, 4, 6)),
     "no line ends.gz": (gzipped("a b\x0bc\x85d"), (True, 1, 10)),
     "blank lines.gz": (gzipped("", " \t"), (True, 0, 0)),
@@ -24,6 +28,8 @@ FILES = {
     "cut off.gz": (SOUND + SOUND[:-3], DAMAGED),
     "cut in the header.gz": (SOUND + SOUND[:1], DAMAGED),
     "checksum.gz": (SOUND[:-8] + b"\1\2\3\4" + SOUND[-4:], DAMAGED),
+    "garbage inside.gz": (SOUND * 3 + b"garbage" + SOUND * 3, DAMAGED),
+    "cut off inside.gz": (SOUND * 3 + SOUND[:-3] + SOUND * 3, DAMAGED),
     "garbage after it.gz": (SOUND + b"garbage", DAMAGED),
     "not gzip.gz": (b"<html>", DAMAGED),
     "not UTF-8.gz": (SOUND + gzip.compress(b"caf\xe9\n"), DAMAGED),
@@ -31,7 +37,9 @@ FILES = {
 }
 
 
-def test_each_file_gets_its_own_verdict(spark, landing):
+@pytest.mark.parametrize("bytes_per_task", [1 << 20, 10], ids=["whole", "in pieces"])
+def test_each_file_gets_its_own_verdict(spark, landing, monkeypatch, bytes_per_task):
+    monkeypatch.setattr(source, "MAX_COMPRESSED_BYTES_PER_TASK", bytes_per_task)
     for name, (content, _) in FILES.items():
         (landing / name).write_bytes(content)
     verdicts = {row[0]: row[1:] for row in rows_of(inspect_landing_folder(spark, landing.as_uri()))}
@@ -42,10 +50,19 @@ def test_an_absent_folder_has_no_files(spark, landing):
     assert rows_of(inspect_landing_folder(spark, landing / "absent")) == []
 
 
-def test_the_lines_of_one_large_file_are_spread_and_keep_their_order(spark, landing, monkeypatch):
+@pytest.mark.parametrize(("member_lines", "is_cut"), [(5_000, False), (30, True)])
+def test_the_lines_of_one_large_file_are_spread_and_keep_their_order(
+    spark, landing, monkeypatch, member_lines, is_cut
+):
     monkeypatch.setattr(source, "MAX_COMPRESSED_BYTES_PER_TASK", 10_000)
     texts = [random.Random(number).randbytes(20).hex() for number in range(5_000)]
-    (landing / "large.gz").write_bytes(gzipped(*texts))
-    lines = source.scan_gzip_lines(spark, landing, source.list_landed_files(landing))
-    assert [text for _, text in rows_of(lines, "arrival", "line_text")] == [*texts, None]
-    assert lines.selectExpr("spark_partition_id()").distinct().count() >= 8
+    members = (gzipped(*texts[at : at + member_lines]) for at in range(0, 5_000, member_lines))
+    (landing / "large.gz").write_bytes(b"".join(members))
+
+    pieces = source.split_files(spark, landing, source.list_landed_files(landing))
+    assert (len(pieces) > 1) == is_cut
+    scanned = source.scan_gzip_lines(spark, landing, pieces)
+    assert scanned.selectExpr("spark_partition_id()").distinct().count() >= 8
+    lines = source.number_through_files(scanned).dropna(subset="line_text")
+    in_order = [row[1:] for row in rows_of(lines, "arrival", "line_id", "line_text")]
+    assert in_order == list(enumerate(texts, 1))

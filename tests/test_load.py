@@ -78,6 +78,22 @@ def test_a_window_loaded_in_batches_ends_the_same(warehouse, day_of_files, monke
     assert_day_is_loaded(warehouse)
 
 
+def test_a_file_read_in_pieces_loads_as_if_read_whole(warehouse, landing, monkeypatch):
+    texts = [by(f"user{number}", str(number % 20)) for number in range(40)] + ["broken"]
+    content = b"".join(map(gzipped, texts))
+    (landing / hour(0)).write_bytes(content + b"garbage" + content)
+    (landing / hour(1)).write_bytes(content)
+    with monkeypatch.context() as patch:
+        patch.setattr("forgemart.sources.landing.MAX_COMPRESSED_BYTES_PER_TASK", 1_000)
+        load.load_window(warehouse, landing, DAY, DAY)
+    assert statuses(warehouse) == [(hour(0), "failed", None), (hour(1), "completed", 40)]
+
+    assert load.reload_window(warehouse, landing, DAY, DAY).added.isEmpty()
+    stored = rows_of(warehouse.read(RAW_EVENTS), "actor_login", "source_file")
+    assert stored == sorted((f"user{number}", hour(1)) for number in range(20))
+    assert values_of(warehouse.read(REJECTED_LINES), "line_id") == [41]
+
+
 def test_a_load_that_stopped_before_marking_its_files_heals(spark, warehouse, day_of_files):
     load.store_files(warehouse, day_of_files, load.window_files(spark, DAY, DAY))
     assert set(values_of(warehouse.read(MANIFEST), "status")) == {"in_progress"}

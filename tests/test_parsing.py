@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from datetime import datetime
 
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from forgemart.operators import parsing
 from forgemart.plans import ingest
 from forgemart.schemas import EVENT_LINES
+from forgemart.sources.landing import scan_gzip_lines
 from forgemart.sources.tables import inline_table
 from tests import brute_force
 from tests.helpers import ABSENT, line, physical_plan, read_records
@@ -180,3 +182,10 @@ def test_the_scrub_report_shows_the_cleaned_first_message(spark, data_dir):
 def test_a_filter_does_not_repeat_the_parsing(spark, data_dir):
     plan = physical_plan(ingest.parse_event_lines(spark, data_dir))
     assert plan.count("from_json(") == plan.count("parseJson(") == 1
+
+
+def test_the_generated_code_is_short_enough_for_the_jvm_to_compile(spark, landing, capsys):
+    lines = parsing.classify_lines(scan_gzip_lines(spark, landing, []))
+    for result in (parsing.for_storage(lines), parsing.scrub_report(lines)):
+        result.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
