@@ -7,7 +7,7 @@ import pytest
 
 from forgemart.jobs.load import inspect_landing_folder
 from forgemart.sources import landing as source
-from tests.helpers import gzipped, rows_of
+from tests.helpers import gzipped, rows_of, values_of
 
 SOUND = gzipped("one", "two")
 DAMAGED = (False, None, None)
@@ -46,6 +46,12 @@ def test_each_file_gets_its_own_verdict(spark, landing, monkeypatch, bytes_per_t
     assert verdicts == {name: verdict for name, (_, verdict) in FILES.items()}
 
 
+def test_a_file_that_vanishes_after_the_listing_is_reported_and_stops_nothing(spark, landing):
+    pieces = source.split_files(spark, landing, [source.LandedFile("gone.gz", 1 << 30)])
+    (error,) = values_of(source.scan_gzip_lines(spark, landing, pieces), "error")
+    assert error.startswith("FileNotFoundError")
+
+
 def test_an_absent_folder_has_no_files(spark, landing):
     assert rows_of(inspect_landing_folder(spark, landing / "absent")) == []
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -108,3 +109,9 @@ def test_staged_rows_live_in_the_shared_folder_and_only_for_their_block(spark):
         assert all(str(shared) in file for file in rows.inputFiles())
         assert values_of(rows, "n") == [1]
     assert set(shared.iterdir()) == before
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.scratch_root(SimpleNamespace(sparkContext=context, conf={}))
