@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgemart.session import SHUFFLE_PARTITIONS
+from forgemart.sources.scratch import materialize_and_measure
+
 BROADCAST_LIMIT_BYTES = 128 << 20
+# Lower, since one plan may hold several lookups.
+LOOKUP_BROADCAST_BYTES = 64 << 20
 # What a row takes in the hash table of a broadcast, besides its values.
 BROADCAST_ROW_OVERHEAD_BYTES = 96
 
@@ -55,15 +60,79 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(hot.orderBy(F.desc("shards"), *keys).limit(MAX_HOT_KEYS))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str) -> DataFrame:
-    """An inner join in which one key may hold most of ``rows``. Pass stored rows.
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which one key may hold most of ``rows``. Pass stored rows.
 
     The rows of a hot key are dealt into shards by their column ``spread``, and each shard gets a
     copy of that key's rows in ``table``. Other keys are joined as usual.
     """
     hot, shards = hot_keys(rows, keys), F.coalesce("shards", F.lit(1))
-    own_shard = F.pmod(F.xxhash64(spread), shards).alias("shard")
-    every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
+    own_shard = _own_shard(spread, shards).alias("shard")
+    every_shard = _every_shard(shards).alias("shard")
     dealt = rows.join(hot, list(keys), "left").select(*rows.columns, own_shard)
     copied = table.join(hot, list(keys), "left").select(*table.columns, every_shard)
-    return dealt.join(copied, [*keys, "shard"]).drop("shard")
+    return dealt.join(copied, [*keys, "shard"], how).drop("shard")
+
+
+class Lookup:
+    """A table to join to larger ones. It is stored and measured once, and broadcast only if small.
+
+    ``extra_bytes`` is the size of a row's values of varying length, if it has any.
+    """
+
+    def __init__(self, table: DataFrame, extra_bytes: Column | int = 0):
+        row_bytes = F.lit(BROADCAST_ROW_OVERHEAD_BYTES) + extra_bytes
+        self.stored, measured = materialize_and_measure(table, size=F.sum(row_bytes))
+        self.is_empty = not measured["size"]
+        self._is_small = (measured["size"] or 0) <= LOOKUP_BROADCAST_BYTES
+
+    @property
+    def rows(self) -> DataFrame:
+        """The table, for a join that has no hot keys."""
+        return F.broadcast(self.stored) if self._is_small else self.stored
+
+    def join_to(
+        self, rows: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+    ) -> DataFrame:
+        """As ``salted_join``, but without a shuffle if the table is small."""
+        if self._is_small:
+            return rows.join(self.rows, list(keys), how)
+        return salted_join(rows, self.stored, keys, spread, how)
+
+
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread: Column | str,
+    condition: Column,
+    how: str = "inner",
+) -> DataFrame:
+    """A join in which one key may have many rows on both sides, so that its work is quadratic.
+
+    Both sides have the columns ``left_shards`` and ``right_shards``, the same for all rows of a
+    key. Each side is dealt into its shards by ``spread``, and every pair of shards meets in a task
+    of its own. In ``condition`` and in the result, the sides are called ``left`` and ``right``.
+    """
+    # A stated number of tasks keeps Spark from merging them because their input is small.
+    tasks = int(left.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    cell = [*keys, "left_shard", "right_shard"]
+
+    def in_cells(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own = _own_shard(spread, F.col(f"{side}_shards")).alias(f"{side}_shard")
+        every = _every_shard(F.col(f"{other}_shards")).alias(f"{other}_shard")
+        return rows.select("*", own, every).repartition(tasks, *cell).alias(side)
+
+    same_cell = [F.col(f"left.{name}") == F.col(f"right.{name}") for name in cell]
+    right = in_cells(right, "right", "left").hint("merge")
+    return in_cells(left, "left", "right").join(right, [*same_cell, condition], how)
+
+
+def _own_shard(spread: Column | str, shards: Column) -> Column:
+    return F.pmod(F.xxhash64(spread), shards)
+
+
+def _every_shard(shards: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), shards.cast("long") - 1))

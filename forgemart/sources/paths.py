@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,17 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def physical_uri(self) -> str:
+        """Where this path really is, for a reader that knows nothing of Hadoop's settings.
+
+        The default file system is filled in and mount tables are followed. The path need not exist.
+        """
+        path, missing = self._path, []
+        while not self._fs.exists(path) and path.getParent() is not None:
+            missing.insert(0, quote(path.getName()))
+            path = path.getParent()
+        return "/".join([self._fs.resolvePath(path).toUri().toASCIIString().rstrip("/"), *missing])
+
     def children(self) -> list[str]:
         """The names in this folder, sorted."""
         return [entry.getPath().getName() for entry in self._sorted_entries()]
