@@ -25,7 +25,7 @@ from forgemart.llm.arrays import offsets, slices
 
 MAGIC = b"SVB1"
 TOKENS_AT_ONCE = 1 << 18
-_HEADER = struct.Struct("<4sIQ")
+_HEADER = "<4sIQ"
 
 
 def encode_documents(values: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
@@ -41,13 +41,13 @@ def pack_shard(documents: pa.Table) -> bytes:
     index = [documents["id"], documents["n_tokens"], pc.binary_length(documents["data"])]
     streams = documents["control"].to_pylist() + documents["data"].to_pylist()
     body = b"".join([np.column_stack(index).astype("<i8").tobytes(), *streams])
-    return _HEADER.pack(MAGIC, zlib.crc32(body), len(documents)) + body
+    return struct.pack(_HEADER, MAGIC, zlib.crc32(body), len(documents)) + body
 
 
 def unpack_shard(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Some documents at a time: their ids, their numbers of values, and the values end to end."""
-    magic, checksum, documents = _HEADER.unpack_from(content)
-    body = np.frombuffer(content, np.uint8, offset=_HEADER.size)
+    magic, checksum, documents = struct.unpack_from(_HEADER, content)
+    body = np.frombuffer(content, np.uint8, offset=struct.calcsize(_HEADER))
     if magic != MAGIC or zlib.crc32(body) != checksum:
         raise ValueError("Not a token shard, or a damaged one")
     index = np.frombuffer(body, "<i8", 3 * documents).reshape(-1, 3)
