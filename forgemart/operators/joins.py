@@ -68,12 +68,13 @@ def salted_join(
     The rows of a hot key are dealt into shards by their column ``spread``, and each shard gets a
     copy of that key's rows in ``table``. Other keys are joined as usual.
     """
-    hot, shards = hot_keys(rows, keys), F.coalesce("shards", F.lit(1))
-    own_shard = _own_shard(spread, shards).alias("shard")
-    every_shard = _every_shard(shards).alias("shard")
+    hot = hot_keys(rows, keys).withColumnRenamed("shards", "_shards")
+    shards = F.coalesce("_shards", F.lit(1))
+    own_shard = _own_shard(spread, shards).alias("_shard")
+    every_shard = _every_shard(shards).alias("_shard")
     dealt = rows.join(hot, list(keys), "left").select(*rows.columns, own_shard)
     copied = table.join(hot, list(keys), "left").select(*table.columns, every_shard)
-    return dealt.join(copied, [*keys, "shard"], how).drop("shard")
+    return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
 class Lookup:
