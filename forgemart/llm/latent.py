@@ -1,8 +1,9 @@
 """A latent semantic space: a randomised SVD of the TF-IDF vectors of all passages of a corpus.
 
 Texts are cut into blocks of 16 words, and a passage is two neighbouring blocks, so that passages
-overlap by half. Words are hashed to a fixed number of terms. Tasks send back only sums whose size
-is set by the number of terms and the rank, never by the corpus.
+overlap by half. Words are hashed to a fixed number of terms, and a term counts once per block, so
+that repeats weigh little. Tasks send back only sums whose size is set by the number of terms and
+the rank, never by the corpus.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ TERMS = 1 << 18
 FREQUENT_TERMS = 2_048
 # Without a ceiling, a few very rare words would outweigh a whole quoted query next to them.
 MAX_IDF = 7.0
+# The length of a passage of different rare words.
+FULL_NORM = MAX_IDF * (2 * BLOCK_WORDS) ** 0.5
+# A candidate needs this share at most of the cosine that an exact copy is sure to have.
+COPY_MARGIN = 0.6
 OVERSAMPLING = 8
 _ROWS_AT_ONCE = 256
 
@@ -34,6 +39,8 @@ class Passages:
 
     def __init__(self, word_hashes: np.ndarray, word_counts: np.ndarray):
         self.blocks, counts = _in_rows(terms_of(word_hashes), word_counts, TERMS)
+        self.blocks.sort()
+        self.blocks[np.diff(self.blocks, prepend=np.int32(-1)) == 0] = TERMS
         self.text = np.repeat(np.arange(len(counts)), counts)
         self.first_word = BLOCK_WORDS * ranges(np.zeros_like(counts), counts)
         self._continued = np.flatnonzero(self.text[1:] == self.text[:-1])
@@ -56,12 +63,10 @@ class Passages:
         terms[:, :BLOCK_WORDS] = self.blocks
         terms[self._continued, BLOCK_WORDS:] = self.blocks[self._continued + 1]
         terms.sort()
-        # The square of a term's count is the sum of that many odd numbers.
-        squares, odd, previous = np.zeros(len(terms), np.float32), np.float32(1), -1
-        for term in np.ascontiguousarray(terms.T):
-            odd, previous = np.where(term == previous, odd + 2, np.float32(1)), term
-            squares += odd * idf.take(term) ** 2
-        return np.sqrt(squares)[:, None]
+        squares = (idf**2).take(terms)
+        # A term of both blocks counts twice, so its two squares must add up to four.
+        squares[:, 1:][terms[:, 1:] == terms[:, :-1]] *= 3
+        return np.sqrt(squares.sum(axis=1, keepdims=True))
 
 
 @dataclass(frozen=True)
@@ -95,17 +100,26 @@ class Projection:
 
 @dataclass(frozen=True)
 class LatentIndex:
-    """Queries in a latent space, and the projection of passages into it."""
+    """Queries in a latent space, and the projection of passages into it.
+
+    ``copy_cosines`` is what an exact copy of each query scores among rare words.
+    """
 
     projection: Projection
     queries: np.ndarray
+    copy_cosines: np.ndarray
 
     def candidates(self, passages: Passages, min_cosine: float) -> Iterator[tuple[int, int]]:
-        """The numbers of each passage and query whose estimated cosine is high enough."""
+        """The numbers of each passage and query whose estimated cosine is high enough.
+
+        The bar is lower for a query that is short or has only common words, as one has that fills
+        much of the corpus.
+        """
         latent = self.projection.apply(passages)
+        needed = np.minimum(min_cosine, COPY_MARGIN * self.copy_cosines).astype(np.float32)
         for start in range(0, len(latent), _ROWS_AT_ONCE):
             cosines = latent[start : start + _ROWS_AT_ONCE] @ self.queries
-            for cell in np.flatnonzero(cosines >= min_cosine).tolist():
+            for cell in np.flatnonzero(cosines >= needed).tolist():
                 passage, query = divmod(cell, cosines.shape[1])
                 yield start + passage, query
 
@@ -114,9 +128,8 @@ def block_frequencies(texts: DataFrame) -> np.ndarray:
     """For each term the number of blocks of the corpus that have it, then that of all blocks."""
 
     def count(passages: Passages) -> np.ndarray:
-        terms = np.sort(passages.blocks)
-        counts = np.bincount(terms[np.diff(terms, prepend=-1) > 0], minlength=TERMS + 1)
-        counts[TERMS] = len(terms)
+        counts = np.bincount(passages.blocks.ravel(), minlength=TERMS + 1)
+        counts[TERMS] = len(passages.blocks)
         return counts
 
     return _sum_over_passages(texts, count, (TERMS + 1,))
@@ -162,7 +175,8 @@ def fit_latent_index(
     latent = np.array([weights @ singular[columns] for columns, weights in vectors])
     # Each query scores 1 with itself, however much of it the truncation has cut off.
     latent /= np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)
-    return LatentIndex(onto(singular), np.ascontiguousarray(latent.T, np.float32))
+    copy_cosines = np.array([_copy_cosine(terms, idf) for terms in query_terms])
+    return LatentIndex(onto(singular), np.ascontiguousarray(latent.T, np.float32), copy_cosines)
 
 
 def terms_of(word_hashes: np.ndarray) -> np.ndarray:
@@ -171,9 +185,14 @@ def terms_of(word_hashes: np.ndarray) -> np.ndarray:
 
 
 def _unit_vector(columns: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    columns, counts = np.unique(columns, return_counts=True)
-    weights = counts * idf[columns]
-    return columns, weights / np.linalg.norm(weights)
+    columns = np.unique(columns)
+    return columns, idf[columns] / np.linalg.norm(idf[columns])
+
+
+def _copy_cosine(terms: np.ndarray, idf: np.ndarray) -> float:
+    """However a copy falls on the blocks, some passage holds this much of it."""
+    held = min(len(terms), (len(terms) + BLOCK_WORDS) / 2, 2 * BLOCK_WORDS)
+    return held / len(terms) * np.linalg.norm(idf[np.unique(terms)]) / FULL_NORM
 
 
 def _leading_vectors(basis: np.ndarray, product: np.ndarray, rank: int) -> np.ndarray:
