@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,10 +54,14 @@ def concurrently(
 ) -> list[Result]:
     """Run one Spark action per item at the same time, so small jobs fill the gaps of large ones.
 
-    Results keep the order of ``items``. The jobs inherit the caller's job group and tags.
+    Results keep the order of ``items``. The jobs inherit the caller's job group, tags and
+    context variables.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [job.result() for job in running]
 
 

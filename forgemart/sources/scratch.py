@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from forgemart.sources.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -29,6 +33,13 @@ def scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def share_scratch_root(spark: SparkSession) -> None:
+    """Let new sessions use this one's scratch root; the setting itself can't be copied to them."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    if root and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under the scratch root that nothing else uses."""
     return f"{scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -38,11 +49,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage. Later steps read only the columns they need, and Spark chooses between
-    a broadcast and a shuffle by the table's real size instead of an estimate. The table lasts as
-    long as the application.
+    a broadcast and a shuffle by the table's real size instead of an estimate. The table lasts to
+    the end of the enclosing ``scratch_scope``, or else as long as the application.
     """
-    spark = rows.sparkSession
-    return _write_and_read(rows, f"{SharedPath(spark, scratch_root(spark)).session_child()}/rows")
+    return _materialize_in(_scope.get(), rows)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are materialized inside the ``with`` block at its end."""
+    with ExitStack() as scope:
+        token = _scope.set(scope)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 @contextmanager
@@ -53,6 +74,17 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, str(folder))
 
 
+def materialize_step(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize(build())``, keeping nothing else: no table made on the way, no shuffle file."""
+    outer, cleaned_before = _scope.get(), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope():
+            return _materialize_in(outer, build())
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleaned_before)
+
+
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """As ``materialize``; also returns aggregates of the rows, gathered while they are written."""
     observation = Observation()
@@ -60,13 +92,11 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into a reliable checkpoint, which keeps their order and any type."""
+def _materialize_in(scope: ExitStack | None, rows: DataFrame) -> DataFrame:
+    if scope is not None:
+        return scope.enter_context(staged(rows))
     spark = rows.sparkSession
-    root = scratch_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return rows.checkpoint()
+    return _write_and_read(rows, f"{SharedPath(spark, scratch_root(spark)).session_child()}/rows")
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
