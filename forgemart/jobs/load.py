@@ -98,7 +98,7 @@ class LoadReport:
 
 def inspect_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Read every file of a folder, whatever its name, and tell the sound ones from the damaged."""
-    pieces = landing.split_files(spark, landing_dir, landing.list_landed_files(landing_dir))
+    pieces = landing.split_files(spark, landing_dir, landing.list_landed_files(spark, landing_dir))
     return parsing.file_summaries(landing.scan_gzip_lines(spark, landing_dir, pieces))
 
 
@@ -131,7 +131,7 @@ def load_files(
     neither it nor a missing one stops the others.
     """
     reports = []
-    for batch in _batches(landing_dir, filenames):
+    for batch in _batches(warehouse.spark, landing_dir, filenames):
         reports.append(store_files(warehouse, landing_dir, batch))
         record_outcomes(warehouse, reports[-1])
     files = [file for report in reports for file in report.files]
@@ -141,7 +141,7 @@ def load_files(
 def store_files(warehouse: Warehouse, landing_dir: str, names: Sequence[str]) -> LoadReport:
     """The first part of a load: claim the files and store their events and rejected lines."""
     spark = warehouse.spark
-    landed = {file.name: file for file in landing.list_landed_files(landing_dir)}
+    landed = {file.name: file for file in landing.list_landed_files(spark, landing_dir)}
 
     def claim(change: Change) -> tuple[set[str], list[landing.LandedFile]]:
         change.create(RAW_EVENTS, MANIFEST, REJECTED_LINES)
@@ -179,11 +179,20 @@ def record_outcomes(warehouse: Warehouse, report: LoadReport) -> None:
     log.info("Load finished: %s", report.summary())
 
 
-def _batches(landing_dir: str, filenames: Sequence[str]) -> Iterator[list[str]]:
+def fail_missing_files(warehouse: Warehouse, report: LoadReport) -> None:
+    """Mark the missing files ``failed``, for a caller that knows that they had landed."""
+    lost = [file.filename for file in report.files if file.outcome == MISSING]
+    if lost:
+        log.warning("Files that had landed are gone: %s", ", ".join(lost))
+        marks = [(name, manifest.FAILED, None, "The file had landed but is gone") for name in lost]
+        upsert_manifest(warehouse, _marks(warehouse.spark, marks))
+
+
+def _batches(spark: SparkSession, landing_dir: str, names: Sequence[str]) -> Iterator[list[str]]:
     """The distinct names in their order, cut into runs that are each loaded in one go."""
-    sizes = dict(landing.list_landed_files(landing_dir))
+    sizes = dict(landing.list_landed_files(spark, landing_dir))
     batch, batch_bytes = [], 0
-    for name in dict.fromkeys(filenames):
+    for name in dict.fromkeys(names):
         if batch_bytes >= MAX_COMPRESSED_BYTES_PER_BATCH:
             yield batch
             batch, batch_bytes = [], 0

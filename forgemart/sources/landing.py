@@ -9,17 +9,14 @@ tasks stream the pieces block by block and end each one with a verdict row.
 from __future__ import annotations
 
 import gzip
-import heapq
 import io
 import itertools
 import math
-import os
 import re
 import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +26,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forgemart.sources.paths import SharedPath
+from forgemart.sources.tables import inline_table
+
 # Tasks get this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -38,10 +38,9 @@ MIN_COMPRESSED_BYTES_PER_TASK = 1 << 20
 MAX_COMPRESSED_BYTES_PER_TASK = 128 << 20
 LINE_NUMBER_BITS = 40
 
-# How a gzip member starts, how far a place to cut is sought, and how much is unpacked to prove one.
 GZIP_HEADER = b"\x1f\x8b\x08"
-CUT_SEARCH_BYTES = 4 << 20
-CUT_PROOF_BYTES = 64 << 20
+# Little, since a byte can unpack to a thousand.
+PROOF_STEP_BYTES = 32 << 10
 
 SCAN_COLUMNS = "source_file string, line_id bigint, arrival bigint, line_text string, error string"
 
@@ -70,12 +69,12 @@ class Piece(NamedTuple):
     size: int
 
 
-PieceOpener = Callable[[Piece], pa.NativeFile]
+FileOpener = Callable[[str], pa.NativeFile]
 
 
-def list_landed_files(folder: str) -> list[LandedFile]:
+def list_landed_files(spark: SparkSession, folder: str) -> list[LandedFile]:
     """The files directly inside ``folder``, by name. A folder that is absent has none."""
-    filesystem, path = open_folder(folder)
+    filesystem, path = SharedPath(spark, folder).for_arrow()
     entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
     return sorted(LandedFile(entry.base_name, entry.size) for entry in entries if entry.is_file)
 
@@ -88,7 +87,7 @@ def split_files(spark: SparkSession, folder: str, files: Sequence[LandedFile]) -
     """
     share = _bytes_per_task(spark, files)
     searches = [
-        Piece(0, file.name, start, min(CUT_SEARCH_BYTES, file.size - start))
+        Piece(0, file.name, start, min(share, file.size - start))
         for file in files
         if file.size > 2 * share
         for start in range(share, file.size, share)
@@ -142,17 +141,6 @@ def number_through_files(scanned: DataFrame) -> DataFrame:
     )
 
 
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a folder given as Spark would take it."""
-    parts = urlsplit(str(folder))
-    if not parts.scheme:
-        return fs.LocalFileSystem(), os.path.abspath(folder)
-    if parts.scheme == "file":
-        return fs.LocalFileSystem(), parts.path
-    scheme = "s3" if parts.scheme == "s3a" else parts.scheme
-    return fs.FileSystem.from_uri(parts._replace(scheme=scheme).geturl())
-
-
 def _bytes_per_task(spark: SparkSession, parts: Sequence[LandedFile | Piece]) -> int:
     even_share = math.ceil(sum(part.size for part in parts) / spark.sparkContext.defaultParallelism)
     return min(max(even_share, MIN_COMPRESSED_BYTES_PER_TASK), MAX_COMPRESSED_BYTES_PER_TASK)
@@ -162,57 +150,63 @@ def _map_pieces(
     spark: SparkSession,
     folder: str,
     pieces: Sequence[Piece],
-    read: Callable[[Piece, PieceOpener], Iterator[pa.RecordBatch]],
+    read: Callable[[Piece, FileOpener], Iterator[pa.RecordBatch]],
     columns: str,
 ) -> DataFrame:
-    """Deal the pieces out to tasks, which ``read`` each of theirs."""
-    filesystem, path = open_folder(folder)
+    """Have tasks ``read`` each of the pieces."""
+    filesystem, path = SharedPath(spark, folder).for_arrow()
+
+    def read_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            yield from read(Piece(**row), lambda name: filesystem.open_input_file(f"{path}/{name}"))
+
+    rows = inline_table(spark, pieces, "position bigint, name string, start bigint, size bigint")
     needed = math.ceil(sum(piece.size for piece in pieces) / MAX_COMPRESSED_BYTES_PER_TASK)
-    task_count = min(len(pieces), max(needed, spark.sparkContext.defaultParallelism)) or 1
-    shares = _even_shares(pieces, task_count)
+    task_count = min(len(pieces), needed)
+    # As it is, the table has a partition for each core.
+    if task_count > spark.sparkContext.defaultParallelism:
+        rows = rows.repartitionByRange(task_count, "position", "name", "start")
+    return rows.mapInArrow(read_pieces, columns)
+
 
-    def open_piece(piece: Piece) -> pa.NativeFile:
-        file = filesystem.open_input_file(f"{path}/{piece.name}")
-        return pa.BufferedInputStream(file.get_stream(piece.start, piece.size), READ_BUFFER_BYTES)
+def _find_cut(search: Piece, open_file: FileOpener) -> Iterator[pa.RecordBatch]:
+    """The end of the first member that starts in the range and can be cut after, however long."""
+    try:
+        with open_file(search.name) as file:
+            for start in _possible_member_starts(file, search):
+                end = _end_of_member_of_lines(file, start)
+                if end and file.read_at(len(GZIP_HEADER), end) == GZIP_HEADER:
+                    yield pa.record_batch({"name": [search.name], "offset": [end]})
+                    return
+    except _FAULTS_OF_THE_FILE:
+        return
 
-    def read_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in itertools.chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-            for piece in shares[task]:
-                yield from read(piece, open_piece)
 
-    return spark.range(0, task_count, 1, task_count).mapInArrow(read_shares, columns)
+def _possible_member_starts(file: pa.NativeFile, search: Piece) -> Iterator[int]:
+    stop = min(search.start + search.size, file.size())
+    for offset in range(search.start, stop, READ_BUFFER_BYTES):
+        block = file.read_at(min(READ_BUFFER_BYTES, stop - offset) + len(GZIP_HEADER) - 1, offset)
+        yield from (offset + header.start() for header in re.finditer(GZIP_HEADER, block))
 
 
-def _even_shares(pieces: Sequence[Piece], count: int) -> list[list[Piece]]:
-    """From the largest piece down, each goes to the share with the fewest bytes so far."""
-    shares = [[] for _ in range(count)]
-    loads = [(0, index) for index in range(count)]
-    for piece in sorted(pieces, key=lambda piece: -piece.size):
-        load, index = loads[0]
-        heapq.heapreplace(loads, (load + piece.size, index))
-        shares[index].append(piece)
-    return shares
+def _end_of_member_of_lines(file: pa.NativeFile, start: int) -> int | None:
+    """Where the member at ``start`` ends, if it passes its checksum and ends a line."""
+    member, ends_a_line, end = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS), False, start
+    while block := file.read_at(READ_BUFFER_BYTES, end):
+        for at in range(0, len(block), PROOF_STEP_BYTES):
+            step = block[at : at + PROOF_STEP_BYTES]
+            try:
+                text = member.decompress(step)
+            except zlib.error:
+                return None
+            ends_a_line = text.endswith(b"\n") if text else ends_a_line
+            end += len(step) - len(member.unused_data)
+            if member.eof:
+                return end if ends_a_line else None
+    return None
 
 
-def _find_cut(search: Piece, open_piece: PieceOpener) -> Iterator[pa.RecordBatch]:
-    try:
-        with open_piece(search) as stream:
-            packed = memoryview(stream.read(search.size))
-    except _FAULTS_OF_THE_FILE:
-        return
-    for header in re.finditer(GZIP_HEADER, packed):
-        member = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
-        try:
-            text = member.decompress(packed[header.start() :], CUT_PROOF_BYTES)
-        except zlib.error:
-            continue
-        if member.eof and text.endswith(b"\n") and member.unused_data.startswith(GZIP_HEADER):
-            offset = search.start + len(packed) - len(member.unused_data)
-            yield pa.record_batch({"name": [search.name], "offset": [offset]})
-            return
-
-
-def _read_lines(piece: Piece, open_piece: PieceOpener) -> Iterator[pa.RecordBatch]:
+def _read_lines(piece: Piece, open_file: FileOpener) -> Iterator[pa.RecordBatch]:
     def rows(lines: pa.StringArray, error: str | None = None) -> pa.RecordBatch:
         numbers = np.arange(len(lines), dtype=np.int64) + lines_read + 1
         return pa.record_batch(
@@ -227,7 +221,8 @@ def _read_lines(piece: Piece, open_piece: PieceOpener) -> Iterator[pa.RecordBatc
 
     lines_read, verdict = 0, None
     try:
-        with open_piece(piece) as packed:
+        own_bytes = open_file(piece.name).get_stream(piece.start, piece.size)
+        with pa.BufferedInputStream(own_bytes, READ_BUFFER_BYTES) as packed:
             text = io.TextIOWrapper(gzip.GzipFile(fileobj=packed), encoding="utf-8")
             while block := text.read(BLOCK_CHARACTERS) + text.readline():
                 lines = pc.split_pattern(block.removesuffix("\n"), "\n").values

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from urllib.parse import quote
 
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -38,7 +41,32 @@ class SharedPath:
         while not self._fs.exists(path) and path.getParent() is not None:
             missing.insert(0, quote(path.getName()))
             path = path.getParent()
-        return "/".join([self._fs.resolvePath(path).toUri().toASCIIString().rstrip("/"), *missing])
+        uri = self._fs.resolvePath(path).toUri()
+        scheme = "s3" if uri.getScheme() == "s3a" else uri.getScheme()
+        resolved = f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath().rstrip('/'))}"
+        return "/".join([resolved, *missing])
+
+    def for_arrow(self) -> tuple[FileSystem, str]:
+        """The Arrow file system and the path on it. Both can be sent to tasks."""
+        return FileSystem.from_uri(self.physical_uri())
+
+    def age(self) -> timedelta:
+        """The time since this file was written."""
+        written = self._fs.getFileStatus(self._path).getModificationTime() / 1000
+        return timedelta(seconds=max(0.0, time.time() - written))
+
+    def data_files(self, min_age: timedelta | None = None) -> dict[str, int]:
+        """The size of each Parquet file at or under this path, by the rest of its own path."""
+        files, root = self.for_arrow()
+        entries = [files.get_file_info(root)]
+        if not entries[0].is_file:
+            entries = files.get_file_info(FileSelector(root, allow_not_found=True, recursive=True))
+        return {
+            entry.path.removeprefix(root): entry.size
+            for entry in entries
+            if entry.is_file and entry.extension == "parquet"
+            if not min_age or time.time() - entry.mtime_ns / 1e9 >= min_age.total_seconds()
+        }
 
     def children(self) -> list[str]:
         """The names in this folder, sorted."""

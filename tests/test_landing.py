@@ -65,10 +65,17 @@ def test_the_lines_of_one_large_file_are_spread_and_keep_their_order(
     members = (gzipped(*texts[at : at + member_lines]) for at in range(0, 5_000, member_lines))
     (landing / "large.gz").write_bytes(b"".join(members))
 
-    pieces = source.split_files(spark, landing, source.list_landed_files(landing))
+    pieces = source.split_files(spark, landing, source.list_landed_files(spark, landing))
     assert (len(pieces) > 1) == is_cut
     scanned = source.scan_gzip_lines(spark, landing, pieces)
     assert scanned.selectExpr("spark_partition_id()").distinct().count() >= 8
     lines = source.number_through_files(scanned).dropna(subset="line_text")
     in_order = [row[1:] for row in rows_of(lines, "arrival", "line_id", "line_text")]
     assert in_order == list(enumerate(texts, 1))
+
+
+def test_a_file_is_cut_however_large_its_members(spark, landing):
+    member = gzip.compress(random.Random(0).randbytes(3 << 20).hex().encode() + b"\n", 0)
+    (landing / "large.gz").write_bytes(member * 12)
+    pieces = source.split_files(spark, landing, source.list_landed_files(spark, landing))
+    assert len(pieces) > 4 and all(piece.size % len(member) == 0 for piece in pieces)
