@@ -15,37 +15,12 @@ Moment = date | datetime | str
 
 HOURS_PER_WEEK = 168
 
-# A calendar date with an optional clock time and zone, in the extended or the basic format.
-# Groups: year, month, day, hour, minute, second, fraction.
-_ISO_8601 = (
-    r"\A(\d{4})-?(\d\d)-?(\d\d)"
-    r"(?:[Tt ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
-    r"(?:[Zz]|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?)?\z"
-)
-_WHOLE_SECONDS_UTC = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
-
 
 def timestamp_literal(moment: Moment) -> Column:
     """A zone-less timestamp with the clock time of ``moment``; a bare date means midnight."""
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
-def parse_iso_time(text: Column) -> Column:
-    """The clock time that ISO 8601 ``text`` states, its zone dropped; null if it isn't real."""
-
-    def part(group: int) -> Column:
-        digits = F.regexp_extract(text, _ISO_8601, group)
-        return F.when(digits == "", "0").otherwise(digits)
-
-    spelled_out = F.format_string("%s-%s-%s %s:%s:%s.%s", *(part(n) for n in range(1, 8)))
-    return (
-        F.when(text.startswith("0000"), None)
-        .when(text.rlike(_WHOLE_SECONDS_UTC), F.substring(text, 1, 19))
-        .when(text.rlike(_ISO_8601), spelled_out)
-        .try_cast("timestamp_ntz")
-    )
-
-
 def day_of(moment: Column | str) -> Column:
     """The calendar date."""
     return (F.col(moment) if isinstance(moment, str) else moment).cast("date")

@@ -8,6 +8,7 @@ once, is either wholly valid or has no fields at all, and the last of repeated k
 from __future__ import annotations
 
 import operator
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,13 +22,29 @@ _KIND_BY_SQL_TYPE = """map(
 )"""
 
 # Spark's parsers stop after the first value. To notice anything behind that value, a text is
-# parsed as the first element of an array whose second must be an object with this unlikely key.
-_SEAL = "_forgemart_seal"
+# parsed as the first element of an array whose second must be an object with this secret key.
+_SEAL = f"_{uuid.uuid4().hex[:16]}"
+_NO_LIMIT = str(2**31 - 1)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxNestingDepth": _NO_LIMIT,
 }
+# A VARIANT is built by recursion, so the stack limits how deep a document may be.
+MAX_DOCUMENT_DEPTH = 2_000
+# No option lifts the parser's limit of 50,000 characters for a key, so longer ones are cut.
+_LONG_KEY_BYTES = 50_000
+_STRING_REST = r'(?:[^"\\]++|\\.)*+'
+_LONG_KEY_OR_STRING = (
+    rf'("(?:[^"\\]|\\u....|\\[^u]){{200}}){_STRING_REST}("\s*+:)|("{_STRING_REST}")'
+)
+
+# The texts that stand for a boolean, in lower case.
+TRUE_SPELLINGS = ("t", "tr", "tru", "true", "y", "ye", "yes", "on", "1")
+FALSE_SPELLINGS = ("f", "fa", "fal", "fals", "false", "n", "no", "of", "off", "0")
 
 
 @dataclass(frozen=True)
@@ -75,28 +92,42 @@ class Document:
 
 
 def parse_documents(rows: DataFrame, text: Column | str) -> tuple[DataFrame, Document]:
-    """Parse JSON text. Returns the rows with one more column, and the way to read that column."""
+    """Parse JSON text. Returns the rows with one more column, and the way to read that column.
+
+    A text that the quick parser refuses is tried again without that parser's size limits. There
+    remain those of the type: ``MAX_DOCUMENT_DEPTH`` levels and 128 MiB.
+    """
     allow_repeated_keys(rows.sparkSession)
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]'))
+    quick = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]')))
+    options = _STRICT_JSON | {"maxNestingDepth": str(MAX_DOCUMENT_DEPTH)}
+    unlimited = F.from_json(_sealed(with_short_keys(text)), f"{_SEAL} variant", options)[_SEAL]
     intact = F.try_variant_get("_document", f"$[1].{_SEAL}", "variant").isNotNull()
-    parsed = rows.withColumn("_document", F.try_parse_json(sealed))
+    parsed = rows.withColumn("_document", F.coalesce(quick, unlimited))
     parsed = parsed.withColumn("_document", F.when(intact, F.col("_document")))
     return parsed, Document(F.col("_document"), "$[0]")
 
 
-def parse_fields(rows: DataFrame, text: Column | str, fields: str) -> tuple[DataFrame, Column]:
+def parse_fields(
+    rows: DataFrame, text: Column | str, fields: str, name: str = "_fields", **options: str
+) -> tuple[DataFrame, Column]:
     """As ``parse_documents``, for ``fields`` of a known shape, given in DDL form.
 
     Gives a struct that is null unless the text is exactly one object and fits that shape. This is
-    several times faster than a VARIANT, but a ``string`` field takes any value as its JSON text,
-    and an absent field is null.
+    several times faster than a VARIANT and has no limits but that on keys (see ``with_short_keys``).
+    But a ``string`` field takes any value as its JSON text, and an absent field is null.
     """
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
     schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, damage string"
-    values = F.col("_fields")[_SEAL]
-    intact = F.col("_fields.damage").isNull() & F.get(values, 1)[_SEAL]
-    parsed = rows.withColumn("_fields", F.from_json(sealed, schema, _STRICT_JSON))
-    return parsed.withColumn("_fields", F.when(intact, F.get(values, 0))), F.col("_fields")
+    values = F.col(name)[_SEAL]
+    intact = F.col(name)["damage"].isNull() & F.get(values, 1)[_SEAL]
+    parsed = rows.withColumn(name, F.from_json(_sealed(text), schema, _STRICT_JSON | options))
+    return parsed.withColumn(name, F.when(intact, F.get(values, 0))), F.col(name)
+
+
+def with_short_keys(text: Column | str) -> Column:
+    """JSON text that is safe to read fields from: if a key could be too long, long keys are cut."""
+    text = F.col(text) if isinstance(text, str) else text
+    shortened = F.regexp_replace(text, _LONG_KEY_OR_STRING, "$1$2$3")
+    return F.when(F.octet_length(text) > _LONG_KEY_BYTES, shortened).otherwise(text)
 
 
 def if_it_mentions(text: Column, *keys: str) -> Column:
@@ -123,6 +154,16 @@ def as_boolean(text: Column) -> Column:
     return F.when(text == "true", True).when(text == "false", False)
 
 
+def spelled_boolean(text: Column) -> Column:
+    """The boolean of any usual spelling, in any case and with white space around it; else null."""
+    word = F.lower(F.btrim(text, F.lit(" \t\n\v\f\r")))
+    return F.when(word.isin(*TRUE_SPELLINGS), True).when(word.isin(*FALSE_SPELLINGS), False)
+
+
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Have the session keep the last of repeated JSON keys instead of refusing the document."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _sealed(text: Column | str) -> Column:
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))

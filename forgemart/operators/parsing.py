@@ -1,57 +1,74 @@
-"""Turning JSON lines into raw events, and saying why the other lines can't be stored."""
+"""Turning JSON lines into raw events, and saying why the other lines can't be stored.
+
+``read_event`` states the rules. A sound line of the usual shape, as nearly all are, is read in the
+JVM instead, but only where that is sure to give the same values.
+"""
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from forgemart.functions.clock import parse_iso_time
-from forgemart.functions.documents import Document, computed_once, parse_documents, parse_fields
+from forgemart.functions.documents import computed_once, parse_documents, parse_fields
+from forgemart.functions.event_lines import BLANK, read_event
 from forgemart.schemas import RAW_EVENTS, REJECTED_LINES
 
-BLANK = "blank"
-
+_EVENT_COLUMNS = (
+    "id string, event_type string, actor_id bigint, actor_login string, repo_name string, "
+    "created_at timestamp_ntz, payload string, defaulted boolean, nuls_removed bigint, "
+    "reason string"
+)
 _USUAL_SHAPE = (
     "id string, type string, actor struct<id: bigint, login: string>, repo struct<name: string>, "
     "created_at string, payload string"
 )
+_USUAL_TIME = (
+    r"\A[12]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-](0\d|1[0-4]):[0-5]\d)?\z"
+)
+# How a value may start that Spark has written anew because it was no string.
+_REWRITTEN_VALUE = r"\A([\[{]|-?\d+\.\d|-?Infinity|\"|0\z)"
+# Spark reads a fraction as a double. That keeps so many digits, unless it overflows or underflows.
+_EXACT_DIGITS = "15"
+_SIGNS_OF_A_LOST_NUMBER = ('Infinity"', "E-3", "0.0,", "0.0]", "0.0}")
+# A string that passes for an object, a NUL, or half a surrogate pair.
+_SIGNS_OF_AN_ODD_STRING = ('"{', r"\u007", r"\u0000", r"\ud", r"\uD")
 
 # Every character that Unicode text counts as white space; the last one is U+3000.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# Payloads that say nothing, as compact JSON. They are stored as an empty object.
-_EMPTY_PAYLOADS = ("null", "false", "0", "0.0", "-0.0", '""', "[]")
-
-_NUL_ESCAPE = r"\u0000"
-
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Parse ``line_text`` and add the event's columns and a ``reason`` to every line.
 
     ``reason`` is null for a line that can be stored, ``blank`` for one that holds only white
     space, and otherwise names the first thing that is wrong: ``not_object``, ``bad_id``,
-    ``bad_type``, ``bad_actor``, ``bad_repo``, ``bad_time`` or ``nul_character``.
+    ``bad_type``, ``bad_actor``, ``bad_repo``, ``bad_time`` or ``nul_character``. The one limit of
+    size is the stack, which several thousand levels of nesting exceed: such a line is ``too_deep``.
 
     The payload is kept whole, except that NUL characters are taken out of its strings
     (``nuls_removed``) and an empty one becomes ``{}`` (``defaulted``).
     """
-    payload = F.col("_payload")
-    defaulted = payload.isNull() | payload.isin(*_EMPTY_PAYLOADS)
-    cleaned = _without_nul_escapes(payload)
-    removed = (F.octet_length(payload) - F.octet_length(cleaned)) / len(_NUL_ESCAPE)
-    return _with_fields_and_reason(lines).select(
-        *lines.columns,
-        "id",
-        "event_type",
-        "actor_id",
-        "actor_login",
-        "repo_name",
-        "created_at",
-        F.when(defaulted, "{}").otherwise(cleaned).alias("payload"),
-        defaulted.alias("defaulted"),
-        F.coalesce(removed.cast("bigint"), F.lit(0)).alias("nuls_removed"),
-        "reason",
-    )
+    columns = StructType.fromDDL(_EVENT_COLUMNS)
+    arrow_type = to_arrow_type(columns)
+
+    @F.arrow_udf(columns)
+    def read_in_full(texts: pa.Array) -> pa.Array:
+        events = [None if text is None else read_event(text) for text in texts.to_pylist()]
+        return pa.array(events, arrow_type)
+
+    text = F.col("_text")
+    trimmed = lines.withColumn("_text", F.coalesce(_trimmed_line(), F.lit("")))
+    parsed, fields = parse_fields(trimmed, text, _USUAL_SHAPE, maxNumLen=_EXACT_DIGITS)
+    parsed = computed_once(parsed, _usual=F.when(_is_beyond_doubt(text, fields), _event(fields)))
+    unusual = read_in_full(F.when(F.isnull("_usual"), F.make_valid_utf8(text)))
+    parsed = computed_once(parsed, _event=F.coalesce("_usual", unusual))
+    return parsed.select(*lines.columns, "_event.*")
 
 
 def is_accepted() -> Column:
@@ -123,74 +140,39 @@ def _trimmed_line() -> Column:
     return F.when(needs_no_trim, line).otherwise(F.btrim(line, F.lit(_WHITE_SPACE)))
 
 
-def _with_fields_and_reason(lines: DataFrame) -> DataFrame:
-    """A line of the usual shape is read in one quick pass. Any other is parsed again in full."""
-    text, is_usual = F.col("_text"), F.col("_is_usual")
-    parsed, usual = parse_fields(lines.withColumn("_text", _trimmed_line()), text, _USUAL_SHAPE)
-    parsed = parsed.withColumn("_is_usual", _is_beyond_doubt(text, usual))
-    parsed, unusual = parse_documents(parsed, F.when(~is_usual, text))
-    readings = {
-        "id": (usual["id"], unusual.text("id")),
-        "event_type": (usual["type"], unusual.text("type")),
-        "actor_id": (usual["actor"]["id"], unusual.integer("actor.id")),
-        "actor_login": (usual["actor"]["login"], unusual.text("actor.login")),
-        "repo_name": (usual["repo"]["name"], unusual.text("repo.name")),
-        "_time": (usual["created_at"], unusual.string("created_at")),
-        "_payload": (usual["payload"], unusual.json("payload")),
-    }
-    parsed = parsed.withColumns(
-        {name: F.when(is_usual, quick).otherwise(full) for name, (quick, full) in readings.items()}
-    ).withColumn("created_at", parse_iso_time(F.col("_time")))
-    reason = F.when(~is_usual, _first_fault(unusual)).when(F.isnull("created_at"), "bad_time")
-    return computed_once(parsed, reason=reason)
-
-
-def _is_beyond_doubt(text: Column, usual: Column) -> Column:
-    """Whether the quick pass has read a line just as the full one would.
-
-    That pass doesn't tell a value's JSON kind, so its text must: an id starts with a digit, a type
-    with a capital, a time has a colon, and a payload starts with a brace while no string does.
-    """
-    return F.coalesce(
-        F.ascii(usual["id"]).between(ord("0"), ord("9"))
-        & F.ascii(usual["type"]).between(ord("A"), ord("Z"))
-        & usual["actor"].isNotNull()
-        & usual["repo"].isNotNull()
-        & usual["created_at"].contains(":")
-        & usual["payload"].startswith("{")
-        & ~(text.contains('"{') | text.contains(r"\u007") | text.contains(_NUL_ESCAPE)),
-        F.lit(False),
+def _event(fields: Column) -> Column:
+    """A usual line, in the columns of ``read_event``."""
+    return F.struct(
+        fields["id"].alias("id"),
+        fields["type"].alias("event_type"),
+        fields["actor"]["id"].alias("actor_id"),
+        fields["actor"]["login"].alias("actor_login"),
+        fields["repo"]["name"].alias("repo_name"),
+        fields["created_at"].try_cast("timestamp_ntz").alias("created_at"),
+        fields["payload"].alias("payload"),
+        F.lit(False).alias("defaulted"),
+        F.lit(0).cast("bigint").alias("nuls_removed"),
+        F.lit(None).cast("string").alias("reason"),
     )
 
 
-def _first_fault(event: Document) -> Column:
-    """A field that is absent has no kind, so a test of its kind is null and doesn't apply."""
-    text = F.col("_text")
+def _is_beyond_doubt(text: Column, fields: Column) -> Column:
+    """Whether Spark's parser has read a sound line just as ``read_event`` would.
 
-    def is_no_name(field: str) -> Column:
-        return F.coalesce(~event.kind(field).isin("string", "number"), F.lit(True))
-
-    names = F.concat_ws("", "id", "event_type", "actor_login", "repo_name")
-    has_nul = names.contains("\0") | _has_nul_in_key(F.col("_payload"))
+    That parser doesn't tell a value's JSON kind, so its text must: an id is all digits, a type
+    starts with a capital, and a payload starts with a brace while no string does.
+    """
+    names = fields["type"], fields["actor"]["login"], fields["repo"]["name"]
+    doubts = [
+        *(text.contains(sign) for sign in _SIGNS_OF_AN_ODD_STRING),
+        *(fields["payload"].contains(sign) for sign in _SIGNS_OF_A_LOST_NUMBER),
+        *(name.rlike(_REWRITTEN_VALUE) for name in names),
+    ]
     return (
-        F.when(text.isNull() | (text == ""), BLANK)
-        .when(~text.startswith("{") | event.variant.isNull(), "not_object")
-        .when(is_no_name("id"), "bad_id")
-        .when(is_no_name("type"), "bad_type")
-        .when(event.kind("actor") != "object", "bad_actor")
-        .when(event.kind("repo") != "object", "bad_repo")
-        .when(F.col("created_at").isNull() & (event.kind("created_at") != "null"), "bad_time")
-        .when(text.contains(_NUL_ESCAPE) & has_nul, "nul_character")
+        fields["id"].rlike(r"\A[1-9]\d*\z")
+        & F.ascii(fields["type"]).between(ord("A"), ord("Z"))
+        & fields["created_at"].rlike(_USUAL_TIME)
+        & fields["created_at"].try_cast("timestamp_ntz").isNotNull()
+        & fields["payload"].startswith("{")
+        & ~reduce(operator.or_, doubts)
     )
-
-
-def _without_nul_escapes(json: Column) -> Column:
-    """Escaped backslashes are matched and put back, so the letters after one are left alone."""
-    cleaned = F.regexp_replace(json, r"(\\\\)|\\u0000", "$1")
-    return F.when(json.contains(_NUL_ESCAPE), cleaned).otherwise(json)
-
-
-def _has_nul_in_key(compact_json: Column) -> Column:
-    """With all other escapes dropped, a string ends at the next quote; a colon makes it a key."""
-    only_nul_escapes = F.regexp_replace(compact_json, r"(\\u0000)|\\.", "$1")
-    return only_nul_escapes.rlike(r'\\u0000[^"\\]*+":')

@@ -70,5 +70,5 @@ QUERIES = [
 def test_query_matches_its_sql(spark, request, query, sql, tables):
     folder = request.getfixturevalue(tables)
     result = query(spark, folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
     assert_matches_sql(result, sql, folder)

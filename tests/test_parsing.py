@@ -4,19 +4,24 @@ import json
 import random
 import re
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from forgemart.analytics.pull_requests import pull_request_events
 from forgemart.operators import parsing
+from forgemart.operators.star import with_pull_request_fields
 from forgemart.plans import ingest
 from forgemart.schemas import EVENT_LINES
 from forgemart.sources.landing import scan_gzip_lines
+from forgemart.sources.scratch import staged
 from forgemart.sources.tables import inline_table
 from tests import brute_force
-from tests.helpers import ABSENT, line, physical_plan, read_records
+from tests.helpers import ABSENT, line, physical_plan, read_records, rows_of
 
 REASONS = {
     "sound": (line(extra=[1]), None),
@@ -32,6 +37,7 @@ REASONS = {
     "brackets and a field after it": (f'{line()}],"a":[1', "not_object"),
     "two objects with a comma": (f"{line()},{line()}", "not_object"),
     "misspelt word in the payload": (line().replace('"started"', "tru"), "not_object"),
+    "object and bracket after it": (f'{line()},{{"_forgemart_seal":true}}] x', "not_object"),
     "two objects": (line() + line(), "not_object"),
     "array": (f"[{line()}]", "not_object"),
     "null": ("null", "not_object"),
@@ -54,6 +60,10 @@ REASONS = {
     "30 February": (line(created_at="2024-02-30T10:00:00Z"), "bad_time"),
     "hour 25": (line(created_at="2024-01-08T25:00:00Z"), "bad_time"),
     "year 0": (line(created_at="0000-01-08T00:00:00Z"), "bad_time"),
+    "mixed formats": (line(created_at="2024-0108T01:0203"), "bad_time"),
+    "day 366 of a short year": (line(created_at="2023-366"), "bad_time"),
+    "week 53 of a short year": (line(created_at="2024-W53-1"), "bad_time"),
+    "nested beyond any stack": (line(payload="?").replace('"?"', "[" * 10**6 + "]" * 10**6), "too_deep"),
     "only a year": (line(created_at="2024"), "bad_time"),
     "numeric time": (line(created_at=20240108), "bad_time"),
     "line break after the time": (line(created_at="2024-01-08T00:15:00Z\n"), "bad_time"),
@@ -71,6 +81,8 @@ TIMES = {
     "2024-03-10T02:30:00Z": datetime(2024, 3, 10, 2, 30),
     "2024-01-08 01:02": datetime(2024, 1, 8, 1, 2),
     "20240108T010203Z": datetime(2024, 1, 8, 1, 2, 3),
+    "2024-008T01:00:00Z": datetime(2024, 1, 8, 1),
+    "2024-W02-1T01:00:00Z": datetime(2024, 1, 8, 1),
     "2024-02-29": datetime(2024, 2, 29),
 }
 
@@ -111,6 +123,38 @@ def test_numeric_ids_become_their_digits(spark):
     assert [row.id for row in rows] == ["7", str(10**30)]
 
 
+def test_values_do_not_depend_on_which_parser_reads_the_line(spark):
+    numbers = ["7", "7.0", "-0", "1" + "0" * 39 + "1", "1e400", "1e-400", "0.1234567890123456789012"]
+    values = [*numbers, "1.5e2", "4.1e-322", r'"\ud83d"', r'"\ud83d\ude00"', "[1, 2]"]
+    texts = [line(id="?").replace('"?"', number) for number in numbers]
+    texts += [line(payload={"a": "?"}).replace('"?"', value) for value in values]
+    texts += [line(actor={"id": "?", "login": "?"}).replace('"?"', value) for value in values]
+    texts += [line(actor={"login": "?"}).replace('"?"', value) for value in values]
+    as_given = classified(spark, texts)
+    made_unusual = classified(spark, [text[:-1] + ',"other":"{"}' for text in texts])
+
+    def exactly(text):
+        return json.loads(text, parse_float=Decimal)
+
+    assert [row.id for row in as_given[: len(numbers)]] == numbers
+    for one, other in zip(as_given, made_unusual):
+        assert one[3:9] == other[3:9]
+        assert exactly(one.payload) == exactly(other.payload) == exactly(one.line_text)["payload"]
+
+
+def test_no_size_limit_loses_an_event_or_its_fields(spark):
+    extras = ['"' + "x" * 21_000_000 + '"', '{"' + "k" * 60_000 + '":1}', "[" * 1_100 + "]" * 1_100]
+    payload = {"action": "closed", "number": 5, "pull_request": {"body": "?", "merged": True}}
+    for extra in [*extras, "9" * 5_000]:
+        rows = [(1, "f", line(type="PullRequestEvent", payload=payload).replace('"?"', extra))]
+        lines = inline_table(spark, rows, EVENT_LINES.columns)
+        with staged(parsing.accepted_events(parsing.classify_lines(lines))) as events:
+            facts = with_pull_request_fields(events)
+            is_whole = F.length("payload") > len(extra)
+            assert rows_of(facts, "pr_action", "pr_merged", is_whole) == [("closed", True, True)]
+            assert rows_of(pull_request_events(events, "closed"), "pr_number") == [(5,)]
+
+
 def test_payloads_that_say_nothing_become_an_empty_object(spark):
     empty, kept = [ABSENT, None, False, 0, 0.0, "", []], [{}, "0", "{}", "null", [0], True, 5]
     rows = classified(spark, [line(payload=value) for value in empty + kept])
@@ -181,7 +225,7 @@ def test_the_scrub_report_shows_the_cleaned_first_message(spark, data_dir):
 
 def test_a_filter_does_not_repeat_the_parsing(spark, data_dir):
     plan = physical_plan(ingest.parse_event_lines(spark, data_dir))
-    assert plan.count("from_json(") == plan.count("parseJson(") == 1
+    assert plan.count("from_json(") == plan.count("read_in_full(") == 1
 
 
 def test_the_generated_code_is_short_enough_for_the_jvm_to_compile(spark, landing, capsys):
