@@ -15,21 +15,43 @@ from forgemart.operators.joins import KeySet
 from forgemart.operators.manifest import apply_marks
 from forgemart.schemas import MANIFEST, RAW_EVENTS, RAW_EVENTS_BY_MONTH, REJECTED_LINES
 from forgemart.session import together
-from forgemart.sources.scratch import staged
+from forgemart.sources.scratch import scratch_scope, staged
 from forgemart.sources.tables import inline_table
 from forgemart.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def insert_absent(change: Change, batch: DataFrame, arrival: str) -> DataFrame:
-    """Add the first copy of each id that the raw table lacks. Returns the rows added."""
-    return change.append(RAW_EVENTS, absent_events(batch, change.read(RAW_EVENTS), arrival))
+class Insertion:
+    """Adds the first copy of each id that the raw table lacks to a change; returns the rows added.
+
+    If another writer publishes first, the work isn't done again. The rows already written are
+    compared only with what that writer added, and are written anew only if an id is among both.
+    """
+
+    def __init__(self, batch: DataFrame, arrival: str):
+        self._batch, self._arrival = batch, arrival
+        self._checked_version: int | None = None
+        self._folders: list[str] = []
+
+    def __call__(self, change: Change) -> DataFrame:
+        if self._checked_version is None:
+            with scratch_scope():
+                absent = absent_events(self._batch, change.read(RAW_EVENTS), self._arrival)
+                self._folders = change.write(RAW_EVENTS, absent)
+        else:
+            own = change.scan(RAW_EVENTS, self._folders)
+            theirs = change.read(RAW_EVENTS, added_after=self._checked_version).select("id")
+            taken = own.select("id").join(theirs, "id")
+            if not taken.isEmpty():
+                self._folders = change.write(RAW_EVENTS, own.join(taken, "id", "left_anti"))
+        self._checked_version = change.version
+        return change.attach(RAW_EVENTS, self._folders)
 
 
 def append_events(warehouse: Warehouse, batch: DataFrame, arrival: str = "stage_seq") -> DataFrame:
     """Merge parsed events into the raw table; a stored id always wins. Returns the rows added."""
-    return warehouse.update(lambda change: insert_absent(change, batch, arrival))
+    return warehouse.update(Insertion(batch, arrival))
 
 
 def set_aside(change: Change, classified: DataFrame) -> DataFrame:
@@ -52,11 +74,10 @@ def quarantine(warehouse: Warehouse, classified: DataFrame) -> DataFrame:
 
 def store_classified(warehouse: Warehouse, classified: DataFrame, arrival: str) -> list[DataFrame]:
     """Publish new events and rejected lines together. Returns the rows added of each."""
+    insert = Insertion(classified.where(parsing.is_accepted()), arrival)
     return warehouse.update(
         lambda change: together(
-            warehouse.spark,
-            lambda: insert_absent(change, classified.where(parsing.is_accepted()), arrival),
-            lambda: set_aside(change, classified),
+            warehouse.spark, lambda: insert(change), lambda: set_aside(change, classified)
         )
     )
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.functions.names import is_marked_bot
-from forgemart.operators.joins import KeySet
+from forgemart.operators.joins import KeySet, in_ranges_of
 from forgemart.operators.relational import first_per_group, union_all
 from forgemart.schemas import RAW_EVENTS
+from forgemart.session import together
 from forgemart.sources.scratch import materialize
 
 PUSH = "PushEvent"
@@ -41,14 +42,17 @@ def absent_events(batch: DataFrame, stored: DataFrame, arrival: str) -> DataFram
     """The first copy, by the column ``arrival``, of each id in ``batch`` that ``stored`` lacks.
 
     Rows without an id or a type are left out and claim no id. Ids are compared with all history,
-    of which only the id column is read. ``batch`` is read more than once, so pass stored rows.
+    of which only the id column is read, and only in the row groups whose ids are near the batch's.
+    ``batch`` is read more than once, so pass stored rows.
 
-    A routine batch is shuffled whole, and the history not at all. In a large backfill, the ids
-    that occur twice are found first, and only their rows are shuffled with their payloads.
+    A routine batch is shuffled whole, and the history not at all. In a large backfill, a Bloom
+    filter keeps nearly all history out of the shuffle. The ids that occur twice are found first,
+    and only their rows are shuffled with their payloads.
     """
     storable = batch.where(F.col("id").isNotNull() & F.col("event_type").isNotNull())
-    ids = KeySet(storable.select("id"))
-    known = ids.narrow(stored.select("id"))
+    own = storable.select("id")
+    ids, is_near = together(batch.sparkSession, lambda: KeySet(own), lambda: in_ranges_of(own))
+    known = ids.narrow(stored.select("id").where(is_near))
     if ids.fits_broadcast:
         return _first_unknown_copies(storable, known, arrival)
 

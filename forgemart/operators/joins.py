@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.session import SHUFFLE_PARTITIONS
-from forgemart.sources.scratch import materialize_and_measure
+from forgemart.sources.scratch import materialize, materialize_and_measure
 
 BROADCAST_LIMIT_BYTES = 128 << 20
 # Lower, since one plan may hold several lookups.
@@ -16,8 +19,20 @@ LOOKUP_BROADCAST_BYTES = 64 << 20
 # What a row takes in the hash table of a broadcast, besides its values.
 BROADCAST_ROW_OVERHEAD_BYTES = 96
 
+# A Bloom filter has a 64-bit word for every few keys, up to a fixed size; each key sets some bits.
+BLOOM_KEYS_PER_WORD = 3
+BLOOM_MAX_WORDS = 1 << 21
+BLOOM_BITS_PER_KEY = 4
+
+# Text keys are measured by their first characters, and become a few ranges for the scan.
+RANGE_PREFIX_CHARS = 4
+MAX_PREFIXES = 20_000
+MAX_RANGES = 32
+
 ROWS_PER_SHARD = 50_000
+ROWS_PER_GRID_SIDE = 500
 MAX_HOT_KEYS = 100_000
+KEY_ROWS = "key_rows"
 
 
 class KeySet:
@@ -26,7 +41,8 @@ class KeySet:
     def __init__(self, keys: DataFrame):
         row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + BROADCAST_ROW_OVERHEAD_BYTES
         ranges = (F.struct(F.min(name), F.max(name)) for name in keys.columns)
-        ((self._bytes, *self._ranges),) = keys.agg(F.sum(row_bytes), *ranges).collect()
+        (measured,) = keys.agg(F.count("*"), F.sum(row_bytes), *ranges).collect()
+        self._count, self._bytes, *self._ranges = measured
         self._keys = keys
 
     @property
@@ -37,38 +53,80 @@ class KeySet:
         """Drop as many rows that match no key as can be dropped without a shuffle.
 
         The keys' range becomes a filter that lets the scan skip partitions and row groups. If the
-        keys fit a broadcast, only the matching rows remain. Otherwise the rest is left to the join
-        or aggregation that follows, which has to shuffle anyway.
+        keys fit a broadcast, only the matching rows remain. Otherwise a Bloom filter lets a few
+        others through, which are left to the join or aggregation that follows.
         """
         if self._bytes is None:
             return rows.limit(0)
         for name, (lowest, highest) in zip(self._keys.columns, self._ranges):
             rows = rows.where(F.col(name).between(lowest, highest))
         if not self.fits_broadcast:
-            return rows
+            return self._through_bloom_filter(rows)
         return rows.join(F.broadcast(self._keys), self._keys.columns, "left_semi")
 
+    def _through_bloom_filter(self, rows: DataFrame) -> DataFrame:
+        """At its full size, the filter passes 1 row in 30 for 15 million keys."""
+        hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in self._keys.schema))
+        words = min(self._count // BLOOM_KEYS_PER_WORD + 1, BLOOM_MAX_WORDS)
+        word = F.pmod(F.shiftright(hashed, 6 * BLOOM_BITS_PER_KEY), words)
+        positions = (F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(BLOOM_BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in positions)
+        mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+        bloom = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+        return rows.join(F.broadcast(bloom), may_match, "left_semi")
+
+
+def in_ranges_of(keys: DataFrame) -> Column:
+    """A filter that holds for every value of the one text column, and that a scan can push down.
+
+    One range from the lowest key to the highest would span the whole table as soon as a single key
+    is old. So the keys are cut into ``MAX_RANGES`` at their widest gaps.
+    """
+    (name,) = keys.columns
+    by_prefix = keys.dropna().groupBy(F.substring(name, 1, RANGE_PREFIX_CHARS))
+    spans = by_prefix.agg(F.min(name), F.max(name)).coalesce(1).limit(MAX_PREFIXES + 1).collect()
+    if not spans or len(spans) > MAX_PREFIXES:
+        return F.lit(bool(spans))
+    _, lows, highs = zip(*sorted(spans))
+
+    def gap_before(span: int) -> int:
+        low, high = (text.encode()[:8].ljust(8, b"\0") for text in (lows[span], highs[span - 1]))
+        return int.from_bytes(low) - int.from_bytes(high)
+
+    cuts = sorted(range(1, len(spans)), key=gap_before, reverse=True)[: MAX_RANGES - 1]
+    bounds = pairwise([0, *sorted(cuts), len(spans)])
+    return reduce(operator.or_, (F.col(name).between(lows[a], highs[b - 1]) for a, b in bounds))
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, and the number of ``shards`` that each needs.
 
     Only the ``MAX_HOT_KEYS`` largest are listed, which bounds their broadcast. Any other key holds
-    less than one ``MAX_HOT_KEYS``-th of the rows.
+    less than one ``MAX_HOT_KEYS``-th of the rows. Rows that are counted already may say in the
+    column ``KEY_ROWS`` how many each stands for.
     """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("shards"))
+    size = F.sum(KEY_ROWS) if KEY_ROWS in rows.columns else F.count("*")
+    sizes = rows.groupBy(*keys).agg(F.ceil(size / ROWS_PER_SHARD).alias("shards"))
     hot = sizes.where(F.col("shards") > 1)
     return F.broadcast(hot.orderBy(F.desc("shards"), *keys).limit(MAX_HOT_KEYS))
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread: Column | str,
+    how: str = "inner",
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join in which one key may hold most of ``rows``. Pass stored rows.
+    """An inner or left join in which one key may hold most of ``rows``.
 
     The rows of a hot key are dealt into shards by their column ``spread``, and each shard gets a
-    copy of that key's rows in ``table``. Other keys are joined as usual.
+    copy of that key's rows in ``table``. Other keys are joined as usual. The keys are counted
+    first, so pass stored rows, or as ``counted_on`` the stored rows that they are derived from.
     """
-    hot = hot_keys(rows, keys).withColumnRenamed("shards", "_shards")
+    hot = hot_keys(counted_on or rows, keys).withColumnRenamed("shards", "_shards")
     shards = F.coalesce("_shards", F.lit(1))
     own_shard = _own_shard(spread, shards).alias("_shard")
     every_shard = _every_shard(shards).alias("_shard")
@@ -77,6 +135,20 @@ def salted_join(
     return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
+def with_key_summary(
+    rows: DataFrame, keys: Sequence[str], spread: Column | str, having: Column, **measures: Column
+) -> DataFrame:
+    """Add aggregates of each key's rows to them, and keep only the keys ``having`` a condition.
+
+    A window does the same, but gives a whole key to one task. Pass stored rows.
+    """
+    named = {KEY_ROWS: F.count("*"), "_having": having, **measures}
+    summary = rows.groupBy(*keys).agg(*(column.alias(name) for name, column in named.items()))
+    summary = materialize(summary.where("_having").drop("_having"))
+    hot = summary.where(F.col(KEY_ROWS) > ROWS_PER_SHARD)
+    return salted_join(rows, summary.drop(KEY_ROWS), keys, spread, counted_on=hot)
+
+
 class Lookup:
     """A table to join to larger ones. It is stored and measured once, and broadcast only if small.
 
@@ -87,20 +159,25 @@ class Lookup:
         row_bytes = F.lit(BROADCAST_ROW_OVERHEAD_BYTES) + extra_bytes
         self.stored, measured = materialize_and_measure(table, size=F.sum(row_bytes))
         self.is_empty = not measured["size"]
-        self._is_small = (measured["size"] or 0) <= LOOKUP_BROADCAST_BYTES
+        self.is_small = (measured["size"] or 0) <= LOOKUP_BROADCAST_BYTES
 
     @property
     def rows(self) -> DataFrame:
         """The table, for a join that has no hot keys."""
-        return F.broadcast(self.stored) if self._is_small else self.stored
+        return F.broadcast(self.stored) if self.is_small else self.stored
 
     def join_to(
-        self, rows: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        spread: Column | str,
+        how: str = "inner",
+        counted_on: DataFrame | None = None,
     ) -> DataFrame:
         """As ``salted_join``, but without a shuffle if the table is small."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(self.rows, list(keys), how)
-        return salted_join(rows, self.stored, keys, spread, how)
+        return salted_join(rows, self.stored, keys, spread, how, counted_on)
 
 
 def grid_join(
@@ -131,6 +208,26 @@ def grid_join(
     return in_cells(left, "left", "right").join(right, [*same_cell, condition], how)
 
 
+def pairing_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread: str, condition: Column
+) -> DataFrame:
+    """An inner ``grid_join`` that finds out by itself how many shards each key needs.
+
+    Pass stored rows. Only the ``MAX_HOT_KEYS`` keys with the most pairs are split.
+    """
+    both = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    left_shards = F.ceil(F.count_if("is_left") / ROWS_PER_GRID_SIDE).alias("left_shards")
+    right_shards = F.ceil(F.count_if(~F.col("is_left")) / ROWS_PER_GRID_SIDE).alias("right_shards")
+    cells = F.col("left_shards") * F.col("right_shards")
+    sizes = both.groupBy(*keys).agg(left_shards, right_shards)
+    hot = F.broadcast(sizes.where(cells > 1).orderBy(cells.desc(), *keys).limit(MAX_HOT_KEYS))
+
+    def sized(side: DataFrame) -> DataFrame:
+        return side.join(hot, list(keys), "left").fillna(1, ["left_shards", "right_shards"])
+
+    return grid_join(sized(left), sized(right), keys, spread, condition)
+
+
 def _own_shard(spread: Column | str, shards: Column) -> Column:
     return F.pmod(F.xxhash64(spread), shards)
 

@@ -20,7 +20,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
+from datetime import timedelta
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -67,11 +68,21 @@ class Snapshot:
 
     def read(self, table: Table, added_after: int = 0) -> DataFrame:
         """The rows of a table. One that was never written is empty."""
-        return self._scan(table, self.folders(table, added_after))
+        return self.scan(table, self.folders(table, added_after))
 
-    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
+    def read_partitions(self, table: Table, values: Iterable[object]) -> DataFrame:
+        """Some partitions of a divided table. The others' folders aren't even listed."""
+        wanted = {f"{table.partition_by}={value}" for value in values}
+        return self.scan(table, (p for p in self.folders(table) if p.rpartition("/")[2] in wanted))
+
+    def read_marks(self, table: Table) -> list[int]:
+        """Up to which version each incremental reader has taken a table's rows."""
+        return [at for mark, at in self.marks.items() if mark.startswith(f"{table.name}:")]
+
+    def scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        """The rows in some folders or files of a table."""
         spark, home = self.warehouse.spark, f"{self.warehouse.root}/{table.name}"
-        paths = [folder if ":/" in folder else f"{home}/{folder}" for folder in folders]
+        paths = [self.warehouse.locate(table.name, folder) for folder in folders]
         if not paths:
             return inline_table(spark, [], table.columns)
         reader = spark.read.schema(table.columns)
@@ -87,7 +98,9 @@ class Change(Snapshot):
 
     def __init__(self, base: Snapshot):
         super().__init__(base.warehouse, base.version, dict(base.segments), dict(base.marks))
+        self.written: list[tuple[str, str]] = []
         self._base = base
+        self._marks_relied_on: set[str] = set()
 
     def create(self, *tables: Table) -> None:
         """Add the tables that don't exist yet, without rows."""
@@ -100,11 +113,11 @@ class Change(Snapshot):
 
     def adopt(self, table: Table, path: str) -> None:
         """Make existing Parquet data part of an undivided table, in place and without a copy."""
-        self._add(table, [str(SharedPath(self.warehouse.spark, path))])
+        self.attach(table, [str(SharedPath(self.warehouse.spark, path))])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table. Returns them as stored."""
-        return self._add(table, self._write(table, rows))
+        return self.attach(table, self.write(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as stored."""
@@ -113,14 +126,22 @@ class Change(Snapshot):
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the partitions that ``rows`` fall in and leave the others as they are."""
-        written = self._write(table, rows)
+        written = self.write(table, rows)
         replaced = {path.rpartition("/")[2] for path in written}
         self.segments[table.name] = {
             path: added_in
             for path, added_in in self.segments.get(table.name, {}).items()
             if path.rpartition("/")[2] not in replaced
         }
-        return self._add(table, written)
+        return self.attach(table, written)
+
+    def reorganise(self, table: Table, old: Collection[str], new: Iterable[str]) -> None:
+        """Put paths in the place of others that hold the same rows. No reader takes them for new."""
+        paths = dict(self.segments[table.name])
+        added_in = max([paths.pop(path) for path in old])
+        self.segments[table.name] = paths | dict.fromkeys(new, added_in)
+        self.marks[f"layout:{table.name}"] = self.version
+        self._marks_relied_on.add(f"{table.name}:")
 
     def take_unread(self, table: Table, reader: str) -> DataFrame | None:
         """The rows added to a table since ``reader`` last took any; ``None`` if there are none.
@@ -132,7 +153,8 @@ class Change(Snapshot):
         if not unread:
             return None
         self.marks[mark] = self.version
-        return self._scan(table, unread)
+        self._marks_relied_on.add(f"layout:{table.name}")
+        return self.scan(table, unread)
 
     def publish(self) -> None:
         """Make the change visible, on top of whatever others did to other tables meanwhile."""
@@ -142,7 +164,11 @@ class Change(Snapshot):
         while not published:
             latest = self.warehouse.snapshot()
             clashes = tables.keys() & _changed(latest.segments, base.segments)
-            clashes |= marks.keys() & _changed(latest.marks, base.marks)
+            clashes |= {
+                mark
+                for mark in _changed(latest.marks, base.marks)
+                if mark in marks or mark.startswith(tuple(self._marks_relied_on))
+            }
             if clashes:
                 raise WriteConflict(f"Another writer changed {', '.join(sorted(clashes))}")
             version = latest.version + 1
@@ -162,31 +188,39 @@ class Change(Snapshot):
         draft.move_to(target)
         return (target / LISTING).read_text() == text
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write a segment and return its folders that hold rows."""
+    def write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write a segment, without adding it to the table. Returns its folders that hold rows."""
         segment = f"segment=s{uuid.uuid4().hex}"
-        folder = f"{self.warehouse.root}/{table.name}/{segment}"
+        folder = self.warehouse.locate(table.name, segment)
         rows = rows.select(*table.column_names)
+        self.written.append((table.name, segment))
         if not table.partition_by:
             written = Observation()
             rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
             return [segment] if written.get["rows"] else []
         rows.write.partitionBy(table.partition_by).parquet(folder)
         names = SharedPath(self.warehouse.spark, folder).children()
-        return [f"{segment}/{name}" for name in names if name.startswith(f"{table.partition_by}=")]
+        parts = [f"{segment}/{name}" for name in names if name.startswith(f"{table.partition_by}=")]
+        self.written += [(table.name, part) for part in parts]
+        return parts
 
-    def _add(self, table: Table, paths: list[str]) -> DataFrame:
+    def attach(self, table: Table, paths: list[str]) -> DataFrame:
+        """Add folders that are already written to a table. Returns their rows."""
         added = dict.fromkeys(paths, self.version + 1)
         self.segments[table.name] = self.segments.get(table.name, {}) | added
-        return self._scan(table, paths)
+        return self.scan(table, paths)
 
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder.
+
+    ``own_folders`` are those that this object has written, by table, in changes that are over.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(SharedPath(spark, root))
+        self.own_folders: set[tuple[str, str]] = set()
 
     @classmethod
     def trial(cls, spark: SparkSession, data_dir: str = "", *tables: Table) -> Warehouse:
@@ -205,12 +239,20 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The latest published version."""
-        versions = SharedPath(self.spark, f"{self.root}/_versions")
-        latest = versions.last_child()
-        if latest is None:
-            return Snapshot(self, 0, {}, {})
-        listing = json.loads((versions / f"{latest}/{LISTING}").read_text())
-        return Snapshot(self, int(latest), listing["segments"], listing["marks"])
+        latest = SharedPath(self.spark, f"{self.root}/_versions").last_child()
+        return self._snapshot(int(latest)) if latest else Snapshot(self, 0, {}, {})
+
+    def recent_snapshots(self, period: timedelta) -> Iterator[Snapshot]:
+        """The latest version, and every other that was the latest during the past ``period``."""
+        snapshot = self.snapshot()
+        yield snapshot
+        while snapshot.version > 1 and self._listing(snapshot.version).age() < period:
+            snapshot = self._snapshot(snapshot.version - 1)
+            yield snapshot
+
+    def locate(self, table_name: str, path: str) -> str:
+        """The full form of a path in a listing."""
+        return path if ":/" in path else f"{self.root}/{table_name}/{path}"
 
     def read(self, table: Table) -> DataFrame:
         """One table as it is now. Use ``snapshot`` to read several that must fit together."""
@@ -222,18 +264,41 @@ class Warehouse:
         If another writer changes one of the same tables first, ``work`` runs again on the new
         state. That keeps ids unique when two loads overlap.
         """
-        attempts = 0
-        while True:
-            attempts += 1
-            change = Change(self.snapshot())
-            result = work(change)
-            try:
-                change.publish()
-                return result
-            except WriteConflict as conflict:
-                if attempts == MAX_ATTEMPTS:
-                    raise
-                log.info("%s; trying again", conflict)
+        attempts: list[Change] = []
+        try:
+            while True:
+                attempts.append(Change(self.snapshot()))
+                result = work(attempts[-1])
+                try:
+                    attempts[-1].publish()
+                    return result
+                except WriteConflict as conflict:
+                    if len(attempts) == MAX_ATTEMPTS:
+                        raise
+                    log.info("%s; trying again", conflict)
+        finally:
+            self.finish(*attempts)
+
+    def finish(self, *changes: Change) -> None:
+        """Note that whatever these changes wrote and haven't published never will be."""
+        self.own_folders.update(folder for change in changes for folder in change.written)
+
+    def delete_own(self, table_name: str, folder: str) -> None:
+        """Delete one of ``own_folders``. Any other path is refused."""
+        if (table_name, folder) not in self.own_folders:
+            raise ValueError(f"{table_name}/{folder} was not written by this run")
+        location = SharedPath(self.spark, self.locate(table_name, folder))
+        if location.exists():
+            files, path = location.for_arrow()
+            files.delete_dir(path)
+        self.own_folders.discard((table_name, folder))
+
+    def _listing(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/_versions/{version:012d}/{LISTING}")
+
+    def _snapshot(self, version: int) -> Snapshot:
+        listing = json.loads(self._listing(version).read_text())
+        return Snapshot(self, version, listing["segments"], listing["marks"])
 
 
 def _changed(now: dict, before: dict) -> dict:

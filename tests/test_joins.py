@@ -1,5 +1,8 @@
 """Lookups on either side of the broadcast limit, and joins that spread hot keys."""
 
+from collections import Counter
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,19 +21,33 @@ from tests.helpers import (
 )
 
 
-@pytest.mark.parametrize(
-    ("limit", "broadcasts", "kept"), [(1_000, True, [3, 7]), (10, False, [3, 4, 5, 6, 7])]
-)
-def test_keys_are_broadcast_only_below_the_limit(spark, monkeypatch, limit, broadcasts, kept):
+@pytest.mark.parametrize(("limit", "by_filter"), [(1_000, False), (10, True)])
+def test_keys_are_broadcast_only_below_the_limit(spark, monkeypatch, limit, by_filter):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
-    keys = joins.KeySet(inline_table(spark, [(3,), (3,), (None,), (7,)], "id bigint"))
+    keys = joins.KeySet(inline_table(spark, [(3,), (3,), (None,), (7,)], "id int"))
     with settings(spark, AS_ON_LARGE_TABLES):
         narrowed = keys.narrow(spark.range(100))
-        assert ("BroadcastHashJoin" in physical_plan(narrowed)) == broadcasts
-        assert "hashpartitioning" not in physical_plan(narrowed)
-        assert values_of(narrowed, "id") == kept
+        assert ("bit_or" in physical_plan(narrowed)) == by_filter
+        assert "hashpartitioning(id" not in physical_plan(narrowed)
+        assert values_of(narrowed, "id") == [3, 7]
+
 
+def test_a_batch_too_large_to_broadcast_keeps_the_history_out_of_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    history, batch = (spark.range(0, 500_000, step).selectExpr("string(id) id") for step in (1, 500))
+    passed = set(values_of(joins.KeySet(batch).narrow(history), "id"))
+    assert set(values_of(batch, "id")) <= passed and len(passed) < 5_000
 
+
+def test_one_old_id_does_not_make_a_batch_read_the_whole_history(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "MAX_RANGES", 3)
+    spark.range(50_000, 300_000).selectExpr("string(id) id").write.parquet(str(tmp_path / "ids"))
+    ids = ["50007", "123456", *map(str, range(299_000, 300_000, 7))]
+    is_near = joins.in_ranges_of(inline_table(spark, [(id,) for id in ids], "id string"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        near = spark.read.parquet(str(tmp_path / "ids")).where(is_near)
+        assert "PushedFilters: [Or(" in physical_plan(near)
+    assert set(ids) <= set(values_of(near, "id")) and near.count() < 1_100
 @pytest.mark.parametrize("keys", [[], [(None,)]])
 def test_no_keys_match_nothing(spark, keys):
     assert joins.KeySet(inline_table(spark, keys, "id bigint")).narrow(spark.range(9)).isEmpty()
@@ -57,3 +74,13 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, monkeypatch):
         assert rows_of(joined) == rows_of(rows.join(table, "key"))
         per_task = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert max(per_task) < sum(per_task) / 3
+
+
+def test_the_pairs_of_one_key_are_spread_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_GRID_SIDE", 20)
+    rows = spark.range(310).withColumn("key", F.col("id") < 300)
+    pairs = joins.pairing_join(rows, rows, ["key"], "id", F.col("left.id") < F.col("right.id"))
+    found = rows_of(pairs, "left.id", "right.id", F.spark_partition_id())
+    expected = [*combinations(range(300), 2), *combinations(range(300, 310), 2)]
+    assert [pair[:2] for pair in found] == expected
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 4

@@ -159,3 +159,19 @@ def test_one_month_is_read_without_the_others(spark, warehouse):
     january = stored.where("event_month = '2024-01'")
     assert "PartitionFilters: [isnotnull(event_month" in physical_plan(january)
     assert rows_of(january.drop("event_month")) == [rows[1]]
+
+
+@pytest.mark.parametrize("their_id", ["other", "2"])
+def test_a_batch_that_loses_a_race_is_checked_only_against_the_winner(spark, warehouse, their_id):
+    insert = raw.Insertion(staged_events(spark, [event("1"), event("2")]), "stage_seq")
+    attempts = []
+
+    def insert_slowly(change):
+        attempts.append(insert(change).inputFiles())
+        if len(attempts) == 1:
+            raw.append_events(warehouse, staged_events(spark, [event(their_id, login="winner")]))
+
+    warehouse.update(insert_slowly)
+    stored = rows_of(warehouse.read(RAW_EVENTS), "id", "actor_login")
+    assert stored == sorted({"1": "ada", "2": "ada", their_id: "winner"}.items())
+    assert (attempts[0] == attempts[1]) == (their_id == "other")
