@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,14 +12,7 @@ from forgemart.jobs.load import SEED_FILES, load_files
 from forgemart.operators import star
 from forgemart.operators.audit import table_sizes
 from forgemart.operators.constraints import table_violations
-from forgemart.schemas import (
-    DIM_TIME,
-    DIMENSION_TABLES,
-    FACT_EVENTS,
-    RAW_EVENTS,
-    STAR_TABLES,
-    Table,
-)
+from forgemart.schemas import DIM_TIME, DIMENSION_TABLES, FACT_EVENTS, RAW_EVENTS, STAR_TABLES
 from forgemart.session import concurrently, together
 from forgemart.sources.views import register_views, warehouse_tables
 from forgemart.sources.warehouse import Change, Warehouse
@@ -61,7 +54,7 @@ def rebuild_star(warehouse: Warehouse, strict: bool = True) -> None:
 
     A merged value that is no boolean fails the rebuild, or becomes null if not ``strict``.
     """
-    warehouse.update(lambda change: _rebuild(change, strict))
+    warehouse.update(lambda change: write_star(change, strict))
 
 
 def refresh_star(warehouse: Warehouse, strict: bool = True) -> None:
@@ -72,53 +65,76 @@ def refresh_star(warehouse: Warehouse, strict: bool = True) -> None:
 
     def add_new_events(change: Change) -> None:
         if not change.has(FACT_EVENTS):
-            _rebuild(change, strict)
+            write_star(change, strict)
         elif (events := change.take_unread(RAW_EVENTS, STAR_READER)) is not None:
             extend_dimensions(change, events)
-            _add_facts(change, events, strict)
+            _add_facts(change, events, _with_displaced(change), strict)
 
     warehouse.update(add_new_events)
 
 
-def write_dimensions(change: Change, events: DataFrame) -> None:
-    """Replace the four dimensions with those of ``events``."""
+def write_star(change: Change, strict: bool = True) -> None:
+    """Write and check all five tables, as part of a change.
+
+    The facts don't wait for the dimensions. Only if two names turn out to share a hash are they
+    written a second time.
+    """
+    change.take_unread(RAW_EVENTS, STAR_READER)
+    events = change.read(RAW_EVENTS)
+
+    def write_facts(dimensions: Mapping[star.Dimension, DataFrame]) -> None:
+        change.clear(FACT_EVENTS)
+        _add_facts(change, events, dimensions, strict)
+
+    together(events.sparkSession, lambda: write_facts({}), lambda: write_dimensions(change, events))
+    if displaced := _with_displaced(change):
+        write_facts(displaced)
+    findings = table_violations({table: change.read(table) for table in STAR_TABLES}).collect()
+    broken = [f"{table}.{rule} ({count} rows)" for table, rule, count in findings if count]
+    if broken:
+        raise StarSchemaError(f"Broken rules: {', '.join(broken)}")
 
-    def write(table: Table) -> None:
-        change.replace(table, star.build_dimension(table, events))
 
-    concurrently(change.warehouse.spark, write, DIMENSION_TABLES)
+def write_dimensions(change: Change, events: DataFrame) -> None:
+    """Replace the four dimensions with those of ``events``."""
+    for table in DIMENSION_TABLES:
+        change.clear(table)
+    change.marks |= {dimension.displaced_mark: 0 for dimension in star.NAMED_DIMENSIONS}
+    extend_dimensions(change, events)
 
 
 def extend_dimensions(change: Change, events: DataFrame) -> None:
     """Add the hours and names of ``events`` that the dimensions lack. No stored key changes."""
 
     def add_hours() -> None:
-        unseen = star.hour_members(events).join(change.read(DIM_TIME), "time_id", "left_anti")
+        unseen = star.hour_members(events)
+        if change.folders(DIM_TIME):
+            unseen = unseen.join(change.read(DIM_TIME), "time_id", "left_anti")
         change.append(DIM_TIME, unseen)
 
     def add_names(dimension: star.Dimension) -> None:
-        unseen = star.new_members(dimension, events, change.read(dimension.table))
-        change.append(dimension.table, unseen)
+        stored = change.read(dimension.table) if change.folders(dimension.table) else None
+        unseen, seen = star.new_members(dimension, events, stored), Observation()
+        displaced = F.count_if(dimension.is_displaced).alias("displaced")
+        change.append(dimension.table, unseen.observe(seen, displaced))
+        if dimension.displaced_mark in change.marks:
+            change.marks[dimension.displaced_mark] += seen.get["displaced"]
 
     spark = change.warehouse.spark
     together(spark, add_hours, lambda: concurrently(spark, add_names, star.NAMED_DIMENSIONS))
 
 
-def _rebuild(change: Change, strict: bool) -> None:
-    change.take_unread(RAW_EVENTS, STAR_READER)
-    events = change.read(RAW_EVENTS)
-    write_dimensions(change, events)
-    change.clear(FACT_EVENTS)
-    _add_facts(change, events, strict)
-    findings = table_violations({table: change.read(table) for table in STAR_TABLES}).collect()
-    broken = [f"{table}.{rule} ({count} rows)" for table, rule, count in findings if count]
-    if broken:
-        raise StarSchemaError(f"Broken rules: {', '.join(broken)}")
+def _with_displaced(change: Change) -> dict[star.Dimension, DataFrame]:
+    """The dimensions that aren't known to be free of displaced members."""
+    doubtful = (d for d in star.NAMED_DIMENSIONS if change.marks.get(d.displaced_mark) != 0)
+    return {dimension: change.read(dimension.table) for dimension in doubtful}
 
 
-def _add_facts(change: Change, events: DataFrame, strict: bool) -> None:
+def _add_facts(
+    change: Change, events: DataFrame, dimensions: Mapping[star.Dimension, DataFrame], strict: bool
+) -> None:
     """Files are sorted by type and hour, so that a filter on either skips row groups."""
-    facts = star.fact_rows(events, {table: change.read(table) for table in DIMENSION_TABLES})
+    facts = star.fact_rows(events, dimensions)
     bad = Observation()
     observed = facts.observe(
         bad,

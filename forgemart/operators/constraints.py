@@ -62,12 +62,12 @@ RULES = (
 def table_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """``table_name``, ``constraint_name`` and ``violations`` for every rule of the given tables.
 
-    No table is joined to another. A foreign key's values are counted together with those of the
-    key it points at, so one aggregation finds nulls, repeats and orphans, and a value that fills a
-    third of the facts shrinks to one row per task before the shuffle.
+    Each table is scanned once, and none is joined to another. A foreign key's values are counted
+    together with those of the key it points at, so one aggregation finds nulls, repeats and
+    orphans, and a value that fills a third of the facts is one row per task in the shuffle.
     """
     rules = [rule for rule in RULES if rule.table in tables]
-    values = union_all(_column_values(rule, tables[rule.table]) for rule in rules)
+    values = union_all(_column_values(table, rows) for table, rows in tables.items())
     per_value = values.groupBy("domain", "number", "text").agg(
         F.count_if(~F.col("is_use")).alias("definitions"), F.count_if("is_use").alias("uses")
     )
@@ -128,15 +128,15 @@ def _domain(rule: Rule) -> int:
     return RULES.index(owner)
 
 
-def _column_values(rule: Rule, rows: DataFrame) -> DataFrame:
-    """Integer keys stay numbers, which are far cheaper to count than text."""
-    value, is_number = F.col(rule.column), dict(rows.dtypes)[rule.column] == "bigint"
-    return rows.select(
-        F.lit(_domain(rule)).alias("domain"),
-        F.lit(rule.parent is not None).alias("is_use"),
-        (value if is_number else F.lit(None)).cast("bigint").alias("number"),
-        (F.lit(None) if is_number else value).cast("string").alias("text"),
-    )
+def _column_values(table: Table, rows: DataFrame) -> DataFrame:
+    """A row for each value under a rule. Keys stay numbers, which are cheaper to count than text."""
+    types, values = dict(rows.dtypes), []
+    for rule in (rule for rule in RULES if rule.table == table):
+        is_number = types[rule.column] == "bigint"
+        number, text = (rule.column, "NULL") if is_number else ("NULL", rule.column)
+        values.append(f"{_domain(rule)}, {bool(rule.parent)}, bigint({number}), string({text})")
+    stacked = f"stack({len(values)}, {', '.join(values)})"
+    return rows.selectExpr(f"{stacked} AS (domain, is_use, number, text)")
 
 
 def _constraints(rule: Rule) -> list[tuple]:

@@ -22,6 +22,7 @@ from forgemart.functions.clock import (
     month_start,
     timestamp_literal,
 )
+from forgemart.functions.documents import as_boolean
 from forgemart.functions.names import org_of
 from forgemart.operators.events import complete_events
 from forgemart.operators.star import (
@@ -91,12 +92,15 @@ class Facts(ABC):
 
 @dataclass(frozen=True)
 class RawFacts(Facts):
-    """Facts read from raw events: as fresh as the last load, and each name is its own key."""
+    """Facts read from raw events: as fresh as the last load, and each name is its own key.
+
+    No rebuild has checked these payloads, so only ``true`` and ``false`` are read as merged values.
+    """
 
     events: DataFrame
 
     def rows(self) -> DataFrame:
-        return with_pull_request_fields(complete_events(self.events)).select(
+        return with_pull_request_fields(complete_events(self.events), as_boolean).select(
             F.col("id").alias("event_id"),
             *(F.col(dimension.source).alias(dimension.key) for dimension in NAMED_DIMENSIONS),
             hour_number("created_at").alias("time_id"),
@@ -122,24 +126,31 @@ class RawFacts(Facts):
 
 @dataclass(frozen=True)
 class StarFacts(Facts):
-    """Facts read from the star schema: narrow rows, no JSON, and filters that skip files."""
+    """Facts read from the star schema: narrow rows, no JSON, and filters that skip files.
+
+    ``types_are_hashed`` says that the key of every event type is known to be the hash of its name.
+    """
 
     fact: DataFrame
     dimensions: Mapping[Table, DataFrame]
+    types_are_hashed: bool = False
 
     @classmethod
     def published(cls, snapshot: Snapshot, added_after: int = 0) -> StarFacts:
         """The stored facts, optionally only those added after a version of the warehouse."""
         dimensions = {table: snapshot.read(table) for table in DIMENSION_TABLES}
-        return cls(snapshot.read(FACT_EVENTS, added_after), dimensions)
+        types_are_hashed = snapshot.marks.get(EVENT_TYPES.displaced_mark) == 0
+        return cls(snapshot.read(FACT_EVENTS, added_after), dimensions, types_are_hashed)
 
     def rows(self) -> DataFrame:
         return self.fact.drop(FACT_EVENTS.partition_by)
 
     def of_type(self, event_type: str) -> Facts:
-        """The one key is looked up first, because only a constant reaches the Parquet scan."""
-        member = self.dimensions[EVENT_TYPES.table].where(F.col(EVENT_TYPES.name) == event_type)
-        keys = [row[EVENT_TYPES.key] for row in member.take(1)]
+        """Only a constant reaches the Parquet scan, so a key that isn't known is looked up first."""
+        keys = [F.xxhash64(F.lit(event_type))]
+        if not self.types_are_hashed:
+            member = self.dimensions[EVENT_TYPES.table].where(F.col(EVENT_TYPES.name) == event_type)
+            keys = [row[EVENT_TYPES.key] for row in member.take(1)]
         return replace(self, fact=self.fact.where(F.col(EVENT_TYPES.key).isin(keys)))
 
     def with_names(self, rows: DataFrame, dimension: Dimension) -> DataFrame:

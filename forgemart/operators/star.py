@@ -10,18 +10,23 @@ key from a second hash function; only displaced members are ever looked up by a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgemart.functions.clock import day_of, hour_from_number, hour_number, month_start
-from forgemart.functions.documents import as_boolean, if_it_mentions, parse_documents
+from forgemart.functions.documents import (
+    if_it_mentions,
+    parse_documents,
+    parse_fields,
+    spelled_boolean,
+    with_short_keys,
+)
 from forgemart.functions.names import org_of
 from forgemart.operators.events import complete_events
 from forgemart.operators.joins import KeySet
-from forgemart.operators.relational import union_all
 from forgemart.schemas import (
     DIM_EVENT_TYPES,
     DIM_REPOS,
@@ -32,7 +37,7 @@ from forgemart.schemas import (
     Table,
 )
 from forgemart.session import concurrently
-from forgemart.sources.scratch import materialize, materialize_and_measure
+from forgemart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,16 @@ class Dimension:
     name: str
     source: str
 
+    @property
+    def is_displaced(self) -> Column:
+        """Whether a member's key is other than the hash of its name."""
+        return F.col(self.key) != F.xxhash64(self.name)
+
+    @property
+    def displaced_mark(self) -> str:
+        """The mark that is published with the table, and counts its displaced members."""
+        return f"displaced:{self.table.name}"
+
 
 USERS = Dimension("user", DIM_USERS, "user_id", "login", "actor_login")
 REPOS = Dimension("repo", DIM_REPOS, "repo_id", "repo_name", "repo_name")
@@ -102,35 +117,46 @@ def build_dimension(table: Table, events: DataFrame) -> DataFrame:
     return new_members(dimension, events)
 
 
-def with_pull_request_fields(events: DataFrame) -> DataFrame:
-    """Add ``pr_action`` and ``pr_merged`` from the payload of an event of any type.
+def with_pull_request_fields(
+    events: DataFrame, as_boolean: Callable[[Column], Column] = spelled_boolean
+) -> DataFrame:
+    """Add ``pr_action`` and ``pr_merged`` from the payload, of any size, of an event of any type.
 
-    ``bad_merged`` holds the text of a merged value that is present but is no boolean.
+    ``bad_merged`` holds the text of a merged value that is present but is no boolean. Only a
+    payload that doesn't fit the usual shape, since a ``pull_request`` is no object, is read again.
     """
-    parsed, payload = parse_documents(events, if_it_mentions(F.col("payload"), "action", "merged"))
-    merged = F.col("_merged")
-    return parsed.withColumn("_merged", payload.text("pull_request.merged")).select(
+    text = with_short_keys(if_it_mentions(F.col("payload"), "action", "merged"))
+    shape = "action string, pull_request struct<merged: string>"
+    parsed, usual = parse_fields(events.withColumn("_text", text), "_text", shape)
+    unusual = F.when(usual.isNull(), F.col("_text"))
+    parsed, only_action = parse_fields(parsed, unusual, "action string", "_action")
+    parsed, whole = parse_documents(parsed, F.when(only_action.isNotNull(), F.col("_text")))
+    merged = F.coalesce(usual["pull_request"]["merged"], whole.text("pull_request.merged"))
+    parsed = parsed.withColumn("_merged", merged).withColumn("_read", as_boolean(F.col("_merged")))
+    return parsed.select(
         *events.columns,
-        payload.text("action").alias("pr_action"),
-        as_boolean(merged).alias("pr_merged"),
-        F.when(as_boolean(merged).isNull(), merged).alias("bad_merged"),
+        F.coalesce(usual["action"], only_action["action"]).alias("pr_action"),
+        F.col("_read").alias("pr_merged"),
+        F.when(F.isnull("_read"), F.col("_merged")).alias("bad_merged"),
     )
 
 
-def fact_rows(events: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
-    """One fact per complete event, keyed as in ``dimensions``, plus the column ``bad_merged``."""
-    displaced, displaced_counts = materialize_and_measure(
-        union_all(
-            dimensions[d.table].where(F.col(d.key) != F.xxhash64(d.name)) for d in NAMED_DIMENSIONS
-        ),
-        **{d.key: F.count(d.key) for d in NAMED_DIMENSIONS},
-    )
+def fact_rows(events: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """One fact per complete event, plus the column ``bad_merged``.
+
+    ``dimensions`` are those that may have displaced members. These are broadcast: each is a
+    collision of 64-bit hashes, of which ten billion names have about three.
+    """
     facts = with_pull_request_fields(complete_events(events))
     for dimension in NAMED_DIMENSIONS:
         key = F.xxhash64(dimension.source)
-        if displaced_counts[dimension.key]:
-            lookup = displaced.select(F.col(dimension.name).alias(dimension.source), dimension.key)
-            facts = facts.join(lookup, dimension.source, "left")
+        if dimension in dimensions:
+            displaced = dimensions[dimension].where(dimension.is_displaced)
+            # Grouping shows that names are unique, so Spark drops a lookup whose key isn't read.
+            lookup = displaced.groupBy(F.col(dimension.name).alias(dimension.source)).agg(
+                F.min(dimension.key).alias(dimension.key)
+            )
+            facts = facts.join(F.broadcast(lookup), dimension.source, "left")
             key = F.coalesce(dimension.key, key)
         facts = facts.withColumn(dimension.key, key)
     return facts.withColumns(
@@ -143,14 +169,20 @@ def fact_rows(events: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataF
     ).select(*FACT_EVENTS.column_names, "bad_merged")
 
 
-def derive_star(events: DataFrame) -> dict[Table, DataFrame]:
-    """All five tables without a warehouse. The fact table is a view of the raw events.
+def derive_star(events: DataFrame, joined: Collection[Table] = ()) -> dict[Table, DataFrame]:
+    """All five tables without a warehouse, as views of the raw events.
 
-    The dimensions are kept in scratch tables, so that Spark plans joins by their real sizes.
+    The dimensions that are going to be ``joined`` are computed now and kept in scratch tables, so
+    that Spark plans by their real sizes.
     """
-    built = [build_dimension(table, events) for table in DIMENSION_TABLES]
-    dimensions = dict(zip(DIMENSION_TABLES, concurrently(events.sparkSession, materialize, built)))
-    return {**dimensions, FACT_EVENTS: fact_rows(events, dimensions).drop("bad_merged")}
+
+    def build(table: Table) -> DataFrame:
+        members = build_dimension(table, events)
+        return materialize(members) if table in joined else members
+
+    tables = dict(zip(DIMENSION_TABLES, concurrently(events.sparkSession, build, DIMENSION_TABLES)))
+    facts = fact_rows(events, {dimension: tables[dimension.table] for dimension in NAMED_DIMENSIONS})
+    return tables | {FACT_EVENTS: facts.drop("bad_merged")}
 
 
 def _second_hash(name: str) -> Column:

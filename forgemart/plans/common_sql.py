@@ -18,6 +18,14 @@ LABELLED_COLUMNS = (
     "event_id, event_type_name, login, repo_name, hour_bucket, org_name, pr_action, pr_merged"
 )
 
+SPELLED_MERGED = r"""CASE
+    WHEN regexp_full_match(doc ->> '$.pull_request.merged', '\s*(t|tr|true?|y|yes?|on|1)\s*', 'i')
+        THEN true
+    WHEN regexp_full_match(doc ->> '$.pull_request.merged',
+                           '\s*(f|fa|fal|false?|no?|off?|0)\s*', 'i') THEN false END"""
+
+STAR_COLUMNS = LABELLED_COLUMNS.replace("pr_merged", f"{SPELLED_MERGED} AS pr_merged")
+
 NEW_EVENTS = """new_events AS (
     SELECT * EXCLUDE (stage_seq) FROM staged_events
     WHERE event_type IS NOT NULL AND id IS NOT NULL AND id NOT IN (SELECT id FROM raw_events)

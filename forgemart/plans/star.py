@@ -11,7 +11,7 @@ from forgemart.jobs import refresh
 from forgemart.jobs.raw import append_events, append_lines
 from forgemart.operators import audit, star
 from forgemart.operators.facts import StarFacts
-from forgemart.plans.common_sql import FACTS, LABELLED_COLUMNS, NEW_EVENTS, RAW_FACTS
+from forgemart.plans.common_sql import FACTS, NEW_EVENTS, RAW_FACTS, SPELLED_MERGED, STAR_COLUMNS
 from forgemart.schemas import (
     DIM_EVENT_TYPES,
     DIM_REPOS,
@@ -63,11 +63,9 @@ def extract_pr_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("id", "pr_action", "pr_merged")
 
 
-EXTRACT_PR_FIELDS_SQL = """
-SELECT id, json_extract_string(try_cast(payload AS JSON), '$.action') AS pr_action,
-       CASE json_extract_string(try_cast(payload AS JSON), '$.pull_request.merged')
-           WHEN 'true' THEN true WHEN 'false' THEN false END AS pr_merged
-FROM raw_events
+EXTRACT_PR_FIELDS_SQL = f"""
+SELECT id, json_extract_string(doc, '$.action') AS pr_action, {SPELLED_MERGED} AS pr_merged
+FROM (SELECT id, try_cast(payload AS JSON) AS doc FROM raw_events)
 """
 
 
@@ -84,7 +82,7 @@ def rebuild_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return StarFacts.published(warehouse.snapshot()).labelled()
 
 
-LABELLED_FACTS_SQL = f"WITH {RAW_FACTS} SELECT {LABELLED_COLUMNS} FROM facts"
+LABELLED_FACTS_SQL = f"WITH {RAW_FACTS} SELECT {STAR_COLUMNS} FROM facts"
 
 
 def rebuild_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +106,10 @@ def rebuild_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema, add the staged batch without a rebuild, and count facts per day."""
     warehouse = Warehouse.trial(spark, data_dir, RAW_EVENTS)
-    refresh.rebuild_star(warehouse, strict=False)
+    refresh.rebuild_star(warehouse)
     before = warehouse.snapshot()
     append_events(warehouse, read_table(spark, data_dir, STAGED_EVENTS))
-    refresh.refresh_star(warehouse, strict=False)
+    refresh.refresh_star(warehouse)
     return audit.fact_changes_by_day(before, warehouse.snapshot())
 
 

@@ -64,6 +64,13 @@ def test_payload_fields_are_read_strictly(spark):
         '{"action":"a","action":"b","pull_request":{"merged":false,"merged":"true"}}': ("b", True),
         '{"action":7,"pull_request":"{\\"merged\\":true}"}': ("7", None),
         '{"\\u0061ction":"a","pull_request":{"merge\\u0064":true}}': ("a", True),
+        '{"pull_request":{"merged":true},"pull_request":5}': (None, None),
+        '{"pull_request":5,"pull_request":{"merged":true},"action":[1]}': ("[1]", True),
+        '{"pull_request":{"merged":" YeS\\n"}}': (None, True),
+        '{"pull_request":{"merged":1}}': (None, True),
+        '{"pull_request":{"merged":"of"}}': (None, False),
+        '{"pull_request":{"merged":"o"}}': (None, None),
+        '{"pull_request":{"merged":1.0}}': (None, None),
         '{"action":"a"} trailing': (None, None),
         '{"action":"a","pull_request":{"merged":tru}}': (None, None),
         "{'action':'a'}": (None, None),
