@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 
 from py4j.protocol import Py4JJavaError
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgemart.operators.reports import MAX_ROWS
 from forgemart.schemas import Table
 from forgemart.session import concurrently
-from forgemart.sources.scratch import checkpoint
+from forgemart.sources.scratch import share_scratch_root
 from forgemart.sources.tables import inline_table
 from forgemart.sources.views import register_views, warehouse_tables
 from forgemart.sources.warehouse import Warehouse
@@ -83,10 +83,11 @@ class SqlConsole:
     def __init__(
         self, spark: SparkSession, open_tables: Callable[[SparkSession], Mapping[Table, DataFrame]]
     ):
+        share_scratch_root(spark)
         self._session = spark.newSession()
         inherited = self._session.conf.getAll
         for setting, value in (spark.conf.getAll | _CONSOLE_SETTINGS).items():
-            if inherited.get(setting) != value:
+            if inherited.get(setting) != value and spark.conf.isModifiable(setting):
                 self._session.conf.set(setting, value)
         _disable_reflection(self._session)
         register_views(open_tables(self._session))
@@ -102,18 +103,16 @@ class SqlConsole:
         Raises ``StatementError`` if it is refused, fails or outlasts ``timeout`` seconds.
         """
         statement = screen(text)
-        if re.search(r"\brange\s*\(", statement, re.IGNORECASE):
-            # The code that Spark generates for range() can miss a cancellation and run on.
-            self._session.conf.set("spark.sql.codegen.wholeStage", "false")
-        context, tag = self._session.sparkContext, f"statement-{uuid.uuid4().hex}"
+        session = self._session_for(statement)
+        context, tag = session.sparkContext, f"statement-{uuid.uuid4().hex}"
 
         def execute() -> DataFrame:
             context.addJobTag(tag)
             context.setInterruptOnCancel(True)
-            return checkpoint(self._session.sql(statement).limit(MAX_ROWS))
+            return _first_rows(session.sql(statement))
 
         with ThreadPoolExecutor(1) as pool:
-            running = pool.submit(inheritable_thread_target(self._session)(execute))
+            running = pool.submit(inheritable_thread_target(session)(execute))
             if wait([running], timeout).not_done:
                 # A query is a series of jobs, and only those that have started can be cancelled.
                 while not running.done():
@@ -147,6 +146,30 @@ class SqlConsole:
         )
         return calls.join(outcomes, "sql_text").drop("sql_text")
 
+    def _session_for(self, statement: str) -> SparkSession:
+        """The code that Spark generates for range() can miss a cancellation and run on.
+
+        A statement with it therefore gets a copy of the session that generates none.
+        """
+        if not re.search(r"\brange\s*\(", statement, re.IGNORECASE):
+            return self._session
+        copy = SparkSession(self._session.sparkContext, self._session._jsparkSession.cloneSession())
+        copy.conf.set("spark.sql.codegen.wholeStage", "false")
+        return copy
+
+
+def tables_named(statement: str, tables: Iterable[Table]) -> list[Table]:
+    """Those of the tables whose name is a word of the statement."""
+    words = set(re.findall(r"\w+", statement.lower()))
+    return [table for table in tables if table.name in words]
+
+
+def _first_rows(result: DataFrame) -> DataFrame:
+    """Compute ``MAX_ROWS`` rows at most. They stay in the JVM, which keeps their order and types."""
+    spark, capped = result.sparkSession, result.limit(MAX_ROWS)._jdf
+    rows = spark._jsparkSession.createDataFrame(capped.collectAsList(), capped.schema())
+    return DataFrame(rows, spark)
+
 
 def _disable_reflection(session: SparkSession) -> None:
     def refuse(*_: object) -> str:

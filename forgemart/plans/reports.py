@@ -6,17 +6,19 @@ These read the raw table directly. To run one on a published star schema instead
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgemart.functions.clock import Moment
-from forgemart.jobs.console import SqlConsole
+from forgemart.jobs.console import SqlConsole, screen, tables_named
 from forgemart.operators import reports, requests
 from forgemart.operators.events import PULL_REQUEST
 from forgemart.operators.facts import RawFacts
 from forgemart.operators.star import derive_star
 from forgemart.plans.common_sql import LABELLED_COLUMNS, MERGE_RATES, RAW_FACTS, TIER
-from forgemart.schemas import MANIFEST, RAW_EVENTS, TOOL_CALLS, Table
+from forgemart.schemas import DIMENSION_TABLES, MANIFEST, RAW_EVENTS, TOOL_CALLS, Table
 from forgemart.sources.tables import read_table
 
 _LEADERS = """leaders AS (
@@ -172,7 +174,8 @@ def run_select_query(
     timeout: float = 24 * 3600,
 ) -> DataFrame:
     """Run one statement over the seven tables; by default, activity per day and event type."""
-    return _console(spark, data_dir).run(statement, timeout)
+    joined = tables_named(screen(statement), DIMENSION_TABLES)
+    return _console(spark, data_dir, joined).run(statement, timeout)
 
 
 DAILY_ACTIVITY_SQL = f"""
@@ -184,7 +187,8 @@ FROM facts GROUP BY ALL ORDER BY ALL LIMIT 500
 
 def guarded_select_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen and run every waiting statement, and report what became of each."""
-    return _console(spark, data_dir).run_all(_calls(spark, data_dir, "run_select_query"))
+    calls = _calls(spark, data_dir, "run_select_query")
+    return _console(spark, data_dir, DIMENSION_TABLES).run_all(calls)
 
 
 def _facts(spark: SparkSession, data_dir: str) -> RawFacts:
@@ -195,9 +199,9 @@ def _calls(spark: SparkSession, data_dir: str, tool: str) -> DataFrame:
     return read_table(spark, data_dir, TOOL_CALLS).where(F.col("tool") == tool)
 
 
-def _console(spark: SparkSession, data_dir: str) -> SqlConsole:
+def _console(spark: SparkSession, data_dir: str, joined: Collection[Table]) -> SqlConsole:
     def open_tables(session: SparkSession) -> dict[Table, DataFrame]:
         stored = {table: read_table(session, data_dir, table) for table in (MANIFEST, RAW_EVENTS)}
-        return stored | derive_star(stored[RAW_EVENTS])
+        return stored | derive_star(stored[RAW_EVENTS], joined)
 
     return SqlConsole(spark, open_tables)

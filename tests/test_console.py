@@ -1,15 +1,21 @@
 """Screening and running free-form SQL. The harmful statements are made up for the tests."""
 
+import re
 import time
+from collections import Counter
 
 import pytest
 
 from forgemart.jobs.console import SqlConsole, StatementError, screen
 from forgemart.jobs.refresh import rebuild_star
+from forgemart.plans import reports
 from forgemart.schemas import MANIFEST, RAW_EVENTS, STAR_TABLES
+from forgemart.session import build_session
+from forgemart.sources.scratch import CHECKPOINT_SETTING
 from forgemart.sources.tables import inline_table
 from forgemart.sources.warehouse import Warehouse
-from tests.helpers import rows_of
+from tests import brute_force
+from tests.helpers import read_records, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +89,65 @@ def test_a_batch_reports_each_call_and_never_stops(spark, console):
         (4, "ok", None, 500),
         (5, "ok", None, 500),
     ]
+
+
+def test_a_statement_with_range_changes_no_setting_for_the_others(console):
+    console.run("SELECT * FROM range(3), dim_event_types", timeout=None)
+    session = console.run("SELECT 1", timeout=None).sparkSession
+    assert session.conf.get("spark.sql.codegen.wholeStage") == "true"
+
+
+def test_a_session_that_was_given_core_settings_later_can_have_a_console(spark, odd_dir, tmp_path):
+    original = spark.conf.get(CHECKPOINT_SETTING)
+    try:
+        reused = build_session(settings={CHECKPOINT_SETTING: str(tmp_path)})
+        assert not reports.run_select_query(reused, odd_dir).isEmpty()
+    finally:
+        build_session(settings={CHECKPOINT_SETTING: original})
+
+
+def test_the_outcomes_of_the_sample_statements(spark, data_dir):
+    calls = [c for c in read_records(data_dir, "tool_calls") if c["tool"] == "run_select_query"]
+    found = {row[0]: row[1:] for row in reports.guarded_select_calls(spark, data_dir).collect()}
+    by_text = {" ".join((c["sql_text"] or "").split()): found.pop(c["call_id"]) for c in calls}
+    events = read_records(data_dir, "raw_events")
+    facts = brute_force.facts(events)
+    logins, repos = ({e[name] for e in events} - {None} for name in ("actor_login", "repo_name"))
+    merges = Counter(
+        fact["repo_name"].split("/")[0]
+        for fact in facts
+        if re.search(r'[{,] ?"merged": ?"?true', fact["payload"] or "")
+    )
+    row_counts = {
+        "select event_type_name": len({fact["event_type"] for fact in facts}),
+        "(SELECT 1)": 1,
+        "SELECT hour_bucket": 0,
+        "SELECT org_name FROM dim_repos": len({name.split("/")[0] for name in repos} & logins),
+        "SELECT created_at": sum(event["event_type"] == "CreateEvent" for event in events),
+        "SELECT * FROM fact_events": len(facts),
+        "SELECT status": 3,
+        "SELECT repo_name": len(repos),
+        "SELECT t.day": len({fact["created_at"].date() for fact in facts}),
+        "SELECT org_name FROM fact_events": sum(count > 3 for count in merges.values()),
+        "WITH a AS (SELECT 1 AS x)": 1,
+        "SELECT login FROM dim_users u": len(logins - {fact["actor_login"] for fact in facts}),
+        "select 1;": 1,
+        "SELECT login FROM dim_users ORDER": 7,
+    }
+    keywords = {
+        "SELECT id": "MERGE",
+        "SELECT 'delete'": "DELETE",
+        "WITH a AS (SELECT 1) INSERT": "INSERT",
+        "select 1; truncate": "TRUNCATE",
+    }
+    others = {
+        "empty": [""],
+        "not_select": ["DROP", "--", "SELECT*", "EXPLAIN", "SHOW"],
+        "failed": ["SELECT no_such", "SELECT 1; SELECT", "SELECT (1 +", "SELECT * FROM no_such"],
+    }
+    by_start = {start: ("ok", None, min(count, 500)) for start, count in row_counts.items()}
+    by_start |= {start: ("forbidden", word, None) for start, word in keywords.items()}
+    by_start |= {start: (name, None, None) for name, starts in others.items() for start in starts}
+    assert not found
+    for text, outcome in by_text.items():
+        assert outcome == by_start[max(filter(text.startswith, by_start), key=len)], text
