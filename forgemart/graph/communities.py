@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgemart.graph.contraction import contributor_edges, follow_moves, relabel
-from forgemart.operators.joins import salted_join
+from forgemart.graph.contraction import contributor_edges, follow_moves, relabel, store_level
+from forgemart.operators.joins import Lookup, salted_join
 from forgemart.operators.relational import first_per_group
 from forgemart.sources.scratch import materialize, materialize_and_measure
 
@@ -32,12 +32,12 @@ def repo_communities(events: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -
         F.concat(F.lit("user "), "login").alias("a"), repo_node.alias("b"), F.lit(1).alias("weight")
     )
 
-    levels: list[DataFrame] = []
+    levels: list[Lookup] = []
     improving = edge_count > 0
     while improving:
         moves, measured = materialize_and_measure(_merges(graph, edge_count), gain=F.sum("gain"))
-        levels.append(moves)
-        merged = relabel(graph, moves, "a", "b").groupBy("a", "b")
+        levels.append(store_level(moves))
+        merged = relabel(graph, levels[-1], "a", "b").groupBy("a", "b")
         graph = materialize(merged.agg(F.sum("weight").alias("weight")))
         improving = (measured["gain"] or 0) / edge_count > min_gain
 
@@ -58,7 +58,6 @@ def _merges(graph: DataFrame, edge_count: int) -> DataFrame:
     """Each community joins the neighbour it gains most from, if that one is larger and stays put.
 
     An edge runs from the contributors of community ``a`` to the repositories of community ``b``.
-    The volumes are stored first, because Spark can then split the join of a hub with them.
     """
     both_ways = F.stack(F.lit(2), "a", "b", F.lit(True), "b", "a", F.lit(False))
     ends = graph.select(both_ways.alias("node", "target", "is_user_end"), "weight")
@@ -71,15 +70,15 @@ def _merges(graph: DataFrame, edge_count: int) -> DataFrame:
     users, repos = F.col("users"), F.col("repos")
     their_users, their_repos = F.col("their_users"), F.col("their_repos")
     by_chance = (users * their_repos + repos * their_users) / edge_count
-    offers = (
+    ties = (
         ends.where(F.col("node") != F.col("target"))
         .groupBy("node", "target")
         .agg(F.sum("weight").alias("weight"))
-        .join(volumes, "node")
-        .join(volumes.toDF("target", "their_users", "their_repos"), "target")
-        .withColumn("gain", F.col("weight") - by_chance)
-        .where(F.col("gain") > 0)
     )
+    theirs = volumes.toDF("target", "their_users", "their_repos")
+    ties = salted_join(ties, volumes, ["node"], spread="target", counted_on=ends)
+    ties = salted_join(ties, theirs, ["target"], spread="node", counted_on=ends)
+    offers = ties.withColumn("gain", F.col("weight") - by_chance).where(F.col("gain") > 0)
     # Both ends of a tie draw the same lot, so the best tie of all is always chosen from both.
     lot = F.xxhash64("node").bitwiseXOR(F.xxhash64("target"))
     smaller = F.struct((users + repos).alias("size"), F.xxhash64("node").alias("lot")) < F.struct(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.graph.blocks import label_blocks
-from forgemart.graph.contraction import contributor_edges, follow_moves, relabel
-from forgemart.operators.joins import salted_join
+from forgemart.graph.contraction import contributor_edges, follow_moves, relabel, store_level
+from forgemart.operators.joins import Lookup, salted_join
 from forgemart.sources.scratch import materialize, materialize_and_measure
 
 EDGES_PER_BLOCK = 1_000_000
@@ -37,14 +37,14 @@ def collaboration_components(events: DataFrame) -> DataFrame:
     return salted_join(labelled, components, ["label"], spread="repo_name").drop("label", "users")
 
 
-def connect(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> list[DataFrame]:
+def connect(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> list[Lookup]:
     """Levels of moves that take all nodes of a connected component to the same label.
 
     Each task merges whatever its own edges connect, and the graph is contracted accordingly. Which
     node names a merged group is drawn afresh at every level, so even a long chain shrinks by a
     constant factor per level. Edges may be spread over the tasks in any way: a hub is no hot spot.
     """
-    levels: list[DataFrame] = []
+    levels: list[Lookup] = []
     remaining = edges.where(F.col("a") != F.col("b"))
     while True:
         ranked = remaining.withColumns(
@@ -55,7 +55,7 @@ def connect(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> list[Da
             .groupBy("node")
             .agg(F.min_by("target", "rank").alias("target"))
         )
-        levels.append(materialize(moves))
+        levels.append(store_level(moves))
         contracted = (
             relabel(remaining, levels[-1], "a", "b")
             .where(F.col("a") != F.col("b"))

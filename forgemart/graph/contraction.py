@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.operators.events import contributions
+from forgemart.operators.joins import Lookup
 from forgemart.sources.scratch import materialize
 
 
@@ -20,17 +21,25 @@ def contributor_edges(events: DataFrame) -> DataFrame:
     return materialize(pairs.distinct())
 
 
-def relabel(rows: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
-    """Replace each node in ``columns`` by its target; a node without a move stays."""
+def store_level(moves: DataFrame) -> Lookup:
+    """Keep a level's moves for joins in which one node may hold most rows."""
+    real = moves.where(F.col("node") != F.col("target")).select("node", "target")
+    return Lookup(real.toDF("mover", "target"), F.octet_length("mover") + F.octet_length("target"))
+
+
+def relabel(rows: DataFrame, moves: Lookup, *columns: str) -> DataFrame:
+    """Replace each node in ``columns`` by its target; one without a move stays. Pass stored rows."""
+    moved = rows
     for column in columns:
-        targets = moves.select(F.col("node").alias(column), "target")
-        rows = rows.join(targets, column, "left")
-        rows = rows.withColumn(column, F.coalesce("target", column)).drop("target")
-    return rows
+        nodes = rows.select(F.col(column).alias("mover"))
+        moved = moved.withColumn("mover", F.col(column))
+        moved = moves.join_to(moved, ["mover"], F.struct(*rows.columns), "left", counted_on=nodes)
+        moved = moved.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
+    return moved
 
 
-def follow_moves(rows: DataFrame, levels: Sequence[DataFrame], column: str) -> DataFrame:
+def follow_moves(rows: DataFrame, levels: Sequence[Lookup], column: str) -> DataFrame:
     """Replace each node in ``column`` by the one it ends up in after all levels."""
     for moves in levels:
-        rows = relabel(rows, moves, column)
+        rows = relabel(rows if moves.is_small else materialize(rows), moves, column)
     return rows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgemart.functions.documents import computed_once, parse_documents
 from forgemart.operators.events import FORK, complete_events
+from forgemart.operators.joins import salted_join
 from forgemart.operators.relational import union_all
 from forgemart.sources.scratch import materialize, materialize_and_measure
 
@@ -57,7 +58,7 @@ def _jump(forks: DataFrame, everything: DataFrame) -> DataFrame:
     onward = everything.select(
         F.col("fork_name").alias("ancestor"), F.struct("ancestor", "depth", "at_root").alias("next")
     )
-    return forks.join(onward, "ancestor", "left").select(
+    return salted_join(forks, onward, ["ancestor"], "fork_name", "left").select(
         "fork_name",
         "parent_name",
         F.coalesce("next.ancestor", "ancestor").alias("ancestor"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.operators.events import complete_events
+from forgemart.operators.joins import salted_join
 from forgemart.sources.scratch import materialize, materialize_and_measure
 
 DAMPING = 0.85
@@ -90,8 +91,9 @@ def _numbered_network(events: DataFrame) -> tuple[DataFrame, DataFrame, dict[str
         .withColumn("node", F.monotonically_increasing_id()),
         nodes=F.count("*"),
     )
-    edges = pairs.toDF("user_name", "repo_name")
-    for side in ("user", "repo"):
+    edges = named = pairs.toDF("user_name", "repo_name")
+    for side, other in (("user", "repo"), ("repo", "user")):
         ends = nodes.where(F.col("side") == side).select("name", "node", "degree")
-        edges = edges.join(ends.toDF(f"{side}_name", side, f"{side}_degree"), f"{side}_name")
+        ends = ends.toDF(f"{side}_name", side, f"{side}_degree")
+        edges = salted_join(edges, ends, [f"{side}_name"], f"{other}_name", counted_on=named)
     return nodes, materialize(edges.drop("user_name", "repo_name")), node_count | edge_count

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.graph.contraction import contributor_edges
-from forgemart.operators.joins import salted_join
+from forgemart.operators.joins import pairing_join, salted_join
 from forgemart.operators.relational import with_running_sum
 from forgemart.sources.scratch import materialize
 
@@ -23,28 +23,29 @@ def similar_repos(
     The result is exact, by prefix and position filtering (Xiao, Wang, Lin and Yu, WWW 2008). List
     each repository's contributors from the rarest to the most widespread. The first one that two
     similar repositories share must come early in both lists, or too few would be left to share.
-    Only those early contributors propose pairs, so someone who is active everywhere proposes none.
+    Only those early contributors propose pairs. One who is early in very many lists proposes very
+    many, which are spread over tasks.
     """
     members = materialize(_ranked_members(events).where(F.col("size") >= min_contributors))
 
     # Two sets need to share threshold / (1 + threshold) of the sum of their sizes.
     needed = threshold / (1 + threshold)
-    left, size = F.col("left"), F.col("size")
-    larger = members.where(_at_least(left, threshold, size))
-    smaller = members.where(_at_least(left, 2 * needed, size))
+    rest, size = F.col("rest"), F.col("size")
+    larger = members.where(_at_least(rest, threshold, size))
+    smaller = members.where(_at_least(rest, 2 * needed, size))
 
-    x_size, y_size, shared = F.col("x_size"), F.col("y_size"), F.col("shared_count")
-    candidates = (
-        larger.toDF("x", "login", "x_size", "x_left")
-        .join(smaller.toDF("y", "login", "y_size", "y_left"), "login")
-        .where((x_size > y_size) | ((x_size == y_size) & (F.col("x") > F.col("y"))))
-        .where(_at_least(F.least("x_left", "y_left"), needed, x_size + y_size))
-        .select("x", "y", (x_size + y_size).alias("sizes"))
+    x, y = (F.struct(f"{side}.size", f"{side}.repo_name") for side in ("left", "right"))
+    sizes, shared = x["size"] + y["size"], F.col("shared_count")
+    may_be_similar = (x > y) & _at_least(F.least("left.rest", "right.rest"), needed, sizes)
+    candidates = materialize(
+        pairing_join(larger, smaller, ["login"], "repo_name", may_be_similar)
+        .select(x["repo_name"].alias("x"), y["repo_name"].alias("y"), sizes.alias("sizes"))
         .distinct()
     )
+    of_x, of_y = (members.select(F.col("repo_name").alias(side), "login") for side in "xy")
     return (
-        candidates.join(members.select(F.col("repo_name").alias("y"), "login"), "y")
-        .join(members.select(F.col("repo_name").alias("x"), "login"), ["x", "login"])
+        salted_join(candidates, of_y, ["y"], spread="x")
+        .join(of_x, ["x", "login"])
         .groupBy(F.least("x", "y").alias("repo_a"), F.greatest("x", "y").alias("repo_b"), "sizes")
         .agg(F.count("*").alias("shared_count"))
         .where(_at_least(shared, needed, F.col("sizes")))
@@ -54,14 +55,14 @@ def similar_repos(
 
 
 def _ranked_members(events: DataFrame) -> DataFrame:
-    """Each repository's contributors, with its ``size`` and how many are ``left`` from each on."""
+    """Each repository's contributors, with its ``size`` and the ``rest`` of them from each on."""
     edges = contributor_edges(events)
     rarity = edges.groupBy("login").agg(F.floor(F.log2(F.count("*"))).alias("rarity"))
     band = F.col("rarity") * BANDS_PER_RARITY + F.pmod(F.xxhash64("login"), BANDS_PER_RARITY)
     rated = salted_join(edges, rarity, ["login"], spread="repo_name")
     ranked = with_running_sum(rated, ["repo_name"], band, ["login"], F.lit(1))
-    left = F.col("total") - F.col("running_sum") + 1
-    return ranked.select("repo_name", "login", F.col("total").alias("size"), left.alias("left"))
+    rest = F.col("total") - F.col("running_sum") + 1
+    return ranked.select("repo_name", "login", F.col("total").alias("size"), rest.alias("rest"))
 
 
 def _at_least(count: Column, share: Fraction, whole: Column) -> Column:

@@ -37,7 +37,8 @@ def recommend_repos(events: DataFrame, cutoff: Moment, n: int = SUGGESTIONS) ->
     groups = F.explode(F.array("home", F.lit(EVERYONE)))
     memberships = materialize(_homes(history)).withColumn("peers", groups)
 
-    votes = materialize(history.join(memberships, "login").groupBy("peers", "repo_name").count())
+    ballots = salted_join(history, memberships, ["login"], spread="repo_name")
+    votes = materialize(ballots.groupBy("peers", "repo_name").count())
     band = -F.col("count") * BANDS_PER_COUNT + F.pmod(F.xxhash64("repo_name"), BANDS_PER_COUNT)
     rankings = with_running_sum(votes, ["peers"], band, ["repo_name"], F.lit(1)).select(
         "peers", _page("running_sum").alias("page"), F.col("running_sum").alias("rank"), "repo_name"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgemart.analytics.pull_requests import pull_request_events
-from forgemart.functions.clock import seconds_between, week_start
-from forgemart.operators.joins import KeySet
+from forgemart.functions.clock import day_of, seconds_between, week_start
+from forgemart.operators.joins import KeySet, pairing_join
 from forgemart.schemas import Table
 from forgemart.sources.warehouse import Change, Warehouse
 from forgemart.streaming.runner import exactly_once, start_stream
@@ -25,6 +25,8 @@ PR_CLOSE_MATCHES = Table(
     "seconds_open bigint, merged boolean",
 )
 
+MAX_DAYS_OPEN = 7
+
 _PULL_REQUEST = ["repo_name", "pr_number"]
 
 
@@ -54,16 +56,20 @@ def keep_close_matches(
 
 
 def _pairs(openings_from: DataFrame, closes_from: DataFrame) -> DataFrame:
-    openings = _in_weeks(openings_from.where(F.col("action") == "opened"), 0, 1).select(
-        "week", *_PULL_REQUEST, F.col("id").alias("opened_id"), F.col("created_at").alias("since")
-    )
-    closes = closes_from.where(F.col("action") == "closed").withColumnRenamed("id", "closed_id")
-    since = F.col("since")
-    return (
-        openings.join(closes, ["week", *_PULL_REQUEST])
-        .where(F.col("created_at").between(since, since + F.expr("INTERVAL 7 DAYS")))
-        .withColumn("seconds_open", seconds_between(since, "created_at"))
-        .select(*PR_CLOSE_MATCHES.column_names)
+    """An opening meets the closes of its own day and the next seven. Busy days are split up."""
+    own_day = day_of("created_at")
+    days = F.explode(F.sequence(own_day, F.date_add(own_day, MAX_DAYS_OPEN)))
+    openings = openings_from.where(F.col("action") == "opened").withColumn("day", days)
+    closes = closes_from.where(F.col("action") == "closed").withColumn("day", own_day)
+    opened, closed = F.col("left.created_at"), F.col("right.created_at")
+    in_time = closed.between(opened, opened + F.expr(f"INTERVAL {MAX_DAYS_OPEN} DAYS"))
+    return pairing_join(openings, closes, ["day", *_PULL_REQUEST], "id", in_time).select(
+        F.col("left.id").alias("opened_id"),
+        F.col("right.id").alias("closed_id"),
+        "right.repo_name",
+        "right.pr_number",
+        seconds_between(opened, closed).alias("seconds_open"),
+        "right.merged",
     )
 
 

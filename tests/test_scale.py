@@ -16,6 +16,7 @@ SIZE_DEPENDENT = [
     activity.user_sessions,
     networks.similar_repos,
     networks.collaboration_components,
+    networks.fork_families,
     predictions.recommend_repos,
 ]
 WITHOUT_PAYLOADS = [
@@ -33,7 +34,9 @@ WITHOUT_PAYLOADS = [
 def test_the_ways_for_large_inputs_give_the_same_rows(spark, odd_dir, monkeypatch, query):
     expected = rows_of(query(spark, odd_dir))
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "LOOKUP_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 2)
+    monkeypatch.setattr(joins, "ROWS_PER_GRID_SIDE", 1)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 4)
     with settings(spark, AS_ON_LARGE_TABLES):
         assert rows_of(query(spark, odd_dir)) == expected
