@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from forgemart.functions.clock import HOURS_PER_WEEK, day_of, hour_from_number, hour_number
 from forgemart.functions.documents import Document, parse_documents
-from forgemart.operators.events import PUSH, complete_events
+from forgemart.operators.events import PUSH
 from forgemart.operators.relational import union_all
+from forgemart.sources.scratch import materialize
 
 # The multiples of its usual volume between which an hour is normal.
 THIN_BELOW = 0.5
@@ -96,25 +97,28 @@ def payload_drift(batch: DataFrame, usual_shapes: DataFrame) -> DataFrame:
 def missing_pushes(events: DataFrame) -> DataFrame:
     """Per day: its pushes, and the earlier pushes that they show to be missing from the table.
 
-    A push names the commit that it builds on. If no stored push of the repository ends in that
-    commit, one was lost; it counts once, on the first day that it is named. This finds losses in
-    the feed itself, which no comparison with the manifest can.
+    A push names the commit that it builds on. If no stored push, complete or not, ends in that
+    commit, one was lost; it counts once per repository, on the first day that it is named there.
+    What a repository's first stored push builds on is just older than the history. This finds
+    losses in the feed itself, which no comparison with the manifest can. A push without a time or
+    a repository belongs to no day.
     """
-    pushes = complete_events(events, PUSH).withColumn("day", day_of("created_at"))
-    parsed, payload = parse_documents(pushes, "payload")
-    ends = [payload.string(end).alias(end) for end in ("before", "head")]
+    parsed, payload = parse_documents(events.where(F.col("event_type") == PUSH), "payload")
+    ends = (payload.string(end).alias(end) for end in ("before", "head"))
+    pushes = materialize(parsed.select("repo_name", "created_at", *ends))
+    placed = pushes.dropna(subset=["repo_name", "created_at"])
+    first_time = F.min("created_at").alias("created_at")
     lost = (
-        parsed.select("repo_name", "day", *ends)
-        .unpivot(["repo_name", "day"], None, "end", "commit")
-        .groupBy("repo_name", "commit")
-        .agg(F.min("day").alias("day"), F.bool_or(F.col("end") == "head").alias("was_pushed"))
-        .where(~F.col("was_pushed"))
+        placed.where(F.col("before") != NO_COMMIT)
+        .groupBy("repo_name", F.col("before").alias("head"))
+        .agg(first_time)
+        .join(pushes.select("head").distinct(), "head", "left_anti")
+        .join(placed.groupBy("repo_name").agg(first_time), ["repo_name", "created_at"], "left_anti")
     )
     return (
-        union_all([pushes.select("day", "event_type"), lost])
-        .groupBy("day")
+        union_all([placed.select("created_at"), lost])
+        .groupBy(day_of("created_at").alias("day"))
         .agg(
-            F.count("event_type").alias("push_count"),
-            F.count_if(F.col("commit") != NO_COMMIT).alias("missing_count"),
+            F.count_if(F.isnull("head")).alias("push_count"), F.count("head").alias("missing_count")
         )
     )

@@ -219,18 +219,20 @@ def missing_pushes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.missing_pushes(read_table(spark, data_dir, RAW_EVENTS))
 
 
-MISSING_PUSHES_BY_DAY_SQL = f"""
-WITH {RAW_FACTS}, pushes AS (
-    SELECT repo_name, day, json_extract(doc, '$.head') AS head,
-           json_extract(doc, '$.before') AS base
-    FROM facts WHERE event_type_name = 'PushEvent'
+MISSING_PUSHES_BY_DAY_SQL = """
+WITH pushes AS (
+    SELECT repo_name, created_at, try_cast(payload AS JSON) AS doc,
+           json_extract(doc, '$.head') AS head, json_extract(doc, '$.before') AS base
+    FROM raw_events WHERE event_type = 'PushEvent'
+), placed AS (
+    SELECT *, created_at::DATE AS day, min(created_at) OVER (PARTITION BY repo_name) AS start
+    FROM pushes WHERE repo_name IS NOT NULL AND created_at IS NOT NULL
 ), lost AS (
-    SELECT min(day) AS day FROM pushes later
-    ANTI JOIN pushes earlier ON earlier.repo_name = later.repo_name AND earlier.head = later.base
+    SELECT min(day) AS day FROM placed ANTI JOIN pushes ON pushes.head = placed.base
     WHERE json_type(base) = 'VARCHAR' AND base <> to_json(repeat('0', 40))
-    GROUP BY repo_name, base
+    GROUP BY repo_name, base HAVING min(created_at) > min(start)
 )
 SELECT day, count(*) AS push_count,
-       (SELECT count(*) FROM lost WHERE lost.day = pushes.day) AS missing_count
-FROM pushes GROUP BY day
+       (SELECT count(*) FROM lost WHERE lost.day = placed.day) AS missing_count
+FROM placed GROUP BY day
 """
