@@ -1,7 +1,8 @@
 """The command line: ``python -m forgemart --warehouse FOLDER COMMAND``.
 
 Results are printed as one JSON object per row, or written as Parquet with ``--output``. The exit
-status is 0 on success, and 1 if a file was damaged, a check found a fault or a statement failed.
+status is 0 on success, and 1 if a file was damaged or missing, a refresh or a statement failed, or
+a check found a fault.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from dataclasses import asdict
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from forgemart.catalog import ANALYSES, MODELS, STREAMS
-from forgemart.jobs import load, refresh
+from forgemart.jobs import cycle, load, refresh, replay, upkeep
 from forgemart.jobs.console import DEFAULT_TIMEOUT_SECONDS, SqlConsole, StatementError
 from forgemart.operators import manifest, quality, reports
 from forgemart.operators.constraints import table_violations
@@ -69,6 +71,31 @@ def _load(warehouse: Warehouse, arguments: Arguments) -> int:
     return _report(job(warehouse, arguments.landing, arguments.start, arguments.end))
 
 
+def _run(warehouse: Warehouse, arguments: Arguments) -> int:
+    """Load what a date window still lacks, then bring the star schema up to date."""
+    report = cycle.run_cycle(warehouse, arguments.landing, arguments.start, arguments.end)
+    _print(report.counts() | asdict(report))
+    return 0 if report.succeeded else 1
+
+
+def _replay(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
+    """Store the rejected lines that were delivered again, and count rejections by outcome."""
+    deliveries = warehouse.spark.read.parquet(arguments.deliveries)
+    replay.replay_repairs(warehouse, deliveries)
+    return replay.rejection_report(warehouse.snapshot(), deliveries).groupBy("outcome").count()
+
+
+def _compact(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Merge the small files of the raw table."""
+    upkeep.compact(warehouse, RAW_EVENTS, arguments.target_mb << 20)
+
+
+def _unused(warehouse: Warehouse, arguments: Arguments) -> None:
+    """List the replaced and abandoned data files that can be deleted."""
+    for path in upkeep.unused_files(warehouse, timedelta(hours=arguments.retain_hours)):
+        _print({"path": path})
+
+
 def _watch(warehouse: Warehouse, arguments: Arguments) -> None:
     """Load files as they land."""
     watch_landing_folder(warehouse, arguments.landing, arguments.every).awaitTermination()
@@ -158,7 +185,7 @@ def _facts(warehouse: Warehouse) -> StarFacts:
 def _report(report: load.LoadReport) -> int:
     for file in report.files:
         _print(file._asdict())
-    return 1 if report.count(load.FAILED) else 0
+    return 1 if report.count(load.FAILED) or report.count(load.MISSING) else 0
 
 
 def _print(record: dict) -> None:
@@ -185,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = command(_load, landing=True)
     loading.add_argument("--force", action="store_true", help="read completed files again")
-    for options in (loading, command(_pending)):
+    for options in (loading, command(_run, landing=True), command(_pending)):
         options.add_argument("--start", type=date.fromisoformat, default=load.DEFAULT_START)
         options.add_argument("--end", type=date.fromisoformat, default=load.DEFAULT_END)
 
@@ -202,6 +229,11 @@ def _parser() -> argparse.ArgumentParser:
         )
     command(_verify)
 
+    command(_replay).add_argument("deliveries", help="Parquet: delivery_id, line_id, line_text")
+    command(_compact).add_argument("--target-mb", type=int, default=upkeep.TARGET_FILE_BYTES >> 20)
+    retention = upkeep.RETENTION / timedelta(hours=1)
+    command(_unused).add_argument("--retain-hours", type=float, default=retention)
+
     options = command(_top_repos)
     options.add_argument("--start", type=datetime.fromisoformat)
     options.add_argument("--end", type=datetime.fromisoformat)

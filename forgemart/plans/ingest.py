@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgemart.functions.clock import day_of
-from forgemart.jobs import raw
+from forgemart.jobs import raw, replay
 from forgemart.operators import manifest, parsing
 from forgemart.plans.common_sql import CLASSIFIED_LINES, NEW_EVENTS
-from forgemart.schemas import EVENT_LINES, MANIFEST, MANIFEST_UPDATES, RAW_EVENTS, STAGED_EVENTS
-from forgemart.sources.tables import read_table
+from forgemart.schemas import (
+    EVENT_LINES,
+    MANIFEST,
+    MANIFEST_UPDATES,
+    RAW_EVENTS,
+    REPAIRED_LINES,
+    STAGED_EVENTS,
+)
+from forgemart.sources.tables import read_table, read_tables
 from forgemart.sources.warehouse import Warehouse
 
 
@@ -168,3 +175,12 @@ GROUP BY ALL
 
 def _classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.classify_lines(read_table(spark, data_dir, EVENT_LINES))
+
+
+def replay_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting lines, replay the repaired ones, and tell what became of each rejection."""
+    warehouse = Warehouse.trial(spark, data_dir, RAW_EVENTS)
+    lines, deliveries = read_tables(spark, data_dir, EVENT_LINES, REPAIRED_LINES)
+    raw.append_lines(warehouse, lines)
+    replay.replay_repairs(warehouse, deliveries)
+    return replay.rejection_report(warehouse.snapshot(), deliveries)

@@ -33,6 +33,9 @@ MANIFEST = Table(
 REJECTED_LINES = Table(
     "rejected_lines", "line_id bigint, source_file string, line_text string, reason string"
 )
+CLOSED_REJECTIONS = Table(
+    "closed_rejections", "line_id bigint, source_file string, outcome string, id string"
+)
 RAW_EVENTS_BY_MONTH = Table(
     "raw_events_by_month", f"{RAW_EVENTS.columns}, event_month string", partition_by="event_month"
 )
@@ -57,6 +60,7 @@ STAR_TABLES = (*DIMENSION_TABLES, FACT_EVENTS)
 # Inputs that other systems hand over.
 
 EVENT_LINES = Table("event_lines", "line_id bigint, source_file string, line_text string")
+REPAIRED_LINES = Table("repaired_lines", "delivery_id bigint, line_id bigint, line_text string")
 STAGED_EVENTS = Table("staged_events", f"stage_seq bigint, {RAW_EVENTS.columns}")
 MANIFEST_UPDATES = Table(
     "manifest_updates",

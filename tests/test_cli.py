@@ -56,3 +56,23 @@ def test_from_a_stream_to_analyses(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "report")), "event_count") == [(2,)]
     suggestions = run("predict", "recommendations", "2024-02-01")
     assert {row["login"]: row["repo_name"] for row in suggestions} == {"ada": "a/y", "bo": "a/x"}
+
+
+def test_an_unattended_run_fails_until_every_file_is_in_and_the_facts_are_fresh(run, landing):
+    day = ("--start", "2024-01-08", "--end", "2024-01-08")
+    for hour in range(23):
+        (landing / f"2024-01-08-{hour}.json.gz").write_bytes(gzipped(line(id=str(hour))))
+    (report,) = run("run", landing, *day, status=1)
+    assert (report["missing_files"], report["fact_total"]) == (["2024-01-08-23.json.gz"], 23)
+    run("load", landing, *day, status=1)
+
+    doubtful = line(id="23", payload={"pull_request": {"merged": "maybe"}})
+    (landing / "2024-01-08-23.json.gz").write_bytes(gzipped(doubtful))
+    (report,) = run("run", landing, *day, status=1)
+    assert (report["failed_count"], report["raw_total"], report["fact_total"]) == (0, 24, 23)
+
+    run("compact")
+    run("refresh", "--lenient")
+    (report,) = run("run", landing, *day)
+    assert (report["pending_count"], report["fact_total"], report["succeeded"]) == (0, 24, True)
+    assert run("unused") == [] != run("unused", "--retain-hours", 0)
