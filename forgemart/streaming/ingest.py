@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgemart.functions.names import file_hour
-from forgemart.jobs.load import load_files
+from forgemart.jobs.load import fail_missing_files, load_files
 from forgemart.jobs.raw import append_events, append_lines
 from forgemart.jobs.refresh import refresh_star
 from forgemart.operators.manifest import COMPLETED
@@ -32,25 +32,29 @@ def watch_landing_folder(
     """Load hourly files as they land, by the same rules as the batch load.
 
     The stream carries only names; the load reads the content. Files must appear whole, by a
-    rename. Each batch also takes up the files that failed before, in case they were fetched again.
+    rename. Every run and every interval also takes up the files that failed before, in case they
+    were fetched again, whether or not a new one has landed.
     """
     spark = warehouse.spark
 
     def load_arrivals(batch: DataFrame, _: int) -> None:
         unfinished = warehouse.read(MANIFEST).where(F.col("status") != COMPLETED)
         # A file of no bytes starts a batch but gives no row in it.
-        hollow = [(file.name,) for file in list_landed_files(landing_dir) if not file.size]
+        hollow = [(file.name,) for file in list_landed_files(spark, landing_dir) if not file.size]
         arrivals = (
             union_all([batch, unfinished, inline_table(spark, hollow, "filename string")])
             .select(file_hour(F.col("filename")).alias("hour"), "filename")
             .dropna()
         )
-        load_files(warehouse, landing_dir, [name for _, name in sorted(arrivals.collect())])
+        names = [name for _, name in sorted(arrivals.collect())]
+        fail_missing_files(warehouse, load_files(warehouse, landing_dir, names))
 
     files = file_stream(spark, files_per_batch).format("binaryFile").schema(_FILE_COLUMNS)
     base_name = F.substring_index("path", "/", -1).alias("filename")
-    names = files.load(str(landing_dir)).select(base_name)
-    return start_stream(warehouse, "landing_folder", names, load_arrivals, every)
+    # One nameless row per trigger makes a batch run even when nothing has landed.
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    rows = union_all([files.load(str(landing_dir)).select(base_name), ticks]).select("filename")
+    return start_stream(warehouse, "landed_files", rows, load_arrivals, every)
 
 
 def store_line_stream(
@@ -66,16 +70,17 @@ def store_line_stream(
 
 
 def keep_star_current(
-    warehouse: Warehouse, staged_events: DataFrame, every: str | None = None
+    warehouse: Warehouse, staged_events: DataFrame, every: str | None = None, strict: bool = True
 ) -> StreamingQuery:
     """Store the new events of a stream and add them to the star schema.
 
     Both steps can be repeated without harm. New facts and their dimension rows are published
-    together. A merged value that is no boolean becomes null instead of stopping the stream.
+    together. A merged value that is no boolean stops the stream, as it would a rebuild, or becomes
+    null if not ``strict``.
     """
 
     def store_and_refresh(batch: DataFrame, _: int) -> None:
         append_events(warehouse, batch)
-        refresh_star(warehouse, strict=False)
+        refresh_star(warehouse, strict)
 
     return start_stream(warehouse, "star_schema", staged_events, store_and_refresh, every)

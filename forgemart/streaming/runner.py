@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from forgemart.functions.documents import allow_repeated_keys
+from forgemart.jobs.upkeep import reclaim
 from forgemart.schemas import Table
+from forgemart.sources.paths import SharedPath
+from forgemart.sources.scratch import scratch_scope
 from forgemart.sources.warehouse import Change, Warehouse
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -16,6 +20,12 @@ BatchHandler = Callable[[DataFrame, int], object]
 # Spark would otherwise ignore a new file whose timestamp is a week older than the newest one.
 _ANY_FILE_AGE = "36500d"
 
+BATCHES_PER_CLEAN_UP = 24
+
+
+class CheckpointReset(RuntimeError):
+    """A stream's checkpoint was lost or replaced, so it would count its input a second time."""
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes every new file, however old its timestamp."""
@@ -37,13 +47,21 @@ def start_stream(
     """Start a stream that resumes from a checkpoint kept inside the warehouse.
 
     It looks for input at the interval ``every``, such as ``"1 hour"``. Without an interval it
-    works off what has arrived and stops.
+    works off what has arrived and stops. A batch leaves no scratch tables, and a stream that runs
+    on frees the segments that it has replaced once their retention is over.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+        if (batch_id + 1) % BATCHES_PER_CLEAN_UP == 0:
+            reclaim(warehouse)
+
     allow_repeated_keys(rows.sparkSession)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        rows.writeStream.foreachBatch(handle_and_tidy)
+        .option("checkpointLocation", str(_checkpoint(warehouse, name)))
         .trigger(**trigger)
         .start()
     )
@@ -52,11 +70,19 @@ def start_stream(
 def exactly_once(
     warehouse: Warehouse, name: str, apply: Callable[[Change, DataFrame], object]
 ) -> BatchHandler:
-    """Publish each batch's number with its writes, and skip a batch that Spark delivers again."""
-    mark = f"stream:{name}"
+    """Publish each batch's number with its writes, and skip a batch that Spark delivers again.
+
+    Numbers only mean something within one checkpoint, so its id is published too, and a batch from
+    another one raises ``CheckpointReset``.
+    """
+    mark, id_mark = f"stream:{name}", f"checkpoint:{name}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        checkpoint_id = json.loads((_checkpoint(warehouse, name) / "metadata").read_text())["id"]
+
         def apply_if_new(change: Change) -> None:
+            if change.marks.setdefault(id_mark, checkpoint_id) != checkpoint_id:
+                raise CheckpointReset(f"{name} was kept from another checkpoint; restore that one")
             if batch_id > change.marks.get(mark, -1):
                 apply(change, batch)
                 change.marks[mark] = batch_id
@@ -64,3 +90,7 @@ def exactly_once(
         warehouse.update(apply_if_new)
 
     return handle
+
+
+def _checkpoint(warehouse: Warehouse, name: str) -> SharedPath:
+    return SharedPath(warehouse.spark, f"{warehouse.root}/_streams/{name}")

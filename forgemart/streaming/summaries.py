@@ -23,9 +23,11 @@ from forgemart.streaming.runner import exactly_once, start_stream
 REPO_HOURLY_COUNTS = Table(
     "repo_hourly_counts",
     "repo_name string, hour_bucket timestamp_ntz, event_count bigint, "
-    "last_event_at timestamp_ntz, week date",
-    partition_by="week",
+    "last_event_at timestamp_ntz, part string",
+    partition_by="part",
 )
+# A part holds one day of so many groups of repositories. Stored tables depend on this number.
+REPO_GROUPS = 4
 DAILY_TIERS = Table("daily_tiers", "day date, tier string, user_count bigint")
 DAILY_USER_TYPES = Table(
     "daily_user_types", "day date, login string, event_type string, week date", partition_by="week"
@@ -41,28 +43,29 @@ def keep_hourly_counts(
 ) -> StreamingQuery:
     """Keep one row per repository and hour, from a stream that delivers each event once.
 
-    A batch rewrites only the weeks that it has events for.
+    A batch reads and rewrites only the parts that it has events for.
     """
 
     def merge(change: Change, batch: DataFrame) -> None:
-        weeks = [row.week for row in batch.select("week").distinct().collect()]
-        stored = change.read(REPO_HOURLY_COUNTS).where(F.col("week").isin(weeks))
+        parts = [row.part for row in batch.select("part").distinct().collect()]
+        stored = change.read_partitions(REPO_HOURLY_COUNTS, parts)
         merged = (
             stored.unionByName(batch)
-            .groupBy("week", "repo_name", "hour_bucket")
+            .groupBy("part", "repo_name", "hour_bucket")
             .agg(
                 F.sum("event_count").alias("event_count"),
                 F.max("last_event_at").alias("last_event_at"),
             )
         )
-        change.replace_partitions(REPO_HOURLY_COUNTS, merged)
+        change.replace_partitions(REPO_HOURLY_COUNTS, merged.hint("rebalance", "part"))
 
+    group = F.pmod(F.xxhash64("repo_name"), REPO_GROUPS)
     singles = complete_events(events).select(
         "repo_name",
         hour_bucket("created_at").alias("hour_bucket"),
         F.lit(1).alias("event_count"),
         F.col("created_at").alias("last_event_at"),
-        week_start("created_at").alias("week"),
+        F.concat_ws("_", day_of("created_at"), group).alias("part"),
     )
     name = REPO_HOURLY_COUNTS.name
     return start_stream(warehouse, name, singles, exactly_once(warehouse, name, merge), every)
@@ -120,22 +123,28 @@ def keep_merge_rates(
 
 
 def refresh_merge_rates(warehouse: Warehouse) -> None:
-    """Add the closes stored since the last call to each organisation's totals and rate."""
+    """Add the closes stored since the last call to each organisation's totals and rate.
+
+    ``org_closes`` only grows, by a row per call for each organisation with a close. Only those
+    organisations are added up again, and only the short list of rates is written anew.
+    """
 
     def add_new_closes(change: Change) -> None:
         events = change.take_unread(RAW_EVENTS, ORG_CLOSES.name)
         if events is None:
             return
-        new = reports.close_counts(RawFacts(events))
+        closes = reports.close_counts(RawFacts(events)).where(F.col("total_closed") > 0)
+        touched = change.append(ORG_CLOSES, closes).select("org_name")
         totals = (
-            union_all([change.read(ORG_CLOSES), new.where(F.col("total_closed") > 0)])
+            KeySet(touched)
+            .narrow(change.read(ORG_CLOSES))
             .groupBy("org_name")
             .agg(*(F.sum(name).alias(name) for name in ("total_closed", "total_merged")))
+            .where(F.col("total_closed") > reports.DEFAULT_MIN_CLOSED)
+            .join(touched, "org_name", "left_semi")
         )
-        rates = reports.merge_rates(change.replace(ORG_CLOSES, totals))
-        change.replace(
-            ORG_MERGE_RATES, rates.where(F.col("total_closed") > reports.DEFAULT_MIN_CLOSED)
-        )
+        others = change.read(ORG_MERGE_RATES).join(touched, "org_name", "left_anti")
+        change.replace(ORG_MERGE_RATES, others.unionByName(reports.merge_rates(totals)))
 
     warehouse.update(add_new_closes)
 

@@ -1,8 +1,11 @@
 """Streams give what batch jobs give, whatever the batch sizes and wherever they stop."""
 
+import json
 import os
+import uuid
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,16 +14,25 @@ from pyspark.sql import functions as F
 
 from forgemart.analytics.pull_requests import pull_request_events
 from forgemart.functions.clock import day_of, hour_bucket, hour_from_number
-from forgemart.jobs import raw
+from forgemart.jobs import load, raw
 from forgemart.operators import joins, reports
 from forgemart.operators.events import complete_events
 from forgemart.operators.facts import RawFacts, StarFacts
-from forgemart.schemas import EVENT_LINES, MANIFEST, RAW_EVENTS, REJECTED_LINES, STAGED_EVENTS
+from forgemart.schemas import (
+    EVENT_LINES,
+    MANIFEST,
+    RAW_EVENTS,
+    REJECTED_LINES,
+    STAGED_EVENTS,
+    Table,
+)
+from forgemart.session import together
+from forgemart.sources.scratch import materialize, scratch_root
 from forgemart.sources.tables import read_table
 from forgemart.sources.warehouse import Change, Warehouse
 from forgemart.streaming import ingest, matching, summaries
-from forgemart.streaming.runner import read_feed
-from tests.helpers import gzipped, line, rows_of, values_of
+from forgemart.streaming.runner import read_feed, start_stream
+from tests.helpers import event, gzipped, line, raw_events, rows_of, values_of
 
 
 @pytest.fixture
@@ -53,6 +65,8 @@ def replay(spark, odd_dir, tmp_path, monkeypatch):
 @pytest.fixture(params=[joins.BROADCAST_LIMIT_BYTES, 0], ids=["small batches", "large batches"])
 def any_batch_size(request, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", request.param)
+    if not request.param:
+        monkeypatch.setattr(joins, "ROWS_PER_GRID_SIDE", 1)
 
 
 @pytest.fixture
@@ -96,7 +110,7 @@ def test_hourly_counts_take_in_late_events(replay, warehouse, events):
     replay(summaries.keep_hourly_counts, warehouse, RAW_EVENTS)
     per_hour = complete_events(events).groupBy("repo_name", hour_bucket("created_at"))
     expected = rows_of(per_hour.agg(F.count("*"), F.max("created_at")))
-    assert rows_of(warehouse.read(summaries.REPO_HOURLY_COUNTS).drop("week")) == expected
+    assert rows_of(warehouse.read(summaries.REPO_HOURLY_COUNTS).drop("part")) == expected
 
 
 @pytest.mark.usefixtures("any_batch_size")
@@ -144,7 +158,74 @@ def test_files_are_loaded_as_they_land(warehouse, landing):
     assert values_of(warehouse.read(RAW_EVENTS), "id") == ["1", "2", "5"]
 
     (landing / "2024-01-08-3.json.gz").write_bytes(gzipped(line(id="3")))
+    ingest.watch_landing_folder(warehouse, landing).awaitTermination()
+    assert values_of(warehouse.read(RAW_EVENTS), "id") == ["1", "2", "3", "5"]
+
     (landing / "2024-01-08-4.json.gz.tmp").rename(landing / "2024-01-08-4.json.gz")
     ingest.watch_landing_folder(warehouse, landing).awaitTermination()
     assert set(values_of(warehouse.read(MANIFEST), "status")) == {"completed"}
     assert values_of(warehouse.read(RAW_EVENTS), "id") == ["1", "2", "3", "4", "5"]
+
+
+def test_a_file_that_is_gone_by_its_turn_stays_to_be_retried(warehouse, landing, monkeypatch):
+    (landing / "2024-01-08-0.json.gz").write_bytes(gzipped(line()))
+    with monkeypatch.context() as patch:
+        patch.setattr(load.landing, "list_landed_files", lambda *_: [])
+        ingest.watch_landing_folder(warehouse, landing).awaitTermination()
+    assert values_of(warehouse.read(MANIFEST), "status") == ["failed"]
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ingest, "load_files", None)
+        ingest.watch_landing_folder(warehouse, landing).awaitTermination()
+    ingest.watch_landing_folder(warehouse, landing).awaitTermination()
+    assert values_of(warehouse.read(MANIFEST), "status") == ["completed"]
+
+
+def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, warehouse, landing):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.cluster.link./data", landing.parent.as_uri())
+    hadoop.set("fs.viewfs.mounttable.cluster.linkFallback", "file:///")
+    hadoop.set("fs.defaultFS", "viewfs://cluster/")
+    try:
+        for hour in range(2):
+            (landing / f"2024-01-08-{hour}.json.gz").write_bytes(gzipped(line(id=str(hour))))
+        assert load.load_files(warehouse, "/data/landing", ["2024-01-08-0.json.gz"]).count("loaded")
+        ingest.watch_landing_folder(warehouse, "/data/landing").awaitTermination()
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")
+    assert values_of(warehouse.read(RAW_EVENTS), "id") == ["0", "1"]
+
+
+def test_a_late_event_rewrites_only_its_part_and_a_lost_checkpoint_fails(spark, warehouse, tmp_path):
+    def deliver(name, rows):
+        raw_events(spark, rows).write.parquet(str(tmp_path / "feed" / name))
+        feed = read_feed(spark, tmp_path / "feed", RAW_EVENTS)
+        summaries.keep_hourly_counts(warehouse, feed).awaitTermination()
+        return warehouse.snapshot()
+
+    days = [f"2024-01-{day:02d}" for day in range(8, 15)]
+    before = deliver("first", [event(repo=f"a/{n}", at=day) for n in range(20) for day in days])
+    after = deliver("late", [event(repo="a/0", at=days[0])])
+    rewritten = after.read(summaries.REPO_HOURLY_COUNTS, added_after=before.version)
+    assert len(set(values_of(rewritten, "part"))) == 1 and rewritten.count() < 10
+
+    # The checkpoint is given another id on purpose, as a new one would have.
+    metadata = tmp_path / "warehouse" / "_streams" / summaries.REPO_HOURLY_COUNTS.name / "metadata"
+    metadata.write_text(json.dumps({"id": str(uuid.uuid4())}))
+    metadata.with_name(".metadata.crc").unlink()
+    with pytest.raises(StreamingQueryException, match="CheckpointReset"):
+        deliver("third", [event()])
+
+
+def test_batches_leave_no_scratch_tables(spark, warehouse, tmp_path):
+    spark.range(0, 20, 1, 20).write.parquet(str(tmp_path / "feed"))
+    shared, sizes = Path(scratch_root(spark)), []
+
+    def handle(batch, _):
+        together(spark, lambda: materialize(batch))
+        sizes.append(len(list(shared.iterdir())))
+
+    before = set(shared.iterdir())
+    feed = read_feed(spark, tmp_path / "feed", Table("numbers", "id bigint"), files_per_batch=1)
+    start_stream(warehouse, "numbers", feed, handle, None).awaitTermination()
+    assert sizes == [len(before) + 1] * 20 and set(shared.iterdir()) == before
