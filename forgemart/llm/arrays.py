@@ -55,7 +55,7 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Batches cut to about ``limit`` bytes of one column, which bounds the arrays made from them."""
+    """Batches cut to about ``limit`` bytes of one column, to bound the arrays made from them."""
     for batch in batches:
         for rows in slices(pc.binary_length(batch[column]).fill_null(0).to_numpy(), limit):
             yield batch[rows]

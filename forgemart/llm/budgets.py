@@ -1,4 +1,4 @@
-"""Dividing a token budget through a tree of weights, where some branches cannot fill their share."""
+"""Dividing a token budget through a tree of weights, where some branches can't fill their share."""
 
 from __future__ import annotations
 

@@ -51,7 +51,14 @@ def link_replies(messages: DataFrame) -> DataFrame:
     numbered = _numbered(messages)
     placed = _threads(_parents(numbered)).join(numbered.select("id", "role", "text"), "id")
     return placed.select(
-        "conv.conv_id", "turn", "role", "text", "parent_turn", "quote_depth", "thread_turn", "position"
+        "conv.conv_id",
+        "turn",
+        "role",
+        "text",
+        "parent_turn",
+        "quote_depth",
+        "thread_turn",
+        "position",
     )
 
 
@@ -90,7 +97,7 @@ def format_chats(
 
 
 def _numbered(messages: DataFrame) -> DataFrame:
-    """The distinct messages, parsed and stored, with an ``id`` that rises through a conversation."""
+    """The distinct messages, parsed and stored, with an ``id`` that rises with their turns."""
 
     def parsed(lines: Column) -> Column:
         return F.array(F.struct(own_text(lines).alias("text"), passages(lines).alias("passages")))
@@ -185,7 +192,7 @@ def _threads(linked: DataFrame) -> DataFrame:
         runs, measured = materialize_and_measure(runs, unfinished=F.count("up"))
         if not measured["unfinished"]:
             break
-        higher = runs.select(F.col("run").alias("up"), F.struct("up", "offset", "top").alias("next"))
+        higher = runs.select("run", F.struct("up", "offset", "top")).toDF("up", "next")
         offset = F.col("offset") + F.col("next.offset")
         jumped = runs.join(higher, "up").select("run", "next.up", offset, "next.top")
         runs = runs.where(F.col("up").isNull()).union(jumped)

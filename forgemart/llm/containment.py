@@ -14,7 +14,7 @@ from forgemart.sources.tables import inline_table
 def containment_join(
     sets: DataFrame, patterns: Sequence[Collection[int]], threshold: float
 ) -> DataFrame:
-    """Each row of ``sets`` with every ``pattern``, by number, of which it holds ``threshold`` or more.
+    """Each row of ``sets`` with the number of every ``pattern`` that it holds ``threshold`` of.
 
     ``containment`` is that share. Tokens are numbers from 0; the column ``tokens`` has no repeats
     and only tokens that some pattern has, since no other can add to an overlap. Pass stored rows.
@@ -27,7 +27,8 @@ def containment_join(
     counted = sets.select(F.explode("tokens").alias("token")).groupBy("token").count()
     frequency = dict(counted.collect())
     tokens = range(max(map(max, patterns)) + 1)
-    rank = {token: place for place, token in enumerate(sorted(tokens, key=lambda t: frequency.get(t, 0)))}
+    rarest_first = sorted(tokens, key=lambda token: frequency.get(token, 0))
+    rank = {token: place for place, token in enumerate(rarest_first)}
 
     needed = [max(1, ceil(threshold * len(pattern) - 1e-9)) for pattern in patterns]
     ordered = [sorted(rank[token] for token in pattern) for pattern in patterns]
@@ -50,9 +51,10 @@ def containment_join(
     is_match = (F.array_min(shared) == F.col("rank")) & (F.size(shared) >= F.col("needed"))
     return (
         sets.where(size >= min(needed))
-        .withColumn("ranks", F.sort_array(F.transform("tokens", lambda token: rank_of_token[token])))
+        .withColumn("ranks", F.sort_array(F.transform("tokens", lambda own: rank_of_token[own])))
         .select("*", F.posexplode(own_prefix).alias("at", "rank"))
         .join(F.broadcast(prefixes), "rank")
         .where(long_enough & enough_left & is_match)
-        .select(*sets.columns, "pattern", (F.size(shared) / F.size("pattern_ranks")).alias("containment"))
+        .withColumn("containment", F.size(shared) / F.size("pattern_ranks"))
+        .select(*sets.columns, "pattern", "containment")
     )

@@ -35,12 +35,13 @@ def minimizer_runs(words: Words, node_words: int) -> dict[str, np.ndarray]:
     firsts = run_starts(chosen)
     starts, lengths = nodes[firsts], np.diff(firsts, append=len(nodes))
     rows = np.searchsorted(words.bounds, starts, side="right") - 1
-    inner = (starts > words.bounds[rows]) & (starts + lengths + node_words <= words.bounds[rows + 1])
+    text_starts, text_ends = words.bounds[rows], words.bounds[rows + 1]
+    inner = (starts > text_starts) & (starts + lengths + node_words <= text_ends)
     contexts = np.full(len(starts), TEXT_EDGE, np.uint64)
     contexts[inner] = words.span_hashes(starts[inner] - 1, lengths[inner] + node_words + 1)
     return {
         "row": rows,
-        "start": (starts - words.bounds[rows]).astype(np.int32),
+        "start": (starts - text_starts).astype(np.int32),
         "nodes": lengths.astype(np.int32),
         "minimizer": seeds[chosen[firsts]].view(np.int64),
         "context": contexts.view(np.int64),
@@ -50,7 +51,7 @@ def minimizer_runs(words: Words, node_words: int) -> dict[str, np.ndarray]:
 def run_nodes(
     words: Words, node_words: int, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> dict[str, np.ndarray]:
-    """The nodes of some runs: ``row``, ``start``, ``node``, and the words ``before`` and ``after``."""
+    """Each ``node`` of some runs, its ``row`` and ``start``, the word ``before`` and ``after``."""
     rows, starts = np.repeat(rows, lengths), ranges(starts, lengths)
     at = words.bounds[rows] + starts
     has_next = at + node_words < words.bounds[rows + 1]

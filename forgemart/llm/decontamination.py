@@ -54,7 +54,7 @@ class LeakSearch:
     """When a passage counts as a leak of an item.
 
     Its *overlap* is the share of a part of the item that stands near it in the same order, whatever
-    lies between. A leak has ``min_overlap``, or ``paraphrase_overlap`` and the answer word for word.
+    lies between. A leak has ``min_overlap``, or ``paraphrase_overlap`` and the exact answer.
     Items under ``min_item_words`` would match by chance and are left out. A higher ``rank`` gives
     fewer false candidates, and a lower ``min_cosine`` finds looser paraphrases.
     """
@@ -74,7 +74,9 @@ class _Part:
     answer: bytes
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """One row per row of ``docs`` and item that it leaks, with the best evidence.
 
     ``benchmark`` has ``item_id``, ``text`` and, optionally, ``answer``. The result has ``doc_id``,

@@ -41,7 +41,8 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
             for lang in pc.unique(chunk["lang"]):
                 texts = _letters(chunk["text"].filter(pc.equal(chunk["lang"], lang)))
                 grams, counts = _count_grams(np.concatenate(texts))
-                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
+                langs = pa.repeat(lang, len(grams))
+                yield pa.record_batch({"lang": langs, "gram": grams, "n": counts})
 
     texts = labelled.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     counts = texts.mapInArrow(count_grams, "lang string, gram bigint, n bigint")

@@ -95,7 +95,8 @@ class Projection:
         return sums
 
     def _images(self, passages: Passages) -> np.ndarray:
-        return passages.from_blocks(_row_sums(self.table, self.column_of_term.take(passages.blocks)))
+        columns = self.column_of_term.take(passages.blocks)
+        return passages.from_blocks(_row_sums(self.table, columns))
 
 
 @dataclass(frozen=True)
@@ -146,7 +147,7 @@ def fit_latent_index(
     """Decompose all passages together with ``queries``, each given as its word hashes.
 
     The queries weigh as much as the whole corpus; otherwise the space would describe only frequent
-    words, and lose the rare ones that single a query out. Each of the ``passes`` multiplies a basis,
+    words, not the rare ones that single a query out. Each of the ``passes`` multiplies a basis,
     at first a random one, by the matrix and its transpose. The singular vectors then follow from
     the last product by Nyström's method (Halko, Martinsson and Tropp, 2011).
     """
@@ -167,7 +168,8 @@ def fit_latent_index(
     product = np.random.default_rng(seed).standard_normal((len(vocabulary), rank + OVERSAMPLING))
     for _ in range(passes):
         basis = np.linalg.qr(product)[0]
-        product = _corpus_product(texts, onto(basis)) * idf[vocabulary, None] / max(passage_count, 1)
+        product = _corpus_product(texts, onto(basis)) * idf[vocabulary, None]
+        product /= max(passage_count, 1)
         for columns, weights in vectors:
             product[columns] += np.outer(weights, weights @ basis[columns]) / len(vectors)
 
@@ -196,7 +198,7 @@ def _copy_cosine(terms: np.ndarray, idf: np.ndarray) -> float:
 
 
 def _leading_vectors(basis: np.ndarray, product: np.ndarray, rank: int) -> np.ndarray:
-    """The leading eigenvectors of a Gram matrix, of which only ``product`` with ``basis`` is known."""
+    """The leading eigenvectors of a Gram matrix, given only its ``product`` with ``basis``."""
     values, vectors = np.linalg.eigh((basis.T @ product + product.T @ basis) / 2)
     real = values > 1e-6 * values.max()
     factor = product @ (vectors[:, real] / np.sqrt(values[real]))

@@ -59,7 +59,8 @@ def scan_licenses(
     )
     noticed = attach(docs.drop("n_words", "mentions"), Lookup(by_doc, 32 * F.size("licenses")).rows)
     labels = F.array_union("mentions.label", F.coalesce("licenses", F.array()))
-    return noticed.select("*", F.inline(let(_words(), lambda each: _mentions(each, phrases)))).withColumns(
+    mentions = F.inline(let(_words(), lambda each: _mentions(each, phrases)))
+    return noticed.select("*", mentions).withColumns(
         {"licenses": F.sort_array(labels), "containment": F.coalesce("containment", F.lit(0.0))}
     )
 
@@ -114,8 +115,9 @@ def _mentions(each: Column, phrases: Mapping[str, str]) -> Column:
 
     def places(phrase: list[str], label: str) -> Column:
         def mention(word: Column, at: Column) -> Column:
-            starts_here = (word == phrase[0]) & (F.slice(each, at + 1, len(phrase)) == F.lit(phrase))
-            return F.when(starts_here, F.struct(at.cast("long").alias("word"), F.lit(label).alias("label")))
+            following = F.slice(each, at + 1, len(phrase))
+            place = F.struct(at.cast("long").alias("word"), F.lit(label).alias("label"))
+            return F.when((word == phrase[0]) & (following == F.lit(phrase)), place)
 
         may_occur = F.array_contains(each, phrase[0])
         return F.when(may_occur, F.array_compact(F.transform(each, mention))).otherwise(none)

@@ -34,7 +34,8 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
 
     def spelled(run: Column) -> Column:
         at = run.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", F.slice(words, at + 1, window)).alias("run"), at.alias("at"))
+        text = F.concat_ws(" ", F.slice(words, at + 1, window))
+        return F.struct(text.alias("run"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
         def new_words(at: Column, index: Column) -> Column:

@@ -61,7 +61,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     A leaf's rows, ordered by epoch and draw, are the shortest prefix that reaches its budget, so it
     is exceeded by less than one document. Rows with the same id and text have the same draw, and
-    are taken or left together. A null text or count is 0 tokens; a leaf without tokens gives no rows.
+    are taken or left together. A null text or count is 0 tokens; a leaf without any gives no rows.
     """
     epoch = unused_name(docs, "epoch")
     added = {
@@ -86,7 +86,7 @@ def _chosen(docs: DataFrame, recipe: Recipe, epoch: str) -> DataFrame:
     in_last = _draw(_identity(), stop["whole_epochs"], recipe) <= stop["last_draw"]
     epochs = stop["whole_epochs"] + F.when(in_last, 1).otherwise(0)
     return (
-        docs.join(F.broadcast(stops.select(F.struct("*").alias(name))), _leaf(recipe) == stop["leaf"])
+        docs.join(F.broadcast(stops.select(F.struct("*")).toDF(name)), _leaf(recipe) == stop.leaf)
         .withColumn(epoch, F.explode(F.when(epochs > 0, F.sequence(F.lit(0), epochs - 1))))
         .drop(name)
     )
@@ -106,7 +106,8 @@ def _budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     capacities = {leaf: count * recipe.max_epochs for leaf, count in tokens.items()}
     budgets = divide_budget(wanted, capacities, recipe.weight)
     rows = [(list(leaf), count, budgets[leaf]) for leaf, count in tokens.items()]
-    return inline_table(sized.sparkSession, rows, "leaf array<string>, tokens bigint, budget bigint")
+    columns = "leaf array<string>, tokens bigint, budget bigint"
+    return inline_table(sized.sparkSession, rows, columns)
 
 
 def _stops(sized: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFrame:
@@ -118,7 +119,11 @@ def _stops(sized: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFrame:
     )
     draw = _draw(F.col("identity"), F.col("whole_epochs"), recipe)
     drawn = sized.join(F.broadcast(plans.where(F.col("wanted") > 0)), "leaf").select(
-        "leaf", "wanted", "n_tokens", draw.alias("draw"), F.shiftright(draw, 64 - SLICE_BITS).alias("slice")
+        "leaf",
+        "wanted",
+        "n_tokens",
+        draw.alias("draw"),
+        F.shiftright(draw, 64 - SLICE_BITS).alias("slice"),
     )
     last_slices = F.broadcast(_reaching(drawn, "slice"))
     last_draws = _reaching(drawn.drop("wanted").join(last_slices, ["leaf", "slice"]), "draw")
@@ -127,7 +132,7 @@ def _stops(sized: DataFrame, budgets: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _reaching(rows: DataFrame, step: str) -> DataFrame:
-    """For each leaf, the ``step`` in which its tokens reach ``wanted``, and what is wanted of it."""
+    """For each leaf, the ``step`` in which its tokens reach ``wanted``, and that step's part."""
     steps = rows.groupBy("leaf", "wanted", step).agg(F.sum("n_tokens").alias("n_tokens"))
     before = F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy(step)) - F.col("n_tokens")
     left = steps.withColumn("wanted", F.col("wanted") - before)

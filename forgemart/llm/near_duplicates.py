@@ -32,7 +32,7 @@ MAX_UNSORTED_BLOCKS = 8
 
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """For each row its ``doc_id``, ``class_id`` and ``class_size``, and whether it ``is_duplicate``.
+    """For each row its ``doc_id``, ``class_id`` and ``class_size``, and if it ``is_duplicate``.
 
     A class is what chains of similar texts connect; its id is its smallest ``doc_id``, and all but
     that document are duplicates. Case and punctuation are ignored. Texts without words only match
@@ -48,7 +48,7 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Exactly one row of each class, unchanged: that with the smallest id, or one of its repeats."""
+    """Exactly one row of each class, unchanged: that with the smallest id, once."""
     members = materialize(_classes(docs, method).where(F.col("class_size") > 1))
     documents = members.groupBy("doc", "first").count()
     is_first, is_repeated = F.col("doc") == F.col("first"), F.col("count") > 1
@@ -102,7 +102,8 @@ def _grouped(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     group, so that most texts travel to a single tile.
     """
     entries = nodes.select("node", "weight", F.explode("sketch").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("nodes"), F.sum("weight").alias("load"))
+    size = F.count("*").alias("nodes"), F.sum("weight").alias("load")
+    sizes = entries.groupBy("bucket").agg(*size)
     shared = Lookup(sizes.where(F.col("nodes") > 1).select("bucket", "load"))
     near = materialize(
         shared.join_to(entries, ["bucket"], spread="node")
@@ -157,8 +158,8 @@ def _settle(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _tiles(placed: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Each node's ``tiles``: its block with every block of a group that it may have a partner in."""
-    entries = placed.select("node", "group", "blocks", "settled", F.explode("buckets").alias("bucket"))
+    """Each node's ``tiles``: its block with every block of a group where it may have a partner."""
+    entries = placed.withColumn("bucket", F.explode("buckets"))
     present = entries.select(
         "bucket", F.col("group").alias("other"), F.col("blocks").alias("other_blocks")
     )

@@ -86,7 +86,8 @@ class OrderMinHash:
             hits = is_own[codes[ranges(bounds[others], sizes[others])]]
             shared = np.add.reduceat(hits, offsets(sizes[others])[:-1], dtype=np.int64)
             for other in others[shared >= self._matches_needed(sizes[one] + sizes[others])]:
-                if component[other] != component[one] and self.align(shingles[one], shingles[other]):
+                is_apart = component[other] != component[one]
+                if is_apart and self.align(shingles[one], shingles[other]):
                     component[component == component[other]] = component[one]
                     yield one, int(other)
 

@@ -54,7 +54,8 @@ def share_above(name: str, part: str, percent: int, whole: str = "n_words") -> R
 
 
 def _odd_word_length(doc: Measured) -> Column:
-    return let(doc["word_chars"], lambda chars: ~chars.between(2 * doc["n_words"], 20 * doc["n_words"]))
+    count = doc["n_words"]
+    return let(doc["word_chars"], lambda chars: ~chars.between(2 * count, 20 * count))
 
 
 TOO_FEW_WORDS = Rule("too_few_words", lambda doc: doc["n_words"] < 10)
@@ -105,7 +106,9 @@ def estimate_rules(
     return sorted(estimates, key=lambda estimate: -estimate.selectivity / estimate.cost)
 
 
-def apply_cascade(docs: DataFrame, cascade: Sequence[Rule], report: Sequence[str] = ()) -> DataFrame:
+def apply_cascade(
+    docs: DataFrame, cascade: Sequence[Rule], report: Sequence[str] = ()
+) -> DataFrame:
     """Add the measures in ``report``, ``rejected_by`` and ``kept``, with rules in the given order.
 
     ``rejected_by`` names the first rule that rejects; later ones aren't evaluated. A null text
@@ -152,5 +155,5 @@ def _on_measured(report: Sequence[str], body: Callable[[Measured], Column]) -> C
         return let(F.array(*(doc[name] for name in report)), with_known)
 
     return let(
-        whole_text(), lambda text: let(words(text), lambda split: measure(Measured(text, split, {})))
+        whole_text(), lambda text: let(words(text), lambda each: measure(Measured(text, each, {})))
     )

@@ -64,10 +64,12 @@ def mixture_recipe() -> Recipe:
     return Recipe(levels, MIXTURE_WEIGHTS, max_epochs=MAX_EPOCHS)
 
 
-def through_token_files(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files that last as long as the application, and list what they hold."""
+def through_token_files(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token files and list what they hold. Without a ``folder``, they are only scratch."""
     spark = docs.sparkSession
-    folder = str(SharedPath(spark, scratch_root(spark)).session_child())
+    folder = folder or str(SharedPath(spark, scratch_root(spark)).session_child())
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_token_files(docs, folder, tokenizer, END_ID)
     return read_token_files(spark, folder, with_ids=False)

@@ -148,12 +148,12 @@ def _compress(tokens: DataFrame, id_type: np.dtype, rank_of_id: np.ndarray) -> D
             keys = {name: chunk[name] for name in ("id", "text_hash", "row")}
             yield pa.record_batch({**keys, "n_tokens": counts, "control": control, "data": data})
 
-    columns = "id bigint, text_hash bigint, row bigint, n_tokens bigint, control binary, data binary"
+    columns = f"{tokens.drop('ids').schema.toDDL()}, n_tokens bigint, control binary, data binary"
     return tokens.mapInArrow(compress, columns)
 
 
 def _write_shards(ordered: DataFrame, location: str, shard_bytes: int) -> DataFrame:
-    """Write the files; return their names and sizes, with a ``position`` that rises with the ids."""
+    """Write the files; return their names and sizes, and a ``position`` that rises with the ids."""
 
     def write_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = FileSystem.from_uri(location)
@@ -163,7 +163,8 @@ def _write_shards(ordered: DataFrame, location: str, shard_bytes: int) -> DataFr
             with files.open_output_stream(f"{path}/{name}") as target:
                 target.write(pack_shard(documents))
             n_tokens = pc.sum(documents["n_tokens"]).as_py()
-            yield pa.record_batch({"file": [name], "n_docs": [len(documents)], "n_tokens": [n_tokens]})
+            entry = {"file": name, "n_docs": len(documents), "n_tokens": n_tokens}
+            yield pa.RecordBatch.from_pylist([entry])
 
     shards = ordered.mapInArrow(write_shards, "file string, n_docs bigint, n_tokens bigint")
     return shards.withColumn("position", F.monotonically_increasing_id())

@@ -10,7 +10,7 @@ DISCUSSION = [
     (0, "user", "How do I read a file? It is rather large.\nAnd how do I sort it?"),
     (1, "assistant", "Kim wrote:\n\n> how do I  read\n> a FILE?\n\nOpen it and go line by line."),
     (2, "assistant", "> And how do I sort it?\nCall the sort function:\n```\n>>> rows.sort()\n```"),
-    (3, "user", "> Lee said:\r\n> > It is rather large.\r\n> Open it and go line by line.\r\nThanks!"),
+    (3, "user", "> Li said:\r\n> > It is rather large.\n> Open it and go line by line.\r\nThanks!"),
     (4, "assistant", "You are welcome."),
     (5, "user", ">> Call the sort function:\n> A message that is lost.\nThat worked."),
 ]
@@ -39,9 +39,10 @@ def test_replies_are_linked_through_their_quotes(spark):
 
 def test_a_huge_conversation_gives_the_threads_of_its_reply_tree(spark, monkeypatch, at_scale):
     monkeypatch.setattr(chat, "BAND_BITS", 3)
-    rng, rows, threads, thread_of = random.Random(1), [(7, 0, "user", prose(0, 9))], {0: [0]}, {0: 0}
+    rng, rows = random.Random(1), [(7, 0, "user", prose(0, 9))]
+    threads, thread_of = {0: [0]}, {0: 0}
     for turn in range(1, 400):
-        parent = rng.choices([turn - 1, max(0, turn - 2), 0], [30, 5, 1])[0] if turn > 150 else turn - 1
+        (parent,) = rng.choices([turn - 1, turn - 2, 0], [30, 5, 1]) if turn > 150 else [turn - 1]
         quote = f"> {prose(parent, 9)}\n" if parent != turn - 1 or turn % 2 else ""
         rows.append((7, turn, "user", quote + prose(turn, 9)))
         thread_of[turn] = thread_of[parent] if threads[thread_of[parent]][-1] == parent else turn
@@ -53,7 +54,8 @@ def test_a_huge_conversation_gives_the_threads_of_its_reply_tree(spark, monkeypa
         for at in range(0, len(turns), 50)
     )
     for row in found:
-        assert row.text == "\n".join(f"<|im_start|>user\n{prose(n, 9)}<|im_end|>" for n in row.turns)
+        rendered = (f"<|im_start|>user\n{prose(turn, 9)}<|im_end|>" for turn in row.turns)
+        assert row.text == "\n".join(rendered)
 
 
 def test_odd_messages(spark):

@@ -20,7 +20,8 @@ def folded(text):
 
 
 def test_recall_and_precision_on_the_sample_corpus(spark, data_dir, corpus):
-    items = [folded(text) for text in pq.read_table(f"{data_dir}/benchmark.parquet")["text"].to_pylist()]
+    benchmark = pq.read_table(f"{data_dir}/benchmark.parquet")
+    items = [folded(text) for text in benchmark["text"].to_pylist()]
     pieces = {piece for item in items for piece in brute_force.windows(item, 6)}
     texts = {doc["doc_id"]: folded(doc["text"]) for doc in corpus}
     joined = {doc_id: " ".join(words) for doc_id, words in texts.items()}
@@ -34,8 +35,11 @@ def test_recall_and_precision_on_the_sample_corpus(spark, data_dir, corpus):
 
 def test_items_are_found_at_every_offset_with_far_fewer_dimensions_than_items(spark):
     items = [(n, prose(f"item{n}", 10 + n % 90), None) for n in range(600)]
-    rows = [(n, f"{prose(n + 0.5, n % 40)} {text.upper()}, {prose(n, n % 70)}") for n, text, _ in items]
-    leaks = decontamination.find_leaks(documents(spark, rows), inline_table(spark, items, ITEM_COLUMNS))
+    rows = [
+        (n, f"{prose(n + 0.5, n % 40)} {text.upper()}, {prose(n, n % 70)}") for n, text, _ in items
+    ]
+    benchmark = inline_table(spark, items, ITEM_COLUMNS)
+    leaks = decontamination.find_leaks(documents(spark, rows), benchmark)
     found = leaks.collect()
     assert all(row.doc_id == row.item_id and row.overlap == 1 for row in found)
     assert len(found) >= 0.99 * len(items)
@@ -56,7 +60,8 @@ def test_a_paraphrase_counts_only_with_its_answer(spark, monkeypatch, at_scale):
         *ODD_ROWS,
     ]
     docs = with_clashing_columns(documents(spark, rows), "doc", "item_id", "overlap")
-    found = decontamination.flag_contaminated(docs, inline_table(spark, items, ITEM_COLUMNS)).collect()
+    benchmark = inline_table(spark, items, ITEM_COLUMNS)
+    found = decontamination.flag_contaminated(docs, benchmark).collect()
     assert len(found) == len(rows)
     assert {row.doc_id: (row.item_ids, row.overlap) for row in found if row.contaminated} == {
         1: ([1], 0.6),
@@ -67,7 +72,9 @@ def test_a_paraphrase_counts_only_with_its_answer(spark, monkeypatch, at_scale):
 
 def test_an_item_in_a_third_of_the_rows_is_found_in_all_of_them(spark):
     item = prose("hot", 14)
-    rows = [(n, f"{prose(n, n % 50)} {item * (n % 3 == 0)} {prose(n + 0.5, 30)}") for n in range(1, 600)]
+    rows = [
+        (n, f"{prose(n, n % 50)} {item * (n % 3 == 0)} {prose(n + 0.5, 30)}") for n in range(1, 600)
+    ]
     benchmark = inline_table(spark, [(1, item)], "item_id bigint, text string")
     kept = decontamination.drop_contaminated(documents(spark, rows), benchmark).collect()
     assert sorted(kept) == [row for row in rows if row[0] % 3]
@@ -82,7 +89,8 @@ def test_the_randomised_svd_spans_the_leading_directions_of_the_exact_one(spark)
     idf, column_of, table = vars(fitted.projection).values()
 
     def unit(hashes):
-        terms = np.concatenate([np.unique(block) for block in np.split(latent.terms_of(hashes), [16])])
+        blocks = np.split(latent.terms_of(hashes), [latent.BLOCK_WORDS])
+        terms = np.concatenate([np.unique(block) for block in blocks])
         vector = np.bincount(column_of[terms], idf[terms], len(table))
         return vector / np.linalg.norm(vector)
 

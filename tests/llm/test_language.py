@@ -8,6 +8,7 @@ import pytest
 
 from forgemart.llm import language, queries
 from forgemart.sources.tables import inline_table
+from tests.llm.brute_force import windows
 from tests.llm.texts import ODD_ROWS, documents, prose, with_clashing_columns
 
 LABELLED = [
@@ -23,7 +24,7 @@ LABELLED = [
 
 def profile(texts, size):
     words = [f" {word} " for text in texts for word in re.findall(r"[^\W\d_]+", text.lower())]
-    grams = Counter(w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    grams = Counter("".join(gram) for word in words for n in (1, 2, 3) for gram in windows(word, n))
     del grams[" "]
     return sorted(grams, key=lambda gram: (-grams[gram], len(gram), gram))[:size]
 
@@ -44,7 +45,8 @@ def closest(text, size):
 def test_predictions_match_the_plain_version(spark):
     texts = ["DIE KINDER", "дети", "they think", "42 😀 ́", "語", prose(1, 40_000)]
     rows = [*ODD_ROWS, *enumerate(texts)]
-    profiles = language.learn_profiles(inline_table(spark, LABELLED, "lang string, text string"), 60)
+    labelled = inline_table(spark, LABELLED, "lang string, text string")
+    profiles = language.learn_profiles(labelled, 60)
     docs = with_clashing_columns(documents(spark, rows), "score", "verdict", "lang")
     found = language.identify_languages(docs, profiles, 60).collect()
     assert len(found) == len(rows)
@@ -54,7 +56,8 @@ def test_predictions_match_the_plain_version(spark):
 
 
 def test_without_labels_nothing_is_determined(spark):
-    profiles = language.learn_profiles(inline_table(spark, LABELLED[-3:], "lang string, text string"))
+    labelled = inline_table(spark, LABELLED[-3:], "lang string, text string")
+    profiles = language.learn_profiles(labelled)
     found = language.identify_languages(documents(spark, [(1, "some text")]), profiles)
     assert found.collect() == [(1, "some text", "und", 0)]
 

@@ -58,7 +58,7 @@ def test_the_query_matches_plain_python(spark, data_dir, corpus):
 def test_every_notice_is_found_at_any_offset_and_not_taken_for_a_related_one(spark):
     cases = [(template, offset) for template in TEMPLATES for offset in range(0, 70, 9)]
     rows = [
-        (n, prose(n, offset) + " " + template.text.upper().replace(" ", "\n * ") + " " + prose(n, 50))
+        (n, "\n * ".join([prose(n, offset), *template.text.upper().split(), prose(n, 50)]))
         for n, (template, offset) in enumerate(cases)
     ]
     found = licenses.find_notices(documents(spark, rows)).where("has_name").collect()
@@ -74,7 +74,8 @@ def test_odd_rows_and_a_reworded_notice(spark):
         (1, f"{prose(1, 40_000)} {reworded}"),
         (2, "CC-BY cc_by cc by MIT License; mit\xa0license, MİT license"),
     ]
-    docs = with_clashing_columns(documents(spark, rows), "doc", "mentions", "licenses", "at", "pair")
+    clashing = "doc", "mentions", "licenses", "at", "pair"
+    docs = with_clashing_columns(documents(spark, rows), *clashing)
     found = licenses.scan_licenses(docs).collect()
     assert in_order((r.doc_id, r.n_words, list(map(tuple, r.mentions))) for r in found) == in_order(
         (doc_id, *mentions(text)) for doc_id, text in rows

@@ -22,7 +22,8 @@ def with_typos(rng, text, count):
 
 def expected_rows(rows, max_edits=2, min_chars=30):
     def is_near(line, other):
-        comparable = min(len(line), len(other)) >= min_chars and abs(len(line) - len(other)) <= max_edits
+        shorter, longer = sorted([len(line), len(other)])
+        comparable = shorter >= min_chars and longer - shorter <= max_edits
         return comparable and brute_force.edit_distance(line, other) <= max_edits
 
     seen = set()
@@ -66,7 +67,8 @@ def corpus_with_typos():
 
     def line():
         text = rng.choice(stock)
-        return rng.choice(["", " ", "\t"]) + with_typos(rng, text, rng.randint(0, 3) * (len(text) > 9))
+        indent = rng.choice(["", " ", "\t"])
+        return indent + with_typos(rng, text, rng.randint(0, 3) * (len(text) > 9))
 
     return [(n, "\n".join(line() for _ in range(rng.randint(1, 9)))) for n in range(50)]
 

@@ -29,7 +29,9 @@ def test_a_shortage_goes_to_siblings_before_it_goes_to_ancestors():
 
 @given(
     st.integers(0, 3_000),
-    st.dictionaries(st.tuples(*[st.sampled_from(["a", "b", "zero", None])] * 3), st.integers(0, 500)),
+    st.dictionaries(
+        st.tuples(*[st.sampled_from(["a", "b", "zero", None])] * 3), st.integers(0, 500)
+    ),
 )
 @settings(deadline=None)
 def test_budgets_add_up_and_stay_within_capacity(total, capacities):
@@ -42,7 +44,8 @@ def test_budgets_add_up_and_stay_within_capacity(total, capacities):
 
 def test_each_leaf_gives_the_shortest_prefix_that_reaches_its_budget(spark, monkeypatch):
     monkeypatch.setattr(mixing, "SLICE_BITS", 3)
-    leaves = [("web", "en", "hot")] * 5 + [("web", "en", "b"), ("web", None, "b"), ("books", "de", None)]
+    leaves = [("web", "en", "hot")] * 5
+    leaves += [("web", "en", "b"), ("web", None, "b"), ("books", "de", None)]
     docs = inline_table(spark, [(n, prose(n, n % 23), *leaves[n % 8]) for n in range(600)], COLUMNS)
     recipe = mixing.Recipe(
         LEVELS, {"domain": {"web": 3}}, {("web", "en"): 4}, total_tokens=6_000, max_epochs=2
@@ -64,7 +67,7 @@ def test_each_leaf_gives_the_shortest_prefix_that_reaches_its_budget(spark, monk
 
 
 def test_odd_rows_and_given_token_counts(spark):
-    rows = [(None, None, None, None, None)] * 2 + [(1, "", "web", "en", "a"), (1, "x", "web", "en", "a")]
+    rows = [(None,) * 5] * 2 + [(1, "", "web", "en", "a"), (1, "x", "web", "en", "a")]
     docs = inline_table(spark, rows, COLUMNS).selectExpr("*", "IF(text = '', NULL, 50) AS counted")
     docs = with_clashing_columns(docs, "epoch", "stop", "leaf", "n_tokens")
     recipe = mixing.Recipe(LEVELS, total_tokens=300, token_column="counted")

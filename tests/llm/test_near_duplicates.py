@@ -51,11 +51,14 @@ def test_a_crowded_family_is_split_without_losing_links(spark, monkeypatch, at_s
 
 def test_one_row_of_each_class_stays(spark):
     long = made_up_words(5, 40_000)
-    rows = [*ODD_ROWS, (2, " ".join(long)), (3, " ".join(edited(long, 1, 300))), (None, " ".join(long))]
+    original, near_copy = " ".join(long), " ".join(edited(long, 1, 300))
+    rows = [*ODD_ROWS, (2, original), (3, near_copy), (None, original)]
     clashing = ("doc", "first", "count", "digest")
-    kept = near_duplicates.drop_near_duplicates(with_clashing_columns(documents(spark, rows), *clashing))
+    docs = with_clashing_columns(documents(spark, rows), *clashing)
+    kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == ["doc_id", "text", *clashing]
-    assert in_order(kept.select("doc_id", "text").collect()) == in_order(set(rows[:-2]) - {(9002, "")})
+    expected = set(rows[:-2]) - {(9002, "")}
+    assert in_order(kept.select("doc_id", "text").collect()) == in_order(expected)
 
 
 def test_sketches_tell_order_and_multiplicity():

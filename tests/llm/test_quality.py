@@ -18,7 +18,8 @@ def measures(text):
     lines = [line for line in (text or "").split("\n") if brute_force.words(line)]
     symbols = re.findall(r"[#*$%&|<>]", text or "")
     (repeated,) = brute_force.covered_by_repeats([text], 5)
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), len(symbols), dup_lines, len(repeated)
 
 
 def test_measures_of_odd_texts(spark):

@@ -52,7 +52,8 @@ def test_odd_rows_hot_passages_and_exact_window_lengths(spark, at_scale):
     passage, long = made_up_words("hot", 90), made_up_words("long", 30_000)
     texts = [f"{prose(n, n)} {' '.join(edited(passage, n, n % 3))} end{n}" for n in range(40)]
     texts += [f"a{n} {prose(size, size)} b{n}" for size in (134, 34, 35, 36) for n in range(2)]
-    texts += [prose("whole", 35)] * 2 + [prose("short", 34)] * 2 + ["p " * 35, "q " * 36, "r s " * 90]
+    texts += [prose("whole", 35)] * 2 + [prose("short", 34)] * 2
+    texts += ["p " * 35, "q " * 36, "r s " * 90]
     texts += [" ".join(long), "\n\t".join(edited(long, 1, 20))]
     rows = [*ODD_ROWS, *enumerate(texts), *[(None, prose("twice", 40))] * 2]
     docs = with_clashing_columns(documents(spark, rows), "doc", "removed", "start", "marks")

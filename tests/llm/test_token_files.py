@@ -37,7 +37,8 @@ def test_the_query_matches_the_tokenizer(spark, data_dir, corpus, tokenizer_dir)
 def test_round_trip_of_odd_rows_over_many_shards(spark, tmp_path, tokenizer_dir, name):
     rows = [(n - 20, prose(n, n)) for n in range(60)] + [(50, prose(0, 50_000))] + ODD_ROWS
     rows += [(70, "one row in many copies <|endoftext|>")] * 30
-    docs, folder = with_clashing_columns(documents(spark, rows), "ids", "doc"), tmp_path / "a folder"
+    docs = with_clashing_columns(documents(spark, rows), "ids", "doc")
+    folder = tmp_path / "a folder"
     write_token_files(docs, str(folder), str(tokenizer_dir / name), end_id=1, shard_bytes=1_000)
     (folder / "shards" / "left-by-a-lost-task.svb").write_bytes(b"SVB1")
 
@@ -48,7 +49,8 @@ def test_round_trip_of_odd_rows_over_many_shards(spark, tmp_path, tokenizer_dir,
     assert [r.start for r in found] == [0, *accumulate(r.n_tokens for r in found[:-1])]
     assert len(list((folder / "shards").iterdir())) > 5
     occurrences = pq.read_table(folder / "ranks").sort_by("rank")["occurrences"].to_pylist()
-    assert occurrences == sorted(occurrences, reverse=True) and sum(occurrences) == sum(map(len, ids))
+    assert occurrences == sorted(occurrences, reverse=True)
+    assert sum(occurrences) == sum(map(len, ids))
 
 
 def test_damage_is_noticed_and_nothing_is_overwritten(spark, tmp_path, tokenizer_dir):
@@ -74,7 +76,8 @@ def test_encoding_word_by_word_changes_no_id(tokenizer_dir):
     @given(st.lists(pieces.map("".join), min_size=1, max_size=4))
     @settings(deadline=None, max_examples=300)
     def check(texts):
-        found = [np.frombuffer(ids, encoder.id_type) for ids in encoder.encode(pa.array(texts)).to_pylist()]
+        packed = encoder.encode(pa.array(texts)).to_pylist()
+        found = [np.frombuffer(ids, encoder.id_type) for ids in packed]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [ids.tolist() for ids in found] == expected
 
