@@ -3,10 +3,15 @@
 Each stage takes the session, what the stage before it kept, and the folder of the input tables.
 All but the last return rows of ``documents``, unchanged and with all their columns. An empty table
 passes through every stage as an empty table.
+
+To keep the token files: ``spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgemart.llm.decontamination import drop_contaminated
@@ -14,7 +19,8 @@ from forgemart.llm.mixing import resample
 from forgemart.llm.near_duplicates import drop_near_duplicates
 from forgemart.llm.quality import drop_low_quality
 from forgemart.llm.queries import mixture_recipe, read, read_benchmark, through_token_files
-from forgemart.sources.scratch import materialize
+from forgemart.session import build_session
+from forgemart.sources.scratch import materialize_step
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +43,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return resample(docs, mixture_recipe())
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every row, repeats included, to token files; return its place, length and checksum."""
-    return through_token_files(docs)
+    return through_token_files(docs, output_dir)
 
 
 STAGES = [
@@ -51,9 +59,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is stored as Parquet and read again.
+
+    The token files go to ``output_dir``, or else last only as long as the application.
+    """
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        options = {"output_dir": output_dir} if stage is encode else {}
+        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir, **options))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files")
+    arguments = parser.parse_args()
+    written = run(build_session(), arguments.tables, arguments.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
