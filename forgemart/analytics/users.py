@@ -34,7 +34,7 @@ def sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataF
         "repo_name",
         "event_type",
     )
-    busiest = hot_keys(visits, ["login"])
+    busiest = F.broadcast(materialize(hot_keys(visits, ["login"])))
     ordinary = (
         _with_session_start(visits.join(busiest, "login", "left_anti"), gap_minutes)
         .groupBy("login", "started_at")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgemart.operators.events import complete_events
-from forgemart.sources.scratch import materialize
+from forgemart.operators.joins import Lookup
+from forgemart.operators.relational import with_running_sum
+from forgemart.sources.scratch import materialize, materialize_and_measure
 
 SEGMENTS = 5
 SEED = 7
@@ -17,49 +20,83 @@ SEED = 7
 def user_segments(events: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each user's k-means ``segment`` and the ``distance`` of their profile from its mean.
 
-    A profile is the share of each event type in a user's events. All segments are used as long as
-    there are that many different profiles.
+    A profile is the share of each event type in a user's events. It lists only the types that the
+    user has, so a feed with thousands of stray types makes neither rows nor plans larger. All
+    segments are used as long as there are that many different profiles.
     """
-    facts = complete_events(events)
-    event_types = sorted(row.event_type for row in facts.select("event_type").distinct().collect())
-    shares = (F.count_if(F.col("event_type") == name) / F.count("*") for name in event_types)
-    users = materialize(
-        facts.groupBy(F.col("actor_login").alias("login")).agg(
-            F.count("*").alias("event_count"),
-            F.array(*shares).cast("array<double>").alias("profile"),
-        )
-    )
-    if len(event_types) > 1:
-        vectors = users.withColumn("features", array_to_vector("profile"))
+    last_slot = F.max(F.array_max("profile.slot"))
+    users, measured = materialize_and_measure(_profiles(events), last_slot=last_slot)
+    if measured["last_slot"]:
+        vectors = users.withColumn("features", _sparse_vector(measured["last_slot"] + 1))
         model = KMeans(k=segments, seed=SEED, predictionCol="segment").fit(vectors)
-        users = model.transform(vectors)
+        users = _fill_segments(materialize(model.transform(vectors).drop("features")), segments)
     else:
         users = users.withColumn("segment", F.lit(0))
-    measured = _with_distances(users, len(event_types), segments)
-    return measured.select("login", "event_count", "segment", "distance")
+    return _with_distances(users)
+
+
+def _profiles(events: DataFrame) -> DataFrame:
+    """Each login's ``event_count`` and ``profile``: a ``slot`` and a ``share`` for each type."""
+    counts = materialize(complete_events(events).groupBy("actor_login", "event_type").count())
+    types, band = counts.select("event_type").distinct(), F.substring("event_type", 1, 2)
+    numbered = with_running_sum(types, [], band, ["event_type"], F.lit(1))
+    slots = numbered.select("event_type", (F.col("running_sum") - 1).cast("int").alias("slot"))
 
+    def as_share(own: Column) -> Column:
+        share = own["count"] / F.col("event_count")
+        return F.struct(own["slot"].alias("slot"), share.alias("share"))
 
-def _with_distances(users: DataFrame, dimensions: int, segments: int) -> DataFrame:
-    """Add the distances. A segment that k-means left empty gets the profile that fits worst."""
-    profile = F.col("profile")
-    used = (
-        users.groupBy("segment")
+    return (
+        Lookup(slots, F.octet_length("event_type"))
+        .join_to(counts, ["event_type"], spread="actor_login")
+        .groupBy(F.col("actor_login").alias("login"))
         .agg(
-            F.array(*(F.avg(profile[index]) for index in range(dimensions))).alias("mean"),
-            (F.min(F.xxhash64(profile)) < F.max(F.xxhash64(profile))).alias("is_mixed"),
+            F.sum("count").alias("event_count"),
+            F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("profile"),
         )
-        .collect()
+        .withColumn("profile", F.transform("profile", as_share))
+    )
+
+
+def _sparse_vector(size: int) -> Column:
+    """The profile as a vector. Spark has no function for that, but reads one from JSON."""
+    stored = F.named_struct(
+        *(F.lit("type"), F.lit(0), F.lit("size"), F.lit(size)),
+        *(F.lit("indices"), F.col("profile.slot"), F.lit("values"), F.col("profile.share")),
     )
-    mean = F.lit(None).cast("array<double>")
-    for row in used:
-        mean = F.when(F.col("segment") == row.segment, F.lit(row.mean)).otherwise(mean)
-    squares = F.zip_with(profile, mean, lambda own, usual: (own - usual) ** 2)
-    users = users.withColumn("distance", F.sqrt(F.reduce(squares, F.lit(0.0), lambda a, b: a + b)))
-
-    unused = sorted(set(range(segments)) - {row.segment for row in used})
-    mixed = [row.segment for row in used if row.is_mixed]
+    holder = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), holder)["vector"]
+
+
+def _fill_segments(users: DataFrame, segments: int) -> DataFrame:
+    """A segment that k-means left empty gets the profile that fits worst."""
+    kind = F.xxhash64("profile")
+    is_mixed = dict(users.groupBy("segment").agg(F.min(kind) < F.max(kind)).collect())
+    unused = sorted(set(range(segments)) - is_mixed.keys())
+    mixed = [segment for segment in is_mixed if is_mixed[segment]]
     if not unused or not mixed:
         return users
-    outlier = users.where(F.col("segment").isin(mixed)).orderBy(F.desc("distance"), profile).first()
-    moved = F.when(profile == F.lit(outlier.profile), unused[0]).otherwise(F.col("segment"))
-    return _with_distances(users.withColumn("segment", moved), dimensions, segments)
+    measured = _with_distances(users.where(F.col("segment").isin(mixed)))
+    outlier = measured.orderBy(F.desc("distance"), "login").first().login
+    (worst,) = users.where(F.col("login") == outlier).select(kind).first()
+    moved = F.when(kind == worst, unused[0]).otherwise(F.col("segment"))
+    return _fill_segments(users.withColumn("segment", moved), segments)
+
+
+def _with_distances(users: DataFrame) -> DataFrame:
+    """The types that a user lacks add the squares of their means: all of these, less the user's."""
+    shares = users.select("login", "event_count", "segment", F.inline("profile"))
+    segment, mean = Window.partitionBy("segment"), F.col("mean")
+    means = (
+        shares.groupBy("segment", "slot")
+        .agg((F.sum("share") / F.round(F.sum(F.sum("share")).over(segment))).alias("mean"))
+        .withColumns({"squares": F.sum(mean**2).over(segment), "slots": F.count("*").over(segment)})
+    )
+    lacking = F.when(F.count("*") < F.max("slots"), F.max("squares") - F.sum(mean**2))
+    squares = F.sum((F.col("share") - mean) ** 2) + F.greatest(lacking, F.lit(0.0))
+    return (
+        Lookup(means)
+        .join_to(shares, ["segment", "slot"], spread="login")
+        .groupBy("login", "event_count", "segment")
+        .agg(F.sqrt(squares).alias("distance"))
+    )

@@ -165,3 +165,11 @@ def test_the_forecast_week_does_not_bear_on_its_forecast(events):
     columns = ("event_type", "hour_bucket", "forecast")
     blind = forecast.forecast_week(events.where(BEFORE_NEW_YEAR), NEW_YEAR)
     assert rows_of(blind, *columns) == rows_of(forecast.forecast_week(events, NEW_YEAR), *columns)
+
+
+def test_thousands_of_stray_event_types_do_not_widen_the_profiles(spark):
+    rows = [event(login=f"u{n}", type=f"Stray{n}") for n in range(3_000)]
+    found = segments.user_segments(raw_events(spark, rows)).collect()
+    sizes = Counter(row.segment for row in found)
+    assert len(sizes) == 5
+    assert all(row.distance**2 == pytest.approx(1 - 1 / sizes[row.segment]) for row in found)
