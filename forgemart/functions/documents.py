@@ -113,7 +113,7 @@ def parse_fields(
     """As ``parse_documents``, for ``fields`` of a known shape, given in DDL form.
 
     Gives a struct that is null unless the text is exactly one object and fits that shape. This is
-    several times faster than a VARIANT and has no limits but that on keys (see ``with_short_keys``).
+    several times faster than a VARIANT, and limits only keys (see ``with_short_keys``).
     But a ``string`` field takes any value as its JSON text, and an absent field is null.
     """
     schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, damage string"

@@ -28,7 +28,7 @@ def store_level(moves: DataFrame) -> Lookup:
 
 
 def relabel(rows: DataFrame, moves: Lookup, *columns: str) -> DataFrame:
-    """Replace each node in ``columns`` by its target; one without a move stays. Pass stored rows."""
+    """Replace each node in ``columns`` by its target, if it has a move. Pass stored rows."""
     moved = rows
     for column in columns:
         nodes = rows.select(F.col(column).alias("mover"))

@@ -165,7 +165,7 @@ def tables_named(statement: str, tables: Iterable[Table]) -> list[Table]:
 
 
 def _first_rows(result: DataFrame) -> DataFrame:
-    """Compute ``MAX_ROWS`` rows at most. They stay in the JVM, which keeps their order and types."""
+    """Compute ``MAX_ROWS`` rows at most. They stay in the JVM, with their order and types."""
     spark, capped = result.sparkSession, result.limit(MAX_ROWS)._jdf
     rows = spark._jsparkSession.createDataFrame(capped.collectAsList(), capped.schema())
     return DataFrame(rows, spark)

@@ -46,7 +46,7 @@ def replay_repairs(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
 
 def rejection_report(snapshot: Snapshot, deliveries: DataFrame) -> DataFrame:
-    """Each rejection with its ``delivery_count``, its ``outcome`` and the stored event of its id."""
+    """Each rejection with its ``delivery_count``, its ``outcome`` and its id's stored event."""
     key, events = _line_key(deliveries), snapshot.read(RAW_EVENTS)
     counts = deliveries.groupBy(key).agg(F.count_distinct("delivery_id").alias("delivery_count"))
     closed = snapshot.read(CLOSED_REJECTIONS)
@@ -66,7 +66,8 @@ def rejection_report(snapshot: Snapshot, deliveries: DataFrame) -> DataFrame:
 def _repairs(rejections: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each line's deliveries shrink to one before any join, however often it was sent."""
     key, wanted = _line_key(deliveries), materialize(rejections.select(*_REJECTION))
-    relevant = KeySet(wanted.select(key)).narrow(deliveries.select("delivery_id", *key, "line_text"))
+    delivered = deliveries.select("delivery_id", *key, "line_text")
+    relevant = KeySet(wanted.select(key)).narrow(delivered)
     sound = parsing.classify_lines(relevant).where(parsing.is_accepted()).drop("line_text")
     return first_per_group(sound, key, ["delivery_id"]).join(wanted, key)
 

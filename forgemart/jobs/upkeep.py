@@ -35,7 +35,7 @@ class _Merge:
 
 
 class Compaction:
-    """Merged copies of a table's small files. They are written on creation, and seen on ``publish``.
+    """Merged copies of a table's small files, written on creation and seen on ``publish``.
 
     A file is small if it has half of ``target_bytes`` or less. Rows are sorted by the table's first
     column, so that a lookup of ids can skip most of the merged files. Rows that an incremental
@@ -118,7 +118,7 @@ def unused_files(warehouse: Warehouse, retention: timedelta = RETENTION) -> list
 
 
 def storage_report(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
-    """Per ``table_name``, the ``row_count`` that readers see and the ``stored_rows`` in its files."""
+    """Per ``table_name``, the ``row_count`` that readers see and the ``stored_rows`` on disk."""
     snapshot = warehouse.snapshot()
     visible, stored = {}, {}
     for table in tables:

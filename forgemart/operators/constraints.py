@@ -129,7 +129,7 @@ def _domain(rule: Rule) -> int:
 
 
 def _column_values(table: Table, rows: DataFrame) -> DataFrame:
-    """A row for each value under a rule. Keys stay numbers, which are cheaper to count than text."""
+    """A row for each value under a rule. Keys stay numbers, which are cheaper to count."""
     types, values = dict(rows.dtypes), []
     for rule in (rule for rule in RULES if rule.table == table):
         is_number = types[rule.column] == "bigint"

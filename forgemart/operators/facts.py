@@ -146,7 +146,7 @@ class StarFacts(Facts):
         return self.fact.drop(FACT_EVENTS.partition_by)
 
     def of_type(self, event_type: str) -> Facts:
-        """Only a constant reaches the Parquet scan, so a key that isn't known is looked up first."""
+        """Only a constant reaches the Parquet scan, so an unknown key is looked up first."""
         keys = [F.xxhash64(F.lit(event_type))]
         if not self.types_are_hashed:
             member = self.dimensions[EVENT_TYPES.table].where(F.col(EVENT_TYPES.name) == event_type)

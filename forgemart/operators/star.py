@@ -181,7 +181,7 @@ def derive_star(events: DataFrame, joined: Collection[Table] = ()) -> dict[Table
         return materialize(members) if table in joined else members
 
     tables = dict(zip(DIMENSION_TABLES, concurrently(events.sparkSession, build, DIMENSION_TABLES)))
-    facts = fact_rows(events, {dimension: tables[dimension.table] for dimension in NAMED_DIMENSIONS})
+    facts = fact_rows(events, {named: tables[named.table] for named in NAMED_DIMENSIONS})
     return tables | {FACT_EVENTS: facts.drop("bad_merged")}
 
 

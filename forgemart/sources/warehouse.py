@@ -136,7 +136,7 @@ class Change(Snapshot):
         return self.attach(table, written)
 
     def reorganise(self, table: Table, old: Collection[str], new: Iterable[str]) -> None:
-        """Put paths in the place of others that hold the same rows. No reader takes them for new."""
+        """Replace paths by others that hold the same rows. No reader takes these for new."""
         paths = dict(self.segments[table.name])
         added_in = max([paths.pop(path) for path in old])
         self.segments[table.name] = paths | dict.fromkeys(new, added_in)

@@ -34,7 +34,7 @@ def test_keys_are_broadcast_only_below_the_limit(spark, monkeypatch, limit, by_f
 
 def test_a_batch_too_large_to_broadcast_keeps_the_history_out_of_the_shuffle(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    history, batch = (spark.range(0, 500_000, step).selectExpr("string(id) id") for step in (1, 500))
+    history, batch = (spark.range(0, 500_000, n).selectExpr("string(id) id") for n in (1, 500))
     passed = set(values_of(joins.KeySet(batch).narrow(history), "id"))
     assert set(values_of(batch, "id")) <= passed and len(passed) < 5_000
 

@@ -63,7 +63,7 @@ REASONS = {
     "mixed formats": (line(created_at="2024-0108T01:0203"), "bad_time"),
     "day 366 of a short year": (line(created_at="2023-366"), "bad_time"),
     "week 53 of a short year": (line(created_at="2024-W53-1"), "bad_time"),
-    "nested beyond any stack": (line(payload="?").replace('"?"', "[" * 10**6 + "]" * 10**6), "too_deep"),
+    "nested beyond any stack": (line().replace('"started"', "[" * 10**6 + "]" * 10**6), "too_deep"),
     "only a year": (line(created_at="2024"), "bad_time"),
     "numeric time": (line(created_at=20240108), "bad_time"),
     "line break after the time": (line(created_at="2024-01-08T00:15:00Z\n"), "bad_time"),
@@ -124,7 +124,7 @@ def test_numeric_ids_become_their_digits(spark):
 
 
 def test_values_do_not_depend_on_which_parser_reads_the_line(spark):
-    numbers = ["7", "7.0", "-0", "1" + "0" * 39 + "1", "1e400", "1e-400", "0.1234567890123456789012"]
+    numbers = ["7", "7.0", "-0", str(10**40 + 1), "1e400", "1e-400", "0.1234567890123456789012"]
     values = [*numbers, "1.5e2", "4.1e-322", r'"\ud83d"', r'"\ud83d\ude00"', "[1, 2]"]
     texts = [line(id="?").replace('"?"', number) for number in numbers]
     texts += [line(payload={"a": "?"}).replace('"?"', value) for value in values]

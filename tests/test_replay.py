@@ -29,7 +29,8 @@ def test_the_earliest_sound_delivery_closes_its_rejection(spark, warehouse):
     replay.replay_repairs(warehouse, deliveries)
     after = warehouse.snapshot()
     report = replay.rejection_report(after, deliveries)
-    assert rows_of(report, "source_file", "line_id", "delivery_count", "outcome", "actor_login") == [
+    columns = "source_file", "line_id", "delivery_count", "outcome", "actor_login"
+    assert rows_of(report, *columns) == [
         ("a", 2, 3, "stored", "first"),
         ("a", 3, 1, "duplicate", "first"),
         ("a", 4, 1, "duplicate", "ada"),

@@ -196,7 +196,7 @@ def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, warehouse,
     assert values_of(warehouse.read(RAW_EVENTS), "id") == ["0", "1"]
 
 
-def test_a_late_event_rewrites_only_its_part_and_a_lost_checkpoint_fails(spark, warehouse, tmp_path):
+def test_a_late_event_rewrites_one_part_and_a_lost_checkpoint_fails(spark, warehouse, tmp_path):
     def deliver(name, rows):
         raw_events(spark, rows).write.parquet(str(tmp_path / "feed" / name))
         feed = read_feed(spark, tmp_path / "feed", RAW_EVENTS)
