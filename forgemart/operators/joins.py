@@ -9,6 +9,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgemart.session import SHUFFLE_PARTITIONS
 from forgemart.sources.scratch import materialize, materialize_and_measure
@@ -156,7 +157,7 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, extra_bytes: Column | int = 0):
-        row_bytes = F.lit(BROADCAST_ROW_OVERHEAD_BYTES) + extra_bytes
+        row_bytes = F.lit(BROADCAST_ROW_OVERHEAD_BYTES + _fixed_bytes(table.schema)) + extra_bytes
         self.stored, measured = materialize_and_measure(table, size=F.sum(row_bytes))
         self.is_empty = not measured["size"]
         self.is_small = (measured["size"] or 0) <= LOOKUP_BROADCAST_BYTES
@@ -228,6 +229,12 @@ def pairing_join(
     return grid_join(sized(left), sized(right), keys, spread, condition)
 
 
+def _fixed_bytes(columns: StructType) -> int:
+    """Spark gives a row, and each struct in it, a word for its nulls and a word for each field."""
+    nested = (field.dataType for field in columns if isinstance(field.dataType, StructType))
+    return 8 * (1 + len(columns)) + sum(map(_fixed_bytes, nested))
+
+
 def _own_shard(spread: Column | str, shards: Column) -> Column:
     return F.pmod(F.xxhash64(spread), shards)
 
