@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -30,8 +31,8 @@ from pyspark.sql import functions as F
 from forgemart.llm.arrays import Words, chunks
 from forgemart.llm.columns import DOC_KEY_TYPE, WORD, attach, id_of, keyed_texts, let, whole_text
 from forgemart.llm.de_bruijn import TEXT_EDGE, minimizer_runs, run_nodes
-from forgemart.operators.joins import Lookup
-from forgemart.sources.scratch import materialize
+from forgemart.operators.joins import Lookup, with_key_summary
+from forgemart.sources.scratch import materialize, materialize_step
 
 WINDOW_WORDS = 35
 _SPANS = "array<struct<start: int, end: int>>"
@@ -60,7 +61,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
         {
             "text": F.when(F.size(removed) > 0, _cut_out(removed)).otherwise(F.col("text")),
             "removed": removed,
-            "n_removed": F.aggregate(removed, zero, lambda n, span: n + span["end"] - span["start"]),
+            "n_removed": F.aggregate(removed, zero, lambda n, span: n + span.end - span.start),
         }
     )
 
@@ -69,16 +70,12 @@ def _spans(docs: DataFrame, window: int) -> DataFrame:
     """For each ``doc`` that has any, the ``removed`` spans in order."""
     if window < 2:
         raise ValueError("A window needs two words or more")
-    texts, node_words = keyed_texts(docs), window - 1
-    nodes = materialize(_nodes(texts, _forked_runs(texts, node_words), node_words))
-    paths = materialize(_paths(texts, _junction_places(nodes), node_words))
-    confirmed = Lookup(paths.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
-    return (
-        confirmed.join_to(paths, ["digest"], spread="doc")
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("paths"))
-        .select("doc", let(F.col("paths"), _merged).alias("removed"))
-    )
+    spark, texts, node_words = docs.sparkSession, keyed_texts(docs), window - 1
+    # Each step's input lasts only until the step is stored.
+    nodes = partial(materialize_step, spark, lambda: _nodes(texts, node_words))
+    junctions = partial(materialize_step, spark, lambda: _junctions(nodes()))
+    paths = partial(materialize_step, spark, lambda: _paths(texts, junctions(), node_words))
+    return materialize_step(spark, lambda: _confirmed_spans(paths()))
 
 
 def _forked_runs(texts: DataFrame, node_words: int) -> DataFrame:
@@ -90,31 +87,28 @@ def _forked_runs(texts: DataFrame, node_words: int) -> DataFrame:
 
     columns = f"doc {DOC_KEY_TYPE}, start int, nodes int, minimizer bigint, context bigint"
     runs = materialize(texts.mapInArrow(find_runs, columns))
-    forks = ((F.count("*") > 1) & _varies("context")).alias("forks")
-    forked = Lookup(runs.groupBy("minimizer").agg(forks).where("forks").select("minimizer"))
-    return forked.join_to(runs.drop("context"), ["minimizer"], spread="doc").drop("minimizer")
+    forks = (F.count("*") > 1) & _varies("context")
+    return with_key_summary(runs, ["minimizer"], spread="doc", having=forks)
+
 
+def _nodes(texts: DataFrame, node_words: int) -> DataFrame:
+    """Every place of the nodes that may be junctions, with the words ``before`` and ``after``."""
 
-def _nodes(texts: DataFrame, runs: DataFrame, node_words: int) -> DataFrame:
     def list_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             rows = np.repeat(np.arange(len(chunk)), pc.list_value_length(chunk["marks"]))
             starts, lengths = (field.to_numpy() for field in chunk["marks"].flatten().flatten())
-            yield _with_doc(chunk, run_nodes(Words(chunk["text"]), node_words, rows, starts, lengths))
+            words = Words(chunk["text"])
+            yield _with_doc(chunk, run_nodes(words, node_words, rows, starts, lengths))
 
     columns = f"doc {DOC_KEY_TYPE}, start int, node bigint, before bigint, after bigint"
+    runs = _forked_runs(texts, node_words)
     return _marked(texts, runs, "start", "nodes").mapInArrow(list_nodes, columns)
 
 
-def _junction_places(nodes: DataFrame) -> DataFrame:
-    """Where each junction stands, and whether the edge that leaves it there is ``repeated``."""
-    branches = _varies("before") | _varies("after")
-    is_junction = ((F.count("*") > 1) & branches).alias("is_junction")
-    junctions = Lookup(nodes.groupBy("node").agg(is_junction).where("is_junction").select("node"))
-    places = materialize(junctions.join_to(nodes.drop("before"), ["node"], spread="doc"))
-    repeated = ((F.count("*") > 1) & (F.col("after") != TEXT_EDGE)).alias("repeated")
-    edges = Lookup(places.groupBy("node", "after").agg(repeated))
-    return edges.join_to(places, ["node", "after"], spread="doc")
+def _junctions(nodes: DataFrame) -> DataFrame:
+    is_junction = (F.count("*") > 1) & (_varies("before") | _varies("after"))
+    return with_key_summary(nodes, ["node"], spread="doc", having=is_junction).drop("before")
 
 
 def _paths(texts: DataFrame, junctions: DataFrame, node_words: int) -> DataFrame:
@@ -138,13 +132,24 @@ def _paths(texts: DataFrame, junctions: DataFrame, node_words: int) -> DataFrame
                 yield found.add_column(0, "doc", chunk["doc"].take(rows))
 
     columns = f"doc {DOC_KEY_TYPE}, start int, end int, digest binary"
-    return _marked(texts, junctions, "start", "repeated").mapInArrow(spell_paths, columns)
+    repeated = (F.count("*") > 1) & (F.col("after") != TEXT_EDGE)
+    edges = with_key_summary(junctions, ["node", "after"], "doc", F.lit(True), repeated=repeated)
+    return _marked(texts, edges, "start", "repeated").mapInArrow(spell_paths, columns)
+
+
+def _confirmed_spans(paths: DataFrame) -> DataFrame:
+    return (
+        with_key_summary(paths, ["digest"], spread="doc", having=F.count("*") > 1)
+        .groupBy("doc")
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("paths"))
+        .select("doc", let(F.col("paths"), _merged).alias("removed"))
+    )
 
 
 def _marked(texts: DataFrame, places: DataFrame, *fields: str) -> DataFrame:
     """The texts that have places, each with these as a sorted list of ``marks``."""
     marks = F.sort_array(F.collect_set(F.struct(*fields))).alias("marks")
-    return texts.join(Lookup(places.groupBy("doc").agg(marks), 32 * F.size("marks")).rows, "doc")
+    return texts.join(places.groupBy("doc").agg(marks), "doc")
 
 
 def _varies(hashes: str) -> Column:
