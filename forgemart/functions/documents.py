@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgemart.functions.binding import let
+
 # JSON kinds by the first letters of the type that ``schema_of_variant`` names.
 _KIND_BY_SQL_TYPE = """map(
     'STR', 'string', 'OBJ', 'object', 'ARR', 'array', 'BOO', 'boolean', 'VOI', 'null',
@@ -92,35 +94,31 @@ class Document:
 
 
 def parse_documents(rows: DataFrame, text: Column | str) -> tuple[DataFrame, Document]:
-    """Parse JSON text. Returns the rows with one more column, and the way to read that column.
-
-    A text that the quick parser refuses is tried again without that parser's size limits. There
-    remain those of the type: ``MAX_DOCUMENT_DEPTH`` levels and 128 MiB.
-    """
+    """Parse JSON text. Returns the rows with one more column, and the way to read that column."""
     allow_repeated_keys(rows.sparkSession)
-    quick = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]')))
-    options = _STRICT_JSON | {"maxNestingDepth": str(MAX_DOCUMENT_DEPTH)}
-    unlimited = F.from_json(_sealed(with_short_keys(text)), f"{_SEAL} variant", options)[_SEAL]
-    intact = F.try_variant_get("_document", f"$[1].{_SEAL}", "variant").isNotNull()
-    parsed = rows.withColumn("_document", F.coalesce(quick, unlimited))
-    parsed = parsed.withColumn("_document", F.when(intact, F.col("_document")))
+    parsed = rows.withColumn("_document", _sealed_variant(text))
+    parsed = parsed.withColumn("_document", _if_intact(F.col("_document")))
     return parsed, Document(F.col("_document"), "$[0]")
 
 
-def parse_fields(
-    rows: DataFrame, text: Column | str, fields: str, name: str = "_fields", **options: str
-) -> tuple[DataFrame, Column]:
-    """As ``parse_documents``, for ``fields`` of a known shape, given in DDL form.
+def document_of(text: Column) -> Document:
+    """As ``parse_documents``, to read one value. The session must ``allow_repeated_keys``."""
+    return Document(let(_sealed_variant(text), _if_intact), "$[0]")
 
-    Gives a struct that is null unless the text is exactly one object and fits that shape. This is
-    several times faster than a VARIANT, and limits only keys (see ``with_short_keys``).
+
+def fields_of(text: Column, fields: str, **options: str) -> Column:
+    """A struct of ``fields``, in DDL form; null unless the text is one object that fits that shape.
+
+    This is several times faster than a VARIANT, and limits only keys (see ``with_short_keys``).
     But a ``string`` field takes any value as its JSON text, and an absent field is null.
     """
+
+    def if_intact(parsed: Column) -> Column:
+        values = parsed[_SEAL]
+        return F.when(parsed["damage"].isNull() & F.get(values, 1)[_SEAL], F.get(values, 0))
+
     schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, damage string"
-    values = F.col(name)[_SEAL]
-    intact = F.col(name)["damage"].isNull() & F.get(values, 1)[_SEAL]
-    parsed = rows.withColumn(name, F.from_json(_sealed(text), schema, _STRICT_JSON | options))
-    return parsed.withColumn(name, F.when(intact, F.get(values, 0))), F.col(name)
+    return let(F.from_json(_sealed(text), schema, _STRICT_JSON | options), if_intact)
 
 
 def with_short_keys(text: Column | str) -> Column:
@@ -167,3 +165,18 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 def _sealed(text: Column | str) -> Column:
     return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+
+def _sealed_variant(text: Column | str) -> Column:
+    """A text that the quick parser refuses is tried again without that parser's size limits.
+
+    There remain those of the type: ``MAX_DOCUMENT_DEPTH`` levels and 128 MiB.
+    """
+    quick = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]')))
+    options = _STRICT_JSON | {"maxNestingDepth": str(MAX_DOCUMENT_DEPTH)}
+    unlimited = F.from_json(_sealed(with_short_keys(text)), f"{_SEAL} variant", options)
+    return F.coalesce(quick, unlimited[_SEAL])
+
+
+def _if_intact(sealed: Column) -> Column:
+    return F.when(F.try_variant_get(sealed, f"$[1].{_SEAL}", "variant").isNotNull(), sealed)

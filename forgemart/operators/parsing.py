@@ -7,7 +7,7 @@ JVM instead, but only where that is sure to give the same values.
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from forgemart.functions.documents import computed_once, parse_documents, parse_fields
+from forgemart.functions.binding import let
+from forgemart.functions.documents import computed_once, fields_of, parse_documents
 from forgemart.functions.event_lines import BLANK, read_event
 from forgemart.schemas import RAW_EVENTS, REJECTED_LINES
 
@@ -62,11 +63,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         events = [None if text is None else read_event(text) for text in texts.to_pylist()]
         return pa.array(events, arrow_type)
 
-    text = F.col("_text")
     trimmed = lines.withColumn("_text", F.coalesce(_trimmed_line(), F.lit("")))
-    parsed, fields = parse_fields(trimmed, text, _USUAL_SHAPE, maxNumLen=_EXACT_DIGITS)
-    parsed = computed_once(parsed, _usual=F.when(_is_beyond_doubt(text, fields), _event(fields)))
-    unusual = read_in_full(F.when(F.isnull("_usual"), F.make_valid_utf8(text)))
+    parsed = computed_once(trimmed, _usual=_usual_event("_text"))
+    unusual = read_in_full(F.when(F.isnull("_usual"), F.make_valid_utf8("_text")))
     parsed = computed_once(parsed, _event=F.coalesce("_usual", unusual))
     return parsed.select(*lines.columns, "_event.*")
 
@@ -140,8 +139,15 @@ def _trimmed_line() -> Column:
     return F.when(needs_no_trim, line).otherwise(F.btrim(line, F.lit(_WHITE_SPACE)))
 
 
+@cache
+def _usual_event(text_column: str) -> Column:
+    """A usual line in the columns of ``read_event``; null for any other."""
+    text = F.col(text_column)
+    parsed = fields_of(text, _USUAL_SHAPE, maxNumLen=_EXACT_DIGITS)
+    return let(parsed, lambda fields: F.when(_is_beyond_doubt(text, fields), _event(fields)))
+
+
 def _event(fields: Column) -> Column:
-    """A usual line, in the columns of ``read_event``."""
     return F.struct(
         fields["id"].alias("id"),
         fields["type"].alias("event_type"),

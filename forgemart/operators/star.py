@@ -12,15 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgemart.functions.binding import let
 from forgemart.functions.clock import day_of, hour_from_number, hour_number, month_start
 from forgemart.functions.documents import (
+    allow_repeated_keys,
+    document_of,
+    fields_of,
     if_it_mentions,
-    parse_documents,
-    parse_fields,
     spelled_boolean,
     with_short_keys,
 )
@@ -122,22 +125,16 @@ def with_pull_request_fields(
 ) -> DataFrame:
     """Add ``pr_action`` and ``pr_merged`` from the payload, of any size, of an event of any type.
 
-    ``bad_merged`` holds the text of a merged value that is present but is no boolean. Only a
-    payload that doesn't fit the usual shape, since a ``pull_request`` is no object, is read again.
+    ``bad_merged`` holds the text of a merged value that is present but is no boolean.
     """
-    text = with_short_keys(if_it_mentions(F.col("payload"), "action", "merged"))
-    shape = "action string, pull_request struct<merged: string>"
-    parsed, usual = parse_fields(events.withColumn("_text", text), "_text", shape)
-    unusual = F.when(usual.isNull(), F.col("_text"))
-    parsed, only_action = parse_fields(parsed, unusual, "action string", "_action")
-    parsed, whole = parse_documents(parsed, F.when(only_action.isNotNull(), F.col("_text")))
-    merged = F.coalesce(usual["pull_request"]["merged"], whole.text("pull_request.merged"))
-    parsed = parsed.withColumn("_merged", merged).withColumn("_read", as_boolean(F.col("_merged")))
-    return parsed.select(
+    allow_repeated_keys(events.sparkSession)
+    merged = F.col("_fields.merged")
+    read = as_boolean(merged)
+    return events.withColumn("_fields", _action_and_merged()).select(
         *events.columns,
-        F.coalesce(usual["action"], only_action["action"]).alias("pr_action"),
-        F.col("_read").alias("pr_merged"),
-        F.when(F.isnull("_read"), F.col("_merged")).alias("bad_merged"),
+        F.col("_fields.action").alias("pr_action"),
+        read.alias("pr_merged"),
+        F.when(read.isNull(), merged).alias("bad_merged"),
     )
 
 
@@ -185,5 +182,25 @@ def derive_star(events: DataFrame, joined: Collection[Table] = ()) -> dict[Table
     return tables | {FACT_EVENTS: facts.drop("bad_merged")}
 
 
+@cache
+def _action_and_merged() -> Column:
+    """Both as text. Only a payload whose ``pull_request`` is no object is parsed more than once."""
+
+    def both(fields: Column, merged: Column) -> Column:
+        action = fields["action"].alias("action")
+        return F.when(fields.isNotNull(), F.struct(action, merged.alias("merged")))
+
+    def read(text: Column) -> Column:
+        usual = fields_of(text, "action string, pull_request struct<merged: string>")
+        merged_anyhow = document_of(text).text("pull_request.merged")
+        return F.coalesce(
+            let(usual, lambda fields: both(fields, fields["pull_request"]["merged"])),
+            let(fields_of(text, "action string"), lambda fields: both(fields, merged_anyhow)),
+        )
+
+    relevant = if_it_mentions(F.col("payload"), "action", "merged")
+    return let(relevant, lambda text: F.when(text.isNotNull(), let(with_short_keys(text), read)))
+
+
 def _second_hash(name: str) -> Column:
     return F.conv(F.substring(F.sha2(name, 256), 1, 15), 16, 10).cast("bigint")
