@@ -37,7 +37,7 @@ REASONS = {
     "brackets and a field after it": (f'{line()}],"a":[1', "not_object"),
     "two objects with a comma": (f"{line()},{line()}", "not_object"),
     "misspelt word in the payload": (line().replace('"started"', "tru"), "not_object"),
-    "object and bracket after it": (f'{line()},{{"_forgemart_seal":true}}] x', "not_object"),
+    "object and bracket after it": (f'{line()},{{"_seal":true}}] x', "not_object"),
     "two objects": (line() + line(), "not_object"),
     "array": (f"[{line()}]", "not_object"),
     "null": ("null", "not_object"),
