@@ -33,8 +33,8 @@ from forgemart.sources.tables import inline_table
 
 # Longer items are cut into even parts, each of which is looked for by itself.
 MAX_PART_WORDS = 3 * BLOCK_WORDS
-# A larger benchmark is searched in several rounds, which bounds what is collected and broadcast.
-BENCHMARK_BYTES_PER_ROUND = 4 << 20
+# A larger benchmark is searched portion by portion, which bounds what is collected and broadcast.
+BENCHMARK_BYTES_PER_PORTION = 4 << 20
 
 _EVIDENCE = pa.schema(
     {
@@ -117,14 +117,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     texts = keyed_texts(docs)
     frequencies = block_frequencies(texts)
     found = [inline_table(docs.sparkSession, [], _LEAK_COLUMNS)]
-    for items in _rounds(benchmark):
+    for items in _portions(benchmark):
         if parts := _parts(items, search.min_item_words):
             index = fit_latent_index(texts, frequencies, [p.words for p in parts], search.rank)
             found.append(_search(texts, index, parts, search))
     return union_all(found)
 
 
-def _rounds(benchmark: DataFrame) -> Iterator[pa.Table]:
+def _portions(benchmark: DataFrame) -> Iterator[pa.Table]:
     """The distinct items, in portions of bounded size."""
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(
@@ -134,9 +134,9 @@ def _rounds(benchmark: DataFrame) -> Iterator[pa.Table]:
     )
     size = F.sum(F.octet_length("text") + F.octet_length("answer") + 8)
     items, measured = materialize_and_measure(items.distinct(), size=size)
-    rounds = ceil((measured["size"] or 0) / BENCHMARK_BYTES_PER_ROUND)
-    for number in range(rounds):
-        portion = items.where(F.pmod(F.xxhash64(*items.columns), rounds) == number).toArrow()
+    count = ceil((measured["size"] or 0) / BENCHMARK_BYTES_PER_PORTION)
+    for number in range(count):
+        portion = items.where(F.pmod(F.xxhash64(*items.columns), count) == number).toArrow()
         yield portion.sort_by([(name, "ascending") for name in items.columns])
 
 

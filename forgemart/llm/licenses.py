@@ -16,7 +16,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgemart.llm.columns import attach, doc_key, id_of, let, whole_text, words
+from forgemart.functions.binding import let
+from forgemart.llm.columns import attach, doc_key, id_of, whole_text, words
 from forgemart.llm.containment import containment_join
 from forgemart.llm.license_texts import NAME_PHRASES, TEMPLATES, Template
 from forgemart.operators.joins import Lookup

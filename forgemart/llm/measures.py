@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forgemart.llm.columns import WORD, let
+from forgemart.functions.binding import let
+from forgemart.llm.columns import WORD
 
 REPEAT_WINDOW = 5
 SYMBOL = r"[#*$%&|<>]"

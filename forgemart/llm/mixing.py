@@ -63,18 +63,18 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     is exceeded by less than one document. Rows with the same id and text have the same draw, and
     are taken or left together. A null text or count is 0 tokens; a leaf without any gives no rows.
     """
-    epoch = unused_name(docs, "epoch")
+    epoch = unused_name(docs, "epoch_number")
     added = {
         "epoch": F.col(epoch),
         "n_tokens": _tokens(recipe),
         "draw": _draw(_identity(), F.col(epoch), recipe),
     }
-    return _chosen(docs, recipe, epoch).withColumns(added).drop(*{epoch} - {"epoch"})
+    return _chosen(docs, recipe, epoch).withColumns(added).drop(epoch)
 
 
 def resample(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of ``mix_sources`` with only the columns of ``docs``, all unchanged."""
-    epoch = unused_name(docs, "epoch")
+    epoch = unused_name(docs, "epoch_number")
     return _chosen(docs, recipe, epoch).drop(epoch)
 
 

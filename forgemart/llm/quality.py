@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgemart.llm.columns import let, whole_text, words
+from forgemart.functions.binding import let
+from forgemart.llm.columns import whole_text, words
 from forgemart.llm.measures import MEASURES
 
 SAMPLE_ROWS = 1_000

@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgemart.functions.binding import let
 from forgemart.llm.chat import format_chats
-from forgemart.llm.columns import let, whole_text, words
+from forgemart.llm.columns import whole_text, words
 from forgemart.llm.decontamination import flag_contaminated
 from forgemart.llm.language import identify_languages, learn_profiles
 from forgemart.llm.licenses import scan_licenses

@@ -9,7 +9,7 @@ repeated, so is the whole path to the next. The steps are:
    runs of a minimizer are alike they hold no junction, and are never taken apart.
 2. Count the edges of the other runs, and find the junctions.
 3. Join the junctions to their places in the texts. Consecutive ones bound a compacted path, however
-   long, so there are no rounds of pointer jumping.
+   long, so no pointer jumping is needed.
 4. Read each path's words at those places, and keep it only if the very same words stand elsewhere.
 
 Every step aggregates before it shuffles, and no two places are ever paired.
@@ -28,8 +28,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgemart.functions.binding import let
 from forgemart.llm.arrays import Words, chunks
-from forgemart.llm.columns import DOC_KEY_TYPE, WORD, attach, id_of, keyed_texts, let, whole_text
+from forgemart.llm.columns import DOC_KEY_TYPE, WORD, attach, id_of, keyed_texts, whole_text
 from forgemart.llm.de_bruijn import TEXT_EDGE, minimizer_runs, run_nodes
 from forgemart.operators.joins import Lookup, with_key_summary
 from forgemart.sources.scratch import materialize, materialize_step

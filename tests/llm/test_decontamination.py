@@ -46,7 +46,7 @@ def test_items_are_found_at_every_offset_with_far_fewer_dimensions_than_items(sp
 
 
 def test_a_paraphrase_counts_only_with_its_answer(spark, monkeypatch, at_scale):
-    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES_PER_ROUND", 300)
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES_PER_PORTION", 300)
     question = made_up_words("question", 30)
     loose = " ".join("other" if n % 5 in (1, 3) else word for n, word in enumerate(question))
     items = [(1, " ".join(question), "Forty-two"), (None, prose("b", 20), None), (3, None, None)]

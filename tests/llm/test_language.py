@@ -43,7 +43,7 @@ def closest(text, size):
 
 
 def test_predictions_match_the_plain_version(spark):
-    texts = ["DIE KINDER", "дети", "they think", "42 😀 ́", "語", prose(1, 40_000)]
+    texts = ["DIE KINDER", "дети", "they think", "42 😀 \u0301", "語", prose(1, 40_000)]
     rows = [*ODD_ROWS, *enumerate(texts)]
     labelled = inline_table(spark, LABELLED, "lang string, text string")
     profiles = language.learn_profiles(labelled, 60)

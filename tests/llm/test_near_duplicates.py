@@ -45,6 +45,7 @@ def test_classes_match_brute_force_around_the_threshold(spark):
 
 def test_a_crowded_family_is_split_without_losing_links(spark, monkeypatch, at_scale):
     monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 5 * near_duplicates.MIN_TEXT_WEIGHT)
+    monkeypatch.setattr(near_duplicates, "MAX_UNSORTED_BLOCKS", 8)
     texts = family(1, 90, 100, 5) + [prose(2, 50)] * 40 + [prose(n, 50) for n in range(3, 20)]
     assert len(set(assert_classes_are_complete(spark, texts).values())) > 20
 

@@ -70,7 +70,7 @@ def test_encoding_word_by_word_changes_no_id(tokenizer_dir):
     file = str(tokenizer_dir / queries.TOKENIZER_FILE)
     encoder, tokenizer = TextEncoder(file), Tokenizer.from_file(file)
     assert encoder.by_word and not TextEncoder(str(tokenizer_dir / "byte_bpe_50k.json")).by_word
-    tricky = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0́'sΣİe1", "<|endoftext|>", "'ll"])
+    tricky = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0\u0301'sΣİe1", "<|endoftext|>", "'ll"])
     pieces = st.lists(tricky | st.characters(codec="utf-8"), max_size=30)
 
     @given(st.lists(pieces.map("".join), min_size=1, max_size=4))
