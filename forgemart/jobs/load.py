@@ -11,7 +11,7 @@ Only file names, the places where large files are cut and per-file counts leave
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from typing import NamedTuple
@@ -179,9 +179,9 @@ def record_outcomes(warehouse: Warehouse, report: LoadReport) -> None:
     log.info("Load finished: %s", report.summary())
 
 
-def fail_missing_files(warehouse: Warehouse, report: LoadReport) -> None:
-    """Mark the missing files ``failed``, for a caller that knows that they had landed."""
-    lost = [file.filename for file in report.files if file.outcome == MISSING]
+def fail_missing_files(warehouse: Warehouse, report: LoadReport, seen: Collection[str]) -> None:
+    """Mark the missing files that were ``seen`` to land as ``failed``, so that they are retried."""
+    lost = [name for name, outcome, *_ in report.files if outcome == MISSING and name in seen]
     if lost:
         log.warning("Files that had landed are gone: %s", ", ".join(lost))
         marks = [(name, manifest.FAILED, None, "The file had landed but is gone") for name in lost]

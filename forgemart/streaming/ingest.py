@@ -43,11 +43,12 @@ def watch_landing_folder(
         hollow = [(file.name,) for file in list_landed_files(spark, landing_dir) if not file.size]
         arrivals = (
             union_all([batch, unfinished, inline_table(spark, hollow, "filename string")])
-            .select(file_hour(F.col("filename")).alias("hour"), "filename")
+            .select(file_hour(F.col("filename")).alias("hour"), "filename", F.isnull("status"))
             .dropna()
+            .collect()
         )
-        names = [name for _, name in sorted(arrivals.collect())]
-        fail_missing_files(warehouse, load_files(warehouse, landing_dir, names))
+        report = load_files(warehouse, landing_dir, [name for _, name, _ in sorted(arrivals)])
+        fail_missing_files(warehouse, report, {name for _, name, is_new in arrivals if is_new})
 
     files = file_stream(spark, files_per_batch).format("binaryFile").schema(_FILE_COLUMNS)
     base_name = F.substring_index("path", "/", -1).alias("filename")

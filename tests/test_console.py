@@ -98,12 +98,13 @@ def test_a_statement_with_range_changes_no_setting_for_the_others(console):
 
 
 def test_a_session_that_was_given_core_settings_later_can_have_a_console(spark, odd_dir, tmp_path):
-    original = spark.conf.get(CHECKPOINT_SETTING)
+    changed = CHECKPOINT_SETTING, "spark.sql.session.timeZone"
+    original = {setting: spark.conf.get(setting) for setting in changed}
     try:
         reused = build_session(settings={CHECKPOINT_SETTING: str(tmp_path)})
         assert not reports.run_select_query(reused, odd_dir).isEmpty()
     finally:
-        build_session(settings={CHECKPOINT_SETTING: original})
+        build_session(settings=original)
 
 
 def test_the_outcomes_of_the_sample_statements(spark, data_dir):
