@@ -22,13 +22,14 @@ from forgemart.llm.columns import DOC_KEY_TYPE, attach, id_of, keyed_texts
 from forgemart.llm.order_minhash import OrderMinHash
 from forgemart.operators.joins import Lookup
 from forgemart.operators.relational import union_all
+from forgemart.session import SHUFFLE_PARTITIONS
 from forgemart.sources.scratch import materialize
 
 # A block holds about this many shingles. Short texts count as longer, which bounds their number.
 BLOCK_WEIGHT = 500_000
-MIN_TEXT_WEIGHT = 500
+MIN_TEXT_WEIGHT = 2_000
 # Larger groups are first searched for families whose members needn't all be compared.
-MAX_UNSORTED_BLOCKS = 8
+MAX_UNSORTED_BLOCKS = 16
 
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -198,10 +199,13 @@ def _verify(texts: DataFrame, members: DataFrame, method: OrderMinHash) -> DataF
 
     size = 8 * method.sketches + 48 * F.size("tiles")
     wanted = Lookup(members.select("doc", "node", "sketch", "tiles"), size)
+    # Tiles differ widely in size. Ranges give each task about as many texts, which hashes don't.
+    tasks = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     links = (
         texts.join(wanted.rows, "doc")
         .dropDuplicates(["doc"])
         .select("node", "sketch", "text", F.inline("tiles"))
+        .repartitionByRange(tasks, "low", "high")
         .groupBy("low", "high")
         .applyInArrow(link_tile, "a bigint, b bigint")
     )
