@@ -11,6 +11,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 DOC_KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 # Stands for a null id in a key, so that such documents sort last.
 NO_ID = 2**63 - 1
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -49,7 +50,11 @@ def id_of(key: str) -> Column:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Only each document's key, as ``doc``, and its whole ``text``."""
+    """Only each document's key, as ``doc``, and its whole ``text``: the input of Python tasks.
+
+    This makes the session's Arrow batches small, since each task holds several copies of one.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     return docs.select(doc_key().alias("doc"), whole_text().alias("text"))
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forgemart.llm.arrays import Words, chunks, offsets, ranges
 
@@ -28,6 +29,9 @@ FULL_NORM = MAX_IDF * (2 * BLOCK_WORDS) ** 0.5
 # A candidate needs this share at most of the cosine that an exact copy is sure to have.
 COPY_MARGIN = 0.6
 OVERSAMPLING = 8
+# Sums travel in so many parts, and are first added up among so many tasks.
+SUM_PARTS = 64
+SUM_FAN_IN = 1_024
 _ROWS_AT_ONCE = 256
 
 
@@ -212,18 +216,38 @@ def _corpus_product(texts: DataFrame, projection: Projection) -> np.ndarray:
 def _sum_over_passages(
     texts: DataFrame, summand: Callable[[Passages], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up an array over the whole corpus: within each task, and then in a tree of tasks."""
+    """Add up an array over the whole corpus: within each task, then part by part in two steps."""
 
-    def sum_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for chunk in chunks(batches):
             words = Words(chunk["text"], folded=True)
             total += summand(Passages(words.hashes, words.counts))
-        yield pa.record_batch({"total": [total.tobytes()]})
-
-    totals = texts.select("text").mapInArrow(sum_task, "total binary").rdd
-    total = totals.treeAggregate(0.0, lambda so_far, row: so_far + np.frombuffer(row[0]), np.add, 4)
-    return (np.zeros(np.prod(shape)) + total).reshape(shape)
+        yield _as_batch(dict(enumerate(np.array_split(total.ravel(), SUM_PARTS))))
+
+    def sum_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            totals[row["part"]] = totals.get(row["part"], 0) + np.frombuffer(row["total"])
+        if totals:
+            yield _as_batch(totals)
+
+    columns = "part bigint, total binary"
+    parts = (
+        texts.select("text")
+        .mapInArrow(sum_texts, columns)
+        .withColumn("neighbours", F.floor(F.spark_partition_id() / SUM_FAN_IN))
+        .repartition("part", "neighbours")
+        .mapInArrow(sum_parts, columns)
+        .repartition("part")
+        .mapInArrow(sum_parts, columns)
+    )
+    total = b"".join(row.total for row in sorted(parts.collect()))
+    return np.frombuffer(total).reshape(shape) if total else np.zeros(shape)
+
+
+def _as_batch(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch({"part": [*parts], "total": [part.tobytes() for part in parts.values()]})
 
 
 def _in_rows(values: np.ndarray, lengths: np.ndarray, filler: int) -> tuple[np.ndarray, np.ndarray]:

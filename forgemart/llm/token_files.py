@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,6 @@ from forgemart.sources.scratch import materialize, staged
 
 SHARD_BYTES = 16 << 20
 SHARDS_PER_READ_TASK = 8
-TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 def write_token_files(
@@ -53,7 +53,10 @@ def write_token_files(
     if (root / "ranks").exists():
         raise FileExistsError(f"{root} already holds token files")
 
-    with staged(_tokenize(docs, encoder, end_id)) as tokens:
+    # As a broadcast, the encoder and the words it remembers outlive a task.
+    shared = spark.sparkContext.broadcast(encoder)
+    with staged(_tokenize(docs, shared, end_id)) as tokens:
+        shared.destroy()
         occurrences = _count_tokens(tokens, encoder.id_type, encoder.vocabulary_size)
         by_rank = np.argsort(-occurrences, kind="stable")
         # The row number lets the repeats of one document be spread over several tasks.
@@ -107,13 +110,11 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     return manifest.repartition(tasks).mapInArrow(read_shards, columns)
 
 
-def _tokenize(docs: DataFrame, encoder: TextEncoder, end_id: int) -> DataFrame:
-    # As a broadcast, the encoder and the words it remembers outlive a task.
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    end = np.array([end_id], encoder.id_type).tobytes()
+def _tokenize(docs: DataFrame, shared: Broadcast[TextEncoder], end_id: int) -> DataFrame:
+    end = np.array([end_id], shared.value.id_type).tobytes()
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, limit=TEXT_BYTES_AT_ONCE):
+        for chunk in chunks(batches):
             ids = pc.binary_join_element_wise(shared.value.encode(chunk["text"]), end, b"")
             yield pa.record_batch({"doc": chunk["doc"], "ids": ids})
 

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
+# These take about 80 MB in each worker.
 REMEMBERED_WORDS = 600_000
-TEXTS_AT_ONCE = 256
+MAX_REMEMBERED_BYTES = 32
 
 # Words of many kinds, to find out whether a tokenizer looks across white space.
-_PROBE_WORDS = ("It", "'s", "of", "the", "12", "3.5", "naïve,", "́a", "ΟΔΟΣ", "語", "--", "(x)")
+_PROBE_WORDS = ("It", "'s", "of", "the", "12", "3.5", "naïve,", "\u0301a", "ΟΔΟΣ", "語", "--", "(x)")
+# ASCII letters, then perhaps a full stop or a comma.
+_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,]?)")
+_PLAIN_PROBES = ("the", "Its.", "UNHEARDOF,", "abcdefghijklmnopqrstuvwxyz" * 8)
 
 
 class TextEncoder:
@@ -31,35 +38,36 @@ class TextEncoder:
         tokenizer = self._load()
         self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
         self.by_word = _ignores_white_space(tokenizer)
+        self._has_shortcut = _reduces_plain_words(tokenizer)
         self.id_type = np.dtype(np.uint16 if self.vocabulary_size <= 1 << 16 else np.uint32)
-        self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as the bytes of an array of ``id_type``. No special tokens are added."""
-        if not self.by_word:
-            return pa.array(self._encode_each(texts.to_pylist()), pa.binary())
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.values.dictionary_encode()
-        ids = pa.array(self._encode_words(coded.dictionary.to_pylist()), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), b"")
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._remembered.get, words))
-        unknown = [index for index, known in enumerate(ids) if known is None]
-        has_room = len(self._remembered) < REMEMBERED_WORDS
-        for index, encoded in zip(unknown, self._encode_each([words[index] for index in unknown])):
-            ids[index] = encoded
-            if has_room and len(words[index]) <= 32:
-                self._remembered[words[index]] = encoded
-        return ids
+        encode = self._encode_by_word if self.by_word else self._encode_whole
+        return pa.array(map(encode, texts.cast(pa.large_binary()).to_pylist()), pa.binary())
+
+    def _encode_by_word(self, text: bytes) -> bytes:
+        return b"".join(map(self._remembered.__getitem__, text.split()))
+
+    def _encode_new_word(self, word: bytes) -> bytes:
+        """A plain word can skip the tokenizer's patterns, which cost more than its model."""
+        if not (plain := self._has_shortcut and _PLAIN_WORD.fullmatch(word)):
+            return self._encode_whole(word)
+        if plain[1].lower() != word:
+            return self._remembered[plain[1].lower()] + self._remembered[plain[2]]
+        return array(self.id_type.char, _model_ids(self._model, word.decode())).tobytes()
+
+    def _encode_whole(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return array(self.id_type.char, encoding.ids).tobytes()
+
+    @cached_property
+    def _remembered(self) -> _WordMemory:
+        return _WordMemory(self._encode_new_word)
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encode, code = self._tokenizer.encode_batch_fast, self.id_type.char
-        return [
-            array(code, encoding.ids).tobytes()
-            for start in range(0, len(texts), TEXTS_AT_ONCE)
-            for encoding in encode(texts[start : start + TEXTS_AT_ONCE], add_special_tokens=False)
-        ]
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -74,9 +82,44 @@ class TextEncoder:
         return tokenizer
 
 
+class _WordMemory(dict):
+    """The ids of the words seen first, which include all frequent ones.
+
+    It doesn't keep its encoder alive, so both are freed as soon as a worker lets go of that.
+    """
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        self._encode = WeakMethod(encode)
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._encode()(word)
+        if len(self) < REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_BYTES:
+            self[word] = ids
+        return ids
+
+
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    apart = [token for word in _PROBE_WORDS for token in _ids(tokenizer, word)]
+    texts = (gap.join(["", *_PROBE_WORDS, ""]) for gap in [*" \t\n\v\f\r", " \n "])
+    return all(_ids(tokenizer, text) == apart for text in texts)
+
+
+def _reduces_plain_words(tokenizer: Tokenizer) -> bool:
+    """Whether a plain word reaches the model in lower case, and apart from its punctuation."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if any(re.fullmatch(r"[A-Za-z.,]+", content) for content in added):
+        return False
+    parts = (map(bytes.decode, _PLAIN_WORD.match(word.encode()).groups()) for word in _PLAIN_PROBES)
+    return all(
+        _ids(tokenizer, letters + mark)
+        == _model_ids(tokenizer.model, letters.lower()) + _ids(tokenizer, mark)
+        for letters, mark in parts
+    )
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
 
-    apart = [token for word in _PROBE_WORDS for token in ids(word)]
-    return all(ids(gap.join(["", *_PROBE_WORDS, ""])) == apart for gap in [*" \t\n\v\f\r", " \n "])
+def _model_ids(model: Model, piece: str) -> list[int]:
+    return [token.id for token in model.tokenize(piece)]
