@@ -21,9 +21,9 @@ MAX_REMEMBERED_BYTES = 32
 
 # Words of many kinds, to find out whether a tokenizer looks across white space.
 _PROBE_WORDS = ("It", "'s", "of", "the", "12", "3.5", "naïve,", "\u0301a", "ΟΔΟΣ", "語", "--", "(x)")
-# ASCII letters, then perhaps a full stop or a comma.
-_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,]?)")
-_PLAIN_PROBES = ("the", "Its.", "UNHEARDOF,", "abcdefghijklmnopqrstuvwxyz" * 8)
+# A plain word is Latin letters, then perhaps some of these marks.
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
+_MARKS = ".,!?;:#$%&*"
 
 
 class TextEncoder:
@@ -38,7 +38,9 @@ class TextEncoder:
         tokenizer = self._load()
         self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
         self.by_word = _ignores_white_space(tokenizer)
-        self._has_shortcut = _reduces_plain_words(tokenizer)
+        self._letters = _letters_as_the_model_sees_them(tokenizer) if self.by_word else {}
+        letters = "".join(map(chr, self._letters))
+        self._plain_word = re.compile(f"[{letters}]+([{_MARKS}]*)") if letters else None
         self.id_type = np.dtype(np.uint16 if self.vocabulary_size <= 1 << 16 else np.uint32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -51,11 +53,12 @@ class TextEncoder:
 
     def _encode_new_word(self, word: bytes) -> bytes:
         """A plain word can skip the tokenizer's patterns, which cost more than its model."""
-        if not (plain := self._has_shortcut and _PLAIN_WORD.fullmatch(word)):
+        if not (plain := self._plain_word and self._plain_word.fullmatch(word.decode())):
             return self._encode_whole(word)
-        if plain[1].lower() != word:
-            return self._remembered[plain[1].lower()] + self._remembered[plain[2]]
-        return array(self.id_type.char, _model_ids(self._model, word.decode())).tobytes()
+        if marks := len(plain[1]):
+            return self._remembered[word[:-marks]] + self._remembered[word[-marks:]]
+        ids = _model_ids(self._model, plain[0].translate(self._letters))
+        return array(self.id_type.char, ids).tobytes()
 
     def _encode_whole(self, text: bytes) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
@@ -104,17 +107,22 @@ def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     return all(_ids(tokenizer, text) == apart for text in texts)
 
 
-def _reduces_plain_words(tokenizer: Tokenizer) -> bool:
-    """Whether a plain word reaches the model in lower case, and apart from its punctuation."""
+def _letters_as_the_model_sees_them(tokenizer: Tokenizer) -> dict[int, str]:
+    """Empty unless a plain word reaches the model letter by letter, and apart from its marks."""
+    plain = {*_LATIN_LETTERS, *_MARKS}
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if any(re.fullmatch(r"[A-Za-z.,]+", content) for content in added):
-        return False
-    parts = (map(bytes.decode, _PLAIN_WORD.match(word.encode()).groups()) for word in _PLAIN_PROBES)
-    return all(
-        _ids(tokenizer, letters + mark)
-        == _model_ids(tokenizer.model, letters.lower()) + _ids(tokenizer, mark)
-        for letters, mark in parts
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    if normalizer is None or splitter is None or any(map(plain.issuperset, added)):
+        return {}
+    split = {c: splitter.pre_tokenize_str(normalizer.normalize_str(c)) for c in _LATIN_LETTERS}
+    table = {ord(letter): pieces[0][0] for letter, pieces in split.items() if len(pieces) == 1}
+    is_faithful = all(
+        _ids(tokenizer, letters + marks)
+        == _model_ids(tokenizer.model, letters.translate(table)) + _ids(tokenizer, marks)
+        for letters in ("the", "Its", "".join(map(chr, table)))
+        for marks in ("", *_MARKS, _MARKS)
     )
+    return table if is_faithful else {}
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:

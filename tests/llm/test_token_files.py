@@ -71,7 +71,8 @@ def test_encoding_word_by_word_changes_no_id(tokenizer_dir):
     encoder, tokenizer = TextEncoder(file), Tokenizer.from_file(file)
     assert encoder.by_word and not TextEncoder(str(tokenizer_dir / "byte_bpe_50k.json")).by_word
     tricky = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0\u0301'sΣİe1", "<|endoftext|>", "'ll"])
-    pieces = st.lists(tricky | st.characters(codec="utf-8"), max_size=30)
+    latin = st.from_regex(r" [A-Za-z\xaa-\u017f]{1,9}[.,!#$]{0,3} ", fullmatch=True)
+    pieces = st.lists(tricky | latin | st.characters(codec="utf-8"), max_size=30)
 
     @given(st.lists(pieces.map("".join), min_size=1, max_size=4))
     @settings(deadline=None, max_examples=300)
