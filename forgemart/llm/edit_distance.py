@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forgemart.llm.columns import let
+from forgemart.functions.binding import let
 
 # The band of every error level must fit into one 64-bit integer.
 MAX_EDITS = 4
@@ -23,8 +23,8 @@ def segment_keys(text: Column, max_edits: int) -> Column:
     """
     segments = max_edits + 1
 
-    def key(shorter_by: int, segment: int, shift: int) -> Column:
-        length = F.length(text) - shorter_by
+    def key(own_length: Column, shorter_by: int, segment: int, shift: int) -> Column:
+        length = own_length - shorter_by
         start, end = ((length / segments * cut).cast("int") for cut in (segment, segment + 1))
         return F.xxhash64(length, F.lit(segment), text.substr(start + shift + 1, end - start))
 
@@ -36,7 +36,7 @@ def segment_keys(text: Column, max_edits: int) -> Column:
         for shift in range(-segment, segment + 1)
         if abs(shorter_by - shift) <= max_edits - segment and (shorter_by or shift)
     ]
-    return F.array(*(key(*each) for each in index + probes))
+    return let(F.length(text), lambda own: F.array(*(key(own, *each) for each in index + probes)))
 
 
 def pair_parities(text: Column) -> Column:
@@ -47,7 +47,8 @@ def pair_parities(text: Column) -> Column:
             number = F.hash(char, F.get(chars, at + 1))
             return F.call_function("shiftleft", F.lit(1).cast("long"), number)
 
-        return F.aggregate(F.transform(chars, bit), F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+        none = F.lit(0).cast("long")
+        return F.aggregate(F.transform(chars, bit), none, lambda bits, one: bits.bitwiseXOR(one))
 
     return let(F.split(text, ""), parities)
 
@@ -75,7 +76,8 @@ def within_edits(text: Column, other: Column, max_edits: int) -> Column:
 
     def with_insertions(state: Column) -> Column:
         counts = range(1, max_edits + 1)
-        return _any_bit(state, *(F.shiftleft(with_edits_left(state, n), n * (lane + 1)) for n in counts))
+        inserted = (F.shiftleft(with_edits_left(state, n), n * (lane + 1)) for n in counts)
+        return _any_bit(state, *inserted)
 
     def advance(state: Column, equal: Column) -> Column:
         matched = state.bitwiseAND(equal * in_every_lane)
@@ -87,14 +89,16 @@ def within_edits(text: Column, other: Column, max_edits: int) -> Column:
     def run(other_chars: Column) -> Column:
         def equal_diagonals(char: Column, at: Column) -> Column:
             facing = (F.get(other_chars, at + (bit - max_edits)) for bit in range(lane))
-            return _any_bit(*(F.when(char == c, 1 << bit).otherwise(0) for bit, c in enumerate(facing)))
+            bits = (F.when(char == each, 1 << bit).otherwise(0) for bit, each in enumerate(facing))
+            return _any_bit(*bits)
 
         rows = F.transform(F.split(text, ""), equal_diagonals)
         return F.aggregate(rows, F.lit(start).cast("long"), advance)
 
     longer_by = F.length(other) - F.length(text)
     at_end = F.call_function("shiftright", let(F.split(other, ""), run), longer_by + max_edits)
-    return F.when(F.abs(longer_by) <= max_edits, at_end.bitwiseAND(in_every_lane) != 0).otherwise(False)
+    is_reached = at_end.bitwiseAND(in_every_lane) != 0
+    return F.when(F.abs(longer_by) <= max_edits, is_reached).otherwise(False)
 
 
 def _any_bit(*values: Column) -> Column:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgemart.llm.columns import attach, doc_key, let, whole_text
+from forgemart.functions.binding import let
+from forgemart.llm.columns import attach, doc_key, whole_text
 from forgemart.llm.edit_distance import may_be_within, pair_parities, segment_keys, within_edits
 from forgemart.operators.joins import Lookup, grid_join
 from forgemart.sources.scratch import materialize
@@ -63,7 +64,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_near_chars: int = 30) -
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each ``line`` that isn't blank, trimmed, with its ``place``: a ``doc`` and a ``number``."""
-    trimmed = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    split = F.split(whole_text(), "\n")
+    trimmed = F.transform(split, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     return (
         docs.select(doc_key().alias("doc"), "text")
         .select("doc", F.posexplode(trimmed).alias("number", "line"))
@@ -102,7 +104,8 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataF
         & (F.col("left.indexed") | F.col("right.indexed"))
         & (F.col("right.place") < F.col("left.place"))
     )
-    is_close = F.when(is_candidate, within_edits(F.col("left.line"), F.col("right.line"), max_edits))
+    is_within = within_edits(F.col("left.line"), F.col("right.line"), max_edits)
+    is_close = F.when(is_candidate, is_within)
     return grid_join(postings, postings, ["key"], "place", is_close, "left_semi").select("place")
 
 
