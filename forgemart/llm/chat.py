@@ -17,9 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgemart.llm.columns import let, whole_text
+from forgemart.functions.binding import let
+from forgemart.llm.columns import whole_text
 from forgemart.llm.quotes import own_text, passages, quoted_lines
-from forgemart.operators.joins import Lookup, salted_join
+from forgemart.operators.joins import salted_join, with_key_summary
 from forgemart.sources.scratch import materialize, materialize_and_measure
 
 # Windows see 2 ** BAND_BITS consecutive messages at most.
@@ -126,18 +127,12 @@ def _quoted_sources(numbered: DataFrame) -> DataFrame:
     source decides; within it, the source quoted most, and then the latest.
     """
     found = numbered.select("id", "conv", "turn", F.inline("passages"))
-    quotes = found.where(F.col("depth") > 0).drop("turn")
-    wanted = Lookup(quotes.select("conv", "hash").distinct())
-    own = found.where(F.col("depth") == 0).select("id", "conv", "turn", "hash")
-    originals = Lookup(
-        wanted.join_to(own, ["conv", "hash"], spread="id")
-        .groupBy("conv", "hash")
-        .agg(F.min(F.struct("id", "turn")).alias("source"))
-    )
+    is_quoted = F.col("depth") > 0
+    source = F.min(F.when(~is_quoted, F.struct("id", "turn")))
     strength = F.struct((-F.col("depth")).alias("shallow"), "chars", "source", "depth")
     return (
-        originals.join_to(quotes, ["conv", "hash"], spread="id")
-        .where(F.col("source.id") < F.col("id"))
+        with_key_summary(found, ["conv", "hash"], "id", having=F.bool_or(is_quoted), source=source)
+        .where(is_quoted & (F.col("source.id") < F.col("id")))
         .groupBy("id", "depth", "source")
         .agg(F.sum("chars").alias("chars"))
         .groupBy("id")
@@ -172,7 +167,7 @@ def _threads(linked: DataFrame) -> DataFrame:
     """Add ``thread``, ``thread_turn``, ``position`` and whether the thread ``branches`` off.
 
     Each run points ``up`` to the run that it continues, and the pointers are doubled until they
-    reach the start of the thread, so a thread of n runs takes log n rounds.
+    reach the start of the thread, so a thread of n runs takes log n steps.
     """
     heads = linked.where(F.col("id") == F.col("run"))
     first_answers = linked.groupBy("parent").agg(F.min("id").alias("id"))
