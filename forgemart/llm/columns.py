@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +12,6 @@ NO_ID = 2**63 - 1
 ARROW_BATCH_BYTES = 4 << 20
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once.
-
-    The optimizer is free to copy a plain column's expression into the function of ``transform`` or
-    ``filter``, where it would be computed anew for every element of the array.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def whole_text() -> Column:
     """A document's text, empty if it is null, with U+FFFD for bytes that aren't UTF-8."""
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
