@@ -9,13 +9,18 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import timedelta
+from itertools import pairwise
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.operators.audit import table_sizes
+from forgemart.operators.relational import union_all
 from forgemart.schemas import RAW_EVENTS, Table
+from forgemart.session import concurrently
 from forgemart.sources.paths import SharedPath
+from forgemart.sources.scratch import materialize_step, scratch_scope
 from forgemart.sources.tables import inline_table
 from forgemart.sources.warehouse import Change, Snapshot, Warehouse
 
@@ -24,6 +29,11 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 512 << 20
 RETENTION = timedelta(days=1)
 
+# Of unpacked rows, which take many times the size of their files.
+SORT_BYTES_PER_TASK = 128 << 20
+# What a value takes in a sort, besides its text or bytes.
+SORT_VALUE_OVERHEAD_BYTES = 20
+
 
 @dataclass
 class _Merge:
@@ -47,11 +57,10 @@ class Compaction:
             raise ValueError(f"{table.name} is divided; rebuild it to merge its files")
         self._table, self._draft = table, Change(warehouse.snapshot())
         self._merges = _plan_merges(self._draft, table, target_bytes)
-        key = table.column_names[0]
         for merge in self._merges:
             files = math.ceil(sum(merge.small_files.values()) / target_bytes)
-            rows = self._draft.scan(table, merge.small_files).repartitionByRange(files, key)
-            merge.replacements += self._draft.write(table, rows.sortWithinPartitions(key))
+            rows = self._draft.scan(table, merge.small_files)
+            merge.replacements += _write_sorted(self._draft, table, rows, files)
 
     def publish(self) -> None:
         """Swap the files in one step. Whatever was appended meanwhile stays."""
@@ -153,6 +162,38 @@ def _plan_merges(snapshot: Snapshot, table: Table, target_bytes: int) -> list[_M
     return [merge for merge in merges.values() if len(merge.small_files) > 1]
 
 
+def _write_sorted(draft: Change, table: Table, rows: DataFrame, files: int) -> list[str]:
+    """Write stored rows as so many files, in the order of the first column. Returns the folders.
+
+    If a file holds more than one task should sort, its rows are sorted in shorter runs into a
+    scratch table. The task that writes the file then only copies these, one after the other.
+    """
+    spark, key = rows.sparkSession, table.column_names[0]
+    runs_per_file = max(1, math.ceil(_unpacked_bytes(rows) / files / SORT_BYTES_PER_TASK))
+    in_order = rows.repartitionByRange(files * runs_per_file, key).sortWithinPartitions(key)
+    if runs_per_file == 1:
+        return draft.write(table, in_order)
+
+    def write_file(runs: list[str]) -> list[str]:
+        # A single scan would take the runs by their size, not in their order.
+        return draft.write(table, union_all(draft.scan(table, [run]) for run in runs).coalesce(1))
+
+    with scratch_scope():
+        stored = materialize_step(spark, lambda: in_order).inputFiles()
+        runs = sorted(map(unquote, stored), key=lambda path: (len(path), path))
+        cuts = sorted({len(runs) * file // files for file in range(files + 1)})
+        shares = [runs[start:end] for start, end in pairwise(cuts)]
+        written = concurrently(spark, write_file, shares, spark.sparkContext.defaultParallelism)
+    return [folder for folders in written for folder in folders]
+
+
+def _unpacked_bytes(rows: DataFrame) -> int:
+    varying = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
+    overhead = F.count("*") * len(rows.columns) * SORT_VALUE_OVERHEAD_BYTES
+    (sizes,) = rows.agg(overhead, *(F.sum(F.octet_length(name)) for name in varying)).collect()
+    return sum(size or 0 for size in sizes)
+
+
 def _files_in(warehouse: Warehouse, table_name: str, path: str) -> dict[str, int]:
     location = SharedPath(warehouse.spark, warehouse.locate(table_name, path))
     return {path + rest: size for rest, size in location.data_files().items()}

@@ -3,7 +3,9 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from forgemart.jobs import upkeep
 from forgemart.schemas import Table
@@ -11,6 +13,7 @@ from forgemart.sources.warehouse import Change, Warehouse, WriteConflict
 from tests.helpers import rows_of, values_of
 
 NUMBERS = Table("numbers", "id bigint")
+NOTES = Table("notes", "id bigint, text string, remark string")
 BY_PARITY = Table("by_parity", "id bigint, odd bigint", partition_by="odd")
 AT_ONCE = timedelta(0)
 
@@ -50,6 +53,30 @@ def test_small_files_are_merged_and_large_ones_stay(spark, warehouse):
     assert values_of(warehouse.read(NUMBERS), "id") == list(range(5_011))
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_no_task_sorts_a_whole_merged_file(spark, warehouse, monkeypatch, files):
+    text = "repeat(string(id), 200) AS text"
+    notes = spark.range(1_000, 7_000).selectExpr("id", text, "string(null) AS remark")
+    warehouse.update(lambda change: change.append(NOTES, notes.repartition(12)))
+    stored_bytes = sum(upkeep.data_files(warehouse.snapshot(), NOTES).values())
+    sort, sorted_per_task = type(notes).sortWithinPartitions, []
+
+    def counting_sort(rows, *keys):
+        sorted_per_task.extend(values_of(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return sort(rows, *keys)
+
+    monkeypatch.setattr(type(notes), "sortWithinPartitions", counting_sort)
+    monkeypatch.setattr(upkeep, "SORT_BYTES_PER_TASK", 500_000, raising=False)
+    upkeep.compact(warehouse, NOTES, stored_bytes // files + 1)
+    assert sum(sorted_per_task) == 6_000 and max(sorted_per_task) < 1_000
+
+    paths = upkeep.data_files(warehouse.snapshot(), NOTES)
+    merged = [pq.read_table(warehouse.locate("notes", path), partitioning=None) for path in paths]
+    ids = sorted(file["id"].to_pylist() for file in merged)
+    assert len(ids) == files and [id for file in ids for id in file] == list(range(1_000, 7_000))
+    assert rows_of(warehouse.read(NOTES)) == rows_of(notes)
+
+
 def test_an_incremental_reader_gets_each_row_once_across_a_compaction(warehouse):
     add(warehouse, 0, 4, files=2)
     assert take(warehouse) == [0, 1, 2, 3]
