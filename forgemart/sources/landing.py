@@ -32,8 +32,10 @@ from forgemart.sources.tables import inline_table
 # Tasks get this module's code with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-READ_BUFFER_BYTES = 4 << 20
-BLOCK_CHARACTERS = 4 << 20
+READ_BUFFER_BYTES = 1 << 20
+# Few, since a worker holds several copies of a block, at four bytes a character if one is an emoji,
+# and keeps that memory for as long as it lives.
+BLOCK_CHARACTERS = 128 << 10
 MIN_COMPRESSED_BYTES_PER_TASK = 1 << 20
 MAX_COMPRESSED_BYTES_PER_TASK = 128 << 20
 LINE_NUMBER_BITS = 40

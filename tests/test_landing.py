@@ -2,7 +2,9 @@
 
 import gzip
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from forgemart.jobs.load import inspect_landing_folder
@@ -79,3 +81,19 @@ def test_a_file_is_cut_however_large_its_members(spark, landing):
     (landing / "large.gz").write_bytes(member * 12)
     pieces = source.split_files(spark, landing, source.list_landed_files(spark, landing))
     assert len(pieces) > 4 and all(piece.size % len(member) == 0 for piece in pieces)
+
+
+def test_reading_a_long_file_takes_little_memory(landing):
+    text, path = "\N{ROCKET} " + "x" * 400, landing / "long.gz"
+    path.write_bytes(gzipped(*[text] * 1_000) * 30)
+    piece, intact = source.Piece(0, str(path), 0, path.stat().st_size), 0
+    # The first block also loads the libraries that Arrow needs.
+    next(source._read_lines(piece, pa.OSFile))
+    tracemalloc.start()
+    try:
+        for batch in source._read_lines(piece, pa.OSFile):
+            intact += batch["line_text"].to_pylist().count(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert intact == 30_000 and peak < 4 << 20
