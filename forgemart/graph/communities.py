@@ -49,7 +49,8 @@ def repo_communities(events: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -
     )
     inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0))
     cohesion = graph.groupBy("b").agg((inside / F.sum("weight")).alias("cohesion"))
-    return salted_join(labelled, communities.join(cohesion, "b"), ["b"], spread="repo_name").select(
+    described = communities.join(cohesion.hint("merge"), "b")
+    return salted_join(labelled, described, ["b"], spread="repo_name").select(
         "repo_name", "community", "contributor_count", "repo_count", "cohesion"
     )
 
@@ -85,5 +86,5 @@ def _merges(graph: DataFrame, edge_count: int) -> DataFrame:
         (their_users + their_repos).alias("size"), F.xxhash64("target").alias("lot")
     )
     wishes = first_per_group(offers, ["node"], [F.desc("gain"), lot]).where(smaller)
-    leaving = wishes.select(F.col("node").alias("target"))
+    leaving = wishes.select(F.col("node").alias("target")).hint("merge")
     return wishes.join(leaving, "target", "left_anti").select("node", "target", "gain")

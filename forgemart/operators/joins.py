@@ -126,6 +126,9 @@ def salted_join(
     The rows of a hot key are dealt into shards by their column ``spread``, and each shard gets a
     copy of that key's rows in ``table``. Other keys are joined as usual. The keys are counted
     first, so pass stored rows, or as ``counted_on`` the stored rows that they are derived from.
+
+    Only the hot keys are broadcast. Spark would judge either side by its compressed files, which
+    can take dozens of times their size on the driver. Use a ``Lookup`` if ``table`` may be small.
     """
     hot = hot_keys(counted_on or rows, keys).withColumnRenamed("shards", "_shards")
     shards = F.coalesce("_shards", F.lit(1))
@@ -133,7 +136,7 @@ def salted_join(
     every_shard = _every_shard(shards).alias("_shard")
     dealt = rows.join(hot, list(keys), "left").select(*rows.columns, own_shard)
     copied = table.join(hot, list(keys), "left").select(*table.columns, every_shard)
-    return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
+    return dealt.join(copied.hint("merge"), [*keys, "_shard"], how).drop("_shard")
 
 
 def with_key_summary(

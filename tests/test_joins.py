@@ -1,5 +1,6 @@
 """Lookups on either side of the broadcast limit, and joins that spread hot keys."""
 
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forgemart.operators import joins
 from forgemart.operators.events import absent_events
+from forgemart.sources.scratch import materialize
 from forgemart.sources.tables import inline_table
 from tests.helpers import (
     AS_ON_LARGE_TABLES,
@@ -76,6 +78,16 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, monkeypatch):
     assert max(per_task) < sum(per_task) / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_broadcasts_neither_side_however_well_it_compresses(spark, how):
+    rows = materialize(spark.range(3_000).selectExpr("id", "id % 1500 AS key"))
+    table = materialize(spark.range(1_000).selectExpr("id AS key", "repeat('x', 500) AS value"))
+    joined = joins.salted_join(rows, table, ["key"], "id", how)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    by_shard = re.findall(r"(\w+Join)\S* \[key#\w+, _shard#", physical_plan(joined))
+    assert set(by_shard) == {"SortMergeJoin"}
+
+
 def test_the_pairs_of_one_key_are_spread_over_all_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_GRID_SIDE", 20)
     rows = spark.range(310).withColumn("key", F.col("id") < 300)
