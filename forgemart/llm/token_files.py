@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgemart.llm.arrays import chunks, offsets
-from forgemart.llm.columns import DOC_KEY_TYPE, NO_ID, keyed_texts
+from forgemart.llm.columns import ARROW_BATCH_BYTES, DOC_KEY_TYPE, NO_ID, keyed_texts
 from forgemart.llm.shards import encode_documents, pack_shard, unpack_shard
 from forgemart.llm.tokenizing import TextEncoder
 from forgemart.operators.relational import with_running_sum
@@ -114,7 +114,8 @@ def _tokenize(docs: DataFrame, shared: Broadcast[TextEncoder], end_id: int) -> D
     end = np.array([end_id], shared.value.id_type).tobytes()
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        # The more texts are encoded together, the more words they share.
+        for chunk in chunks(batches, limit=ARROW_BATCH_BYTES):
             ids = pc.binary_join_element_wise(shared.value.encode(chunk["text"]), end, b"")
             yield pa.record_batch({"doc": chunk["doc"], "ids": ids})
 

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Callable
 from functools import cached_property
+from itertools import islice
 from pathlib import Path
-from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import Model
 
@@ -29,8 +29,9 @@ _MARKS = ".,!?;:#$%&*"
 class TextEncoder:
     """A tokenizer that can be sent to tasks. The file is read where the job starts.
 
-    If the tokenizer drops white space and never merges across it, each distinct word is encoded
-    once and remembered. That gives the same ids several times faster.
+    If the tokenizer drops white space and never merges across it, Arrow splits the texts into words
+    and joins their ids. Python sees each distinct word of a batch once, and remembers the ids of
+    those that came first. That gives the same ids several times faster.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -39,35 +40,55 @@ class TextEncoder:
         self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
         self.by_word = _ignores_white_space(tokenizer)
         self._letters = _letters_as_the_model_sees_them(tokenizer) if self.by_word else {}
-        letters = "".join(map(chr, self._letters))
-        self._plain_word = re.compile(f"[{letters}]+([{_MARKS}]*)") if letters else None
+        self._alphabet = "".join(map(chr, self._letters))
+        # Splitting leaves empty words, for which some models would give their unknown token.
+        self._remembered = {b"": b""}
         self.id_type = np.dtype(np.uint16 if self.vocabulary_size <= 1 << 16 else np.uint32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as the bytes of an array of ``id_type``. No special tokens are added."""
-        encode = self._encode_by_word if self.by_word else self._encode_whole
-        return pa.array(map(encode, texts.cast(pa.large_binary()).to_pylist()), pa.binary())
-
-    def _encode_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self._remembered.__getitem__, text.split()))
-
-    def _encode_new_word(self, word: bytes) -> bytes:
-        """A plain word can skip the tokenizer's patterns, which cost more than its model."""
-        if not (plain := self._plain_word and self._plain_word.fullmatch(word.decode())):
-            return self._encode_whole(word)
-        if marks := len(plain[1]):
-            return self._remembered[word[:-marks]] + self._remembered[word[-marks:]]
-        ids = _model_ids(self._model, plain[0].translate(self._letters))
+        texts = texts.cast(pa.string())
+        if not self.by_word:
+            return pa.array(map(self._encode_whole, _as_list(texts)), pa.binary())
+        words = pc.ascii_split_whitespace(texts)
+        ids = _once_each(self._encode_words, words.values)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A plain word is looked up apart from its marks, so one entry serves it with any marks."""
+        letters, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, self._alphabet)
+        is_plain = pc.equal(pc.binary_join_element_wise(letters, marks, ""), words)
+        parts = pc.if_else(is_plain, letters, words), pc.if_else(is_plain, marks, "")
+        ids = (_once_each(self._look_up, part) for part in parts)
+        return pc.binary_join_element_wise(*ids, b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        keys = words.cast(pa.binary())
+        known = pa.array(map(self._remembered.get, _as_list(keys)), pa.binary())
+        is_new = known.is_null()
+        ids = self._encode_new_words(words.filter(is_new))
+        if (room := REMEMBERED_WORDS - len(self._remembered)) > 0:
+            entries = zip(_as_list(keys.filter(is_new)), ids)
+            short = (entry for entry in entries if len(entry[0]) <= MAX_REMEMBERED_BYTES)
+            self._remembered.update(islice(short, room))
+        return pc.replace_with_mask(known, is_new, pa.array(ids, pa.binary()))
+
+    def _encode_new_words(self, words: pa.Array) -> list[bytes]:
+        """Latin letters alone can skip the tokenizer's patterns, which cost more than its model."""
+        only_letters = pc.equal(pc.utf8_ltrim(words, self._alphabet), "")
+        return [
+            self._encode_letters(word) if is_letters else self._encode_whole(word)
+            for word, is_letters in zip(_as_list(words), _as_list(only_letters))
+        ]
+
+    def _encode_letters(self, letters: str) -> bytes:
+        ids = _model_ids(self._model, letters.translate(self._letters))
         return array(self.id_type.char, ids).tobytes()
 
-    def _encode_whole(self, text: bytes) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+    def _encode_whole(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return array(self.id_type.char, encoding.ids).tobytes()
 
-    @cached_property
-    def _remembered(self) -> _WordMemory:
-        return _WordMemory(self._encode_new_word)
-
     @cached_property
     def _model(self) -> Model:
         return self._tokenizer.model
@@ -85,20 +106,15 @@ class TextEncoder:
         return tokenizer
 
 
-class _WordMemory(dict):
-    """The ids of the words seen first, which include all frequent ones.
-
-    It doesn't keep its encoder alive, so both are freed as soon as a worker lets go of that.
-    """
+def _once_each(encode: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+    """``encode(words)``, worked out on the distinct words only."""
+    distinct = words.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = WeakMethod(encode)
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode()(word)
-        if len(self) < REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
+def _as_list(values: pa.Array) -> list:
+    """Like ``to_pylist``, without the cost of an Arrow scalar for each value."""
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:

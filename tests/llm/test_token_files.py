@@ -2,6 +2,7 @@
 
 import zlib
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
-from forgemart.llm import queries
+from forgemart.llm import queries, tokenizing
 from forgemart.llm.token_files import read_token_files, write_token_files
 from forgemart.llm.tokenizing import TextEncoder
 from tests.llm.texts import ODD_ROWS, documents, in_order, prose, with_clashing_columns
@@ -23,6 +24,11 @@ def encoded(file, texts):
     return [encoding.ids + [1] for encoding in encodings]
 
 
+def unpacked(encoder, texts):
+    packed = encoder.encode(texts).to_pylist()
+    return [np.frombuffer(ids, encoder.id_type).tolist() + [1] for ids in packed]
+
+
 def test_the_query_matches_the_tokenizer(spark, data_dir, corpus, tokenizer_dir):
     docs = sorted(corpus, key=lambda doc: doc["doc_id"])
     ids = encoded(tokenizer_dir / queries.TOKENIZER_FILE, [doc["text"] for doc in docs])
@@ -83,3 +89,40 @@ def test_encoding_word_by_word_changes_no_id(tokenizer_dir):
         assert [ids.tolist() for ids in found] == expected
 
     check()
+
+
+@pytest.mark.parametrize("copies", [2, 200])
+def test_a_batch_encodes_a_word_once_though_the_memory_is_full(monkeypatch, tokenizer_dir, copies):
+    file = tokenizer_dir / queries.TOKENIZER_FILE
+    encoder = TextEncoder(str(file))
+    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 0)
+    encoder._model, encoder._tokenizer = Mock(wraps=encoder._model), Mock(wraps=encoder._tokenizer)
+    texts = ["late words, late (3.5) words"] * copies
+
+    assert unpacked(encoder, pa.array(texts)) == encoded(file, texts)
+    to_model = [call.args[0] for call in encoder._model.method_calls]
+    to_tokenizer = [word for call in encoder._tokenizer.method_calls for word in call.args[0]]
+    assert (sorted(to_model), sorted(to_tokenizer)) == (["late", "words"], ["(3.5)", ","])
+
+
+def test_the_memory_stays_within_its_bounds_and_changes_no_id(monkeypatch, tokenizer_dir):
+    file = tokenizer_dir / queries.TOKENIZER_FILE
+    encoder = TextEncoder(str(file))
+    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
+    texts = [text or "" for _, text in ODD_ROWS] + [f" {prose(n, 40)}!! a.b, ?\n" for n in range(9)]
+
+    batches = [pa.array(texts)[start : start + 3] for start in range(0, len(texts) + 1, 3)]
+    assert [ids for batch in batches for ids in unpacked(encoder, batch)] == encoded(file, texts)
+    assert len(encoder._remembered) == 50
+    assert max(map(len, encoder._remembered)) <= tokenizing.MAX_REMEMBERED_BYTES
+
+
+@pytest.mark.parametrize("normalizer", [None, normalizers.Lowercase()])
+def test_white_space_never_becomes_an_unknown_token(tmp_path, normalizer):
+    tokenizer = Tokenizer(models.WordLevel({"[UNK]": 0, "[END]": 1, "the": 2, ".": 3}, "[UNK]"))
+    tokenizer.normalizer, tokenizer.pre_tokenizer = normalizer, pre_tokenizers.Whitespace()
+    file = str(tmp_path / "words.json")
+    tokenizer.save(file)
+    encoder, texts = TextEncoder(file), ["", " \n", " The end.  the. . "]
+    assert encoder.by_word
+    assert unpacked(encoder, pa.array(texts)) == encoded(file, texts)
